@@ -1,0 +1,105 @@
+"""Export files, one per row, parsed into a header and records.
+
+The collection server exports a form as ``csv``, as nested JSON pages (``table``) or as a JSON
+list of submissions (``list``). All three are parsed into the same shape, so that the rest of
+ingest need not care. A file is the unit of work: no shuffle, and no task sees a whole form.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldcheck.functions import csv_text
+from fieldcheck.functions.json_pages import flatten_page
+from fieldcheck.functions.quoting import literal, struct
+from fieldcheck.functions.text import is_filled
+from fieldcheck.runtime.control import collect_control
+
+# In order of preference: each kind holds less of a submission, or holds it less exactly.
+EXPORT_KINDS = ("csv", "table", "list")
+FILE_COLUMNS = ("file_id", "run_ts", "form_id", "export_kind")
+
+
+def parse_files(files: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
+    """Add ``problem``, ``header`` and ``records`` to the files of the given kinds, or to all.
+
+    ``problem`` is null for a readable file and otherwise says why it is not. A record is an
+    array of texts in header order; it may end early, and an absent field is null.
+    """
+    if kinds is not None:
+        files = files.where(f"export_kind IN ({', '.join(map(literal, kinds))})")
+    given = files.columns
+    branches = {"body IS NULL": _refused("download failed")}
+    if kinds is None or "csv" in kinds:
+        files = _parse_csv(files)
+        branches["export_kind = 'csv'"] = "_csv"
+    if kinds is None or {"table", "list"} & set(kinds):
+        is_json = "export_kind IN ('table', 'list')"
+        page = flatten_page(F.col("export_kind"), F.expr(f"IF({is_json}, body, NULL)"))
+        files = _once(files.withColumn("_page", page), "_page", "_json")
+        branches[is_json] = "_json"
+    cases = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches.items())
+    parsed = f"CASE {cases} ELSE {_refused('unknown export kind')} END AS _parsed"
+    return files.selectExpr(*given, parsed).selectExpr(*given, "_parsed.*")
+
+
+def readable_files(files: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
+    """The parsed files that fit their kind."""
+    return parse_files(files, kinds).where("problem IS NULL")
+
+
+def rejected_files(parsed: DataFrame) -> DataFrame:
+    """The quarantine rows of parsed files: each unreadable one, whole, with the reason."""
+    return parsed.where("problem IS NOT NULL").selectExpr(*FILE_COLUMNS, "problem AS reason", "body")
+
+
+def all_runs(files: DataFrame) -> list[str]:
+    """The stamps of the ingest runs, oldest first."""
+    return sorted(row.run_ts for row in collect_control(files.select("run_ts").distinct(), "runs"))
+
+
+def latest_run(files: DataFrame) -> str | None:
+    """The stamp of the newest ingest run, or None without files."""
+    return files.selectExpr("max(run_ts)").first()[0]
+
+
+def of_run(files: DataFrame, run_ts: str | None) -> DataFrame:
+    """The files of one run. The stamp is a constant, so the filter reaches the scan."""
+    return files.where(f"run_ts = {literal(run_ts)}")
+
+
+def of_latest_run(files: DataFrame) -> DataFrame:
+    """The files of the newest ingest run."""
+    return of_run(files, latest_run(files))
+
+
+def _parse_csv(files: DataFrame) -> DataFrame:
+    text = f"IF(export_kind = 'csv', {csv_text.without_byte_order_mark('body')}, NULL)"
+    files = _once(files, text, "_text")
+    files = _once(files, csv_text.lines("_text"), "_lines")
+    files = _once(files, f"transform(_lines, _line -> {csv_text.fields('_line')})", "_rows")
+    problem = f"""CASE
+        WHEN NOT {is_filled("_text")} THEN 'blank file'
+        WHEN {csv_text.has_unclosed_quote("try_element_at(_lines, -1)")} THEN 'unclosed quote'
+        WHEN exists(_rows, _row -> size(_row) > size(_rows[0])) THEN 'record longer than header'
+        END"""
+    parsed = struct(
+        problem=problem, header="get(_rows, 0)", records="slice(_rows, 2, array_size(_rows))"
+    )
+    return files.selectExpr("*", f"{parsed} AS _csv")
+
+
+def _once(frame: DataFrame, value: str, name: str) -> DataFrame:
+    """Add a costly column behind a generator, so that no filter on it computes it again."""
+    return frame.selectExpr("*", f"explode(array({value})) AS {name}")
+
+
+def _refused(problem: str) -> str:
+    return struct(
+        problem=literal(problem),
+        header="CAST(NULL AS ARRAY<STRING>)",
+        records="CAST(NULL AS ARRAY<ARRAY<STRING>>)",
+    )
