@@ -1,0 +1,54 @@
+"""Streams from folders, and the backfill of a streaming job from stored tables."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fieldcheck.operators.normalize import nan_as_null
+from fieldcheck.runtime.checkpoints import scratch_folder
+from fieldcheck.runtime.concurrency import for_each
+from fieldcheck.sources.schemas import ddl
+from fieldcheck.storage.folder import Folder
+from fieldcheck.streaming.jobs import StreamJob
+
+DEFAULT_DELIVERIES = 3
+
+
+def read_inbox(spark: SparkSession, path: str, schema: Mapping[str, str]) -> DataFrame:
+    """The Parquet files that arrive in a folder or below it, as a stream of a declared schema."""
+    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
+    return nan_as_null(reader.parquet(path))
+
+
+def replay(
+    spark: SparkSession,
+    job: StreamJob,
+    data_dir: str,
+    schemas: Mapping[str, Mapping[str, str]],
+    deliveries: int = DEFAULT_DELIVERIES,
+) -> DataFrame:
+    """Feed the tables that ``schemas`` names through a job, and return its result.
+
+    The rows are dealt, unchanged, into deliveries. As under a daily schedule, the job starts
+    for each delivery, resumes from its stored progress, takes what is new and stops.
+    """
+    folder = Folder(spark, scratch_folder(spark))
+
+    def prepare(part: tuple[str, int]) -> None:
+        table, delivery = part
+        rows = spark.read.schema(ddl(schemas[table])).parquet(f"{data_dir}/{table}.parquet")
+        dealt = rows.where(f"pmod(_metadata.row_index, {deliveries:d}) = {delivery}")
+        dealt.write.parquet(folder.path(f"pending/{table}/{delivery}"))
+
+    for_each(spark, ((table, no) for table in schemas for no in range(deliveries)), prepare)
+    for delivery in range(deliveries):
+        for table in schemas:
+            folder.move(f"pending/{table}/{delivery}", f"inbox/{table}/{delivery}")
+        streams = {
+            table: read_inbox(spark, folder.path(f"inbox/{table}"), schema)
+            for table, schema in schemas.items()
+        }
+        job.start(streams).awaitTermination()
+    return job.result()
