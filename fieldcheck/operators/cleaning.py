@@ -100,13 +100,13 @@ class Cleaning:
         steps = []
         for step_no, rule in enumerate(rules, 1):
             if new := apply_rule(rule, self._row):
-                old = unchanged = self._row[rule.variable]
+                old, spelled = self._row[rule.variable], None
                 if (old.dtype, new.dtype) == ("string", "double"):
                     number = Cell(parsing.number(old.sql), "double")
-                    unchanged = put(rule, f"_number_{step_no}", number)
+                    spelled = put(rule, f"_number_{step_no}", number).sql
                     new = apply_rule(rule, self._row)
                 new = put(rule, f"_step_{step_no}", new)
-                steps.append(_Step(step_no, rule, old, unchanged, new))
+                steps.append(_Step(step_no, rule, old, new, spelled))
         for level in sorted(layers):
             self._frame = self._frame.selectExpr("*", *layers[level])
         if steps:
@@ -143,13 +143,13 @@ def apply_once(rows: DataFrame, rules: Sequence[Rule]) -> Cleaning:
 
 
 class _Step(NamedTuple):
-    """A rule at its turn: the cell before and after, and the value that would be no change."""
+    """A rule at its turn: the cell before and after, and the number if it read text as one."""
 
     step_no: int
     rule: Rule
     old: Cell
-    unchanged: Cell
     new: Cell
+    spelled: str | None = None
 
     @property
     def retypes(self) -> bool:
@@ -158,9 +158,10 @@ class _Step(NamedTuple):
     @property
     def changed(self) -> str:
         """Text that becomes the number it spells is unchanged; text that becomes a date is not."""
-        if self.unchanged.dtype != self.new.dtype:
-            return f"{self.old.sql} IS NOT NULL"
-        return f"NOT ({self.new.sql} <=> {self.unchanged.sql})"
+        if not self.retypes:
+            return f"NOT ({self.new.sql} <=> {self.old.sql})"
+        same = f"{self.new.sql} = {self.spelled}" if self.spelled else "FALSE"
+        return f"{self.old.sql} IS NOT NULL AND NOT coalesce({same}, FALSE)"
 
     def change(self, pass_no: str) -> str:
         old_text, old_number = _text_and_number(self.old)
@@ -201,7 +202,7 @@ def _tied_columns(rules: Sequence[Rule]) -> list[list[str]]:
 def _rebound(steps: Sequence[_Step], row: Mapping[str, Cell]) -> list[_Step]:
     """The steps that still apply once the types are final, each applied to the given row."""
     return [
-        _Step(step.step_no, step.rule, row[step.rule.variable], row[step.rule.variable], new)
+        _Step(step.step_no, step.rule, row[step.rule.variable], new)
         for step in steps
         if (new := apply_rule(step.rule, row))
     ]
