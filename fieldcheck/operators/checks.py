@@ -22,7 +22,7 @@ _LONGEST_QUOTED_SET = 5
 class Check:
     """One check of a suite. It passes if the share of conforming values is at least ``mostly``."""
 
-    expectation_type: str | None
+    expectation_type: str | None = None
     column_name: str | None = None
     column_list: Sequence[str] = ()
     min_value: float | None = None

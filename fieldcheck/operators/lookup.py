@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,11 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table = checkpoint(table)
-        sizes = self.table.selectExpr("count(*)", f"coalesce(sum({_row_bytes(table)}), 0)")
-        self.entries, self.size_bytes = sizes.first()
+
+    @cached_property
+    def size_bytes(self) -> int:
+        """About the memory that the table would take in each executor; zero if it is empty."""
+        return self.table.selectExpr(f"coalesce(sum({_row_bytes(self.table)}), 0)").first()[0]
 
     def attach(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """Add the table's other columns to every row, null without a match. Null keys are equal.

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from fieldcheck.functions.parsing import spelled
+from fieldcheck.functions.parsing import INFERRED_TYPES, spelled
 from fieldcheck.functions.quoting import identifier
 from fieldcheck.functions.text import JSON_NULL_TOKENS, null_if_token, strip
 
@@ -39,3 +39,19 @@ def read_as(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Read the columns that are still text as their declared types; null where that fails."""
     texts = (name for name, dtype in rows.dtypes if dtype == "string" and name in types)
     return replace_columns(rows, {name: spelled(identifier(name), types[name]) for name in texts})
+
+
+def infer_types(rows: DataFrame) -> dict[str, str]:
+    """The narrowest type that fits all values of each text column, found in one scan."""
+    texts = [name for name, dtype in rows.dtypes if dtype == "string"]
+
+    def narrowest(cell: str) -> str:
+        tests = (
+            f"WHEN bool_and({fits(cell)}) FILTER (WHERE {cell} IS NOT NULL) THEN '{dtype}'"
+            for dtype, fits in INFERRED_TYPES.items()
+        )
+        return f"CASE {' '.join(tests)} ELSE 'string' END"
+
+    if not texts:
+        return {}
+    return dict(zip(texts, rows.selectExpr(*(narrowest(identifier(n)) for n in texts)).first()))

@@ -36,8 +36,8 @@ logger = logging.getLogger(__name__)
 class Rule:
     """One row of a rule sheet. ``parameters`` reads ``key=value;key=value``."""
 
-    variable: str | None
-    rule_type: str | None
+    variable: str | None = None
+    rule_type: str | None = None
     parameters: str | None = None
     new_value: str | None = None
     note: str | None = None

@@ -63,6 +63,11 @@ def ingest_run_summary(spark: SparkSession, data_dir: str, output_dir: str | Non
     return ingest.log_runs(manifest.run_summaries(outcomes), Warehouse(spark, output_dir))
 
 
+def form_submission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many submissions each form had in each run, which shows a form that stopped growing."""
+    return manifest.submission_counts(manifest.file_manifest(_files(spark, data_dir)))
+
+
 def staging_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the raw files, refresh raw staging, and list the forms that each now holds."""
     warehouse = Warehouse(spark, output_dir)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldcheck.functions.quoting import literal
 from fieldcheck.operators import snapshots
-from fieldcheck.plans import publish
+from fieldcheck.plans import delivery, publish
 from fieldcheck.plans.release import release_usable_rows
 from fieldcheck.queries import DEFAULT_RUN_TS
+from fieldcheck.runtime.checkpoints import scratch_folder
 from fieldcheck.runtime.control import control_frame, union_all
 from fieldcheck.runtime.stamps import stamp_now
 from fieldcheck.sources.project import read_inputs
-from fieldcheck.sources.tables import read_tables
+from fieldcheck.sources.tables import DATASETS, read_tables
 from fieldcheck.storage.publications import PublicationStore
 from fieldcheck.storage.warehouse import Warehouse
 
@@ -74,6 +75,15 @@ def quarantine_and_release(
     )
 
 
+def deliver_csv_datasets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the datasets as CSV for a client, and show by column how they read back."""
+    datasets, target = read_tables(spark, data_dir, *DATASETS), output_dir or scratch_folder(spark)
+    delivery.write_csv(datasets, target)
+    return delivery.check_csv(datasets, target)
+
+
 def staged_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What publishing each staged file would add, remove and change against the one before."""
     return snapshots.copy_differences(*read_tables(spark, data_dir, *_STAGED).values())

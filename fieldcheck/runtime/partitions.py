@@ -9,9 +9,14 @@ _SMALLEST_SCAN_SPLIT = 4 << 20
 _BYTES_WORTH_A_TASK = 512 << 10
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size; for a scan, that of its files."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a small input out over idle cores before heavy per-row work. A large one is untouched."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(frame)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     return frame.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SCAN_SPLIT else frame

@@ -6,9 +6,9 @@ People keep these by hand, so they are small and are read into Python once per j
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, fields
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -93,35 +93,40 @@ def read_inputs(
 
 def load_configs(table: DataFrame) -> list[DatasetConfig]:
     """The rows of a config table, by ``config_id``."""
-    configs = [_from_row(DatasetConfig, row) for row in collect_control(table, "dataset configs")]
-    return sorted(configs, key=lambda config: config.config_id)
+    rows = sorted(collect_control(table, "dataset configs"), key=lambda row: row.config_id)
+    return [from_cells(DatasetConfig, row.asDict()) for row in rows]
 
 
 def load_suites(table: DataFrame) -> dict[str, list[Check]]:
     """The checks of an expectations table by suite, each suite by ``expectation_id``."""
     suites = defaultdict(list)
     for row in sorted(collect_control(table, "checks"), key=lambda row: row.expectation_id):
-        suites[row.suite].append(_from_row(Check, row))
+        suites[row.suite].append(from_cells(Check, row.asDict()))
     return dict(suites)
 
 
 def load_rule_sets(table: DataFrame) -> dict[str, list[Rule]]:
-    """The active rules of a rule table by set: lowest priority first, none last, then by id.
-
-    Raises ``ValueError`` if the table lacks a column without which no rule can be understood.
-    """
-    if absent := [name for name in _REQUIRED_RULE_COLUMNS if name not in table.columns]:
-        raise ValueError(f"the rule table lacks the columns {', '.join(absent)}")
-    active = collect_control(table.where("upper(string(active)) = 'TRUE'"), "cleaning rules")
-    rule_sets = defaultdict(list)
-    for row in active:
-        rule_sets[row.rule_set].append(_from_row(Rule, row))
-    for rules in rule_sets.values():
-        rules.sort(key=lambda rule: (rule.priority is None, rule.priority, rule.rule_id))
-    return dict(rule_sets)
-
-
-def _from_row(kind: type[T], row: Row) -> T:
-    """Build a setting from a row; a null or absent column leaves the field at its default."""
-    cells = row.asDict()
-    return kind(**{f.name: cells[f.name] for f in fields(kind) if cells.get(f.name) is not None})
+    """The active rules of a rule table by rule set."""
+    require_rule_columns(table.columns)
+    sheets = defaultdict(list)
+    for row in collect_control(table, "cleaning rules"):
+        sheets[row.rule_set].append(row.asDict())
+    return {name: active_rules(rows) for name, rows in sheets.items()}
+
+
+def require_rule_columns(columns: Sequence[str]) -> None:
+    """Raise ``ValueError`` if a sheet lacks a column without which no rule can be understood."""
+    if absent := [name for name in _REQUIRED_RULE_COLUMNS if name not in columns]:
+        raise ValueError(f"the rule sheet lacks the columns {', '.join(absent)}")
+
+
+def active_rules(sheet: Iterable[Mapping[str, Any]]) -> list[Rule]:
+    """A sheet's active rules: lowest priority first, those without one last, ties by id."""
+    rules = (from_cells(Rule, row) for row in sheet if str(row["active"]).upper() == "TRUE")
+    return sorted(rules, key=lambda rule: (rule.priority is None, rule.priority, rule.rule_id))
+
+
+def from_cells(kind: type[T], cells: Mapping[str, Any]) -> T:
+    """Build a setting from named cells; a null or absent one leaves its field at the default."""
+    given = {own.name: cells.get(own.name) for own in fields(kind)}
+    return kind(**{name: value for name, value in given.items() if value is not None})

@@ -18,8 +18,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Read several tables, by name."""
     return for_each(spark, names, lambda name: read_table(spark, data_dir, name))
-
-
-def read_datasets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Read the datasets that are staged for checking and cleaning."""
-    return read_tables(spark, data_dir, *DATASETS)

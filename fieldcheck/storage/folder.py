@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 
+def path_name(name: str) -> str:
+    """A name from the data as one level of a path, with ASCII punctuation percent-encoded."""
+    return "".join(quote(c, safe="") if c.isascii() else c for c in name)
+
+
 class Folder:
     """File operations below one root, through the session's Hadoop file system."""
 

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Mapping, Sequence
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from fieldcheck.runtime.checkpoints import scratch_folder
-from fieldcheck.storage.folder import Folder
+from fieldcheck.storage.folder import Folder, path_name
 from fieldcheck.storage.journal import Journal
 
 _SCHEMA_FILE = "_schema.json"
-_UNSAFE_IN_PATH = re.compile(r"[^A-Za-z0-9_.\-\x80-\U0010ffff]")
 
 
 class Warehouse:
@@ -95,9 +93,4 @@ class Warehouse:
 
 
 def _location(table: str, key: Mapping[str, str]) -> str:
-    """The relative path of a part. Key values come from data, so they are escaped."""
-    levels = (
-        f"{level}={_UNSAFE_IN_PATH.sub(lambda unsafe: quote(unsafe.group(), safe=''), value)}"
-        for level, value in key.items()
-    )
-    return "/".join([table, *levels])
+    return "/".join([table, *(f"{level}={path_name(value)}" for level, value in key.items())])

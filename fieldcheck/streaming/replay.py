@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcheck.operators.normalize import nan_as_null
 from fieldcheck.runtime.checkpoints import scratch_folder
 from fieldcheck.runtime.concurrency import for_each
+from fieldcheck.runtime.partitions import estimated_bytes
 from fieldcheck.sources.schemas import ddl
 from fieldcheck.storage.folder import Folder
 from fieldcheck.streaming.jobs import StreamJob
 
 DEFAULT_DELIVERIES = 3
 
+_INPUT_BYTES_PER_STATE_STORE = 1 << 20
+_FILE_SYSTEM_CHECKPOINTS = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 def read_inbox(spark: SparkSession, path: str, schema: Mapping[str, str]) -> DataFrame:
     """The Parquet files that arrive in a folder or below it, as a stream of a declared schema."""
@@ -35,20 +43,52 @@ def replay(
     for each delivery, resumes from its stored progress, takes what is new and stops.
     """
     folder = Folder(spark, scratch_folder(spark))
+    tables = {
+        name: spark.read.schema(ddl(schema)).parquet(f"{data_dir}/{name}.parquet")
+        for name, schema in schemas.items()
+    }
 
     def prepare(part: tuple[str, int]) -> None:
-        table, delivery = part
-        rows = spark.read.schema(ddl(schemas[table])).parquet(f"{data_dir}/{table}.parquet")
-        dealt = rows.where(f"pmod(_metadata.row_index, {deliveries:d}) = {delivery}")
-        dealt.write.parquet(folder.path(f"pending/{table}/{delivery}"))
+        name, delivery = part
+        dealt = tables[name].where(f"pmod(_metadata.row_index, {deliveries:d}) = {delivery}")
+        dealt.write.parquet(folder.path(f"pending/{name}/{delivery}"))
 
-    for_each(spark, ((table, no) for table in schemas for no in range(deliveries)), prepare)
+    for_each(spark, ((name, no) for name in tables for no in range(deliveries)), prepare)
+    settings = _stream_settings(spark, folder, sum(map(estimated_bytes, tables.values())))
     for delivery in range(deliveries):
-        for table in schemas:
-            folder.move(f"pending/{table}/{delivery}", f"inbox/{table}/{delivery}")
-        streams = {
-            table: read_inbox(spark, folder.path(f"inbox/{table}"), schema)
-            for table, schema in schemas.items()
-        }
-        job.start(streams).awaitTermination()
+        for name in tables:
+            folder.move(f"pending/{name}/{delivery}", f"inbox/{name}/{delivery}")
+        streams = {n: read_inbox(spark, folder.path(f"inbox/{n}"), schemas[n]) for n in tables}
+        with _settings(spark, settings):
+            query = job.start(streams)
+        query.awaitTermination()
     return job.result()
+
+
+def _stream_settings(spark: SparkSession, folder: Folder, input_bytes: int) -> dict[str, str]:
+    """Every state store commits files after every batch, so a small input gets few of them."""
+    worthwhile = max(1, math.ceil(input_bytes / _INPUT_BYTES_PER_STATE_STORE))
+    partitions = min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    if folder.root.startswith("file:"):
+        # Hadoop's local file system has checksums of its own, and under the default manager it
+        # starts several processes for each rename.
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = _FILE_SYSTEM_CHECKPOINTS
+        settings["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = "false"
+    return settings
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session for a moment; a query keeps the settings that it was started under."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
