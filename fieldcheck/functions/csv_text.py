@@ -10,12 +10,12 @@ from fieldcheck.functions.quoting import literal
 from fieldcheck.functions.text import matches
 
 _BYTE_ORDER_MARK = "\ufeff"
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _AT_FIELD_START = r"(?<![^,\n])"
 
 # An unclosed quote takes the rest of the text, so only the last line can hold one.
-_LINE = rf'(?:[^"\r\n]++|{_AT_FIELD_START}"{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
+_LINE = rf'(?:[^"\r\n]+|{_AT_FIELD_START}"{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?>[^,]*)'
 _QUOTED_PART = rf'\A"({_INSIDE_QUOTES})"'
 
 

@@ -16,11 +16,15 @@ from fieldcheck.functions.text import WHITE_SPACE, matches
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 DEFAULT_DATE_FORMAT = "%Y-%m-%d"
 
+# The types that a column of texts can be found to have, narrowest first.
+_TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
+ANY_TYPE = sum(_TYPE_BITS.values())
+
 _NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _PLAIN_NUMBER = r"\A-?\d{1,18}+(?:\.\d*+)?\z"
 _ZERO = r"[+-]?(?:0+(?:\.0*)?|\.0+)(?:[eE][+-]?[0-9]+)?"
 _DIGITS = r"[+-]?[0-9]+"
-_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?Z?\z"
+_TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?Z?\z"
 
 _MONTHS = (
     "january", "february", "march", "april", "may", "june",
@@ -29,7 +33,7 @@ _MONTHS = (
 
 # What each supported strptime directive accepts.
 _DIRECTIVES = {
-    "%Y": r"(?!0000)\d{4}",
+    "%Y": r"(?!0000)\d\d\d\d",
     "%y": r"\d\d",
     "%m": r"1[0-2]|0?[1-9]",
     "%b": f"(?i:{'|'.join(month[:3] for month in _MONTHS)})",
@@ -61,35 +65,42 @@ def _trimmed(text: str) -> str:
 
 
 def _is_once_stripped(text: str, pattern: str) -> str:
-    return matches(text, rf"\A\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z")
+    return matches(text, rf"(?U)\A\s*{pattern}\s*\z")
 
 
-def is_number(text: str) -> str:
+def _is_number(text: str) -> str:
     """True for a finite number: optional sign, ASCII digits, optional point and exponent."""
     finite = f"abs(try_cast({_trimmed(text)} AS DOUBLE)) < {literal(math.inf)}"
     return f"({_is_once_stripped(text, _NUMBER)} AND {finite})"
 
 
-def is_integer(text: str) -> str:
-    """True for an optional sign and ASCII digits that fit into 64 bits."""
-    fits = f"try_cast({_trimmed(text)} AS BIGINT) IS NOT NULL"
-    return f"({_is_once_stripped(text, _DIGITS)} AND {fits})"
-
+def fitting_types(text: str) -> str:
+    """The types that a text could be read as, one bit each; all of them for a null.
 
-def is_boolean(text: str) -> str:
-    """True for ``true`` and ``false`` in any case."""
-    return f"(lower({text}) IN ('true', 'false'))"
+    The bitwise AND over a column's values goes to ``narrowest_type``.
+    """
+    bigint, double, boolean = _TYPE_BITS.values()
+    fits_64_bits = f"try_cast({_trimmed(text)} AS BIGINT) IS NOT NULL"
+    return f"""CASE
+        WHEN {text} IS NULL THEN {ANY_TYPE}
+        WHEN {text} >= 'A' AND {text} < '~' THEN IF(lower({text}) IN ('true', 'false'), {boolean}, 0)
+        WHEN {matches(text, _PLAIN_NUMBER)} THEN {double} + IF(contains({text}, '.'), 0, {bigint})
+        WHEN {_is_once_stripped(text, _DIGITS)} AND {fits_64_bits} THEN {double + bigint}
+        WHEN {_is_number(text)} THEN {double}
+        ELSE 0 END"""
 
 
-# The types that a column of texts can be found to have, narrowest first, each with its test.
-INFERRED_TYPES = {"bigint": is_integer, "double": is_number, "boolean": is_boolean}
+def narrowest_type(fitting: str) -> str:
+    """The name of a column's type, from what fits all its values; string if it has none."""
+    choices = " ".join(f"WHEN {fitting} & {bit} > 0 THEN '{name}'" for name, bit in _TYPE_BITS.items())
+    return f"CASE WHEN {fitting} = {ANY_TYPE} THEN 'string' {choices} ELSE 'string' END"
 
 
 def number(text: str) -> str:
     """Read text as a double."""
     return f"""CASE
         WHEN {matches(text, _PLAIN_NUMBER)} THEN try_cast({text} AS DOUBLE)
-        WHEN {is_number(text)} THEN try_cast({_trimmed(text)} AS DOUBLE) END"""
+        WHEN {_is_number(text)} THEN try_cast({_trimmed(text)} AS DOUBLE) END"""
 
 
 def _decimal(text: str) -> str:
@@ -109,7 +120,8 @@ def whole_number(text: str, dtype: str) -> str:
 
 def time(text: str) -> str:
     """Read ``yyyy-MM-dd[T ]HH:mm:ss[.ffffff][Z]`` as a clock time without zone."""
-    return f"IF({matches(text, _TIME)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
+    # The cast would ignore the Z too, but only after a costly lookup of its zone.
+    return f"IF({matches(text, _TIME)}, try_cast(replace({text}, 'Z') AS TIMESTAMP_NTZ), NULL)"
 
 
 def date(text: str, date_format: str = DEFAULT_DATE_FORMAT) -> str:

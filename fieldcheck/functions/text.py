@@ -16,26 +16,25 @@ WHITE_SPACE = (
 CSV_NULL_TOKENS = ("", "N/A", "NA", "None", "nan")
 JSON_NULL_TOKENS = ("", "None", "nan")
 
+_ASCII_WHITE_SPACE = "".join(filter(str.isascii, WHITE_SPACE))
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 # The four digraphs are the only capitals whose title case differs from themselves.
-_IN_TITLE_CASE = rf"\A(?:[\p{{Lu}}&&[^ǄǇǊǱ]]\p{{Ll}}*+(?![{_CASED}])|[^{_CASED}])*+\z"
+_TITLED_WORD = r"(?![ǄǇǊǱ])\p{Lu}\p{Ll}*"
+_TITLED_NAME = rf"\A(?>{_TITLED_WORD})(?:[ '-]{_TITLED_WORD})*+\z"
 
 
 def strip(text: str) -> str:
     """Remove leading and trailing Unicode white space."""
-    # Trimming by a set of characters is slow, and most values need none.
-    bare = f"{_starts_visibly(text)} AND ascii(substr({text}, -1)) BETWEEN 33 AND 126"
-    return f"IF({bare}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
+    # Trimming searches the set once for each end, so ASCII text gets the short set.
+    is_ascii = f"octet_length({text}) = length({text})"
+    return f"btrim({text}, IF({is_ascii}, {literal(_ASCII_WHITE_SPACE)}, {literal(WHITE_SPACE)}))"
 
 
 def is_filled(text: str) -> str:
     """True unless the text is null or only white space; never null."""
+    starts_visibly = f"{text} >= '!' AND {text} < '~'"
     rest = f"TRIM(LEADING {literal(WHITE_SPACE)} FROM {text})"
-    return f"coalesce({_starts_visibly(text)} OR {rest} != '', FALSE)"
-
-
-def _starts_visibly(text: str) -> str:
-    return f"({text} >= '!' AND {text} < '~')"
+    return f"coalesce({starts_visibly} OR {rest} != '', FALSE)"
 
 
 def fold(text: str) -> str:
@@ -57,11 +56,11 @@ def title_case(text: str) -> str:
     """Capitalize every run of cased letters, so that ``d'ulm 2ND`` gives ``D'Ulm 2Nd``.
 
     ``initcap`` starts no word after an apostrophe or a digit, so every uncased character gets a
-    space for the time of the call. It is also slow, so text in title case bypasses it.
+    space for the time of the call. It is also slow, so names in title case bypass it.
     """
     spaced = f"regexp_replace({text}, {literal(f'[^{_CASED}]')}, '$0 ')"
     recased = f"regexp_replace(initcap({spaced}), {literal(f'([^{_CASED}]) ')}, '$1')"
-    return f"IF({matches(text, _IN_TITLE_CASE)}, {text}, {recased})"
+    return f"IF({matches(text, _TITLED_NAME)}, {text}, {recased})"
 
 
 def pad_zeros(text: str, length: int) -> str:

@@ -39,11 +39,8 @@ class Cleaning:
         self._max_passes = max_passes
         self._frame = rows
         self._row = {name: Cell(identifier(name), dtype) for name, dtype in rows.dtypes}
-        self._logs = [_NO_CHANGES]
-        self._counts = ["0"]
-        first_pass = self._add_first_pass(rules)
-        if max_passes > 1:
-            self._add_later_passes(first_pass)
+        self._first_pass = self._add_first_pass(rules)
+        self._folds = self._add_later_passes() if max_passes > 1 else []
 
     def cleaned(self) -> DataFrame:
         """One cleaned row per input row."""
@@ -51,7 +48,10 @@ class Cleaning:
 
     def cleaned_with_count(self) -> DataFrame:
         """The cleaned rows, each with its number of changes in ``cells_changed``."""
-        return self._frame.selectExpr(*self._columns, f"{' + '.join(self._counts)} AS cells_changed")
+        first = (f"int({step.changed})" for step in self._first_pass)
+        later = (f"coalesce(array_size({fold}.changes), 0)" for fold in self._folds)
+        count = " + ".join(["0", *first, *later])
+        return self._frame.selectExpr(*self._columns, f"{count} AS cells_changed")
 
     def changes(self, key: Sequence[str] = ()) -> DataFrame:
         """The audit trail: one row per change, with the input row's ``key`` in ``row_key``.
@@ -64,7 +64,9 @@ class Cleaning:
 
     def cells_changed_after(self, pass_no: int, key: Sequence[str]) -> DataFrame:
         """One row per cell that a later pass than ``pass_no`` changes, with its whole record."""
-        logs = self._frame.selectExpr(*_row_key(key), f"explode(array({self._log})) AS log")
+        runs_late = any_of(f"{fold}.due > {pass_no + 1:d}" for fold in self._folds)
+        log_if_late = f"explode(IF({runs_late}, array({self._log}), NULL)) AS log"
+        logs = self._frame.selectExpr(*_row_key(key), log_if_late)
         late = f"array_distinct(filter(log, c -> c.pass_no > {pass_no:d}).variable)"
         cells = logs.selectExpr("*", f"explode({late}) AS variable").selectExpr(
             "*", "filter(log, c -> c.variable = variable).pass_no AS passes"
@@ -84,7 +86,9 @@ class Cleaning:
     @property
     def _log(self) -> str:
         """A row's changes, and a null for every rule of the first pass that made none."""
-        return f"concat({', '.join(self._logs)})"
+        first = array(f"IF({step.changed}, {step.change('1')}, NULL)" for step in self._first_pass)
+        later = (f"coalesce({fold}.changes, {_NO_CHANGES})" for fold in self._folds)
+        return f"concat({', '.join([first, *later])})" if self._first_pass else _NO_CHANGES
 
     def _add_first_pass(self, rules: Sequence[Rule]) -> list[_Step]:
         """Give each rule's result a column; rules that do not depend on one another share a layer."""
@@ -109,32 +113,30 @@ class Cleaning:
                 steps.append(_Step(step_no, rule, old, new, spelled))
         for level in sorted(layers):
             self._frame = self._frame.selectExpr("*", *layers[level])
-        if steps:
-            self._logs.append(array(f"IF({s.changed}, {s.change('1')}, NULL)" for s in steps))
-            self._counts.extend(f"int({step.changed})" for step in steps)
         return steps
 
-    def _add_later_passes(self, first_pass: Sequence[_Step]) -> None:
+    def _add_later_passes(self) -> list[str]:
         """Give each set of tied columns a struct with its final values, null if it had settled."""
         row = dict(self._row)
-        folds = []
-        for columns in _tied_columns([step.rule for step in first_pass]):
-            own = [step for step in first_pass if step.rule.variable in columns]
+        folds: dict[str, str] = {}
+        for columns in _tied_columns([step.rule for step in self._first_pass]):
+            own = [step for step in self._first_pass if step.rule.variable in columns]
             again = _rebound(own, row)
             if not again:
                 continue
-            # A new type can make a constraint match that did not match the text.
-            moved = any_of("TRUE" if step.retypes else step.changed for step in own)
-            moves_on = any_of(step.changed for step in again)
+            first = {step.step_no: step for step in own}
+            moves_on = any_of(
+                f"{_may_act_again(first[step.step_no], own, row)} AND {step.changed}"
+                for step in again
+            )
             fold = _fold(columns, again, row, range(2, self._max_passes + 1))
             name = f"_later_{len(folds)}"
-            folds.append(f"IF({moved} AND {moves_on}, {fold}, NULL) AS {name}")
-            self._logs.append(f"coalesce({name}.changes, {_NO_CHANGES})")
-            self._counts.append(f"size({self._logs[-1]})")
+            folds[name] = f"IF({moves_on}, {fold}, NULL) AS {name}"
             for slot, column in enumerate(columns):
                 final = f"IF({name} IS NULL, {row[column].sql}, {name}.cell_{slot})"
                 self._row[column] = Cell(final, row[column].dtype)
-        self._frame = self._frame.selectExpr("*", *folds)
+        self._frame = self._frame.selectExpr("*", *folds.values())
+        return list(folds)
 
 
 def apply_once(rows: DataFrame, rules: Sequence[Rule]) -> Cleaning:
@@ -199,6 +201,15 @@ def _tied_columns(rules: Sequence[Rule]) -> list[list[str]]:
     return [sorted(columns) for columns in sets]
 
 
+def _may_act_again(step: _Step, tied_steps: Sequence[_Step], row: Mapping[str, Cell]) -> str:
+    """A cheap test that fails if the first pass has shown the rule to leave this row alone."""
+    if step.rule.rule_type == "manual":
+        # A new type, like a new value, can make a constraint match.
+        return any_of("TRUE" if other.retypes else other.changed for other in tied_steps)
+    overwritten = f"NOT ({row[step.rule.variable].sql} <=> {step.new.sql})"
+    return overwritten if step.rule.is_idempotent else any_of([overwritten, step.changed])
+
+
 def _rebound(steps: Sequence[_Step], row: Mapping[str, Cell]) -> list[_Step]:
     """The steps that still apply once the types are final, each applied to the given row."""
     return [

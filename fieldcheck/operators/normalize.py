@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from fieldcheck.functions.parsing import INFERRED_TYPES, spelled
+from fieldcheck.functions.parsing import fitting_types, narrowest_type, spelled
 from fieldcheck.functions.quoting import identifier
 from fieldcheck.functions.text import JSON_NULL_TOKENS, null_if_token, strip
 
@@ -26,13 +26,20 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
     return replace_columns(rows, {name: f"nanvl({identifier(name)}, NULL)" for name in floating})
 
 
-def normalize_nulls(rows: DataFrame, tokens: Iterable[str] = JSON_NULL_TOKENS) -> DataFrame:
+def normalize_nulls(rows: DataFrame, tokens: Sequence[str] = JSON_NULL_TOKENS) -> DataFrame:
     """Strip every text, and turn those that then spell a missing answer into null."""
-    tokens = tuple(tokens)
-    texts = (name for name, dtype in rows.dtypes if dtype == "string")
-    return replace_columns(
-        rows, {name: null_if_token(strip(identifier(name)), tokens) for name in texts}
-    )
+    texts = [name for name, dtype in rows.dtypes if dtype == "string"]
+    return tokens_as_null(stripped(rows, texts), texts, tokens)
+
+
+def stripped(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Remove the outer white space in the named columns."""
+    return replace_columns(rows, {name: strip(identifier(name)) for name in columns})
+
+
+def tokens_as_null(rows: DataFrame, columns: Iterable[str], tokens: Sequence[str]) -> DataFrame:
+    """Turn the given spellings of a missing answer into null, in the named columns."""
+    return replace_columns(rows, {name: null_if_token(identifier(name), tokens) for name in columns})
 
 
 def read_as(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -44,14 +51,5 @@ def read_as(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def infer_types(rows: DataFrame) -> dict[str, str]:
     """The narrowest type that fits all values of each text column, found in one scan."""
     texts = [name for name, dtype in rows.dtypes if dtype == "string"]
-
-    def narrowest(cell: str) -> str:
-        tests = (
-            f"WHEN bool_and({fits(cell)}) FILTER (WHERE {cell} IS NOT NULL) THEN '{dtype}'"
-            for dtype, fits in INFERRED_TYPES.items()
-        )
-        return f"CASE {' '.join(tests)} ELSE 'string' END"
-
-    if not texts:
-        return {}
-    return dict(zip(texts, rows.selectExpr(*(narrowest(identifier(n)) for n in texts)).first()))
+    types = [narrowest_type(f"bit_and({fitting_types(identifier(name))})") for name in texts]
+    return dict(zip(texts, rows.selectExpr(*types).first())) if texts else {}

@@ -59,6 +59,11 @@ class Rule:
         """The columns that the rule reads."""
         return {self.variable, *(self.settings if self.rule_type == "manual" else ())}
 
+    @property
+    def is_idempotent(self) -> bool:
+        """Whether the rule is known to leave its own result alone."""
+        return self.rule_type in ("trim_whitespace", "lower", "upper", "pad_zeros", *_NUMBER_RULES)
+
 
 class Cell(NamedTuple):
     """A column's value at some point of a pass: its expression and its type."""

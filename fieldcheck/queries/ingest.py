@@ -36,9 +36,10 @@ def ingest_dry_run(
 
 def ingest_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the household forms' latest CSV files as one typed table."""
-    files = of_latest_run(_files(spark, data_dir)).where(HOUSEHOLD_FORMS)
-    warehouse = Warehouse(spark, output_dir)
-    landed = ingest.land_records(files, "csv", schemas.HOUSEHOLDS, warehouse, "household_csv")
+    files, warehouse = _files(spark, data_dir), Warehouse(spark, output_dir)
+    run_ts = latest_run(files) or DEFAULT_RUN_TS
+    own = of_run(files, run_ts).where(HOUSEHOLD_FORMS)
+    landed = ingest.land_records(own, "csv", schemas.HOUSEHOLDS, warehouse, "household_csv", as_of=run_ts)
     return landed.drop("run_ts")
 
 

@@ -14,7 +14,7 @@ from fieldcheck.runtime.control import control_frame, union_all
 from fieldcheck.runtime.stamps import stamp_now
 from fieldcheck.sources.project import read_inputs
 from fieldcheck.sources.tables import DATASETS, read_tables
-from fieldcheck.storage.publications import PublicationStore
+from fieldcheck.storage.publications import History, PublicationStore
 from fieldcheck.storage.warehouse import Warehouse
 
 _STAGED = ("staged_files", "staged_records")
@@ -41,22 +41,24 @@ def rollback_publication(
 ) -> DataFrame:
     """Carry out the operators' publishes and rollbacks, and read the version left live."""
     store = PublicationStore(Warehouse(spark, output_dir))
-    _follow_commands(store, data_dir)
+    publish.follow_commands(*_commands_and_copies(spark, data_dir), store)
     return _live_records(store)
 
 
 def publish_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record every command's outcome, backup and resulting version, without copying any data."""
-    store = PublicationStore(Warehouse(spark, output_dir), copy_data=False)
-    _follow_commands(store, data_dir)
-    return store.history.table(spark)
+    commands, staged = _commands_and_copies(spark, data_dir)
+    history = History(Warehouse(spark, output_dir).journal("command_history"))
+    publish.record_commands(commands, staged.copies, history)
+    return history.table(spark)
 
 
 def publish_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is live and what is still waiting after all commands, by dataset."""
-    store = PublicationStore(Warehouse(spark)).rehearsal()
-    staged = _follow_commands(store, data_dir)
-    return publish.status(spark, store.history, staged.copies)
+    commands, staged = _commands_and_copies(spark, data_dir)
+    history = History()
+    publish.record_commands(commands, staged.copies, history)
+    return publish.status(spark, history, staged.copies)
 
 
 def quarantine_and_release(
@@ -97,12 +99,9 @@ def record_version_history(
     return Warehouse(spark, output_dir).write(versions, "record_versions")
 
 
-def _follow_commands(store: PublicationStore, data_dir: str) -> publish.StagedCopies:
-    spark = store.warehouse.spark
+def _commands_and_copies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, publish.StagedCopies]:
     commands, files, records = read_tables(spark, data_dir, "publish_commands", *_STAGED).values()
-    staged = publish.StagedCopies.from_tables(files, records)
-    publish.follow_commands(commands, staged, store)
-    return staged
+    return commands, publish.StagedCopies.from_tables(files, records)
 
 
 def _live_records(store: PublicationStore) -> DataFrame:

@@ -7,9 +7,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldcheck.functions.quoting import identifier
-from fieldcheck.functions.text import CSV_NULL_TOKENS, null_if_token
-from fieldcheck.operators.normalize import infer_types, read_as, replace_columns
+from fieldcheck.functions.text import CSV_NULL_TOKENS
+from fieldcheck.operators.normalize import infer_types, read_as, tokens_as_null
 from fieldcheck.runtime.concurrency import for_each
 from fieldcheck.storage.folder import Folder
 
@@ -49,9 +48,7 @@ def read_csv_dataset(
     The columns get the declared ``types``. Without any, a first scan infers them from all values.
     """
     texts = spark.read.options(**CSV_OPTIONS).csv(path)
-    texts = replace_columns(
-        texts, {name: null_if_token(identifier(name), CSV_NULL_TOKENS) for name in texts.columns}
-    )
+    texts = tokens_as_null(texts, texts.columns, CSV_NULL_TOKENS)
     return read_as(texts, infer_types(texts) if types is None else types)
 
 

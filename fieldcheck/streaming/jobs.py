@@ -49,7 +49,7 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+        self.warehouse = warehouse
 
     def start(self, streams: Mapping[str, DataFrame], every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep running with an interval like ``5 minutes``."""
@@ -57,7 +57,7 @@ class StreamJob(ABC):
         return (
             self.transform(**streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self._warehouse.folder.path(f"stream_progress/{self.name}"))
+            .option("checkpointLocation", self.warehouse.folder.path(f"stream_progress/{self.name}"))
             .trigger(**trigger)
             .foreachBatch(self.store)
             .start()
@@ -83,10 +83,10 @@ class _UpsertJob(StreamJob, ABC):
     output_mode = "update"
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        UpsertTable(self._warehouse, self.name, self.keys).write(batch, batch_id)
+        UpsertTable(self.warehouse, self.name, self.keys).write(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return UpsertTable(self._warehouse, self.name, self.keys).read()
+        return UpsertTable(self.warehouse, self.name, self.keys).read()
 
 
 class LandExports(StreamJob):
@@ -141,10 +141,10 @@ class DropResubmissions(StreamJob):
         return first_arrivals(households, ["instanceid"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        AppendTable(self._warehouse, self.name).write(batch, batch_id)
+        AppendTable(self.warehouse, self.name).write(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return AppendTable(self._warehouse, self.name).read()
+        return AppendTable(self.warehouse, self.name).read()
 
 
 class DailySubmissions(_UpsertJob):

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcheck.operators.normalize import nan_as_null
-from fieldcheck.runtime.checkpoints import scratch_folder
 from fieldcheck.runtime.concurrency import for_each
 from fieldcheck.runtime.partitions import estimated_bytes
 from fieldcheck.sources.schemas import ddl
@@ -31,7 +31,6 @@ def read_inbox(spark: SparkSession, path: str, schema: Mapping[str, str]) -> Dat
 
 
 def replay(
-    spark: SparkSession,
     job: StreamJob,
     data_dir: str,
     schemas: Mapping[str, Mapping[str, str]],
@@ -39,26 +38,28 @@ def replay(
 ) -> DataFrame:
     """Feed the tables that ``schemas`` names through a job, and return its result.
 
-    The rows are dealt, unchanged, into deliveries. As under a daily schedule, the job starts
-    for each delivery, resumes from its stored progress, takes what is new and stops.
+    The rows are dealt, unchanged, into deliveries to the job's inbox. As under a daily schedule,
+    the job starts for each, resumes from its stored progress, takes what is new and stops. A
+    delivery is made only once, so a replay can itself be repeated.
     """
-    folder = Folder(spark, scratch_folder(spark))
+    spark, folder = job.warehouse.spark, job.warehouse.folder
+    inbox, pending = f"inbox/{job.name}", f"pending/{uuid.uuid4().hex}"
     tables = {
         name: spark.read.schema(ddl(schema)).parquet(f"{data_dir}/{name}.parquet")
         for name, schema in schemas.items()
     }
-
-    def prepare(part: tuple[str, int]) -> None:
-        name, delivery = part
-        dealt = tables[name].where(f"pmod(_metadata.row_index, {deliveries:d}) = {delivery}")
-        dealt.write.parquet(folder.path(f"pending/{name}/{delivery}"))
-
-    for_each(spark, ((name, no) for name in tables for no in range(deliveries)), prepare)
+    due = {
+        f"{name}/{no}": rows.where(f"pmod(_metadata.row_index, {deliveries:d}) = {no}")
+        for name, rows in tables.items()
+        for no in range(deliveries)
+        if not folder.exists(f"{inbox}/{name}/{no}")
+    }
+    for_each(spark, due, lambda part: due[part].write.parquet(folder.path(f"{pending}/{part}")))
     settings = _stream_settings(spark, folder, sum(map(estimated_bytes, tables.values())))
-    for delivery in range(deliveries):
-        for name in tables:
-            folder.move(f"pending/{name}/{delivery}", f"inbox/{name}/{delivery}")
-        streams = {n: read_inbox(spark, folder.path(f"inbox/{n}"), schemas[n]) for n in tables}
+    for no in range(deliveries):
+        for part in due.keys() & {f"{name}/{no}" for name in tables}:
+            folder.move(f"{pending}/{part}", f"{inbox}/{part}")
+        streams = {n: read_inbox(spark, folder.path(f"{inbox}/{n}"), schemas[n]) for n in tables}
         with _settings(spark, settings):
             query = job.start(streams)
         query.awaitTermination()

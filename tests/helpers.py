@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql.types import StructType
 
 from fieldcheck.runtime.control import control_frame
+from fieldcheck.sources.schemas import EXPORT_FILES, ddl
 
 
 def frame(spark, schema, rows):
@@ -13,6 +14,11 @@ def frame(spark, schema, rows):
     return control_frame(spark, (dict(zip(names, row, strict=True)) for row in rows), schema)
 
 
+def export_files(spark, files):
+    """A table of export files from ``(run_ts, form_id, export_kind, body)``, numbered from 1."""
+    return frame(spark, ddl(EXPORT_FILES), [(no, *file) for no, file in enumerate(files, 1)])
+
+
 def evaluate(spark, expression, texts):
     """The values of an expression over the column ``text``, in the order of the texts."""
     rows = frame(spark, "text string", [(text,) for text in texts])
@@ -35,6 +41,11 @@ def assert_rows(result, expected):
     assert not missing and not surplus, f"{columns}\nmissing {missing[:5]}\nsurplus {surplus[:5]}"
 
 
+def file_listing(folder):
+    """Every file below a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 

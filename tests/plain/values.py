@@ -69,3 +69,12 @@ def parameters(text):
 
 def nulls_last(*values):
     return [(value is None, value) for value in values]
+
+
+def inferred_type(texts):
+    tests = {
+        "bigint": lambda t: re.fullmatch("[+-]?[0-9]+", strip(t)) and integer(t, "bigint") is not None,
+        "double": lambda text: number(text) is not None,
+        "boolean": lambda text: text.lower() in ("true", "false"),
+    }
+    return next((name for name, fits in tests.items() if texts and all(map(fits, texts))), "string")

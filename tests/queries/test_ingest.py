@@ -1,6 +1,5 @@
 """The ingest queries against files read in plain Python."""
 
-import re
 from itertools import zip_longest
 
 from fieldcheck.queries import ingest
@@ -24,6 +23,11 @@ def field_named(name, fields):
     return next((cell for path, cell in fields if exports.last_key(path).lower() == name), None)
 
 
+def submissions(files):
+    by_kind = (exports.readable(files, kind) for kind in ("csv", "table", "list"))
+    return max(sum(len(file["records"]) for file in own) for own in by_kind)
+
+
 def is_sparse(column, percent):
     return column["filled"] == 0 or column["filled"] * 100 < percent * column["records"]
 
@@ -36,13 +40,8 @@ def test_all_forms_are_landed_from_their_best_export(spark, data_dir):
 
 def test_dry_run_counts_the_fullest_export_of_the_chosen_forms(spark, data_dir):
     by_form = grouped(exports.latest_files(data_dir), lambda file: file["form_id"])
-
-    def submissions(form_id):
-        own = (exports.readable(by_form[form_id], kind) for kind in ("csv", "table", "list"))
-        return max(sum(len(file["records"]) for file in files) for files in own)
-
     chosen = [
-        {**form, "submissions": submissions(form["form_id"])}
+        {**form, "submissions": submissions(by_form[form["form_id"]])}
         for form in load(data_dir, "forms").rows
         if form["form_id"] in ("household_baseline", "water_points", "clinic_exit")
     ]
@@ -50,6 +49,12 @@ def test_dry_run_counts_the_fullest_export_of_the_chosen_forms(spark, data_dir):
     assert_rows(ingest.ingest_dry_run(spark, data_dir), [{**f, "total_submissions": total} for f in chosen])
 
 
+def test_submissions_are_counted_by_run_and_form(spark, data_dir):
+    forms = grouped(exports.files(data_dir), lambda file: (file["run_ts"], file["form_id"]))
+    expected = [(*form, submissions(files)) for form, files in forms.items()]
+    assert_rows(ingest.form_submission_counts(spark, data_dir), expected)
+
+
 def test_csv_exports_become_typed_rows_and_damaged_files_are_set_aside(spark, data_dir, tmp_path):
     files = [f for f in of_households(exports.latest_files(data_dir)) if f["export_kind"] == "csv"]
     expected = [
@@ -61,7 +66,7 @@ def test_csv_exports_become_typed_rows_and_damaged_files_are_set_aside(spark, da
         for source, record in numbered_records(exports.readable(files, "csv"))
     ]
     assert_rows(ingest.ingest_csv_exports(spark, data_dir, str(tmp_path)), expected)
-    quarantine = Warehouse(spark, str(tmp_path)).read("household_csv_quarantine")
+    quarantine = Warehouse(spark, str(tmp_path)).read_across("household_csv_quarantine", ["as_of"])
     damaged = [file for file in files if file["records"] is None]
     assert_rows(quarantine.where("reason IS NOT NULL").select("file_id", "body"), damaged)
 
@@ -180,18 +185,10 @@ def test_sparse_columns_are_reported_and_left_out(spark, data_dir, tmp_path):
 
 
 def test_one_odd_value_decides_a_columns_type(spark, data_dir):
-    def is_bigint(text):
-        return re.fullmatch("[+-]?[0-9]+", values.strip(text)) and values.integer(text, "bigint") is not None
-
-    tests = {
-        "bigint": is_bigint,
-        "double": lambda text: values.number(text) is not None,
-        "boolean": lambda text: text.lower() in ("true", "false"),
-    }
     expected = []
     for column in exports.csv_columns(data_dir):
         texts = [cell for cell in column["cells"] if cell not in exports.CSV_NULLS]
-        dtype = next((name for name, fits in tests.items() if texts and all(map(fits, texts))), "string")
+        dtype = values.inferred_type(texts)
         has_nulls = len(texts) < column["records"]
         expected.append({**column, "inferred_type": dtype, "value_count": len(texts), "has_nulls": has_nulls})
     assert_rows(ingest.infer_export_schema(spark, data_dir), expected)

@@ -4,9 +4,11 @@ from fieldcheck.queries import DEFAULT_RUN_TS, publishing
 from fieldcheck.storage.warehouse import Warehouse
 from tests.helpers import assert_rows
 from tests.plain.cleaning import clean
+from tests.plain.exports import CSV_NULLS
 from tests.plain.publishing import follow, newest, staged_files
-from tests.plain.tables import Table, load, rule_set, suite
+from tests.plain.tables import DATASETS, Table, load, rule_set, suite
 from tests.plain.validation import flags, validate
+from tests.plain.values import inferred_type
 
 
 def test_history_has_one_row_per_command_however_often_it_is_followed(spark, data_dir, tmp_path):
@@ -16,7 +18,7 @@ def test_history_has_one_row_per_command_however_often_it_is_followed(spark, dat
     expected = [{**state, "recency": recency.get(state["command_id"])} for state in states]
     for _ in range(2):
         assert_rows(publishing.publish_history(spark, data_dir, str(tmp_path)), expected)
-    assert spark.read.json(str(tmp_path / "publication_history")).count() == len(states)
+    assert spark.read.json(str(tmp_path / "command_history")).count() == len(states)
 
 
 def test_a_restored_version_holds_the_rows_it_was_published_with(spark, data_dir):
@@ -54,3 +56,15 @@ def test_usable_rows_are_released_and_every_row_is_accounted_for(spark, data_dir
     assert_rows(warehouse.read("quarantined_rows", **key), [table.rows[no] | flagged[no] for no in held])
     counts = (len(rows), len(rows) - len(distinct), len(held), len(released))
     assert_rows(warehouse.read("release_counts", **key), [counts])
+
+
+def test_a_csv_delivery_loses_only_what_spells_a_null(spark, data_dir):
+    expected = []
+    for name in DATASETS:
+        types, rows = load(data_dir, name)
+        for position, (column, dtype) in enumerate(types.items(), 1):
+            written = [str(row[column]) for row in rows if row[column] is not None]
+            read = [text for text in written if text not in CSV_NULLS]
+            sides = (dtype, len(rows), len(written), inferred_type(read), len(rows), len(read))
+            expected.append((name, position, column, *sides, len(written) - len(read)))
+    assert_rows(publishing.deliver_csv_datasets(spark, data_dir), expected)
