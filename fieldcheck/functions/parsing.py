@@ -13,7 +13,10 @@ from decimal import Decimal
 from fieldcheck.functions.quoting import literal, typed
 from fieldcheck.functions.text import WHITE_SPACE, matches
 
-INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
+INTEGER_RANGES = {
+    dtype: range(-(2 ** (bits - 1)), 2 ** (bits - 1))
+    for dtype, bits in {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}.items()
+}
 DEFAULT_DATE_FORMAT = "%Y-%m-%d"
 
 # The types that a column of texts can be found to have, narrowest first.
@@ -49,7 +52,7 @@ _DIRECTIVES = {
 
 def is_numeric(dtype: str) -> bool:
     """Whether a Spark type name denotes a number."""
-    return dtype in INTEGER_BITS or dtype in ("float", "double") or dtype.startswith("decimal")
+    return dtype in INTEGER_RANGES or dtype in ("float", "double") or dtype.startswith("decimal")
 
 
 def read_number(text: str) -> Decimal:
@@ -175,7 +178,7 @@ def spelled(text: str, dtype: str) -> str:
     """The value of the given type that the text spells exactly, or null if there is none."""
     if dtype == "string":
         return text
-    if dtype in INTEGER_BITS:
+    if dtype in INTEGER_RANGES:
         return whole_number(text, dtype)
     if is_numeric(dtype):
         return f"try_cast({number(text)} AS {dtype})"
@@ -190,8 +193,25 @@ def spelled(text: str, dtype: str) -> str:
 
 def stored_as(text: str, dtype: str) -> str:
     """The value that the text gives a cell: like ``spelled``, but integers are cut toward zero."""
-    if dtype not in INTEGER_BITS:
+    if dtype not in INTEGER_RANGES:
         return spelled(text, dtype)
     return f"""CASE
         WHEN abs({number(text)}) < 1 THEN {typed(0, dtype)}
         WHEN abs({number(text)}) <= 1e19 THEN try_cast({_decimal(text)} AS {dtype}) END"""
+
+
+def constant(setting: str | None, dtype: str, cut: bool = False) -> str:
+    """``spelled`` for the text of a setting, or with ``cut`` ``stored_as``.
+
+    Numbers are read here and now, which keeps the plan of a long sheet small.
+    """
+    if setting is None or not is_numeric(dtype):
+        return spelled(typed(setting, "string"), dtype)
+    try:
+        value = read_number(setting)
+    except ValueError:
+        return typed(None, dtype)
+    if dtype not in INTEGER_RANGES:
+        return f"try_cast({literal(float(value))} AS {dtype})"
+    fits = int(value) in INTEGER_RANGES[dtype] and (cut or value == int(value))
+    return typed(int(value) if fits else None, dtype)

@@ -96,7 +96,7 @@ class Check:
             low, high = typed(self.min_value, "double"), typed(self.max_value, "double")
             return f"coalesce({_as_number(cell, dtype)} BETWEEN {low} AND {high}, FALSE)"
         if self.expectation_type == IN_SET:
-            members = [parsing.spelled(typed(text, "string"), dtype) for text in self.value_set]
+            members = [parsing.constant(text, dtype) for text in self.value_set]
             return f"coalesce({cell} IN ({', '.join(members)}), FALSE)" if members else "FALSE"
         return f"({cell} IS NOT NULL)"
 

@@ -110,7 +110,8 @@ class Cleaning:
                     spelled = put(rule, f"_number_{step_no}", number).sql
                     new = apply_rule(rule, self._row)
                 new = put(rule, f"_step_{step_no}", new)
-                steps.append(_Step(step_no, rule, old, new, spelled))
+                left_behind = [(name, self._row[name]) for name in sorted(rule.columns)]
+                steps.append(_Step(step_no, rule, old, new, spelled, left_behind))
         for level in sorted(layers):
             self._frame = self._frame.selectExpr("*", *layers[level])
         return steps
@@ -126,7 +127,7 @@ class Cleaning:
                 continue
             first = {step.step_no: step for step in own}
             moves_on = any_of(
-                f"{_may_act_again(first[step.step_no], own, row)} AND {step.changed}"
+                f"{first[step.step_no].may_act_on(row)} AND {step.changed}"
                 for step in again
             )
             fold = _fold(columns, again, row, range(2, self._max_passes + 1))
@@ -145,13 +146,18 @@ def apply_once(rows: DataFrame, rules: Sequence[Rule]) -> Cleaning:
 
 
 class _Step(NamedTuple):
-    """A rule at its turn: the cell before and after, and the number if it read text as one."""
+    """A rule at its turn, with its cell before and after.
+
+    ``spelled`` is the number if it read text as one, and ``left_behind`` holds the cells that it
+    reads as they stood after it.
+    """
 
     step_no: int
     rule: Rule
     old: Cell
     new: Cell
     spelled: str | None = None
+    left_behind: Sequence[tuple[str, Cell]] = ()
 
     @property
     def retypes(self) -> bool:
@@ -165,6 +171,15 @@ class _Step(NamedTuple):
         same = f"{self.new.sql} = {self.spelled}" if self.spelled else "FALSE"
         return f"{self.old.sql} IS NOT NULL AND NOT coalesce({same}, FALSE)"
 
+    def may_act_on(self, row: Mapping[str, Cell]) -> str:
+        """A cheap test that fails if this step has shown its rule to leave a later row alone."""
+        differences = [
+            f"NOT ({row[name].sql} <=> {cell.sql})" if row[name].dtype == cell.dtype else "TRUE"
+            for name, cell in self.left_behind
+            if row[name] != cell
+        ]
+        return any_of(differences if self.rule.is_idempotent else [*differences, self.changed])
+
     def change(self, pass_no: str) -> str:
         old_text, old_number = _text_and_number(self.old)
         new_text, new_number = _text_and_number(self.new)
@@ -201,15 +216,6 @@ def _tied_columns(rules: Sequence[Rule]) -> list[list[str]]:
     return [sorted(columns) for columns in sets]
 
 
-def _may_act_again(step: _Step, tied_steps: Sequence[_Step], row: Mapping[str, Cell]) -> str:
-    """A cheap test that fails if the first pass has shown the rule to leave this row alone."""
-    if step.rule.rule_type == "manual":
-        # A new type, like a new value, can make a constraint match.
-        return any_of("TRUE" if other.retypes else other.changed for other in tied_steps)
-    overwritten = f"NOT ({row[step.rule.variable].sql} <=> {step.new.sql})"
-    return overwritten if step.rule.is_idempotent else any_of([overwritten, step.changed])
-
-
 def _rebound(steps: Sequence[_Step], row: Mapping[str, Cell]) -> list[_Step]:
     """The steps that still apply once the types are final, each applied to the given row."""
     return [

@@ -2,7 +2,7 @@
 
 The model is additive: a mean plus one effect per answer. Spark reduces the training rows to
 sums per pair of answers, whose number is bounded by the model and not by the data, and the
-normal equations are solved from these.
+effects are fitted from these.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from fieldcheck.runtime.control import collect_control
 # A question's rarer answers, like its nulls, share one pooled effect.
 ANSWERS_WITH_OWN_EFFECT = 100
 
-_SHRINKAGE_ITERATIONS = 30
+_SWEEPS = 200
 
 
 @dataclass(frozen=True)
@@ -111,18 +111,22 @@ def _assign_slots(cells: DataFrame, answers: Sequence[str]) -> list[dict[str | N
 def _shrunken_fit(
     gram: np.ndarray, moments: np.ndarray, variation: float, count: float, feature_of: np.ndarray
 ) -> np.ndarray:
-    """Ridge regression with one penalty per feature, chosen by the evidence (MacKay, 1992).
+    """Backfit the effects, with one ridge penalty per feature chosen as in MacKay (1992).
 
-    A feature that explains nothing gets a huge penalty, so it adds no noise to predictions.
+    A feature that explains nothing gets a huge penalty, so it adds no noise to predictions. Only
+    elementwise arithmetic is used: a threaded solver can hang in a process that has forked a JVM.
     """
-    penalties = np.ones(len(moments))
-    for _ in range(_SHRINKAGE_ITERATIONS):
-        inverse = np.linalg.inv(gram + np.diag(penalties))
-        weights = inverse @ moments
-        determined = 1 - penalties * inverse.diagonal()
-        residual = variation - 2 * weights @ moments + weights @ gram @ weights
-        noise = max(residual, 0.0) / max(count - 1 - determined.sum(), 1.0)
-        strength = np.bincount(feature_of, weights**2) + 1e-12
-        per_feature = noise * np.bincount(feature_of, determined) / strength
-        penalties = np.clip(per_feature, max(1e-3, 1e-9 * count), 1e6 * count)[feature_of]
+    weights, rows = np.zeros(len(moments)), gram.diagonal()
+    penalties, noise = np.ones(feature_of.max() + 1), max(variation, 0.0) / count
+    for _ in range(_SWEEPS):
+        for feature, penalty in enumerate(penalties):
+            own = feature_of == feature
+            weights[own] = 0
+            unexplained = moments[own] - (gram[own] * weights).sum(axis=1)
+            weights[own] = unexplained / (rows[own] + penalty)
+            determined = (rows[own] / (rows[own] + penalty)).sum()
+            strength = (weights[own] ** 2).sum() + 1e-12
+            penalties[feature] = max(noise * determined / strength, 1e-6)
+        explained = (weights * (2 * moments - (gram * weights).sum(axis=1))).sum()
+        noise = max(variation - explained, 0.0) / count
     return weights

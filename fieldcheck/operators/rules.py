@@ -62,7 +62,7 @@ class Rule:
     @property
     def is_idempotent(self) -> bool:
         """Whether the rule is known to leave its own result alone."""
-        return self.rule_type in ("trim_whitespace", "lower", "upper", "pad_zeros", *_NUMBER_RULES)
+        return self.rule_type not in ("proper", "recode", "regex_replace")
 
 
 class Cell(NamedTuple):
@@ -96,26 +96,25 @@ def apply_rule(rule: Rule, row: Mapping[str, Cell]) -> Cell | None:
     return None
 
 
-def _constant(setting: str, dtype: str) -> str:
+def _number_for(setting: str, dtype: str) -> str:
     """A number as a column holds it: an integer is cut toward zero and kept within its type."""
     value = parsing.read_number(setting)
-    if dtype in parsing.INTEGER_BITS:
-        limit = 2 ** (parsing.INTEGER_BITS[dtype] - 1)
-        return typed(max(-limit, min(limit - 1, int(value))), dtype)
-    return f"try_cast({literal(float(value))} AS {dtype})"
+    if held := parsing.INTEGER_RANGES.get(dtype):
+        return typed(max(held[0], min(held[-1], int(value))), dtype)
+    return parsing.constant(setting, dtype)
 
 
 def _clamp(rule: Rule, cell: Cell) -> str:
     clamped = cell.sql
     for key, function in (("min", "greatest"), ("max", "least")):
         if key in rule.settings:
-            clamped = f"{function}({clamped}, {_constant(rule.settings[key], cell.dtype)})"
+            clamped = f"{function}({clamped}, {_number_for(rule.settings[key], cell.dtype)})"
     # greatest and least skip nulls, and would turn a missing answer into a bound.
     return f"IF({cell.sql} IS NULL, NULL, {clamped})"
 
 
 def _replace_negative(rule: Rule, cell: Cell) -> str:
-    replacement = _constant(rule.settings.get("replacement", "0"), cell.dtype)
+    replacement = _number_for(rule.settings.get("replacement", "0"), cell.dtype)
     return f"IF({cell.sql} < 0, {replacement}, {cell.sql})"
 
 
@@ -170,11 +169,11 @@ def _manual(rule: Rule, row: Mapping[str, Cell]) -> str:
         raise ValueError(f"no column {', '.join(sorted(absent))}")
     cell = row[rule.variable]
     constraints = [
-        f"{row[column].sql} = {parsing.spelled(literal(wanted), row[column].dtype)}"
+        f"{row[column].sql} = {parsing.constant(wanted, row[column].dtype)}"
         for column, wanted in rule.settings.items()
     ]
     hit = all_of(constraints or [f"{cell.sql} IS NULL"])
-    new_value = parsing.stored_as(literal(rule.new_value), cell.dtype)
+    new_value = parsing.constant(rule.new_value, cell.dtype, cut=True)
     return f"IF({hit}, coalesce({new_value}, {cell.sql}), {cell.sql})"
 
 

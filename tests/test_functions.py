@@ -35,7 +35,7 @@ def test_any_name_survives_as_an_identifier(spark):
 
 
 def test_strip_and_is_filled_know_all_unicode_white_space(spark):
-    texts = random_texts(values.WHITE_SPACE + "a~é🙂​\x00\x1f", longest=4)
+    texts = random_texts(values.WHITE_SPACE + "a~é🙂\u200b\x00\x1f", longest=4)
     assert evaluate(spark, text.strip("text"), texts) == list(map(values.strip, texts))
     filled = evaluate(spark, text.is_filled("text"), [*texts, None])
     assert filled == [bool(values.strip(own)) for own in [*texts, None]]
@@ -123,7 +123,7 @@ def test_unusable_date_formats_are_refused(date_format):
     ],
 )
 def test_replacements_behave_as_in_python(spark, pattern, template):
-    texts = random_texts("aabé1٣  \r\n[]&{}", count=500)
+    texts = random_texts("aabé1٣ \u00a0\r\n[]&{}", count=500)
     arguments = f"{literal(java_pattern(pattern))}, {literal(java_replacement(pattern, template))}"
     replaced = evaluate(spark, f"regexp_replace(text, {arguments})", texts)
     assert replaced == [re.sub(pattern, template, own) for own in texts]

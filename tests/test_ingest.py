@@ -23,7 +23,7 @@ def catalog(spark, *form_ids):
 
 def test_random_csv_texts_parse_as_they_do_character_by_character(spark):
     chance = random.Random(3)
-    pieces = ['"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é🙂", " ", "﻿"]
+    pieces = ['"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é🙂", " ", "\ufeff"]
     bodies = [
         chance.choice(["", "h,h,h,h\n"]) + "".join(chance.choices(pieces, k=chance.randint(0, 12)))
         for _ in range(5000)
@@ -61,7 +61,7 @@ def test_json_leaves_keep_the_text_they_were_written_in(spark):
     body = r'[{"a": {"b": {"c": 1.50}}, "n": null, "l": [1e3,  {"x": []}]}, {"t": true, "s": "\ud800"}]'
     ((_, header, records),) = parsed(spark, "list", [body])
     assert header == ["a/b/c", "n", "l", "t", "s"]
-    assert records == [["1.50", "", '[1e3,  {"x": []}]', None, None], [None, None, None, "true", "�"]]
+    assert records == [["1.50", "", '[1e3,  {"x": []}]', None, None], [None, None, None, "true", "\ufffd"]]
 
 
 def test_columns_exactly_at_their_threshold_stay(spark):
@@ -132,4 +132,4 @@ def test_a_download_folder_reads_as_export_files_in_page_order(spark, tmp_path):
         (folder / name).write_bytes(content)
     files = read_export_folder(spark, str(tmp_path)).sort("file_id").drop("file_id")
     source = ("2025-01-01_00-00-00", "wells + 100% é", "csv")
-    assert list(map(tuple, files.collect())) == [(*source, "a\n2"), (*source, "a\n�")]
+    assert list(map(tuple, files.collect())) == [(*source, "a\n2"), (*source, "a\n\ufffd")]
