@@ -95,7 +95,9 @@ class _Commands:
         staged = publish.StagedCopies.from_warehouse(self._warehouse)
         self._show(publish.readiness(self._spark, store.history.waiting(staged.copies)))
         return _report(
-            publish.publish(store, staged, self._stamp, force=options.force, dry_run=options.dry_run)
+            publish.publish(
+                store, staged, self._stamp, force=options.force, dry_run=options.dry_run
+            )
         )
 
     def rollback(self) -> bool:
@@ -166,7 +168,9 @@ class _Commands:
     @cached_property
     def _datasets(self) -> dict[str, DataFrame]:
         if self._options.csv_folder:
-            return _some(discover_csv_datasets(self._spark, self._options.csv_folder), "in that folder")
+            return _some(
+                discover_csv_datasets(self._spark, self._options.csv_folder), "in that folder"
+            )
         return _some(ingest.read_staging(self._warehouse), "staged")
 
     @cached_property
@@ -182,7 +186,9 @@ class _Commands:
         if self._options.json:
             print(json.dumps(rows, default=str))
         else:
-            lines = [report.columns, *(["" if v is None else str(v) for v in r.values()] for r in rows)]
+            lines = [
+                report.columns, *(["" if v is None else str(v) for v in r.values()] for r in rows)
+            ]
             widths = [max(map(len, column)) for column in zip(*lines)]
             for line in lines:
                 print("  ".join(map(str.ljust, line, widths)).rstrip())
@@ -203,7 +209,9 @@ def _report(event: Event) -> bool:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fieldcheck", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="the folder that holds all results")
-    parser.add_argument("--project", default="project.yml", help="a YAML file or a folder of tables")
+    parser.add_argument(
+        "--project", default="project.yml", help="a YAML file or a folder of tables"
+    )
     parser.add_argument("--stamp", help="the run, as yyyy-MM-dd_HH-mm-ss; default: latest or now")
     parser.add_argument("--json", action="store_true", help="print reports as JSON")
     subparsers = parser.add_subparsers(dest="command", required=True)
@@ -221,9 +229,18 @@ def _parser() -> argparse.ArgumentParser:
         action = argparse.BooleanOptionalAction if default else "store_true"
         option(names, flag, text, action=action, default=default)
 
-    option("ingest run", "exports", "a folder of downloaded files, or one with export_files.parquet")
+    option(
+        "ingest run", "exports", "a folder of downloaded files, or one with export_files.parquet"
+    )
     option("ingest", "--forms", "only these forms, separated by commas")
-    option("ingest", "--kinds", "the export kinds to try", nargs="+", choices=EXPORT_KINDS, default=EXPORT_KINDS)
+    option(
+        "ingest",
+        "--kinds",
+        "the export kinds to try",
+        nargs="+",
+        choices=EXPORT_KINDS,
+        default=EXPORT_KINDS,
+    )
     switch("ingest", "--flatten-groups", "drop group prefixes from headers", default=True)
     switch("ingest", "--repair-headers", "make JSON headers safe column names", default=True)
     switch("ingest", "--drop-sparse", "drop nearly empty JSON columns", default=True)

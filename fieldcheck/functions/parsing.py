@@ -86,7 +86,8 @@ def fitting_types(text: str) -> str:
     fits_64_bits = f"try_cast({_trimmed(text)} AS BIGINT) IS NOT NULL"
     return f"""CASE
         WHEN {text} IS NULL THEN {ANY_TYPE}
-        WHEN {text} >= 'A' AND {text} < '~' THEN IF(lower({text}) IN ('true', 'false'), {boolean}, 0)
+        WHEN {text} >= 'A' AND {text} < '~'
+            THEN IF(lower({text}) IN ('true', 'false'), {boolean}, 0)
         WHEN {matches(text, _PLAIN_NUMBER)} THEN {double} + IF(contains({text}, '.'), 0, {bigint})
         WHEN {_is_once_stripped(text, _DIGITS)} AND {fits_64_bits} THEN {double + bigint}
         WHEN {_is_number(text)} THEN {double}
@@ -95,7 +96,9 @@ def fitting_types(text: str) -> str:
 
 def narrowest_type(fitting: str) -> str:
     """The name of a column's type, from what fits all its values; string if it has none."""
-    choices = " ".join(f"WHEN {fitting} & {bit} > 0 THEN '{name}'" for name, bit in _TYPE_BITS.items())
+    choices = " ".join(
+        f"WHEN {fitting} & {bit} > 0 THEN '{name}'" for name, bit in _TYPE_BITS.items()
+    )
     return f"CASE WHEN {fitting} = {ANY_TYPE} THEN 'string' {choices} ELSE 'string' END"
 
 

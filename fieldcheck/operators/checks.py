@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from fieldcheck.functions import parsing
-from fieldcheck.functions.quoting import identifier, literal, typed
+from fieldcheck.functions.quoting import identifier, typed
 
 NOT_NULL = "expect_column_values_to_not_be_null"
 BETWEEN = "expect_column_values_to_be_between"

@@ -5,27 +5,43 @@ other rows. Cleaning is therefore one scan without a shuffle, and works the same
 
 * The first pass is a few plain projections, which Spark compiles.
 * Cells that it changed are tested once more, also in compiled code.
-* The few that still move run their later passes in a fold inside the row. A fold is interpreted
-  and slow, but it stops early and keeps the size of the plan independent of the pass limit.
+* The few that still move run their later passes in a loop inside the row (see ``passes``).
+
+A projection per rule does not suit a column with hundreds of rules, as a list of manual fixes
+gives. Such a column goes straight to the test and runs its first pass in the loop too.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from fieldcheck.functions import parsing
-from fieldcheck.functions.quoting import any_of, array, identifier, literal, struct, typed
+from fieldcheck.functions.quoting import any_of, array, identifier, literal
+from fieldcheck.operators.passes import NO_CHANGES, change_entry, differs, pass_loop
 from fieldcheck.operators.rules import Cell, Rule, apply_rule
 
 DEFAULT_MAX_PASSES = 5
+MAX_PROJECTED_RULES = 16
+
+
+class _Group(NamedTuple):
+    """Columns that affect one another, and their rules by step: projected ones come first."""
+
+    columns: list[str]
+    projected: dict[int, Rule]
+    looped: dict[int, Rule]
+
+
+class _Step(NamedTuple):
+    """A projected rule: when it changes its cell, its audit entry, and the cells that it leaves."""
 
-_NO_CHANGES = """CAST(array() AS ARRAY<STRUCT<
-    pass_no: INT, step_no: INT, rule_id: BIGINT, variable: STRING,
-    old_text: STRING, new_text: STRING, old_number: DOUBLE, new_number: DOUBLE>>)"""
+    changed: str
+    entry: str
+    left_behind: Mapping[str, Cell]
 
 
 class Cleaning:
@@ -39,8 +55,9 @@ class Cleaning:
         self._max_passes = max_passes
         self._frame = rows
         self._row = {name: Cell(identifier(name), dtype) for name, dtype in rows.dtypes}
-        self._first_pass = self._add_first_pass(rules)
-        self._folds = self._add_later_passes() if max_passes > 1 else []
+        groups = _groups(rules, self._row)
+        self._steps = self._add_projections(groups)
+        self._loops = self._add_loops(groups)
 
     def cleaned(self) -> DataFrame:
         """One cleaned row per input row."""
@@ -48,9 +65,9 @@ class Cleaning:
 
     def cleaned_with_count(self) -> DataFrame:
         """The cleaned rows, each with its number of changes in ``cells_changed``."""
-        first = (f"int({step.changed})" for step in self._first_pass)
-        later = (f"coalesce(array_size({fold}.changes), 0)" for fold in self._folds)
-        count = " + ".join(["0", *first, *later])
+        projected = (f"int({step.changed})" for step in self._steps.values())
+        looped = (f"coalesce(array_size({loop}.changes), 0)" for loop in self._loops)
+        count = " + ".join(["0", *projected, *looped])
         return self._frame.selectExpr(*self._columns, f"{count} AS cells_changed")
 
     def changes(self, key: Sequence[str] = ()) -> DataFrame:
@@ -64,19 +81,21 @@ class Cleaning:
 
     def cells_changed_after(self, pass_no: int, key: Sequence[str]) -> DataFrame:
         """One row per cell that a later pass than ``pass_no`` changes, with its whole record."""
-        runs_late = any_of(f"{fold}.due > {pass_no + 1:d}" for fold in self._folds)
-        log_if_late = f"explode(IF({runs_late}, array({self._log}), NULL)) AS log"
-        logs = self._frame.selectExpr(*_row_key(key), log_if_late)
+        runs_late = any_of(f"{loop}.due > {pass_no + 1:d}" for loop in self._loops)
         late = f"array_distinct(filter(log, c -> c.pass_no > {pass_no:d}).variable)"
-        cells = logs.selectExpr("*", f"explode({late}) AS variable").selectExpr(
-            "*", "filter(log, c -> c.variable = variable).pass_no AS passes"
-        )
-        return cells.selectExpr(
-            "row_key",
-            "variable",
-            "array_max(passes) AS last_pass",
-            "size(passes) AS changes",
-            f"array_max(passes) < {self._max_passes:d} AS settled",
+        return (
+            self._frame.selectExpr(
+                *_row_key(key), f"explode(IF({runs_late}, array({self._log}), NULL)) AS log"
+            )
+            .selectExpr("*", f"explode({late}) AS variable")
+            .selectExpr("*", "filter(log, c -> c.variable = variable).pass_no AS passes")
+            .selectExpr(
+                "row_key",
+                "variable",
+                "array_max(passes) AS last_pass",
+                "size(passes) AS changes",
+                f"array_max(passes) < {self._max_passes:d} AS settled",
+            )
         )
 
     @property
@@ -85,13 +104,13 @@ class Cleaning:
 
     @property
     def _log(self) -> str:
-        """A row's changes, and a null for every rule of the first pass that made none."""
-        first = array(f"IF({step.changed}, {step.change('1')}, NULL)" for step in self._first_pass)
-        later = (f"coalesce({fold}.changes, {_NO_CHANGES})" for fold in self._folds)
-        return f"concat({', '.join([first, *later])})" if self._first_pass else _NO_CHANGES
+        """A row's changes, and a null for every projected rule that made none."""
+        entries = [f"IF({step.changed}, {step.entry}, NULL)" for step in self._steps.values()]
+        looped = (f"coalesce({loop}.changes, {NO_CHANGES})" for loop in self._loops)
+        return f"concat({', '.join([array(entries) if entries else NO_CHANGES, *looped])})"
 
-    def _add_first_pass(self, rules: Sequence[Rule]) -> list[_Step]:
-        """Give each rule's result a column; rules that do not depend on one another share a layer."""
+    def _add_projections(self, groups: Sequence[_Group]) -> dict[int, _Step]:
+        """Give each rule's result a column. Independent rules share a projection."""
         layers: dict[int, list[str]] = defaultdict(list)
         depth: dict[str, int] = defaultdict(int)
 
@@ -101,43 +120,62 @@ class Cleaning:
             self._row[rule.variable] = Cell(name, cell.dtype)
             return self._row[rule.variable]
 
-        steps = []
-        for step_no, rule in enumerate(rules, 1):
-            if new := apply_rule(rule, self._row):
-                old, spelled = self._row[rule.variable], None
-                if (old.dtype, new.dtype) == ("string", "double"):
-                    number = Cell(parsing.number(old.sql), "double")
-                    spelled = put(rule, f"_number_{step_no}", number).sql
-                    new = apply_rule(rule, self._row)
-                new = put(rule, f"_step_{step_no}", new)
-                left_behind = [(name, self._row[name]) for name in sorted(rule.columns)]
-                steps.append(_Step(step_no, rule, old, new, spelled, left_behind))
+        def project(step_no: int, rule: Rule) -> _Step:
+            old, result = self._row[rule.variable], apply_rule(rule, self._row)
+            # Text that becomes the number it spells is unchanged; text that becomes a date is not.
+            spelled = "NULL"
+            if (old.dtype, result.dtype) == ("string", "double"):
+                number = Cell(parsing.number(old.sql), "double")
+                spelled = put(rule, f"_number_{step_no}", number).sql
+                result = apply_rule(rule, self._row)
+            new = put(rule, f"_step_{step_no}", result)
+            converted = f"{old.sql} IS NOT NULL AND NOT coalesce({new.sql} = {spelled}, FALSE)"
+            return _Step(
+                changed=differs(old, new) if old.dtype == new.dtype else converted,
+                entry=change_entry(
+                    "1", str(step_no), literal(rule.rule_id), rule.variable, old, new
+                ),
+                left_behind={name: self._row[name] for name in sorted(rule.columns)},
+            )
+
+        steps = {no: project(no, rule) for group in groups for no, rule in group.projected.items()}
         for level in sorted(layers):
             self._frame = self._frame.selectExpr("*", *layers[level])
         return steps
 
-    def _add_later_passes(self) -> list[str]:
-        """Give each set of tied columns a struct with its final values, null if it had settled."""
-        row = dict(self._row)
-        folds: dict[str, str] = {}
-        for columns in _tied_columns([step.rule for step in self._first_pass]):
-            own = [step for step in self._first_pass if step.rule.variable in columns]
-            again = _rebound(own, row)
-            if not again:
+    def _add_loops(self, groups: Sequence[_Group]) -> list[str]:
+        """Give each group a column with the end of its loop, null where its cells had settled."""
+        row, loops = dict(self._row), {}
+        for columns, projected, looped in groups:
+            rules = projected | looped if self._max_passes > 1 else looped
+            results = {no: new for no, rule in rules.items() if (new := apply_rule(rule, row))}
+            if not results:
                 continue
-            first = {step.step_no: step for step in own}
-            moves_on = any_of(
-                f"{first[step.step_no].may_act_on(row)} AND {step.changed}"
-                for step in again
+            unsettled = any_of(
+                f"{self._may_act(no, rules[no], row)} AND {differs(row[rules[no].variable], new)}"
+                for no, new in results.items()
             )
-            fold = _fold(columns, again, row, range(2, self._max_passes + 1))
-            name = f"_later_{len(folds)}"
-            folds[name] = f"IF({moves_on}, {fold}, NULL) AS {name}"
+            live_rules = {no: rules[no] for no in results}
+            loop = pass_loop(columns, live_rules, row, min(looped, default=None), self._max_passes)
+            name = f"_loop_{len(loops)}"
+            loops[name] = f"IF({unsettled}, {loop}, NULL) AS {name}"
             for slot, column in enumerate(columns):
                 final = f"IF({name} IS NULL, {row[column].sql}, {name}.cell_{slot})"
                 self._row[column] = Cell(final, row[column].dtype)
-        self._frame = self._frame.selectExpr("*", *folds.values())
-        return list(folds)
+        self._frame = self._frame.selectExpr("*", *loops.values())
+        return list(loops)
+
+    def _may_act(self, step_no: int, rule: Rule, row: Mapping[str, Cell]) -> str:
+        """A cheap test that fails if the first pass has shown the rule to leave this row alone."""
+        if step_no not in self._steps:
+            return "TRUE"
+        step = self._steps[step_no]
+        reasons = [
+            differs(cell, row[name]) if cell.dtype == row[name].dtype else "TRUE"
+            for name, cell in step.left_behind.items()
+            if cell != row[name]
+        ]
+        return any_of(reasons if rule.is_idempotent else [*reasons, step.changed])
 
 
 def apply_once(rows: DataFrame, rules: Sequence[Rule]) -> Cleaning:
@@ -145,117 +183,38 @@ def apply_once(rows: DataFrame, rules: Sequence[Rule]) -> Cleaning:
     return Cleaning(rows, rules, max_passes=1)
 
 
-class _Step(NamedTuple):
-    """A rule at its turn, with its cell before and after.
-
-    ``spelled`` is the number if it read text as one, and ``left_behind`` holds the cells that it
-    reads as they stood after it.
-    """
-
-    step_no: int
-    rule: Rule
-    old: Cell
-    new: Cell
-    spelled: str | None = None
-    left_behind: Sequence[tuple[str, Cell]] = ()
-
-    @property
-    def retypes(self) -> bool:
-        return self.old.dtype != self.new.dtype
-
-    @property
-    def changed(self) -> str:
-        """Text that becomes the number it spells is unchanged; text that becomes a date is not."""
-        if not self.retypes:
-            return f"NOT ({self.new.sql} <=> {self.old.sql})"
-        same = f"{self.new.sql} = {self.spelled}" if self.spelled else "FALSE"
-        return f"{self.old.sql} IS NOT NULL AND NOT coalesce({same}, FALSE)"
-
-    def may_act_on(self, row: Mapping[str, Cell]) -> str:
-        """A cheap test that fails if this step has shown its rule to leave a later row alone."""
-        differences = [
-            f"NOT ({row[name].sql} <=> {cell.sql})" if row[name].dtype == cell.dtype else "TRUE"
-            for name, cell in self.left_behind
-            if row[name] != cell
-        ]
-        return any_of(differences if self.rule.is_idempotent else [*differences, self.changed])
-
-    def change(self, pass_no: str) -> str:
-        old_text, old_number = _text_and_number(self.old)
-        new_text, new_number = _text_and_number(self.new)
-        return struct(
-            pass_no=pass_no,
-            step_no=str(self.step_no),
-            rule_id=literal(self.rule.rule_id),
-            variable=literal(self.rule.variable),
-            old_text=old_text,
-            new_text=new_text,
-            old_number=old_number,
-            new_number=new_number,
-        )
-
-
-def _text_and_number(cell: Cell) -> tuple[str, str]:
-    if parsing.is_numeric(cell.dtype):
-        return typed(None, "string"), f"double({cell.sql})"
-    return f"string({cell.sql})", typed(None, "double")
-
-
 def _row_key(key: Sequence[str]) -> list[str]:
     return [f"struct({', '.join(map(identifier, key))}) AS row_key"] if key else []
 
 
-def _tied_columns(rules: Sequence[Rule]) -> list[list[str]]:
+def _groups(rules: Sequence[Rule], row: Mapping[str, Cell]) -> list[_Group]:
+    """Drop the rules that do nothing to such a row, and sort the others into groups."""
+    row, effective, retyping = dict(row), {}, set()
+    for step_no, rule in enumerate(rules, 1):
+        if new := apply_rule(rule, row):
+            effective[step_no] = rule
+            if new.dtype != row[rule.variable].dtype:
+                retyping.add(step_no)
+                row[rule.variable] = row[rule.variable]._replace(dtype=new.dtype)
+    groups = []
+    for columns in _tied_columns(effective.values()):
+        own = {no: rule for no, rule in effective.items() if rule.variable in columns}
+        # A loop cannot change a type, so the rules up to the last that does are always projected.
+        is_short = len(own) <= MAX_PROJECTED_RULES
+        last = max(own if is_short else retyping & own.keys(), default=0)
+        projected = {no: rule for no, rule in own.items() if no <= last}
+        looped = {no: rule for no, rule in own.items() if no > last}
+        groups.append(_Group(sorted(columns), projected, looped))
+    return groups
+
+
+def _tied_columns(rules: Iterable[Rule]) -> list[set[str]]:
     """The rewritten columns, in the smallest sets that do not affect one another."""
+    rules = list(rules)
     rewritten = {rule.variable for rule in rules}
     sets: list[set[str]] = []
     for rule in rules:
         columns = rule.columns & rewritten
         merged = columns.union(*(other for other in sets if other & columns))
         sets = [other for other in sets if not other & columns] + [merged]
-    return [sorted(columns) for columns in sets]
-
-
-def _rebound(steps: Sequence[_Step], row: Mapping[str, Cell]) -> list[_Step]:
-    """The steps that still apply once the types are final, each applied to the given row."""
-    return [
-        _Step(step.step_no, step.rule, row[step.rule.variable], new)
-        for step in steps
-        if (new := apply_rule(step.rule, row))
-    ]
-
-
-def _fold(
-    columns: Sequence[str], steps: Sequence[_Step], row: Mapping[str, Cell], passes: range
-) -> str:
-    """Run passes over a state of the cells, their changes and the number of the pass now due."""
-    slots = {column: f"cell_{slot}" for slot, column in enumerate(columns)}
-    start = {slot: row[column].sql for column, slot in slots.items()}
-    start.update(changes=_NO_CHANGES, due=str(passes.start))
-    in_state = {column: Cell(f"_state.{slot}", row[column].dtype) for column, slot in slots.items()}
-
-    def take(step: _Step) -> str:
-        bound = step._replace(new=Cell("_new", step.new.dtype))
-        after = {field: f"_state.{field}" for field in start}
-        after[slots[step.rule.variable]] = "_new"
-        after["changes"] = f"concat(_state.changes, array({bound.change('_pass')}))"
-        after["due"] = "_pass + 1"
-        next_state = f"IF({bound.changed}, {struct(**after)}, _state)"
-        return f"transform(array({step.new.sql}), _new -> {next_state})[0]"
-
-    options = [take(step) for step in _rebound(steps, {**row, **in_state})]
-    one_pass = f"""aggregate(
-        sequence(0, {len(options) - 1}), _before, (_state, _turn) -> {_choose("_turn", options)})"""
-    return f"""aggregate(
-        sequence({passes[0]}, {passes[-1]}), {struct(**start)},
-        (_before, _pass) -> IF(_before.due = _pass, {one_pass}, _before))"""
-
-
-def _choose(index: str, options: Sequence[str], first: int = 0) -> str:
-    """The option with the given index, found by bisection so that long sheets stay cheap."""
-    if len(options) == 1:
-        return options[0]
-    half = len(options) // 2
-    lower = _choose(index, options[:half], first)
-    upper = _choose(index, options[half:], first + half)
-    return f"IF({index} < {first + half}, {lower}, {upper})"
+    return sets

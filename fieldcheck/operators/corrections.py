@@ -8,6 +8,8 @@ with the same key are reduced to their winners first, so the join never multipli
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,9 +92,14 @@ class Corrections:
         wanted = strip("substr(piece, instr(piece, '=') + 1)")
         constraints = f"""reverse(transform(
             filter(split(coalesce(parameters, ''), ';'), piece -> contains(piece, '=')),
-            piece -> struct(int(array_position({names}, {column})) - 1 AS place, {wanted} AS text)))"""
-        part = self._by_type("place", lambda dtype: _key_part("place", parsing.spelled("text", dtype), dtype))
-        fits = self._by_type("target", lambda dtype: f"{parsing.stored_as('new_value', dtype)} IS NOT NULL")
+            piece -> struct(
+                int(array_position({names}, {column})) - 1 AS place, {wanted} AS text)))"""
+        part = self._by_type(
+            "place", lambda dtype: _key_part("place", parsing.spelled("text", dtype), dtype)
+        )
+        fits = self._by_type(
+            "target", lambda dtype: f"{parsing.stored_as('new_value', dtype)} IS NOT NULL"
+        )
         usable = f"size(shape) > 0 AND array_min(shape) >= 0 AND new_value != '' AND {fits}"
         return (
             sheet.selectExpr(
@@ -117,7 +124,7 @@ class Corrections:
             )
         )
 
-    def _by_type(self, place: str, expression) -> str:
+    def _by_type(self, place: str, expression: Callable[[str], str]) -> str:
         """The expression for the type of the column at a place that only the data knows."""
         branches = []
         for dtype in dict.fromkeys(self._types):
@@ -128,16 +135,19 @@ class Corrections:
     def _hits(self, rows: DataFrame) -> DataFrame:
         """One row per given row and key of it that the sheet holds, with the key's winners."""
         rank = "struct(priority IS NULL AS unranked, priority, correction_id, new_value)"
-        fixes = (F.expr(f"max(IF(target = {no}, {rank}, NULL)) AS _fix_{no}") for no in self._targets)
-        by_key = Lookup(self._effective.groupBy("_key").agg(*fixes), ["_key"])
-        keys = array(
-            f"concat({', '.join(_key_part(str(no), self._cells[no], self._types[no]) for no in shape)})"
-            for shape in self._shapes
+        fixes = (
+            F.expr(f"max(IF(target = {no}, {rank}, NULL)) AS _fix_{no}") for no in self._targets
         )
+        by_key = Lookup(self._effective.groupBy("_key").agg(*fixes), ["_key"])
+        keys = array(map(self._row_key, self._shapes))
         offered = rows.selectExpr("*", f"explode({keys}) AS _key").where("_key IS NOT NULL")
         found = " OR ".join(f"_fix_{no} IS NOT NULL" for no in self._targets)
         return by_key.attach(offered).where(found)
 
+    def _row_key(self, shape: Sequence[int]) -> str:
+        parts = (_key_part(str(no), self._cells[no], self._types[no]) for no in shape)
+        return f"concat({', '.join(parts)})"
+
     def _winners(self, hits: DataFrame, *also_by: str) -> DataFrame:
         """The winning correction of each variable, for each signature: the constrained cells."""
         fixes = (F.expr(f"max(_fix_{no}) AS _fix_{no}") for no in self._targets)

@@ -85,7 +85,9 @@ def _answer(feature: str) -> str:
 
 
 def _by_answer(answer: str, values: Mapping[str | None, float]) -> str:
-    entries = [f"{literal(key)}, {literal(value)}" for key, value in values.items() if key is not None]
+    entries = [
+        f"{literal(key)}, {literal(value)}" for key, value in values.items() if key is not None
+    ]
     found = f"try_element_at(map({', '.join(entries)}), {answer})" if entries else "NULL"
     return f"coalesce({found}, {literal(values[None])})"
 

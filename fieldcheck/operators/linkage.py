@@ -42,7 +42,9 @@ def link_respondents(individuals: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.expr("min(node) AS person_id"), F.expr("count(*) AS group_size")
     )
-    linked = Lookup(groups, ["component"]).attach(members).withColumnRenamed("node", "respondent_id")
+    linked = Lookup(groups, ["component"]).attach(members).withColumnRenamed(
+        "node", "respondent_id"
+    )
     return (
         holders.select("respondent_id")
         .distinct()
@@ -112,7 +114,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
             yield merge(chunk)
 
     return (
-        edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
+        edges.selectExpr(
+            "a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b"
+        )
         .mapInArrow(merge_chunks, "node bigint, leader bigint, rank bigint")
         .groupBy("node")
         .agg(F.expr("min_by(leader, rank) AS leader"))

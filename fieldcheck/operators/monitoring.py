@@ -148,7 +148,9 @@ def submitter_totals(flagged: DataFrame) -> DataFrame:
 def ranked_by_failures(totals: DataFrame) -> DataFrame:
     """Add ``failure_rank`` to ``submitter_totals``: 1 for the worst share, and equal shares tie."""
     shares = with_running_total(totals.groupBy("failed_pct").count(), "failed_pct", "count")
-    ranks = shares.selectExpr("failed_pct", "weight_total - weight_before - count + 1 AS failure_rank")
+    ranks = shares.selectExpr(
+        "failed_pct", "weight_total - weight_before - count + 1 AS failure_rank"
+    )
     return Lookup(ranks, ["failed_pct"]).attach(totals)
 
 

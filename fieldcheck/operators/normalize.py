@@ -39,7 +39,9 @@ def stripped(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def tokens_as_null(rows: DataFrame, columns: Iterable[str], tokens: Sequence[str]) -> DataFrame:
     """Turn the given spellings of a missing answer into null, in the named columns."""
-    return replace_columns(rows, {name: null_if_token(identifier(name), tokens) for name in columns})
+    return replace_columns(
+        rows, {name: null_if_token(identifier(name), tokens) for name in columns}
+    )
 
 
 def read_as(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -38,7 +38,9 @@ def with_running_total(
         "".join(f"{name} {types[name]}, " for name in by)
         + "_range int, _start bigint, weight_total bigint",
     )
-    so_far = Window.partitionBy("_range", *by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_range", *by).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     return (
         ranges.join(F.broadcast(offsets), ["_range", *by])
         .withColumn("weight_before", F.col("_start") + F.sum(weight).over(so_far) - F.col(weight))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from fieldcheck.operators.monitoring import submitted_at
 
 
-def roster_consistency(households: DataFrame, individuals: DataFrame, visits: DataFrame) -> DataFrame:
+def roster_consistency(
+    households: DataFrame, individuals: DataFrame, visits: DataFrame
+) -> DataFrame:
     """Compare each household's latest declared size with its distinct respondents.
 
     Each table is reduced to a row per household before the joins, and distinct ids are found by

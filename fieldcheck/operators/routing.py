@@ -20,7 +20,7 @@ _EXTENSION = ".csv"
 
 @dataclass(frozen=True)
 class DatasetConfig:
-    """Settings for the datasets that a shell pattern covers. Empty ones leave it to later configs."""
+    """Settings for the datasets that a shell pattern covers; later configs fill its gaps."""
 
     config_id: int
     config_name: str

@@ -26,7 +26,9 @@ def copy_differences(files: DataFrame, records: DataFrame) -> DataFrame:
     kept = f"lag(copy_no) {_BY_RECORD} = copy_no - 1"
     counts = (
         _states(files, records)
-        .selectExpr("staged_file_id", f"IF({kept}, lag(payload) {_BY_RECORD} = payload, NULL) AS same")
+        .selectExpr(
+            "staged_file_id", f"IF({kept}, lag(payload) {_BY_RECORD} = payload, NULL) AS same"
+        )
         .groupBy("staged_file_id")
         .agg(
             F.expr("count(*) AS ids"),
@@ -58,7 +60,9 @@ def record_versions(files: DataFrame, records: DataFrame) -> DataFrame:
 
     return (
         _states(files, records)
-        .selectExpr("*", f"NOT {continues('lag', -1)} AS opens", f"NOT {continues('lead', 1)} AS closes")
+        .selectExpr(
+            "*", f"NOT {continues('lag', -1)} AS opens", f"NOT {continues('lead', 1)} AS closes"
+        )
         .selectExpr(
             "*",
             f"int(count_if(opens) {_BY_RECORD}) AS version_no",
@@ -66,7 +70,12 @@ def record_versions(files: DataFrame, records: DataFrame) -> DataFrame:
         )
         .where("closes")
         .selectExpr(
-            "dataset", "instanceid", "version_no", "payload", "valid_from", "next_run_ts AS valid_to"
+            "dataset",
+            "instanceid",
+            "version_no",
+            "payload",
+            "valid_from",
+            "next_run_ts AS valid_to",
         )
     )
 
@@ -101,7 +110,8 @@ def run_submissions(files: DataFrame) -> DataFrame:
         records.selectExpr(
             "form_id",
             f"IF({is_filled('instanceid')}, instanceid, NULL) AS instanceid",
-            "struct(file_id, record_no, nullif(household_id, '') AS household_ref, header, fields) AS found",
+            """struct(file_id, record_no, nullif(household_id, '') AS household_ref, header, fields)
+                AS found""",
         )
         .groupBy("form_id", "instanceid")
         .agg(F.expr("max(found) AS found"))

@@ -235,7 +235,7 @@ class Validation:
     def failed_rows(
         self, validated_at: datetime | None, admin_columns: Sequence[str] = ADMIN_COLUMNS
     ) -> DataFrame:
-        """The follow-up list for the field team: reasons first, then who sent the row, then data."""
+        """The field team's follow-up list: reasons first, then who sent the row, then data."""
         present = self._rows.columns
         admin = (
             identifier(name)

@@ -89,7 +89,9 @@ def _data_tables(datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         "completeness": of_each(profile.completeness),
     }
     if (located := first_with(monitoring.POSITION_COLUMNS)) is not None:
-        located = read_as(located, dict.fromkeys([*monitoring.POSITION_COLUMNS, "gps_accuracy"], "double"))
+        located = read_as(
+            located, dict.fromkeys([*monitoring.POSITION_COLUMNS, "gps_accuracy"], "double")
+        )
         tables["positions"] = monitoring.valid_positions(located)
         tables["position_coverage"] = monitoring.position_coverage(located)
     if (signed := first_with(["enumerator"])) is not None:

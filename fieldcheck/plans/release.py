@@ -58,7 +58,9 @@ def release_usable_rows(
     copy = DatasetCopy(dataset, run_ts, counts["released"], len(released.columns))
     _, event = together(
         spark,
-        lambda: warehouse.write(control_frame(spark, [counts], _COUNTS_SCHEMA), "release_counts", **key),
+        lambda: warehouse.write(
+            control_frame(spark, [counts], _COUNTS_SCHEMA), "release_counts", **key
+        ),
         lambda: store.publish(store.history.next_version(run_ts, [copy]), lambda _: released),
     )
     return store.read_live()[dataset] if event.success else released

@@ -65,7 +65,9 @@ def validate_datasets(
     suites = {name: suite for name in datasets if (suite := project.suite_of(name))}
 
     def score(name: str) -> Score:
-        return validate_dataset(datasets[name], name, suites[name], project, warehouse, run_ts).score
+        return validate_dataset(
+            datasets[name], name, suites[name], project, warehouse, run_ts
+        ).score
 
     scores = for_each_isolated(
         spark, suites, score, on_error=lambda name, error: Score(name, suites[name], error=error)

@@ -28,18 +28,24 @@ _ROUTED_RULES = ("configs", "rule_sets")
 _VALUES = ("old_text", "new_text", "old_number", "new_number")
 
 
-def clean_households(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_households(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The households after their rule sheet, stored with an audit trail and a summary."""
     return _cleaned(spark, data_dir, output_dir, "households")
 
 
-def clean_individuals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The individuals after their rule sheet, with hours as numbers and interview dates as dates."""
+def clean_individuals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The individuals after their rule sheet, which also gives hours and dates their types."""
     cleaned = _cleaned(spark, data_dir, output_dir, "individuals")
     return read_as(cleaned, schemas.CLEANED_INDIVIDUALS)
 
 
-def clean_all_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_all_datasets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean and store every dataset with its routed rules, and summarize the run."""
     project, datasets = read_inputs(spark, data_dir, _ROUTED_RULES)
     warehouse = Warehouse(spark, output_dir)
@@ -64,7 +70,9 @@ def clean_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(for_each(spark, datasets, count))
 
 
-def clean_audit_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_audit_cells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every change that cleaning makes to the households, with its rule, pass and both values."""
     rows, rules = _with_rules(spark, data_dir, "households")
     changes = Cleaning(rows, rules).changes(["instanceid"])
@@ -73,7 +81,9 @@ def clean_audit_cells(spark: SparkSession, data_dir: str, output_dir: str | None
     return trail.select("row_key.instanceid", "pass_no", "rule_id", "variable", *_VALUES)
 
 
-def clean_audit_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_audit_sample(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """For each rule and pass over the individuals, its total and five examples to look over."""
     rows, rules = _with_rules(spark, data_dir, "individuals")
     warehouse = Warehouse(spark, output_dir)
@@ -105,7 +115,9 @@ def apply_manual_corrections(
     """The households with the field offices' corrections merged in."""
     rows, sheet = read_tables(spark, data_dir, "households", "manual_corrections").values()
     warehouse = Warehouse(spark, output_dir)
-    return clean.correct_dataset(rows, "households", sheet, ["instanceid"], warehouse, DEFAULT_RUN_TS)
+    return clean.correct_dataset(
+        rows, "households", sheet, ["instanceid"], warehouse, DEFAULT_RUN_TS
+    )
 
 
 def correction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +126,9 @@ def correction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Corrections(rows, sheet).outcomes()
 
 
-def _with_rules(spark: SparkSession, data_dir: str, dataset: str) -> tuple[DataFrame, Sequence[Rule]]:
+def _with_rules(
+    spark: SparkSession, data_dir: str, dataset: str
+) -> tuple[DataFrame, Sequence[Rule]]:
     project, tables = read_inputs(spark, data_dir, ["rule_sets"], [dataset])
     return spread(tables[dataset]), project.rules(RULE_SETS[dataset])
 

@@ -10,7 +10,7 @@ from fieldcheck.plans import ingest, merge
 from fieldcheck.queries import DEFAULT_RUN_TS
 from fieldcheck.runtime.control import control_frame
 from fieldcheck.sources import schemas
-from fieldcheck.sources.exports import latest_run, of_latest_run, readable_files
+from fieldcheck.sources.exports import latest_run, of_latest_run, of_run, readable_files
 from fieldcheck.sources.project import read_inputs
 from fieldcheck.sources.tables import DATASETS, read_table, read_tables
 from fieldcheck.storage.warehouse import Warehouse
@@ -19,7 +19,9 @@ HOUSEHOLD_FORMS = "startswith(form_id, 'household')"
 PREVIEWED_FORMS = "household_baseline, water_points ,clinic_exit,no_such_form"
 
 
-def ingest_all_forms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_all_forms(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stage every catalog form of the latest run from its best export, and report its outcome."""
     forms, files = read_tables(spark, data_dir, "forms", "export_files").values()
     run_ts = latest_run(files) or DEFAULT_RUN_TS
@@ -34,16 +36,22 @@ def ingest_dry_run(
     return ingest.preview_ingest(forms, files, form_filter)
 
 
-def ingest_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_csv_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Land the household forms' latest CSV files as one typed table."""
     files, warehouse = _files(spark, data_dir), Warehouse(spark, output_dir)
     run_ts = latest_run(files) or DEFAULT_RUN_TS
     own = of_run(files, run_ts).where(HOUSEHOLD_FORMS)
-    landed = ingest.land_records(own, "csv", schemas.HOUSEHOLDS, warehouse, "household_csv", as_of=run_ts)
+    landed = ingest.land_records(
+        own, "csv", schemas.HOUSEHOLDS, warehouse, "household_csv", as_of=run_ts
+    )
     return landed.drop("run_ts")
 
 
-def ingest_table_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_table_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Land the household forms' nested JSON pages of all runs in the layout of their CSV files."""
     files = _files(spark, data_dir).where(HOUSEHOLD_FORMS)
     warehouse = Warehouse(spark, output_dir)
@@ -55,10 +63,14 @@ def ingest_submission_lists(
 ) -> DataFrame:
     """Land all submission lists as a typed table of who sent what, when and from which device."""
     files, warehouse = _files(spark, data_dir), Warehouse(spark, output_dir)
-    return ingest.land_records(files, "list", schemas.SUBMISSION_LIST, warehouse, "submission_lists")
+    return ingest.land_records(
+        files, "list", schemas.SUBMISSION_LIST, warehouse, "submission_lists"
+    )
 
 
-def ingest_run_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_run_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Log each run's forms by outcome, with the submissions and bytes that it landed."""
     outcomes = manifest.form_outcomes(manifest.file_manifest(_files(spark, data_dir)))
     return ingest.log_runs(manifest.run_summaries(outcomes), Warehouse(spark, output_dir))
@@ -76,7 +88,9 @@ def staging_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     return ingest.raw_catalog(warehouse)
 
 
-def merge_export_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_export_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert each run's CSV export into the table of submissions, marking the vanished ones."""
     warehouse = Warehouse(spark, output_dir)
     merge.merge_new_runs(_files(spark, data_dir), warehouse)
@@ -109,7 +123,9 @@ def repair_unnamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.unnamed_columns(_csv_files(spark, data_dir))
 
 
-def drop_sparse_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def drop_sparse_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the CSV exports without their nearly empty columns, and report on every column."""
     files, warehouse = _csv_files(spark, data_dir), Warehouse(spark, output_dir)
     report = warehouse.write(columns.sparse_columns(files), "export_columns")

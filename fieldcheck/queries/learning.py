@@ -39,14 +39,18 @@ _RANGES_SCHEMA = """
     min_value double, max_value double, later_in_range bigint, success boolean"""
 
 
-def learn_range_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def learn_range_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn ranges from the first half-year, test later answers, and store the ranges as suites."""
     values = {
         name: ranges.timed_values(rows, FENCED_COLUMNS[name], BASELINE_END)
         for name, rows in read_tables(spark, data_dir, *FENCED_COLUMNS).items()
     }
     report = {
-        (name, column): {"dataset": name, "column_name": column, "baseline_values": 0, "later_values": 0}
+        (name, column): {
+            "dataset": name, "column_name": column, "baseline_values": 0, "later_values": 0
+        }
         for name, columns in FENCED_COLUMNS.items()
         for column in columns
     }

@@ -27,7 +27,9 @@ MEASURED_COLUMNS = {
 FREE_TEXT_COLUMNS = {"individuals": ("full_name", "occupation", "area_code", "phone")}
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild all tables behind the dashboard, and return its overview card."""
     project, datasets = read_inputs(spark, data_dir, ["configs", "suites"])
     return refresh_dashboard(datasets, project, Warehouse(spark, output_dir))

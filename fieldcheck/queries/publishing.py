@@ -18,7 +18,8 @@ from fieldcheck.storage.publications import History, PublicationStore
 from fieldcheck.storage.warehouse import Warehouse
 
 _STAGED = ("staged_files", "staged_records")
-_LIVE_SCHEMA = "live_version string, dataset string, run_ts string, instanceid string, payload string"
+_LIVE_SCHEMA = """
+    live_version string, dataset string, run_ts string, instanceid string, payload string"""
 
 
 def publish_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,9 @@ def publish_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.join(report, ["dataset", "run_ts"]).select("staged_file_id", *report.columns)
 
 
-def publish_staged_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_staged_data(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Make the newest staged copy of every dataset live, and read it as its users would."""
     staged = publish.StagedCopies.from_tables(*read_tables(spark, data_dir, *_STAGED).values())
     store = PublicationStore(Warehouse(spark, output_dir))
@@ -99,7 +102,9 @@ def record_version_history(
     return Warehouse(spark, output_dir).write(versions, "record_versions")
 
 
-def _commands_and_copies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, publish.StagedCopies]:
+def _commands_and_copies(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, publish.StagedCopies]:
     commands, files, records = read_tables(spark, data_dir, "publish_commands", *_STAGED).values()
     return commands, publish.StagedCopies.from_tables(files, records)
 

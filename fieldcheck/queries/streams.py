@@ -84,4 +84,6 @@ def stream_suite_verdicts(
         verdicts = replay(job, data_dir, _INDIVIDUALS)
     else:
         verdicts = control_frame(spark, [], RESULT_SCHEMA)
-    return verdicts.selectExpr("expectation_id", "total_rows AS rows_seen", "observed_rate", "success")
+    return verdicts.selectExpr(
+        "expectation_id", "total_rows AS rows_seen", "observed_rate", "success"
+    )

@@ -53,7 +53,9 @@ def readable_files(files: DataFrame, kinds: Sequence[str] | None = None) -> Data
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
     """The quarantine rows of parsed files: each unreadable one, whole, with the reason."""
-    return parsed.where("problem IS NOT NULL").selectExpr(*FILE_COLUMNS, "problem AS reason", "body")
+    return parsed.where("problem IS NOT NULL").selectExpr(
+        *FILE_COLUMNS, "problem AS reason", "body"
+    )
 
 
 def all_runs(files: DataFrame) -> list[str]:

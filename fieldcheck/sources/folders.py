@@ -29,7 +29,8 @@ def read_export_folder(spark: SparkSession, root: str) -> DataFrame:
     name. The rest of ``file_id`` is a hash of the path, so ids stay put when other files arrive.
     """
     files = spark.read.format("binaryFile").load(f"{root}/*/*/*/*")
-    parts = "transform(slice(split(_metadata.file_path, '/'), -4, 4), p -> url_decode(replace(p, '+', '%2B')))"
+    levels = "slice(split(_metadata.file_path, '/'), -4, 4)"
+    parts = f"transform({levels}, level -> url_decode(replace(level, '+', '%2B')))"
     number = "coalesce(try_cast(regexp_extract(parts[3], '([0-9]{1,6})[^0-9]*$') AS BIGINT), 0)"
     return files.selectExpr("content", f"{parts} AS parts").selectExpr(
         f"shiftleft({number}, 43) + shiftrightunsigned(xxhash64(parts), 21) AS file_id",

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, fields
 from typing import Any, TypeVar
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fieldcheck.operators.checks import Check
 from fieldcheck.operators.routing import DEFAULT_RULE_SET, DatasetConfig, first_fitting
@@ -28,7 +28,7 @@ T = TypeVar("T")
 
 @dataclass(frozen=True)
 class Project:
-    """What a project asks of its datasets. Suites and rule sets are in their order of application."""
+    """What a project asks of its datasets. Checks and rules are in their order."""
 
     configs: Sequence[DatasetConfig] = ()
     suites: Mapping[str, Sequence[Check]] = field(default_factory=dict)
@@ -82,7 +82,7 @@ def read_project(spark: SparkSession, data_dir: str, *parts: str) -> Project:
 def read_inputs(
     spark: SparkSession, data_dir: str, parts: Sequence[str], tables: Sequence[str] = DATASETS
 ) -> tuple[Project, dict[str, DataFrame]]:
-    """What a job starts from: the named parts of the project and its tables, opened side by side."""
+    """What a job starts from: the named parts of the project, and its tables."""
     project, frames = together(
         spark,
         lambda: read_project(spark, data_dir, *parts),

@@ -30,7 +30,9 @@ def read_project_file(path: str | Path) -> Project:
         Project,
         {
             "configs": [_config(no, name, own) for no, (name, own) in enumerate(datasets, 1)],
-            "suites": {file.stem: read_suite_file(file) for file in folder.glob("expectations/*.yml")},
+            "suites": {
+                file.stem: read_suite_file(file) for file in folder.glob("expectations/*.yml")
+            },
             "rule_sets": {file.stem: read_rule_sheet(file) for file in folder.glob("rules/*.csv")},
             "minimum_pass_rate": (settings.get("validation") or {}).get("minimum_pass_rate"),
             "admin_columns": settings.get("admin_columns"),
@@ -39,7 +41,7 @@ def read_project_file(path: str | Path) -> Project:
 
 
 def read_suite_file(path: str | Path) -> list[Check]:
-    """The ``expectations`` of a YAML file: each an ``expectation_type``, ``kwargs`` and ``meta``."""
+    """A YAML file's ``expectations``: each an ``expectation_type``, ``kwargs`` and ``meta``."""
     checks = []
     for number, entry in enumerate(_read_yaml(Path(path)).get("expectations") or [], 1):
         arguments = entry.get("kwargs") or {}

@@ -52,12 +52,14 @@ class StreamJob(ABC):
         self.warehouse = warehouse
 
     def start(self, streams: Mapping[str, DataFrame], every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep running with an interval like ``5 minutes``."""
+        """Process what has arrived and stop, or go on at an interval like ``5 minutes``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(**streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.warehouse.folder.path(f"stream_progress/{self.name}"))
+            .option(
+                "checkpointLocation", self.warehouse.folder.path(f"stream_progress/{self.name}")
+            )
             .trigger(**trigger)
             .foreachBatch(self.store)
             .start()
@@ -128,7 +130,9 @@ class LandExports(StreamJob):
             "landed_records": self.records,
             "quarantined_files": self.quarantine,
         }
-        rows = labelled({name: table.read().select(*export) for name, table in tables.items()}, "kind")
+        rows = labelled(
+            {name: table.read().select(*export) for name, table in tables.items()}, "kind"
+        )
         return rows.groupBy(*export).agg(*(F.count_if(rows.kind == n).alias(n) for n in tables))
 
 
@@ -260,10 +264,14 @@ class RunningVerdicts(StreamJob):
     def transform(self, **streams: DataFrame) -> DataFrame:
         (rows,) = streams.values()
         suite = Suite(self._checks, rows)
-        tallies = [rows.selectExpr(f"inline({suite.row_tallies('bigint({})', assume_distinct=False)})")]
+        tallies = [
+            rows.selectExpr(f"inline({suite.row_tallies('bigint({})', assume_distinct=False)})")
+        ]
         for key in suite.keys:
             new_keys = first_arrivals(rows.select(*map(identifier, key)), key)
-            tallies.append(new_keys.selectExpr(f"inline({suite.key_tallies(key, conforming='1L')})"))
+            tallies.append(
+                new_keys.selectExpr(f"inline({suite.key_tallies(key, conforming='1L')})")
+            )
         return suite.verdicts(union_all(tallies))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

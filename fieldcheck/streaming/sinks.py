@@ -38,7 +38,9 @@ class AppendTable:
 
     def read_last(self) -> DataFrame:
         """The rows of the newest batch."""
-        return self._warehouse.read(self._name, batch=self._warehouse.values(self._name, "batch")[-1])
+        return self._warehouse.read(
+            self._name, batch=self._warehouse.values(self._name, "batch")[-1]
+        )
 
 
 class UpsertTable:

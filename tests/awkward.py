@@ -11,17 +11,39 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-GROWING = ("households", "individuals", "visits", "export_files", "manual_corrections", "staged_records")
-FIXED = ("forms", "dataset_configs", "expectations", "cleaning_rules", "staged_files", "publish_commands")
-
-TEXTS = [None, "", " ", "\u00a0\t", "nan", " None ", "N/A", "none", "\u3000M\u2003", "m", "a" + " " * 700 + "b",
-         "d'ulm-ÉLK 2nd", "ЖОР эль", "井 water", "it's ${x} \\ 100%", "bore hole", "wood stove", "line\nbreak\n"]
-TIMES = [None, "", "2025-02-30T10:00:00Z", "2025-03-09 02:30:00", "2025-12-31T23:59:59.999999Z", "2025-1-2 10:00:00",
-         " 2025-01-02T10:00:00", "2025-01-02T10:00:00\n", "2025-01-02T24:00:00", "2025-01-02T10:00:60",
-         "2025-01-02T10:00:00.1234567", "2025-01-02T10:00:00+01:00", "2025-01-02", "2025-07-01 00:00:00",
-         "2024-12-29T08:00:00.5"]
-NUMBERS = [None, "", " 12 ", "+1e2", "-.5", "5.", "12,5", "1e999", "NaN", "Infinity", "1d", "0x10", "٣",
-           "\u00a040", "forty", "-0", "112.0"]
+GROWING = (
+    "households", "individuals", "visits", "export_files", "manual_corrections", "staged_records"
+)
+FIXED = (
+    "forms", "dataset_configs", "expectations", "cleaning_rules", "staged_files", "publish_commands"
+)
+
+TEXTS = [
+    *(None, "", " ", "\u00a0\t", "nan", " None ", "N/A", "none", "\u3000M\u2003", "m"),
+    *("a" + " " * 700 + "b", "d'ulm-ÉLK 2nd", "ЖОР эль", "井 water", "it's ${x} \\ 100%"),
+    *("bore hole", "wood stove", "line\nbreak\n"),
+]
+TIMES = [
+    None,
+    "",
+    "2025-02-30T10:00:00Z",
+    "2025-03-09 02:30:00",
+    "2025-12-31T23:59:59.999999Z",
+    "2025-1-2 10:00:00",
+    " 2025-01-02T10:00:00",
+    "2025-01-02T10:00:00\n",
+    "2025-01-02T24:00:00",
+    "2025-01-02T10:00:60",
+    "2025-01-02T10:00:00.1234567",
+    "2025-01-02T10:00:00+01:00",
+    "2025-01-02",
+    "2025-07-01 00:00:00",
+    "2024-12-29T08:00:00.5",
+]
+NUMBERS = [
+    *(None, "", " 12 ", "+1e2", "-.5", "5.", "12,5", "1e999", "NaN", "Infinity", "1d", "0x10"),
+    *("٣", "\u00a040", "forty", "-0", "112.0"),
+]
 DOUBLES = [None, math.nan, -0.0, 0.0, -1.0, 90.0, -180.0, 120.0, 4500.0, 4500.5, -0.03]
 INTEGERS = [None, -9, 0, 1, 11, 31, 2**31 - 1]
 HOUSEHOLD_IDS = [None, -1, 7, 7, 8, 2**53 + 1, 2**53]
@@ -37,8 +59,10 @@ ODD_CELLS = {
         "household_id": HOUSEHOLD_IDS,
         "submissiondate": TIMES,
         "hours_worked": NUMBERS,
-        "interview_date": [None, "", "2025-1-2", "2025-02-29", "2024-02-29", "02/01/2025", "2/1/2025", "31/04/2025",
-                           "02/01/2025\n", " 2025-01-02", "2025-01-02 10:00", "25-01-02"],
+        "interview_date": [
+            *(None, "", "2025-1-2", "2025-02-29", "2024-02-29", "02/01/2025", "2/1/2025"),
+            *("31/04/2025", "02/01/2025\n", " 2025-01-02", "2025-01-02 10:00", "25-01-02"),
+        ],
         "area_code": [None, "", "-9", "+", "B17", " 12 ", "1234567", "é🙂"],
         "phone": [None, "", "000-0000", "123456", *(f"555 010 {n:02d}" for n in range(30))],
     },
@@ -53,9 +77,12 @@ BY_TYPE = {
 }
 
 CSV_BODIES = [
-    '\ufeffa/Household_ID,household_id,meta/instanceID,observations\r\n\r\n3.0,4,u1,"x,""y""\r\nz"\r\n1e2,,u2\r\n',
-    'a/Household_ID,household_id,meta/instanceID,observations\n3.5,1, ,5" pipe\n9007199254740993,"NA",u1,"N/A"\n""\n',
-    "num_household_members,instanceid,x,X,x_2,,nan,col,Field_7,1234,??\n2147483648,u3,TRUE,1,1.5,a,,,b, 7 ,9223372036854775808",
+    '\ufeffa/Household_ID,household_id,meta/instanceID,observations\r\n\r\n'
+    '3.0,4,u1,"x,""y""\r\nz"\r\n1e2,,u2\r\n',
+    'a/Household_ID,household_id,meta/instanceID,observations\n'
+    '3.5,1, ,5" pipe\n9007199254740993,"NA",u1,"N/A"\n""\n',
+    "num_household_members,instanceid,x,X,x_2,,nan,col,Field_7,1234,??\n"
+    "2147483648,u3,TRUE,1,1.5,a,,,b, 7 ,9223372036854775808",
     'instanceid\n"never closed\n',
     "instanceid\nu4,too long\n",
     "instanceid,household_id\n",
@@ -66,9 +93,24 @@ CSV_BODIES = [
 ]
 RECORDS = [
     {"b": {"household_id": 5}, "a": {"Household_ID": None}, "meta": {"instanceID": " u5 "}},
-    {"b": {"household_id": "6.0"}, "observations": "N/A", "head_gender": " None", "x": {}, "?": True},
-    {"water_source": ["well", "rain"], "household_income_last_month": 1e22, "x": {"y": {"z": "é🙂"}}},
-    {"instanceId": "u6", "submitterId": 1.5, "createdAt": " 2025-01-02 10:00:00 ", "deviceid": "wrong case"},
+    {
+        "b": {"household_id": "6.0"},
+        "observations": "N/A",
+        "head_gender": " None",
+        "x": {},
+        "?": True,
+    },
+    {
+        "water_source": ["well", "rain"],
+        "household_income_last_month": 1e22,
+        "x": {"y": {"z": "é🙂"}},
+    },
+    {
+        "instanceId": "u6",
+        "submitterId": 1.5,
+        "createdAt": " 2025-01-02 10:00:00 ",
+        "deviceid": "wrong case",
+    },
     {},
 ]
 JSON_BODIES = [
@@ -87,9 +129,23 @@ JSON_BODIES = [
 
 RULES = [
     ("household_rules", "num_children_6_17", "clamp", "min=0.9;max=9.7;junk;max=8.2", None, 1),
-    ("household_rules", "head_education_level", "manual", "head_gender=male;num_household_members=1.0", "a'b\\$1", 0),
+    (
+        "household_rules",
+        "head_education_level",
+        "manual",
+        "head_gender=male;num_household_members=1.0",
+        "a'b\\$1",
+        0,
+    ),
     ("household_rules", "head_gender", "manual", "head_education_level=a'b\\$1", "M", 9),
-    ("household_rules", "num_children_under_5", "manual", "household_id=9007199254740993", "3.9", 1),
+    (
+        "household_rules",
+        "num_children_under_5",
+        "manual",
+        "household_id=9007199254740993",
+        "3.9",
+        1,
+    ),
     ("household_rules", "num_children_under_5", "manual", "household_id=7", "3000000000", 1),
     ("household_rules", "observations", "regex_replace", "regex=(unclosed", "x", 1),
     ("household_rules", "observations", "regex_replace", "regex=(a)", r"\2", 1),
@@ -100,15 +156,42 @@ RULES = [
     ("individual_rules", "interview_date", "manual", None, "2025-6-1", 9),
     ("individual_rules", "interview_date", "clamp", "min=0", None, 9),
     ("individual_rules", "area_code", "clamp", "min=", None, 9),
-    ("default_rules", "enumerator", "manual", "submission_date=2025-09-01T00:00:00Z", "Night Shift", 9),
+    (
+        "default_rules",
+        "enumerator",
+        "manual",
+        "submission_date=2025-09-01T00:00:00Z",
+        "Night Shift",
+        9,
+    ),
 ]
 CHECKS = [
-    ("household_suite", "values_to_be_in_set", "num_household_members", {"value_set": ["1", "2.0", " 3", "4", "x"]}),
-    ("individual_suite", "values_to_be_between", "hours_worked", {"min_value": 0, "max_value": 99, "severity": "critical"}),
-    ("individual_suite", "values_to_be_between", "age", {"min_value": 0.5, "max_value": 99, "severity": "Odd one"}),
+    (
+        "household_suite",
+        "values_to_be_in_set",
+        "num_household_members",
+        {"value_set": ["1", "2.0", " 3", "4", "x"]},
+    ),
+    (
+        "individual_suite",
+        "values_to_be_between",
+        "hours_worked",
+        {"min_value": 0, "max_value": 99, "severity": "critical"},
+    ),
+    (
+        "individual_suite",
+        "values_to_be_between",
+        "age",
+        {"min_value": 0.5, "max_value": 99, "severity": "Odd one"},
+    ),
     ("individual_suite", "values_to_be_unique", "age", {"mostly": 0.01}),
     ("visit_suite", "values_to_be_between", "submission_date", {"min_value": 0, "max_value": 1}),
-    ("visit_suite", "values_to_be_in_set", "submission_date", {"value_set": ["2025-09-01 00:00:00"], "mostly": 0.01}),
+    (
+        "visit_suite",
+        "values_to_be_in_set",
+        "submission_date",
+        {"value_set": ["2025-09-01 00:00:00"], "mostly": 0.01},
+    ),
     ("review_suite", "values_to_be_between", "household_id", {"min_value": 0}),
     ("review_suite", "values_to_be_in_set", "head_gender", {}),
     ("review_suite", "values_to_not_be_null", "HOUSEHOLD_ID", {}),
@@ -145,15 +228,24 @@ def write_empty(source, target):
 def write_awkward(source, target):
     chance = random.Random(7)
     tables = {name: pq.read_table(f"{source}/{name}.parquet") for name in (*GROWING, *FIXED)}
-    added = {name: _odd_rows(tables[name].schema, cells, chance) for name, cells in ODD_CELLS.items()}
+    added = {
+        name: _odd_rows(tables[name].schema, cells, chance) for name, cells in ODD_CELLS.items()
+    }
     added |= _odd_settings()
     added["export_files"] = _odd_files(sorted(set(tables["export_files"]["run_ts"].to_pylist())))
     added["staged_records"] = [
-        {"staged_file_id": file_id, "instanceid": chance.choice([None, "u1", "u2"]), "payload": chance.choice("ab")}
+        {
+            "staged_file_id": file_id,
+            "instanceid": chance.choice([None, "u1", "u2"]),
+            "payload": chance.choice("ab"),
+        }
         for file_id in [1, 3, 7, 11, 14, 18, 22, 999] * 3
     ]
     for name, table in tables.items():
-        numbered = [{table.column_names[0]: 70_000 + no, **row} for no, row in enumerate(added.get(name, []))]
+        numbered = [
+            {table.column_names[0]: 70_000 + no, **row}
+            for no, row in enumerate(added.get(name, []))
+        ]
         rows = table.to_pylist() + numbered + (numbered[:20] if name in ODD_CELLS else [])
         chance.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, table.schema), f"{target}/{name}.parquet")
@@ -185,13 +277,27 @@ def _odd_settings():
         "forms": [{"form_id": name} for name in ("household_odd", "../odd: name*", "visits", "")],
         "dataset_configs": [
             {"config_name": "odd", "file_pattern": "[!a-z]?/odd: name[*].csv", "required": True},
-            {"config_name": "unset", "file_pattern": "", "validation_suite": "review_suite", "required": True},
+            {
+                "config_name": "unset",
+                "file_pattern": "",
+                "validation_suite": "review_suite",
+                "required": True,
+            },
         ],
         "expectations": [
-            {"suite": suite, "expectation_type": f"expect_column_{kind}", "column_name": column, **more}
+            {
+                "suite": suite,
+                "expectation_type": f"expect_column_{kind}",
+                "column_name": column,
+                **more,
+            }
             for suite, kind, column, more in CHECKS
         ],
-        "cleaning_rules": [{**dict(zip(rule, row)), "active": "TRUE", "note": "🙂" * 51} for row in RULES],
+        "cleaning_rules": [
+            {**dict(zip(rule, row)), "active": "TRUE", "note": "🙂" * 51} for row in RULES
+        ],
         "manual_corrections": [dict(zip(correction, row)) for row in CORRECTIONS],
-        "publish_commands": [dict(zip(("issued_ts", "command", "target_ts", "forced"), row)) for row in COMMANDS],
+        "publish_commands": [
+            dict(zip(("issued_ts", "command", "target_ts", "forced"), row)) for row in COMMANDS
+        ],
     }

@@ -15,7 +15,11 @@ class Change(NamedTuple):
     new: object
 
     def fields(self):
-        found = {"pass_no": self.pass_no, "rule_id": self.rule["rule_id"], "variable": self.rule["variable"]}
+        found = {
+            "pass_no": self.pass_no,
+            "rule_id": self.rule["rule_id"],
+            "variable": self.rule["variable"],
+        }
         for side, value in (("old", self.old), ("new", self.new)):
             is_number = isinstance(value, int | float)
             found[f"{side}_number"] = float(value) if is_number else None
@@ -100,17 +104,26 @@ def text_change(rule, settings):
     if rule_type == "parse_date":
         return lambda text: values.day(text, settings.get("format", "%Y-%m-%d"))
     if rule_type == "recode":
-        pairs = [piece.split(":", 1) for piece in (rule["parameters"] or "").split(";") if ":" in piece]
+        pairs = [
+            piece.split(":", 1) for piece in (rule["parameters"] or "").split(";") if ":" in piece
+        ]
         codes = dict([side.strip("'\"") for side in pair] for pair in pairs)
         return lambda text: codes.get(text, text)
     if rule_type == "regex_replace":
         return None if rule["new_value"] is None else replacement(settings, rule["new_value"])
-    simple = {"trim_whitespace": values.strip, "lower": str.lower, "upper": str.upper, "proper": str.title}
+    simple = {
+        "trim_whitespace": values.strip, "lower": str.lower, "upper": str.upper, "proper": str.title
+    }
     return simple.get(rule_type)
 
 
 def replacement(settings, new):
-    tests = {"exact": "__eq__", "startswith": "startswith", "endswith": "endswith", "contains": "__contains__"}
+    tests = {
+        "exact": "__eq__",
+        "startswith": "startswith",
+        "endswith": "endswith",
+        "contains": "__contains__",
+    }
     if key := next((key for key in tests if key in settings), None):
         return lambda text: new if getattr(text, tests[key])(settings[key]) else text
     try:
@@ -123,16 +136,27 @@ def replacement(settings, new):
 def correct(table, sheet):
     """The corrected rows, and each correction's outcome, by trying every pair."""
     rows, winners, outcomes = [dict(row) for row in table.rows], {}, []
-    for fix in sorted(sheet, key=lambda fix: values.nulls_last(fix["priority"], fix["correction_id"])):
+    for fix in sorted(
+        sheet, key=lambda fix: values.nulls_last(fix["priority"], fix["correction_id"])
+    ):
         constraints, column = values.parameters(fix["parameters"]), fix["variable"]
         known = constraints and {column, *constraints} <= table.types.keys()
-        new = values.spelled(fix["new_value"] or None, table.types[column], cut=True) if known else None
-        outcome = {"correction_id": fix["correction_id"], "status": "unmatched", "rows_hit": 0, "rows_won": 0}
+        new = values.spelled(
+            fix["new_value"] or None, table.types[column], cut=True
+        ) if known else None
+        outcome = {
+            "correction_id": fix["correction_id"],
+            "status": "unmatched",
+            "rows_hit": 0,
+            "rows_won": 0,
+        }
         outcomes.append(outcome)
         if not is_active(fix) or new is None:
             outcome["status"] = "unusable" if is_active(fix) else "inactive"
             continue
-        wanted = {name: values.spelled(text, table.types[name]) for name, text in constraints.items()}
+        wanted = {
+            name: values.spelled(text, table.types[name]) for name, text in constraints.items()
+        }
         for row_no, row in enumerate(table.rows):
             if None not in wanted.values() and wanted.items() <= row.items():
                 rows[row_no][column], winners[row_no, column] = new, outcome

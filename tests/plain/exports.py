@@ -87,7 +87,9 @@ def readable(candidates, kind):
 
 
 def csv_exports(data_dir):
-    groups = grouped(readable(files(data_dir), "csv"), lambda f: (f["run_ts"], f["form_id"], f["header"]))
+    groups = grouped(
+        readable(files(data_dir), "csv"), lambda f: (f["run_ts"], f["form_id"], f["header"])
+    )
     return [
         {
             **own[0],
@@ -132,7 +134,10 @@ def staged_datasets(data_dir, run_ts):
     for export in csv_exports(data_dir):
         if export["run_ts"] == run_ts and export["form_id"] not in datasets:
             names = [name.lower() for name in export["header"]]
-            rows = [{name: csv_text(record[names.index(name)]) for name in names} for record in export["records"]]
+            rows = [
+                {name: csv_text(record[names.index(name)]) for name in names}
+                for record in export["records"]
+            ]
             datasets[export["form_id"]] = Table(dict.fromkeys(names, "string"), rows)
     return datasets
 

@@ -5,7 +5,10 @@ from tests.plain.tables import grouped, load
 
 def staged_files(data_dir):
     records = grouped(load(data_dir, "staged_records").rows, lambda row: row["staged_file_id"])
-    return [{**file, "rows": records[file["staged_file_id"]]} for file in load(data_dir, "staged_files").rows]
+    return [
+        {**file, "rows": records[file["staged_file_id"]]}
+        for file in load(data_dir, "staged_files").rows
+    ]
 
 
 def newest(files):
@@ -17,7 +20,9 @@ def follow(data_dir):
     """The state after every command, and the files that are still waiting in the end."""
     waiting, backups, states = staged_files(data_dir), {}, []
     name, live = None, {}
-    for command in sorted(load(data_dir, "publish_commands").rows, key=lambda row: row["command_id"]):
+    for command in sorted(
+        load(data_dir, "publish_commands").rows, key=lambda row: row["command_id"]
+    ):
         success, backup, stamp = False, None, command["issued_ts"]
         if command["command"] == "publish":
             chosen = newest(file for file in waiting if file["run_ts"] <= stamp)

@@ -22,9 +22,14 @@ class Table(NamedTuple):
 @cache
 def load(data_dir, name):
     stored = pq.read_table(f"{data_dir}/{name}.parquet")
-    types = {field.name: TYPE_NAMES.get(str(field.type), str(field.type)) for field in stored.schema}
+    types = {
+        field.name: TYPE_NAMES.get(str(field.type), str(field.type)) for field in stored.schema
+    }
     rows = [
-        {key: None if isinstance(cell, float) and math.isnan(cell) else cell for key, cell in row.items()}
+        {
+            key: None if isinstance(cell, float) and math.isnan(cell) else cell
+            for key, cell in row.items()
+        }
         for row in stored.to_pylist()
     ]
     return Table(types, rows)
@@ -38,7 +43,9 @@ def grouped(items, key):
 
 
 def fits(config, dataset):
-    return config["file_pattern"] is not None and fnmatchcase(f"{dataset}.csv", config["file_pattern"])
+    return config["file_pattern"] is not None and fnmatchcase(
+        f"{dataset}.csv", config["file_pattern"]
+    )
 
 
 def config_with(data_dir, dataset, setting):
@@ -64,7 +71,9 @@ def is_active(row):
 
 
 def rule_set(data_dir, name):
-    rules = [r for r in load(data_dir, "cleaning_rules").rows if r["rule_set"] == name and is_active(r)]
+    rules = [
+        r for r in load(data_dir, "cleaning_rules").rows if r["rule_set"] == name and is_active(r)
+    ]
     return sorted(rules, key=lambda rule: nulls_last(rule["priority"], rule["rule_id"]))
 
 

@@ -50,7 +50,9 @@ def judge(table, check):
         members = check["value_set"] or []
         fine = [any(values.matches(cell, text, dtype) for text in members) for cell in cells]
     elif kind == "range":
-        numbers = [cell if isinstance(cell, int | float) else values.number(str(cell)) for cell in cells]
+        numbers = [
+            cell if isinstance(cell, int | float) else values.number(str(cell)) for cell in cells
+        ]
         if numbers.count(None) > cells.count(None):
             return Verdict(check, "error")
         low, high = check["min_value"], check["max_value"]
@@ -82,7 +84,9 @@ def message(check):
     if kind == "filled":
         return f"Missing required value in '{column}'"
     if kind == "range":
-        low, high = (end if end is None else f"{end:g}" for end in (check["min_value"], check["max_value"]))
+        low, high = (
+            end if end is None else f"{end:g}" for end in (check["min_value"], check["max_value"])
+        )
         return f"Value in '{column}' must be between {low} and {high}"
     if kind == "set" and len(members) <= 5:
         return f"Value in '{column}' must be one of: {', '.join(members)}"
@@ -127,7 +131,10 @@ def score(verdicts):
 def routed_verdicts(data_dir, table_of=None):
     """The verdicts on each dataset that has a suite, or on the table that stands for it."""
     return {
-        name: validate(table_of(name) if table_of else tables.load(data_dir, name), tables.suite(data_dir, routed))
+        name: validate(
+            table_of(name) if table_of else tables.load(data_dir, name),
+            tables.suite(data_dir, routed),
+        )
         for name in tables.DATASETS
         if (routed := tables.suite_name(data_dir, name))
     }

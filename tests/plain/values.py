@@ -5,7 +5,9 @@ import re
 from datetime import date, datetime
 from fractions import Fraction
 
-WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
+WHITE_SPACE = "".join(
+    c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f"
+)
 LIMITS = {"int": 2**31, "bigint": 2**63}
 
 
@@ -73,7 +75,8 @@ def nulls_last(*values):
 
 def inferred_type(texts):
     tests = {
-        "bigint": lambda t: re.fullmatch("[+-]?[0-9]+", strip(t)) and integer(t, "bigint") is not None,
+        "bigint": lambda t: re.fullmatch("[+-]?[0-9]+", strip(t))
+        and integer(t, "bigint") is not None,
         "double": lambda text: number(text) is not None,
         "boolean": lambda text: text.lower() in ("true", "false"),
     }

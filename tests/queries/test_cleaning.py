@@ -17,11 +17,15 @@ def cleaned(data_dir, dataset, max_passes=5):
 
 
 def test_households_are_cleaned(spark, data_dir):
-    assert_rows(cleaning.clean_households(spark, data_dir), cleaned(data_dir, "households").table.rows)
+    assert_rows(
+        cleaning.clean_households(spark, data_dir), cleaned(data_dir, "households").table.rows
+    )
 
 
 def test_individuals_are_cleaned_and_retyped(spark, data_dir):
-    result, expected = cleaning.clean_individuals(spark, data_dir), cleaned(data_dir, "individuals").table
+    result, expected = cleaning.clean_individuals(spark, data_dir), cleaned(
+        data_dir, "individuals"
+    ).table
     assert dict(result.dtypes) == expected.types
     assert_rows(result, expected.rows)
 
@@ -38,11 +42,16 @@ def test_a_run_is_summarized_by_dataset(spark, data_dir):
                 "cleaned_rows": len(table.rows),
                 "column_count": len(table.types),
                 "cells_changed": len(changes),
-                "rules_applied": len({(change.pass_no, change.rule["rule_id"]) for change in changes}),
+                "rules_applied": len(
+                    {(change.pass_no, change.rule["rule_id"]) for change in changes}
+                ),
                 "passes": passes,
             }
         )
-    totals = {f"total_{key}": sum(row[key] for row in summaries) for key in ("cells_changed", "rules_applied")}
+    totals = {
+        f"total_{key}": sum(row[key] for row in summaries)
+        for key in ("cells_changed", "rules_applied")
+    }
     assert_rows(cleaning.clean_all_datasets(spark, data_dir), [row | totals for row in summaries])
 
 
@@ -77,14 +86,18 @@ def test_changes_are_counted_for_every_pass_and_rule(spark, data_dir):
 
 def test_the_audit_trail_holds_every_change(spark, data_dir):
     rows = load(data_dir, "households").rows
-    expected = [rows[change.row_no] | change.fields() for change in cleaned(data_dir, "households").changes]
+    expected = [
+        rows[change.row_no] | change.fields() for change in cleaned(data_dir, "households").changes
+    ]
     assert_rows(cleaning.clean_audit_cells(spark, data_dir), expected)
 
 
 def test_audit_entries_hold_totals_first_ids_and_examples(spark, data_dir, tmp_path):
     rows = load(data_dir, "individuals").rows
     order = ("respondent_id", "old_number", "old_text", "new_number", "new_text")
-    changes = [rows[change.row_no] | change.fields() for change in cleaned(data_dir, "individuals").changes]
+    changes = [
+        rows[change.row_no] | change.fields() for change in cleaned(data_dir, "individuals").changes
+    ]
     changes.sort(key=lambda change: values.nulls_last(*map(change.get, order)))
     entries = grouped(changes, lambda change: (change["pass_no"], change["rule_id"]))
     expected = [
@@ -93,8 +106,13 @@ def test_audit_entries_hold_totals_first_ids_and_examples(spark, data_dir, tmp_p
         for no, change in enumerate(own[:5], 1)
     ]
     assert_rows(cleaning.clean_audit_sample(spark, data_dir, str(tmp_path)), expected)
-    stored = Warehouse(spark, str(tmp_path)).read("audit_entries", run_ts=DEFAULT_RUN_TS, dataset="individuals")
-    first_ids = [(*entry, [change["respondent_id"] for change in own[:100]]) for entry, own in entries.items()]
+    stored = Warehouse(spark, str(tmp_path)).read(
+        "audit_entries", run_ts=DEFAULT_RUN_TS, dataset="individuals"
+    )
+    first_ids = [
+        (*entry, [change["respondent_id"] for change in own[:100]])
+        for entry, own in entries.items()
+    ]
     assert_rows(stored.select("pass_no", "rule_id", "first_rows.respondent_id"), first_ids)
 
 
@@ -103,17 +121,23 @@ def test_slow_cells_are_told_from_those_that_never_settle(spark, data_dir):
     changes = cleaned(data_dir, "households", 12).changes
     expected = [
         (rows[row_no]["instanceid"], variable, own[-1].pass_no, len(own), own[-1].pass_no < 12)
-        for (row_no, variable), own in grouped(changes, lambda c: (c.row_no, c.rule["variable"])).items()
+        for (row_no, variable), own in grouped(
+            changes, lambda c: (c.row_no, c.rule["variable"])
+        ).items()
         if own[-1].pass_no > 5
     ]
     assert_rows(cleaning.clean_unsettled_cells(spark, data_dir), expected)
 
 
 def test_corrections_are_merged_audited_and_accounted_for(spark, data_dir, tmp_path):
-    rows, outcomes = correct(load(data_dir, "households"), load(data_dir, "manual_corrections").rows)
+    rows, outcomes = correct(
+        load(data_dir, "households"), load(data_dir, "manual_corrections").rows
+    )
     assert_rows(cleaning.apply_manual_corrections(spark, data_dir, str(tmp_path)), rows)
     assert_rows(cleaning.correction_outcomes(spark, data_dir), outcomes)
-    trail = Warehouse(spark, str(tmp_path)).read("correction_trail", run_ts=DEFAULT_RUN_TS, dataset="households")
+    trail = Warehouse(spark, str(tmp_path)).read(
+        "correction_trail", run_ts=DEFAULT_RUN_TS, dataset="households"
+    )
     named = [row.correction_id for row in trail.collect()]
     assert len(named) == sum(row["cells_changed"] for row in rows)
     assert set(named) <= {fix["correction_id"] for fix in outcomes if fix["status"] == "applied"}

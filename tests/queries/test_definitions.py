@@ -6,7 +6,15 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from fieldcheck.queries import definitions, ingest, monitoring, publishing, single_rules, spot_checks, streams
+from fieldcheck.queries import (
+    definitions,
+    ingest,
+    monitoring,
+    publishing,
+    single_rules,
+    spot_checks,
+    streams,
+)
 from tests.helpers import assert_rows
 
 MODULES = (ingest, monitoring, publishing, single_rules, spot_checks, streams)

@@ -34,7 +34,10 @@ def is_sparse(column, percent):
 
 def test_all_forms_are_landed_from_their_best_export(spark, data_dir):
     by_form = grouped(exports.latest_files(data_dir), lambda file: file["form_id"])
-    expected = [form | exports.best_export(by_form[form["form_id"]]) for form in load(data_dir, "forms").rows]
+    expected = [
+        form | exports.best_export(by_form[form["form_id"]])
+        for form in load(data_dir, "forms").rows
+    ]
     assert_rows(ingest.ingest_all_forms(spark, data_dir), expected)
 
 
@@ -46,7 +49,9 @@ def test_dry_run_counts_the_fullest_export_of_the_chosen_forms(spark, data_dir):
         if form["form_id"] in ("household_baseline", "water_points", "clinic_exit")
     ]
     total = sum(form["submissions"] for form in chosen)
-    assert_rows(ingest.ingest_dry_run(spark, data_dir), [{**f, "total_submissions": total} for f in chosen])
+    assert_rows(
+        ingest.ingest_dry_run(spark, data_dir), [{**f, "total_submissions": total} for f in chosen]
+    )
 
 
 def test_submissions_are_counted_by_run_and_form(spark, data_dir):
@@ -60,7 +65,9 @@ def test_csv_exports_become_typed_rows_and_damaged_files_are_set_aside(spark, da
     expected = [
         source
         | {
-            name: values.spelled(exports.csv_text(field_named(name, zip(source["header"], record))), dtype)
+            name: values.spelled(
+                exports.csv_text(field_named(name, zip(source["header"], record))), dtype
+            )
             for name, dtype in load(data_dir, "households").types.items()
         }
         for source, record in numbered_records(exports.readable(files, "csv"))
@@ -76,7 +83,9 @@ def test_nested_pages_become_the_same_typed_rows(spark, data_dir):
     expected = [
         source
         | {
-            name: values.spelled(exports.json_text(field_named(name, sorted(record.items()))), dtype)
+            name: values.spelled(
+                exports.json_text(field_named(name, sorted(record.items()))), dtype
+            )
             for name, dtype in load(data_dir, "households").types.items()
         }
         for source, record in numbered_records(files)
@@ -89,7 +98,9 @@ def test_submission_lists_become_typed_rows(spark, data_dir):
     expected = [
         source
         | {
-            key.lower(): values.spelled(exports.json_text(record.get(key)), types.get(key, "string"))
+            key.lower(): values.spelled(
+                exports.json_text(record.get(key)), types.get(key, "string")
+            )
             for key in ("instanceId", "submitterId", "deviceId", "createdAt", "reviewState")
         }
         for source, record in numbered_records(exports.readable(exports.files(data_dir), "list"))
@@ -100,10 +111,14 @@ def test_submission_lists_become_typed_rows(spark, data_dir):
 def test_each_run_is_logged_once(spark, data_dir, tmp_path):
     expected = []
     for run_ts, files in grouped(exports.files(data_dir), lambda file: file["run_ts"]).items():
-        forms = [exports.best_export(own) for own in grouped(files, lambda f: f["form_id"]).values()]
+        forms = [
+            exports.best_export(own) for own in grouped(files, lambda f: f["form_id"]).values()
+        ]
         statuses = [form["status"] for form in forms]
         totals = [sum(form[measure] for form in forms) for measure in ("submissions", "size_bytes")]
-        expected.append((run_ts, len(forms), *map(statuses.count, ("success", "no_data", "error")), *totals))
+        expected.append(
+            (run_ts, len(forms), *map(statuses.count, ("success", "no_data", "error")), *totals)
+        )
     for _ in range(2):
         assert_rows(ingest.ingest_run_summary(spark, data_dir, str(tmp_path)), expected)
 
@@ -118,7 +133,9 @@ def test_runs_merge_into_one_row_per_submission_and_only_once(spark, data_dir, t
         }
         for source, record in numbered_records(sorted(files, key=lambda file: file["run_ts"]))
     ]
-    last_export = {file["form_id"]: file["run_ts"] for file in sorted(files, key=lambda f: f["run_ts"])}
+    last_export = {
+        file["form_id"]: file["run_ts"] for file in sorted(files, key=lambda f: f["run_ts"])
+    }
     expected = [
         {
             **seen[-1],
@@ -127,7 +144,9 @@ def test_runs_merge_into_one_row_per_submission_and_only_once(spark, data_dir, t
             "runs_seen": len({sighting["run_ts"] for sighting in seen}),
             "vanished": last_export[form_id] > seen[-1]["run_ts"],
         }
-        for (form_id, instanceid), seen in grouped(sightings, lambda s: (s["form_id"], s["instanceid"])).items()
+        for (form_id, instanceid), seen in grouped(
+            sightings, lambda s: (s["form_id"], s["instanceid"])
+        ).items()
         if values.strip(instanceid)
     ]
     for _ in range(2):
@@ -136,7 +155,9 @@ def test_runs_merge_into_one_row_per_submission_and_only_once(spark, data_dir, t
 
 def test_datasets_are_routed_by_the_first_fitting_config(spark, data_dir):
     names = {form["form_id"] for form in load(data_dir, "forms").rows} | set(tables.DATASETS)
-    expected = [(n, tables.suite_name(data_dir, n), tables.rule_set_name(data_dir, n)) for n in names]
+    expected = [
+        (n, tables.suite_name(data_dir, n), tables.rule_set_name(data_dir, n)) for n in names
+    ]
     assert_rows(ingest.dataset_routing(spark, data_dir), expected)
 
 
@@ -158,14 +179,19 @@ def test_headers_become_safe_and_distinct_names(spark, data_dir):
             None if exports.is_unnamed(header) else exports.safe_name(header) or f"field_{position}"
             for position, header in headers
         )
-        expected += [(export["export_id"], *header, name is None, name) for header, name in zip(headers, names)]
+        expected += [
+            (export["export_id"], *header, name is None, name)
+            for header, name in zip(headers, names)
+        ]
     assert_rows(ingest.normalize_headers(spark, data_dir), expected)
 
 
 def test_unnamed_columns_are_named_or_dropped(spark, data_dir):
     unnamed = [c for c in exports.csv_columns(data_dir) if exports.is_unnamed(c["original_name"])]
     expected = [{**c, "dropped": True, "column_name": None} for c in unnamed if is_sparse(c, 5)]
-    for kept in grouped((c for c in unnamed if not is_sparse(c, 5)), lambda c: c["export_id"]).values():
+    for kept in grouped(
+        (c for c in unnamed if not is_sparse(c, 5)), lambda c: c["export_id"]
+    ).values():
         for count, column in enumerate(kept, 1):
             name = f"field_{column['position']}_unnamed_{count}"
             expected.append({**column, "dropped": False, "column_name": name})
@@ -173,13 +199,17 @@ def test_unnamed_columns_are_named_or_dropped(spark, data_dir):
 
 
 def test_sparse_columns_are_reported_and_left_out(spark, data_dir, tmp_path):
-    columns = [{**column, "dropped": is_sparse(column, 2)} for column in exports.csv_columns(data_dir)]
+    columns = [
+        {**column, "dropped": is_sparse(column, 2)} for column in exports.csv_columns(data_dir)
+    ]
     assert_rows(ingest.drop_sparse_columns(spark, data_dir, str(tmp_path)), columns)
     records = []
     for export_id, own in grouped(columns, lambda column: column["export_id"]).items():
         kept = [column for column in own if not column["dropped"]]
         header = [column["original_name"] for column in kept]
-        records += [(export_id, header, [c["cells"][no] for c in kept]) for no in range(own[0]["records"])]
+        records += [
+            (export_id, header, [c["cells"][no] for c in kept]) for no in range(own[0]["records"])
+        ]
     stored = Warehouse(spark, str(tmp_path)).read("dense_records")
     assert_rows(stored.select("export_id", "header", "fields"), records)
 
@@ -190,7 +220,9 @@ def test_one_odd_value_decides_a_columns_type(spark, data_dir):
         texts = [cell for cell in column["cells"] if cell not in exports.CSV_NULLS]
         dtype = values.inferred_type(texts)
         has_nulls = len(texts) < column["records"]
-        expected.append({**column, "inferred_type": dtype, "value_count": len(texts), "has_nulls": has_nulls})
+        expected.append(
+            {**column, "inferred_type": dtype, "value_count": len(texts), "has_nulls": has_nulls}
+        )
     assert_rows(ingest.infer_export_schema(spark, data_dir), expected)
 
 
@@ -215,11 +247,20 @@ def test_pages_of_any_form_are_flattened_into_cells(spark, data_dir):
     pages, expected = exports.readable(exports.latest_files(data_dir), "table"), []
     for files in grouped(pages, lambda file: file["form_id"]).values():
         records = list(numbered_records(files))
-        filled = [path for _, record in records for path, text in record.items() if values.strip(text)]
+        filled = [
+            path for _, record in records for path, text in record.items() if values.strip(text)
+        ]
         kept = [path for path in sorted(set(filled)) if filled.count(path) * 50 >= len(records)]
-        for path, name in zip(kept, exports.told_apart(exports.safe_name(p) or "field" for p in kept)):
+        for path, name in zip(
+            kept, exports.told_apart(exports.safe_name(p) or "field" for p in kept)
+        ):
             expected += [
-                {**source, "path": path, "column_name": name, "cell_value": exports.json_text(record.get(path))}
+                {
+                    **source,
+                    "path": path,
+                    "column_name": name,
+                    "cell_value": exports.json_text(record.get(path)),
+                }
                 for source, record in records
             ]
     assert_rows(ingest.flatten_export_pages(spark, data_dir), expected)

@@ -38,7 +38,11 @@ def incomes(data_dir):
     for row in load(data_dir, "households").rows:
         income = row["household_income_last_month"]
         reported = income if income is not None and 0 <= income <= 4500 else None
-        yield {**row, "reported_income": reported, "is_training": reported is not None and bool(is_before(row, 10))}
+        yield {
+            **row,
+            "reported_income": reported,
+            "is_training": reported is not None and bool(is_before(row, 10)),
+        }
 
 
 def commonest(rows):
@@ -49,7 +53,11 @@ def commonest(rows):
 def test_ranges_come_from_the_exact_quartiles(spark, data_dir, tmp_path):
     expected = []
     for dataset, column in FENCED:
-        usable = (row for row in load(data_dir, dataset).rows if row[column] is not None and math.isfinite(row[column]))
+        usable = (
+            row
+            for row in load(data_dir, dataset).rows
+            if row[column] is not None and math.isfinite(row[column])
+        )
         periods = grouped(usable, lambda row: is_before(row, 7))
         baseline, later = (sorted(row[column] for row in periods[early]) for early in (True, False))
         verdict = (None,) * 4
@@ -61,7 +69,9 @@ def test_ranges_come_from_the_exact_quartiles(spark, data_dir, tmp_path):
         expected.append((dataset, column, len(baseline), len(later), *verdict))
     assert_rows(learning.learn_range_checks(spark, data_dir, str(tmp_path)), expected)
     suites = load_suites(Warehouse(spark, str(tmp_path)).read("learned_expectations"))
-    learned = [(c.column_name, c.min_value, c.max_value) for checks in suites.values() for c in checks]
+    learned = [
+        (c.column_name, c.min_value, c.max_value) for checks in suites.values() for c in checks
+    ]
     assert learned == [(row[1], row[4], row[5]) for row in expected if row[2]]
 
 
@@ -77,11 +87,19 @@ def test_income_model_beats_the_mean_by_education_on_later_months(spark, trainin
     def education(row):
         return values.fold(row["head_education_level"])
 
-    known = grouped((r for r in incomes(training_dir) if r["reported_income"] is not None), lambda r: r["is_training"])
-    means = {level: fmean(r["reported_income"] for r in own) for level, own in grouped(known[True], education).items()}
+    known = grouped(
+        (r for r in incomes(training_dir) if r["reported_income"] is not None),
+        lambda r: r["is_training"],
+    )
+    means = {
+        level: fmean(r["reported_income"] for r in own)
+        for level, own in grouped(known[True], education).items()
+    }
     simple = fmean((row["reported_income"] - means[education(row)]) ** 2 for row in known[False])
     held_out = learning.impute_household_income(spark, training_dir).where("NOT is_training")
-    assert held_out.selectExpr("avg(pow(reported_income - predicted_income, 2))").first()[0] < simple
+    assert held_out.selectExpr(
+        "avg(pow(reported_income - predicted_income, 2))"
+    ).first()[0] < simple
 
 
 def test_every_described_occupation_gets_one_known_industry(spark, data_dir):
@@ -99,8 +117,15 @@ def test_every_described_occupation_gets_one_known_industry(spark, data_dir):
 
 
 def test_industry_model_matches_the_commonest_label_on_later_months(spark, training_dir):
-    coded = learning.code_industry_from_occupation(spark, training_dir).where("coded_industry IS NOT NULL")
+    coded = learning.code_industry_from_occupation(spark, training_dir).where(
+        "coded_industry IS NOT NULL"
+    )
     rows = grouped(as_dicts(coded), lambda row: row["is_training"])
     by_text = grouped(rows[True], lambda row: row["occupation_text"])
-    simple = fmean(r["coded_industry"] == commonest(by_text[r["occupation_text"]] or rows[True]) for r in rows[False])
-    assert fmean(row["coded_industry"] == row["predicted_industry"] for row in rows[False]) >= simple
+    simple = fmean(
+        r["coded_industry"] == commonest(by_text[r["occupation_text"]] or rows[True])
+        for r in rows[False]
+    )
+    assert fmean(
+        row["coded_industry"] == row["predicted_industry"] for row in rows[False]
+    ) >= simple

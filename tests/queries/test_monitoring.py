@@ -50,7 +50,9 @@ def test_every_column_is_profiled(spark, data_dir):
             filled = len(cells) - blanks
             counts = (len(rows), len(rows) - len(cells), blanks, len(set(cells)))
             longest = max(map(len, texts), default=None)
-            expected.append((name, column, position, *counts, longest, not filled or filled * 50 < len(rows)))
+            expected.append(
+                (name, column, position, *counts, longest, not filled or filled * 50 < len(rows))
+            )
     assert_rows(monitoring.column_profile(spark, data_dir), expected)
 
 
@@ -58,7 +60,9 @@ def test_distinct_estimates_are_close(spark, data_dir):
     estimates = monitoring.approx_key_uniqueness(spark, data_dir).collect()
     assert len({row[:2] for row in estimates}) == 7
     for row in estimates:
-        cells, total = present(data_dir, row.dataset, row.column_name), len(load(data_dir, row.dataset).rows)
+        cells, total = present(data_dir, row.dataset, row.column_name), len(
+            load(data_dir, row.dataset).rows
+        )
         assert (row.total_rows, row.non_null_count) == (total, len(cells))
         assert row.distinct_estimate == pytest.approx(len(set(cells)), rel=0.05, abs=2)
         assert row.distinct_estimate <= len(cells)
@@ -76,7 +80,9 @@ def test_percentile_estimates_are_values_near_their_rank(spark, data_dir):
         assert row[2:5] == (len(cells), cells[0], cells[-1])
         for share, value in zip((0.01, 0.25, 0.5, 0.75, 0.99), row[5:], strict=True):
             places = range(bisect_left(cells, value) + 1, bisect_right(cells, value) + 1)
-            assert min(abs(place - share * len(cells)) for place in places) <= 0.002 * len(cells) + 1
+            assert min(
+                abs(place - share * len(cells)) for place in places
+            ) <= 0.002 * len(cells) + 1
 
 
 def test_frequent_answers_are_all_found_and_rare_ones_never(spark, data_dir):
@@ -84,7 +90,9 @@ def test_frequent_answers_are_all_found_and_rare_ones_never(spark, data_dir):
     for column in ("full_name", "occupation", "area_code", "phone"):
         counts = Counter(present(data_dir, "individuals", column))
         total, own = counts.total(), [row for row in reported if row.column_name == column]
-        assert {row.answer for row in own} >= {answer for answer, n in counts.items() if n >= 0.01 * total}
+        assert {row.answer for row in own} >= {
+            answer for answer, n in counts.items() if n >= 0.01 * total
+        }
         for row in own:
             assert row.value_count == total and counts[row.answer] >= 0.005 * total
             assert abs(row.count_estimate - counts[row.answer]) <= 0.005 * total

@@ -13,7 +13,9 @@ from tests.plain.values import inferred_type
 
 def test_history_has_one_row_per_command_however_often_it_is_followed(spark, data_dir, tmp_path):
     states, _ = follow(data_dir)
-    published = [s["command_id"] for s in reversed(states) if s["success"] and s["command"] == "publish"]
+    published = [
+        s["command_id"] for s in reversed(states) if s["success"] and s["command"] == "publish"
+    ]
     recency = {command_id: place for place, command_id in enumerate(published, 1)}
     expected = [{**state, "recency": recency.get(state["command_id"])} for state in states]
     for _ in range(2):
@@ -34,7 +36,13 @@ def test_status_shows_what_is_live_and_what_waits(spark, data_dir):
         return (file["run_ts"], len(file["rows"]), len(file["header"])) if file else (None,) * 3
 
     expected = [
-        (name, *sizes(final["live"].get(name)), *sizes(newest(waiting).get(name))[:2], final["live_version"], final["live_records"])
+        (
+            name,
+            *sizes(final["live"].get(name)),
+            *sizes(newest(waiting).get(name))[:2],
+            final["live_version"],
+            final["live_records"],
+        )
         for name in newest(staged_files(data_dir))
     ]
     assert_rows(publishing.publish_status(spark, data_dir), expected)
@@ -52,8 +60,12 @@ def test_usable_rows_are_released_and_every_row_is_accounted_for(spark, data_dir
         if no not in held
     ]
     assert_rows(publishing.quarantine_and_release(spark, data_dir, str(tmp_path)), released)
-    warehouse, key = Warehouse(spark, str(tmp_path)), {"run_ts": DEFAULT_RUN_TS, "dataset": "households"}
-    assert_rows(warehouse.read("quarantined_rows", **key), [table.rows[no] | flagged[no] for no in held])
+    warehouse, key = Warehouse(spark, str(tmp_path)), {
+        "run_ts": DEFAULT_RUN_TS, "dataset": "households"
+    }
+    assert_rows(
+        warehouse.read("quarantined_rows", **key), [table.rows[no] | flagged[no] for no in held]
+    )
     counts = (len(rows), len(rows) - len(distinct), len(held), len(released))
     assert_rows(warehouse.read("release_counts", **key), [counts])
 

@@ -12,7 +12,9 @@ from tests.plain.validation import validate
 
 def test_every_file_is_landed_or_quarantined_once(spark, data_dir):
     expected = []
-    by_export = grouped(exports.files(data_dir), lambda f: (f["run_ts"], f["form_id"], f["export_kind"]))
+    by_export = grouped(
+        exports.files(data_dir), lambda f: (f["run_ts"], f["form_id"], f["export_kind"])
+    )
     for export, files in by_export.items():
         sizes = [len(file["records"]) for file in files if file["records"] is not None]
         expected.append((*export, len(sizes), sum(sizes), len(files) - len(sizes)))
@@ -38,7 +40,9 @@ def test_rows_are_checked_raw_and_stored_clean(spark, data_dir, tmp_path):
     result = streams.stream_clean_validate(spark, data_dir, str(tmp_path))
     assert_rows(result, [row | verdict for row, verdict in zip(cleaned, verdicts)])
     failed = AppendTable(Warehouse(spark, str(tmp_path)), "failed_stream_rows").read()
-    expected = [row | verdict for row, verdict in zip(table.rows, verdicts) if verdict["failure_count"]]
+    expected = [
+        row | verdict for row, verdict in zip(table.rows, verdicts) if verdict["failure_count"]
+    ]
     assert_rows(failed.where("validation_failures != ''").drop("validation_failures"), expected)
 
 

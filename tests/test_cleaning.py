@@ -34,12 +34,20 @@ RULE_CHOICES = [
 ]
 
 
-@pytest.mark.parametrize("seed", range(12))
-def test_random_sheets_clean_as_whole_passes_over_the_table_would(spark, seed):
+@pytest.mark.parametrize("seed", range(16))
+def test_random_sheets_clean_as_whole_passes_over_the_table_would(spark, monkeypatch, seed):
+    if seed % 2:
+        monkeypatch.setattr("fieldcheck.operators.cleaning.MAX_PROJECTED_RULES", 1)
     chance = random.Random(seed)
-    rows = [(no, *chance.choices(TEXTS, k=2), chance.choice([None, -7, 1, 200])) for no in range(300)]
-    rules = [Rule(chance.choice("aabbn"), *chance.choice(RULE_CHOICES), rule_id=no) for no in range(10)]
-    expected = clean(Table(TYPES, [dict(zip(TYPES, row)) for row in rows]), list(map(asdict, rules)))
+    rows = [
+        (no, *chance.choices(TEXTS, k=2), chance.choice([None, -7, 1, 200])) for no in range(300)
+    ]
+    rules = [
+        Rule(chance.choice("aabbn"), *chance.choice(RULE_CHOICES), rule_id=no) for no in range(10)
+    ]
+    expected = clean(
+        Table(TYPES, [dict(zip(TYPES, row)) for row in rows]), list(map(asdict, rules))
+    )
     cleaning = Cleaning(frame(spark, ddl(TYPES), rows), rules)
     assert dict(cleaning.cleaned().dtypes) == expected.table.types
     assert_rows(cleaning.cleaned(), expected.table.rows)
@@ -49,7 +57,9 @@ def test_random_sheets_clean_as_whole_passes_over_the_table_would(spark, seed):
 
 def test_later_passes_finish_what_the_order_of_rules_left(spark):
     rows = frame(spark, "g string", [("  m ",), ("F",), (None,), ("M",)])
-    rules = [Rule("g", "trim_whitespace"), Rule("g", "upper"), Rule("g", "recode", "M:Male;F:Female")]
+    rules = [
+        Rule("g", "trim_whitespace"), Rule("g", "upper"), Rule("g", "recode", "M:Male;F:Female")
+    ]
     cleaning = Cleaning(rows, rules)
     assert_rows(cleaning.cleaned_with_count(), [("MALE", 4), ("FEMALE", 2), (None, 0), ("MALE", 2)])
     counted = ChangeCounts.of(cleaning.changes(), max_passes=5)

@@ -37,7 +37,9 @@ def test_project_files_are_read_in_order():
     project = read_project_file(PROJECT)
     assert project.minimum_pass_rate == 75
     assert (project.suite_of("household_x"), project.suite_of("wells")) == ("households", None)
-    assert [check.severity for check in project.checks("households")] == ["critical", "error", "error", "warning"]
+    assert [check.severity for check in project.checks("households")] == [
+        "critical", "error", "error", "warning"
+    ]
     rules = project.rules(project.rule_set_of("household_x"))
     assert [rule.priority for rule in rules] == [1, 2, 3, 4, None]
     assert (rules[0].new_value, rules[-1].new_value) == (None, "")

@@ -14,7 +14,9 @@ from tests import awkward
 from tests.helpers import evaluate
 from tests.plain import values
 
-HOSTILE = ["", "it's", "a\\", "\\n", "${env:HOME}", "`", "a.b", "'); DROP TABLE t; --", "/* é🙂\n", '"']
+HOSTILE = [
+    "", "it's", "a\\", "\\n", "${env:HOME}", "`", "a.b", "'); DROP TABLE t; --", "/* é🙂\n", '"'
+]
 
 
 def random_texts(alphabet, count=3000, longest=8):
@@ -49,7 +51,9 @@ def test_title_case_is_pythons(spark):
 @pytest.mark.parametrize("length", [1, 6])
 def test_pad_zeros_is_pythons(spark, length):
     texts = random_texts("+-1 é🙂")
-    assert evaluate(spark, text.pad_zeros("text", length), texts) == [t.zfill(length) for t in texts]
+    assert evaluate(spark, text.pad_zeros("text", length), texts) == [
+        t.zfill(length) for t in texts
+    ]
 
 
 NUMBER_TEXTS = [
@@ -129,7 +133,9 @@ def test_replacements_behave_as_in_python(spark, pattern, template):
     assert replaced == [re.sub(pattern, template, own) for own in texts]
 
 
-@pytest.mark.parametrize("glob", ["*", "a?", "*a*b*", "[!a]*", "[]a]*", "a[", "[a-b].", "[^&]*", ""])
+@pytest.mark.parametrize(
+    "glob", ["*", "a?", "*a*b*", "[!a]*", "[]a]*", "a[", "[a-b].", "[^&]*", ""]
+)
 def test_globs_cover_whole_names(spark, glob):
     names = random_texts("abA.[]^&\n", count=500, longest=3)
     expected = [fnmatch.fnmatchcase(name, glob) for name in names]

@@ -28,7 +28,10 @@ def test_random_csv_texts_parse_as_they_do_character_by_character(spark):
         chance.choice(["", "h,h,h,h\n"]) + "".join(chance.choices(pieces, k=chance.randint(0, 12)))
         for _ in range(5000)
     ]
-    found = [None if problem else [header, *rest] for problem, header, rest in parsed(spark, "csv", bodies)]
+    found = [
+        None if problem else [header, *rest]
+        for problem, header, rest in parsed(spark, "csv", bodies)
+    ]
     assert found == list(map(read_csv, bodies))
 
 
@@ -58,17 +61,22 @@ def test_unreadable_files_say_why(spark):
 
 
 def test_json_leaves_keep_the_text_they_were_written_in(spark):
-    body = r'[{"a": {"b": {"c": 1.50}}, "n": null, "l": [1e3,  {"x": []}]}, {"t": true, "s": "\ud800"}]'
+    body = r"""[{"a": {"b": {"c": 1.50}}, "n": null, "l": [1e3,  {"x": []}]},
+                {"t": true, "s": "\ud800"}]"""
     ((_, header, records),) = parsed(spark, "list", [body])
     assert header == ["a/b/c", "n", "l", "t", "s"]
-    assert records == [["1.50", "", '[1e3,  {"x": []}]', None, None], [None, None, None, "true", "\ufffd"]]
+    assert records == [
+        ["1.50", "", '[1e3,  {"x": []}]', None, None], [None, None, None, "true", "\ufffd"]
+    ]
 
 
 def test_columns_exactly_at_their_threshold_stay(spark):
     filled = (1, 2, 4, 5)
     lines = [",".join("x" if no < count else " " for count in filled) for no in range(100)]
     halves = ["\n".join(["one,two,Unnamed: 2,7", *half]) for half in (lines[::2], lines[1::2])]
-    files = readable_files(export_files(spark, [("r1", "form", "csv", body) for body in halves]), ["csv"])
+    files = readable_files(
+        export_files(spark, [("r1", "form", "csv", body) for body in halves]), ["csv"]
+    )
     assert_rows(columns.sparse_columns(files).where("dropped").select("position"), [(1,)])
     repaired = columns.unnamed_columns(files).select("position", "column_name")
     assert_rows(repaired, [(3, None), (4, "field_4_unnamed_1")])
@@ -98,7 +106,9 @@ def test_a_form_with_a_damaged_csv_file_is_staged_from_its_pages(spark, warehous
     assert_rows(warehouse.read("quarantine", run_ts="r1").select("file_id"), [(2,), (7,)])
     assert_rows(warehouse.read("archive", run_ts="r1"), files.collect())
 
-    untouched = HeaderOptions(flatten_groups=False, repair_headers=False, remove_sparse_columns=False)
+    untouched = HeaderOptions(
+        flatten_groups=False, repair_headers=False, remove_sparse_columns=False
+    )
     ingest.ingest_forms(forms, files, warehouse, "r1", " wells ,other", untouched)
     (wells,) = ingest.read_staging(warehouse).values()
     assert wells.columns == ["g/age (y)", "h/age  y", "var_1", "never", "late"]

@@ -32,7 +32,9 @@ def test_a_model_needs_one_row_and_no_more(spark):
 
 
 def test_unseen_texts_are_coded_by_their_most_telling_word(spark):
-    known = [("sells fish", "trade")] * 5 + [("nets fish", "fishing")] * 4 + [("x", "b"), ("x", "a")]
+    known = [("sells fish", "trade")] * 5 + [("nets fish", "fishing")] * 4 + [
+        ("x", "b"), ("x", "a")
+    ]
     unseen = [("mends nets", None), ("sings", None), ("!", None)]
     rows = frame(spark, "work string, code string", known + unseen)
     suggested = suggest_codes(rows, "work", "code", "suggestion").drop("code").distinct()

@@ -47,10 +47,14 @@ def test_hot_keys_bypass_the_shuffle_of_a_large_lookup(spark, nothing_is_small):
     assert_rows(joined, [(key, entries.get(key)) for key in keys])
 
 
-def test_duplicates_are_flagged_alike_without_a_broadcast(spark, small_dir, project, nothing_is_small):
+def test_duplicates_are_flagged_alike_without_a_broadcast(
+    spark, small_dir, project, nothing_is_small
+):
     table = tables.load(small_dir, "individuals")
     flagged = flags(table, validate(table, tables.suite(small_dir, "individual_suite")))
-    validation = Validation(read_table(spark, small_dir, "individuals"), project.checks("individual_suite"))
+    validation = Validation(
+        read_table(spark, small_dir, "individuals"), project.checks("individual_suite")
+    )
     expected = [table.rows[no] | reasons for no, reasons in flagged.items()]
     assert_rows(validation.flagged().where("failure_count > 0"), expected)
 

@@ -28,7 +28,9 @@ LATE = (1, "2025-01-01T10:00:00Z", "late", 2.0, 2)
         (LatestHousehold, ["instanceid", "submissions"], [("new", 4)]),
     ],
 )
-def test_a_batch_stored_but_not_acknowledged_counts_once(spark, warehouse, tmp_path, kind, columns, expected):
+def test_a_batch_stored_but_not_acknowledged_counts_once(
+    spark, warehouse, tmp_path, kind, columns, expected
+):
     class Dying(kind):
         def store(self, batch, batch_id):
             super().store(batch, batch_id)
@@ -55,7 +57,9 @@ def test_upserts_read_the_same_before_and_after_a_snapshot(spark, warehouse):
     assert len(warehouse.values("current_snapshots", "batch")) == 2
 
 
-def test_a_repeated_replay_adds_nothing_and_leaves_the_session_as_it_was(spark, small_dir, tmp_path):
+def test_a_repeated_replay_adds_nothing_and_leaves_the_session_as_it_was(
+    spark, small_dir, tmp_path
+):
     settings = spark.conf.getAll
     first = streams.stream_daily_submissions(spark, small_dir, str(tmp_path)).collect()
     assert len(list((tmp_path / "daily_submissions").iterdir())) == 3

@@ -12,12 +12,16 @@ from tests.helpers import assert_rows, frame
 
 
 def verdicts(validation):
-    return [(row["outcome"], row["observed_rate"], row["flagged_rows"]) for row in validation.results]
+    return [
+        (row["outcome"], row["observed_rate"], row["flagged_rows"]) for row in validation.results
+    ]
 
 
 def test_nulls_are_left_out_of_a_rate_but_flagged_once_the_check_fails(spark):
     rows = frame(spark, "n int", [(1,), (9,), (None,)])
-    lenient, strict = (Check(BETWEEN, "n", min_value=0, max_value=1.5, mostly=m) for m in (0.5, 0.6))
+    lenient, strict = (
+        Check(BETWEEN, "n", min_value=0, max_value=1.5, mostly=m) for m in (0.5, 0.6)
+    )
     validation = Validation(rows, [lenient, strict, Check(IN_SET, "n", value_set=["1.0", "9"])])
     assert verdicts(validation) == [("passed", 0.5, 0), ("failed", 0.5, 2), ("passed", 1.0, 0)]
     reason = "Value in 'n' must be between 0 and 1.5"
@@ -27,13 +31,17 @@ def test_nulls_are_left_out_of_a_rate_but_flagged_once_the_check_fails(spark):
 
 def test_a_single_null_fails_uniqueness_without_being_a_duplicate(spark):
     rows = frame(spark, "n double", [(1.0,), (None,)])
-    validation = Validation(rows, [Check(UNIQUE, "n"), Check(COMPOUND_UNIQUE, column_list=["n", "n"])])
+    validation = Validation(
+        rows, [Check(UNIQUE, "n"), Check(COMPOUND_UNIQUE, column_list=["n", "n"])]
+    )
     assert verdicts(validation) == [("failed", 0.5, 0), ("passed", 1.0, 0)]
     assert not validation.has_failed_rows
 
 
 def test_both_zeros_are_one_value(spark):
-    validation = Validation(frame(spark, "n double", [(0.0,), (-0.0,), (1.0,)]), [Check(UNIQUE, "n")])
+    validation = Validation(
+        frame(spark, "n double", [(0.0,), (-0.0,), (1.0,)]), [Check(UNIQUE, "n")]
+    )
     assert_rows(validation.failed_rows(None).select("n"), [(0.0,), (0.0,)])
 
 
@@ -59,7 +67,10 @@ def test_a_key_on_an_absent_column_fails_without_counts(spark):
     [
         ([], False),
         ([{"total_checks": 1, "passed_checks": 1}, {"total_checks": 10, "passed_checks": 7}], True),
-        ([{"total_checks": 6, "passed_checks": 5}, {"total_checks": 15, "passed_checks": 13}], True),
+        (
+            [{"total_checks": 6, "passed_checks": 5}, {"total_checks": 15, "passed_checks": 13}],
+            True,
+        ),
         ([{"total_checks": 6, "passed_checks": 5}], False),
         ([{"total_checks": 100, "passed_checks": 99, "critical_failures": 1}], False),
         ([{"total_checks": 100, "passed_checks": 99, "broken_checks": 1}], True),
@@ -71,8 +82,12 @@ def test_the_gate_takes_the_plain_mean_and_no_critical_failure(scores, is_open):
 
 def test_a_dataset_that_raises_closes_the_gate_but_stops_no_other(spark, warehouse):
     good = frame(spark, "n int", [(1,)])
-    datasets = {"a_bad": good.selectExpr("int(raise_error('unreadable')) AS n"), "a_good": good, "b": good}
-    project = Project([DatasetConfig(1, "a", "a_*.csv", "suite")], {"suite": [Check(NOT_NULL, "n")]})
+    datasets = {
+        "a_bad": good.selectExpr("int(raise_error('unreadable')) AS n"), "a_good": good, "b": good
+    }
+    project = Project(
+        [DatasetConfig(1, "a", "a_*.csv", "suite")], {"suite": [Check(NOT_NULL, "n")]}
+    )
     gate = validate_datasets(datasets, project, warehouse, "r1")
     assert (gate.total_datasets, gate.passed_datasets, gate.failed_datasets) == (3, 1, 1)
     assert not gate.gate_open
