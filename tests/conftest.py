@@ -32,6 +32,9 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            # Tests plan much and compute little, so the optimizing compiler would only cost time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "4g",
             # Results must not depend on the zone, so use one with clock changes.
             "spark.sql.session.timeZone": "America/New_York",
         }
