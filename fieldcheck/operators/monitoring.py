@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldcheck.functions import parsing
 from fieldcheck.functions.quoting import identifier, literal, typed
 from fieldcheck.operators.lookup import Lookup
+from fieldcheck.operators.normalize import with_costly_column
 from fieldcheck.operators.ranking import with_running_total
 from fieldcheck.operators.scoring import dataset_title
 
@@ -69,9 +70,8 @@ def overview(extents: DataFrame) -> DataFrame:
 
 def submission_times(rows: DataFrame) -> DataFrame:
     """The readable times of submission, as ``submitted_at``."""
-    # Behind the generator the filter does not parse the text a second time.
-    times = rows.selectExpr(f"explode(array({submitted_at(rows)})) AS submitted_at")
-    return times.where("submitted_at IS NOT NULL")
+    timed = with_costly_column(rows, "_time", submitted_at(rows))
+    return timed.where("_time IS NOT NULL").selectExpr("_time AS submitted_at")
 
 
 def daily_submissions(times: DataFrame) -> DataFrame:

@@ -20,6 +20,11 @@ def replace_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFram
     )
 
 
+def with_costly_column(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a column behind a generator, so that a filter on it does not compute it again."""
+    return rows.selectExpr("*", f"explode(array({expression})) AS {identifier(name)}")
+
+
 def nan_as_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null. Spark would count it as a value and sort it above every number."""
     floating = (name for name, dtype in rows.dtypes if dtype in ("float", "double"))

@@ -44,5 +44,5 @@ def with_running_total(
     return (
         ranges.join(F.broadcast(offsets), ["_range", *by])
         .withColumn("weight_before", F.col("_start") + F.sum(weight).over(so_far) - F.col(weight))
-        .drop("_range", "_start")
+        .select(*counts.columns, "weight_before", "weight_total")
     )

@@ -80,7 +80,7 @@ def stream_suite_verdicts(
     """The verdicts of the individual suite over everything received."""
     checks = read_project(spark, data_dir, "suites").checks("individual_suite")
     if checks:
-        job = jobs.RunningVerdicts(Warehouse(spark, output_dir), checks)
+        job = jobs.RunningVerdicts(Warehouse(spark, output_dir), checks, schemas.INDIVIDUALS)
         verdicts = replay(job, data_dir, _INDIVIDUALS)
     else:
         verdicts = control_frame(spark, [], RESULT_SCHEMA)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldcheck.functions.quoting import literal
 from fieldcheck.operators import monitoring
 from fieldcheck.operators.cleaning import Cleaning
+from fieldcheck.operators.normalize import with_costly_column
 from fieldcheck.operators.routing import first_fitting
 from fieldcheck.operators.scoring import TARGET_PASS_RATE, issues
 from fieldcheck.operators.validation import Validation, primary_key_report, validate_groups
@@ -139,7 +140,7 @@ def quality_trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     project, tables = read_inputs(spark, data_dir, ["suites"], ["households"])
     households = tables["households"]
     monday = f"trunc(date({monitoring.submitted_at(households)}), 'WEEK')"
-    dated = households.selectExpr("*", f"{monday} AS week_start").where("week_start IS NOT NULL")
+    dated = with_costly_column(households, "week_start", monday).where("week_start IS NOT NULL")
     return validate_groups(dated, project.checks("household_suite"), "week_start").selectExpr(
         "week_start",
         "total_rows AS submissions",

@@ -16,6 +16,7 @@ from fieldcheck.functions import csv_text
 from fieldcheck.functions.json_pages import flatten_page
 from fieldcheck.functions.quoting import literal, struct
 from fieldcheck.functions.text import is_filled
+from fieldcheck.operators.normalize import with_costly_column
 from fieldcheck.runtime.control import collect_control
 
 # In order of preference: each kind holds less of a submission, or holds it less exactly.
@@ -39,7 +40,7 @@ def parse_files(files: DataFrame, kinds: Sequence[str] | None = None) -> DataFra
     if kinds is None or {"table", "list"} & set(kinds):
         is_json = "export_kind IN ('table', 'list')"
         page = flatten_page(F.col("export_kind"), F.expr(f"IF({is_json}, body, NULL)"))
-        files = _once(files.withColumn("_page", page), "_page", "_json")
+        files = with_costly_column(files.withColumn("_page", page), "_json", "_page")
         branches[is_json] = "_json"
     cases = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches.items())
     parsed = f"CASE {cases} ELSE {_refused('unknown export kind')} END AS _parsed"
@@ -80,9 +81,10 @@ def of_latest_run(files: DataFrame) -> DataFrame:
 
 def _parse_csv(files: DataFrame) -> DataFrame:
     text = f"IF(export_kind = 'csv', {csv_text.without_byte_order_mark('body')}, NULL)"
-    files = _once(files, text, "_text")
-    files = _once(files, csv_text.lines("_text"), "_lines")
-    files = _once(files, f"transform(_lines, _line -> {csv_text.fields('_line')})", "_rows")
+    files = with_costly_column(files, "_text", text)
+    files = with_costly_column(files, "_lines", csv_text.lines("_text"))
+    rows = f"transform(_lines, _line -> {csv_text.fields('_line')})"
+    files = with_costly_column(files, "_rows", rows)
     problem = f"""CASE
         WHEN NOT {is_filled("_text")} THEN 'blank file'
         WHEN {csv_text.has_unclosed_quote("try_element_at(_lines, -1)")} THEN 'unclosed quote'
@@ -94,11 +96,6 @@ def _parse_csv(files: DataFrame) -> DataFrame:
     return files.selectExpr("*", f"{parsed} AS _csv")
 
 
-def _once(frame: DataFrame, value: str, name: str) -> DataFrame:
-    """Add a costly column behind a generator, so that no filter on it computes it again."""
-    return frame.selectExpr("*", f"explode(array({value})) AS {name}")
-
-
 def _refused(problem: str) -> str:
     return struct(
         problem=literal(problem),

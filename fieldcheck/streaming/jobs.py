@@ -22,9 +22,10 @@ from fieldcheck.operators.normalize import read_as
 from fieldcheck.operators.rules import Rule
 from fieldcheck.operators.validation import Suite
 from fieldcheck.runtime.concurrency import together
-from fieldcheck.runtime.control import labelled, union_all
+from fieldcheck.runtime.control import control_frame, labelled, union_all
 from fieldcheck.runtime.partitions import spread
 from fieldcheck.sources.exports import FILE_COLUMNS, parse_files, rejected_files
+from fieldcheck.sources.schemas import ddl
 from fieldcheck.storage.warehouse import Warehouse
 from fieldcheck.streaming.sinks import AppendTable, UpsertTable
 
@@ -254,28 +255,26 @@ class RunningVerdicts(StreamJob):
     name = "running_verdicts"
     output_mode = "complete"
 
-    def __init__(self, warehouse: Warehouse, checks: Sequence[Check]):
+    def __init__(self, warehouse: Warehouse, checks: Sequence[Check], schema: Mapping[str, str]):
         super().__init__(warehouse)
-        if not checks:
-            raise ValueError("a suite without checks has no verdicts to keep")
-        self._checks = checks
+        self._no_rows = control_frame(warehouse.spark, [], ddl(schema))
+        self._suite = Suite(checks, self._no_rows)
         self.verdicts = AppendTable(warehouse, self.name)
 
     def transform(self, **streams: DataFrame) -> DataFrame:
         (rows,) = streams.values()
-        suite = Suite(self._checks, rows)
-        tallies = [
-            rows.selectExpr(f"inline({suite.row_tallies('bigint({})', assume_distinct=False)})")
-        ]
-        for key in suite.keys:
+        of_row = self._suite.row_tallies("bigint({})", assume_distinct=False)
+        tallies = [rows.selectExpr(f"inline({of_row})")]
+        for key in self._suite.keys:
+            of_new_key = self._suite.key_tallies(key, conforming="1L")
             new_keys = first_arrivals(rows.select(*map(identifier, key)), key)
-            tallies.append(
-                new_keys.selectExpr(f"inline({suite.key_tallies(key, conforming='1L')})")
-            )
-        return suite.verdicts(union_all(tallies))
+            tallies.append(new_keys.selectExpr(f"inline({of_new_key})"))
+        return self._suite.verdicts(union_all(tallies))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.verdicts.write(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.verdicts.read_last()
+        """The newest verdicts; until a row has arrived, those on an empty dataset."""
+        latest = self.verdicts.read_last()
+        return self._suite.measure(self._no_rows) if latest.isEmpty() else latest
