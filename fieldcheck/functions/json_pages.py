@@ -8,7 +8,7 @@ travels to the executors by value.
 import json
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 from json.decoder import JSONArray
 from json.scanner import py_make_scanner
 
@@ -20,17 +20,27 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _RESULT = "problem string, header array<string>, records array<array<string>>"
+_TEXTS = pa.list_(pa.string())
+_ARROW_RESULT = pa.struct({"problem": pa.string(), "header": _TEXTS, "records": pa.list_(_TEXTS)})
+_CONSTANTS = {None: "", True: "true", False: "false"}
 _ESCAPED_SURROGATE = re.compile(r"\\u[dD][89a-fA-F]")
 
 
-def flatten_page(export_kind: Column, body: Column) -> Column:
+def flatten_page(export_kind: Column, body: Column, count_only: bool = False) -> Column:
     """Parse a ``table`` or ``list`` page into ``struct<problem, header, records>``.
 
     The header holds the paths of the page's leaves, joined by ``/``, in order of appearance.
     As in a CSV file, a leaf without a value is empty text and an absent leaf is null. Numbers
-    and arrays keep the text they were written in. A null body gives null.
+    and arrays keep the text they were written in. A null body gives null. ``count_only`` saves
+    most of the work by leaving the header and every record empty.
     """
-    return F.arrow_udf(_flatten_pages, _RESULT)(export_kind, body)
+
+    def flatten_pages(kinds: pa.Array, bodies: pa.Array) -> pa.Array:
+        pages = zip(kinds.to_pylist(), bodies.to_pylist())
+        flat = (_flatten_or_refuse(kind, text, count_only) for kind, text in pages)
+        return pa.array(flat, _ARROW_RESULT, size=len(bodies))
+
+    return F.arrow_udf(flatten_pages, _RESULT)(export_kind, body)
 
 
 class _Unreadable(Exception):
@@ -45,19 +55,15 @@ class _ArrayWithText(list):
     text: str
 
 
-def _flatten_pages(kinds: pa.Array, bodies: pa.Array) -> pa.Array:
-    texts = pa.list_(pa.string())
-    shape = pa.struct([("problem", pa.string()), ("header", texts), ("records", pa.list_(texts))])
-    pages = map(_flatten_or_refuse, kinds.to_pylist(), bodies.to_pylist())
-    return pa.array(pages, shape, size=len(bodies))
-
-
-def _flatten_or_refuse(kind: str, body: str | None) -> tuple | None:
+def _flatten_or_refuse(kind: str, body: str | None, count_only: bool) -> tuple | None:
     if body is None:
         return None
     try:
+        objects = _records(kind, body, keep_array_text=False)
+        if count_only:
+            return None, [], [[]] * len(objects)
         try:
-            header, records = _tabulate(_records(kind, body, keep_array_text=False))
+            header, records = _tabulate(objects)
         except _NeedsArrayText:
             header, records = _tabulate(_records(kind, body, keep_array_text=True))
     except _Unreadable as problem:
@@ -88,7 +94,7 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _array_with_text(place: tuple[str, int], scan_once) -> tuple[list, int]:
+def _array_with_text(place: tuple[str, int], scan_once: Callable) -> tuple[list, int]:
     source, start = place
     values, end = JSONArray(place, scan_once)
     array = _ArrayWithText(values)
@@ -97,23 +103,24 @@ def _array_with_text(place: tuple[str, int], scan_once) -> tuple[list, int]:
 
 
 def _tabulate(records: list[dict]) -> tuple[list[str], list[list[str | None]]]:
-    flat = [dict(_leaves(record, "")) for record in records]
+    flat = [_leaves(record, "", {}) for record in records]
     header = list(dict.fromkeys(path for record in flat for path in record))
     return header, [list(map(record.get, header)) for record in flat]
 
 
-def _leaves(node: dict, prefix: str) -> Iterator[tuple[str, str]]:
+def _leaves(node: dict, prefix: str, found: dict[str, str]) -> dict[str, str]:
     for key, value in node.items():
         if isinstance(value, str):
-            yield prefix + key, value
+            found[prefix + key] = value
         elif isinstance(value, dict):
-            yield from _leaves(value, f"{prefix}{key}/")
+            _leaves(value, f"{prefix}{key}/", found)
         elif isinstance(value, _ArrayWithText):
-            yield prefix + key, value.text
+            found[prefix + key] = value.text
         elif isinstance(value, list):
             raise _NeedsArrayText
         else:
-            yield prefix + key, "" if value is None else json.dumps(value)
+            found[prefix + key] = _CONSTANTS[value]
+    return found
 
 
 def _encodable(texts: list[str | None]) -> list[str | None]:

@@ -1,9 +1,14 @@
 """A sheet of single fixes from field offices, merged into a dataset.
 
 A correction is written like a manual rule, but the sheet grows with the data, so it is joined
-instead of compiled. Each correction becomes a key: the columns it constrains and the values it
-wants there. Each row offers one key per combination of columns that the sheet uses. Corrections
-with the same key are reduced to their winners first, so the join never multiplies rows.
+instead of compiled. Columns are known by their place in the dataset, and:
+
+* a correction's *target* is the column that it sets, and its *shape* the columns it constrains;
+* a *key* is a shape with a value for each of its columns. A correction has one key, and a row
+  has one for every shape that the sheet uses;
+* a row's *signature* is its cells in all constrained columns, which decide its corrections.
+
+Corrections with the same key are reduced to their winners first, so no join multiplies rows.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from fieldcheck.functions.text import strip
 from fieldcheck.operators.lookup import Lookup
 from fieldcheck.runtime.checkpoints import checkpoint
 from fieldcheck.runtime.control import collect_control
+from fieldcheck.runtime.partitions import spread
 
 _CHANGES_TYPE = """ARRAY<STRUCT<
     variable: STRING, correction_id: BIGINT, old_value: STRING, new_value: STRING>>"""
@@ -35,7 +41,7 @@ class Corrections:
         self._rows = rows
         self._cells = [identifier(name) for name in rows.columns]
         self._types = [dtype for _, dtype in rows.dtypes]
-        self._sheet = checkpoint(self._parse(sheet))
+        self._sheet = checkpoint(self._parse(spread(sheet)))
         self._effective = self._sheet.where("refusal IS NULL AND _key IS NOT NULL")
         uses = collect_control(self._effective.select("shape", "target").distinct(), "kinds of fix")
         self._shapes = sorted({tuple(shape) for shape, _ in uses})
@@ -86,42 +92,20 @@ class Corrections:
         )
 
     def _parse(self, sheet: DataFrame) -> DataFrame:
-        """Add the columns' places (``target``, ``shape``), the ``_key`` and any ``refusal``."""
-        names = text_array(self._rows.columns)
-        column = strip("substring_index(piece, '=', 1)")
-        wanted = strip("substr(piece, instr(piece, '=') + 1)")
-        constraints = f"""reverse(transform(
-            filter(split(coalesce(parameters, ''), ';'), piece -> contains(piece, '=')),
-            piece -> struct(
-                int(array_position({names}, {column})) - 1 AS place, {wanted} AS text)))"""
-        part = self._by_type(
-            "place", lambda dtype: _key_part("place", parsing.spelled("text", dtype), dtype)
-        )
-        fits = self._by_type(
-            "target", lambda dtype: f"{parsing.stored_as('new_value', dtype)} IS NOT NULL"
-        )
-        usable = f"size(shape) > 0 AND array_min(shape) >= 0 AND new_value != '' AND {fits}"
-        return (
-            sheet.selectExpr(
-                "*",
-                f"{constraints} AS constraints",
-                f"int(array_position({names}, variable)) - 1 AS target",
-            )
-            .selectExpr("*", "sort_array(array_distinct(constraints.place)) AS shape")
-            .selectExpr(
-                "*", "transform(shape, p -> filter(constraints, c -> c.place = p)[0].text) AS texts"
-            )
-            .selectExpr(
-                "correction_id",
-                "priority",
-                "new_value",
-                "target",
-                "shape",
-                f"""aggregate(zip_with(shape, texts, (place, text) -> {part}), '',
-                    (key, part) -> concat(key, part)) AS _key""",
-                f"""CASE WHEN NOT upper(active) <=> 'TRUE' THEN 'inactive'
-                    WHEN NOT coalesce({usable}, FALSE) THEN 'unusable' END AS refusal""",
-            )
+        """Give each correction its ``target``, ``shape`` and ``_key``, and any ``refusal``."""
+        part = self._by_type("c.place", _constraint_key_part)
+        key = f"aggregate(constraints, '', (so_far, c) -> concat(so_far, {part}))"
+        fits = self._by_type("target", _new_value_fits)
+        usable = f"array_min(constraints.place) >= 0 AND new_value != '' AND {fits}"
+        return _with_constraints(sheet, self._rows.columns).selectExpr(
+            "correction_id",
+            "priority",
+            "new_value",
+            "target",
+            "constraints.place AS shape",
+            f"{key} AS _key",
+            f"""CASE WHEN NOT upper(active) <=> 'TRUE' THEN 'inactive'
+                WHEN NOT coalesce({usable}, FALSE) THEN 'unusable' END AS refusal""",
         )
 
     def _by_type(self, place: str, expression: Callable[[str], str]) -> str:
@@ -154,6 +138,35 @@ class Corrections:
         return hits.groupBy(*map(identifier, self._signature), *also_by).agg(*fixes)
 
 
+def _with_constraints(sheet: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``target`` and ``constraints``: by ``place``, each column's last wanted ``text``.
+
+    A column that the dataset lacks has the place -1.
+    """
+
+    def place_of(name: str) -> str:
+        return f"int(array_position({text_array(columns)}, {name})) - 1"
+
+    pairs = "transform(split(parameters, ';'), piece -> split(piece, '=', 2))"
+    written = f"""transform(
+        filter({pairs}, pair -> size(pair) = 2),
+        pair -> struct({place_of(strip("pair[0]"))} AS place, {strip("pair[1]")} AS text))"""
+    last_by_place = """transform(
+        sort_array(array_distinct(written.place)),
+        place -> element_at(filter(written, c -> c.place = place), -1))"""
+    return sheet.selectExpr("*", f"{written} AS written").selectExpr(
+        "*", f"{last_by_place} AS constraints", f"{place_of('variable')} AS target"
+    )
+
+
+def _new_value_fits(dtype: str) -> str:
+    return f"{parsing.stored_as('new_value', dtype)} IS NOT NULL"
+
+
+def _constraint_key_part(dtype: str) -> str:
+    return _key_part("c.place", parsing.spelled("c.text", dtype), dtype)
+
+
 def _key_part(place: str, value: str, dtype: str) -> str:
     """One constrained cell as text, or null for a null. The length keeps parts from blending."""
     # Adding zero turns -0.0 into 0.0.

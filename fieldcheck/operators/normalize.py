@@ -27,8 +27,18 @@ def with_costly_column(rows: DataFrame, name: str, expression: str) -> DataFrame
 
 def nan_as_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null. Spark would count it as a value and sort it above every number."""
-    floating = (name for name, dtype in rows.dtypes if dtype in ("float", "double"))
-    return replace_columns(rows, {name: f"nanvl({identifier(name)}, NULL)" for name in floating})
+    return replace_columns(
+        rows, {name: f"nanvl({identifier(name)}, NULL)" for name in _floating(rows)}
+    )
+
+
+def unsigned_zeros(rows: DataFrame) -> DataFrame:
+    """Turn -0.0 into 0.0, for the operators that compare keys by their bytes."""
+    return replace_columns(rows, {name: f"{identifier(name)} + 0" for name in _floating(rows)})
+
+
+def _floating(rows: DataFrame) -> list[str]:
+    return [name for name, dtype in rows.dtypes if dtype in ("float", "double")]
 
 
 def normalize_nulls(rows: DataFrame, tokens: Sequence[str] = JSON_NULL_TOKENS) -> DataFrame:

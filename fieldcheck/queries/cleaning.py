@@ -22,6 +22,7 @@ from fieldcheck.sources.tables import read_tables
 from fieldcheck.storage.warehouse import Warehouse
 
 RULE_SETS = {"households": "household_rules", "individuals": "individual_rules"}
+IDS = {"households": ["instanceid"], "individuals": ["respondent_id"]}
 PATIENT_MAX_PASSES = 12
 
 _ROUTED_RULES = ("configs", "rule_sets")
@@ -134,10 +135,10 @@ def _with_rules(
 
 
 def _cleaned(spark: SparkSession, data_dir: str, output_dir: str | None, dataset: str) -> DataFrame:
-    project, tables = read_inputs(spark, data_dir, ["rule_sets", "configs"], [dataset])
-    warehouse = Warehouse(spark, output_dir)
+    project, tables = read_inputs(spark, data_dir, ["rule_sets"], [dataset])
+    warehouse, rule_set = Warehouse(spark, output_dir), RULE_SETS[dataset]
     summary = clean.clean_dataset(
-        tables[dataset], dataset, RULE_SETS[dataset], project, warehouse, DEFAULT_RUN_TS
+        tables[dataset], dataset, rule_set, project, warehouse, DEFAULT_RUN_TS, row_key=IDS[dataset]
     )
     clean.store_summaries([summary], warehouse, DEFAULT_RUN_TS)
     return warehouse.read("cleaned", run_ts=DEFAULT_RUN_TS, dataset=dataset)

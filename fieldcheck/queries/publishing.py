@@ -24,9 +24,8 @@ _LIVE_SCHEMA = """
 
 def publish_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the staged files and show which would go live, without writing anything."""
-    files, records = read_tables(spark, data_dir, *_STAGED).values()
-    report = publish.readiness(spark, publish.StagedCopies.from_tables(files, records).copies)
-    return files.join(report, ["dataset", "run_ts"]).select("staged_file_id", *report.columns)
+    staged = publish.StagedCopies.from_tables(*read_tables(spark, data_dir, *_STAGED).values())
+    return publish.readiness(spark, staged.copies)
 
 
 def publish_staged_data(

@@ -24,11 +24,14 @@ EXPORT_KINDS = ("csv", "table", "list")
 FILE_COLUMNS = ("file_id", "run_ts", "form_id", "export_kind")
 
 
-def parse_files(files: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
+def parse_files(
+    files: DataFrame, kinds: Sequence[str] | None = None, count_only: bool = False
+) -> DataFrame:
     """Add ``problem``, ``header`` and ``records`` to the files of the given kinds, or to all.
 
     ``problem`` is null for a readable file and otherwise says why it is not. A record is an
-    array of texts in header order; it may end early, and an absent field is null.
+    array of texts in header order; it may end early, and an absent field is null. With
+    ``count_only``, nothing but the problem and the number of records can be relied on.
     """
     if kinds is not None:
         files = files.where(f"export_kind IN ({', '.join(map(literal, kinds))})")
@@ -39,7 +42,7 @@ def parse_files(files: DataFrame, kinds: Sequence[str] | None = None) -> DataFra
         branches["export_kind = 'csv'"] = "_csv"
     if kinds is None or {"table", "list"} & set(kinds):
         is_json = "export_kind IN ('table', 'list')"
-        page = flatten_page(F.col("export_kind"), F.expr(f"IF({is_json}, body, NULL)"))
+        page = flatten_page(F.col("export_kind"), F.expr(f"IF({is_json}, body, NULL)"), count_only)
         files = with_costly_column(files.withColumn("_page", page), "_json", "_page")
         branches[is_json] = "_json"
     cases = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches.items())

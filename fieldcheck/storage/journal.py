@@ -18,15 +18,24 @@ class Journal:
     def __init__(self, folder: Folder, location: str):
         self._folder = folder
         self._location = location
-        self.entries: list[dict[str, Any]] = [
-            json.loads(folder.read_text(name)) for name in folder.glob(f"{location}/*.json")
-        ]
+        self._length = len(folder.glob(f"{location}/*.json"))
+
+    @property
+    def entries(self) -> list[dict[str, Any]]:
+        """All entries, oldest first."""
+        return [self._read(number) for number in range(1, self._length + 1)]
 
     @property
     def last(self) -> dict[str, Any] | None:
-        return self.entries[-1] if self.entries else None
+        """The newest entry, if there is one."""
+        return self._read(self._length) if self._length else None
 
     def append(self, entry: dict[str, Any]) -> None:
-        line = json.dumps(entry)
-        self._folder.create_text(f"{self._location}/{len(self.entries) + 1:08d}.json", line + "\n")
-        self.entries.append(json.loads(line))
+        self._folder.create_text(self._file(self._length + 1), json.dumps(entry) + "\n")
+        self._length += 1
+
+    def _read(self, number: int) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(self._file(number)))
+
+    def _file(self, number: int) -> str:
+        return f"{self._location}/{number:08d}.json"

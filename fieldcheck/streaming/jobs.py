@@ -18,7 +18,7 @@ from fieldcheck.functions.text import fold
 from fieldcheck.operators import monitoring
 from fieldcheck.operators.checks import Check
 from fieldcheck.operators.cleaning import Cleaning
-from fieldcheck.operators.normalize import read_as
+from fieldcheck.operators.normalize import read_as, unsigned_zeros
 from fieldcheck.operators.rules import Rule
 from fieldcheck.operators.validation import Suite
 from fieldcheck.runtime.concurrency import together
@@ -267,7 +267,7 @@ class RunningVerdicts(StreamJob):
         tallies = [rows.selectExpr(f"inline({of_row})")]
         for key in self._suite.keys:
             of_new_key = self._suite.key_tallies(key, conforming="1L")
-            new_keys = first_arrivals(rows.select(*map(identifier, key)), key)
+            new_keys = first_arrivals(unsigned_zeros(rows.select(*map(identifier, key))), key)
             tallies.append(new_keys.selectExpr(f"inline({of_new_key})"))
         return self._suite.verdicts(union_all(tallies))
 

@@ -18,7 +18,16 @@ from fieldcheck.streaming.jobs import StreamJob
 
 DEFAULT_DELIVERIES = 3
 
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Every state store commits files after every batch, which less input than this is not worth.
 _INPUT_BYTES_PER_STATE_STORE = 1 << 20
+_INPUT_BYTES_PER_HEAP_STORE = 16 << 20
 _FILE_SYSTEM_CHECKPOINTS = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
@@ -67,10 +76,12 @@ def replay(
 
 
 def _stream_settings(spark: SparkSession, folder: Folder, input_bytes: int) -> dict[str, str]:
-    """Every state store commits files after every batch, so a small input gets few of them."""
+    """Fit the state stores to the input: few for a small one, off the heap for a large one."""
     worthwhile = max(1, math.ceil(input_bytes / _INPUT_BYTES_PER_STATE_STORE))
     partitions = min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
     settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    if input_bytes > partitions * _INPUT_BYTES_PER_HEAP_STORE:
+        settings.update(ROCKSDB_STATE)
     if folder.root.startswith("file:"):
         # Hadoop's local file system has checksums of its own, and under the default manager it
         # starts several processes for each rename.

@@ -15,13 +15,13 @@ def pytest_addoption(parser):
     parser.addoption(
         "--data",
         action="append",
-        help="check the queries on this folder under TEST_DATA_DIR, such as sf0.01; repeatable",
+        help="check the queries on awkward (default), empty or a folder under TEST_DATA_DIR",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        folders = metafunc.config.getoption("data") or list(DERIVED_FOLDERS)
+        folders = metafunc.config.getoption("data") or ["awkward"]
         metafunc.parametrize("data_dir", folders, indirect=True, scope="session")
 
 

@@ -5,10 +5,11 @@ from pyspark.errors import StreamingQueryException
 
 from fieldcheck.queries import streams
 from fieldcheck.sources.schemas import ddl
+from fieldcheck.streaming import replay
 from fieldcheck.streaming.jobs import DropResubmissions, LatestHousehold
-from fieldcheck.streaming.replay import read_inbox
 from fieldcheck.streaming.sinks import UpsertTable
 from tests.helpers import assert_rows, frame
+from tests.plain.tables import load
 
 SCHEMA = {
     "household_id": "bigint",
@@ -39,7 +40,7 @@ def test_a_batch_stored_but_not_acknowledged_counts_once(
     def deliver(job, rows):
         inbox = str(tmp_path / "inbox")
         frame(spark, ddl(SCHEMA), rows).write.mode("append").parquet(inbox)
-        job.start({"households": read_inbox(spark, inbox, SCHEMA)}).awaitTermination()
+        job.start({"households": replay.read_inbox(spark, inbox, SCHEMA)}).awaitTermination()
 
     deliver(kind(warehouse), [NEW])
     with pytest.raises(StreamingQueryException, match="power cut"):
@@ -65,3 +66,11 @@ def test_a_repeated_replay_adds_nothing_and_leaves_the_session_as_it_was(
     assert len(list((tmp_path / "daily_submissions").iterdir())) == 3
     assert_rows(streams.stream_daily_submissions(spark, small_dir, str(tmp_path)), first)
     assert spark.conf.getAll == settings
+
+
+def test_large_state_moves_off_the_heap(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "_INPUT_BYTES_PER_HEAP_STORE", 1)
+    kept = streams.stream_dedup_submissions(spark, small_dir, str(tmp_path))
+    ids = {(row["instanceid"],) for row in load(small_dir, "households").rows}
+    assert_rows(kept.select("instanceid"), ids)
+    assert list(tmp_path.rglob("*.changelog"))
