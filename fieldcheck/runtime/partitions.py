@@ -16,6 +16,8 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a small input out over idle cores before heavy per-row work; leave a large one be."""
+    if frame.isStreaming:
+        return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(frame)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)

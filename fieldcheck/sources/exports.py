@@ -18,6 +18,7 @@ from fieldcheck.functions.quoting import literal, struct
 from fieldcheck.functions.text import is_filled
 from fieldcheck.operators.normalize import with_costly_column
 from fieldcheck.runtime.control import collect_control
+from fieldcheck.runtime.partitions import spread
 
 # In order of preference: each kind holds less of a submission, or holds it less exactly.
 EXPORT_KINDS = ("csv", "table", "list")
@@ -35,7 +36,7 @@ def parse_files(
     """
     if kinds is not None:
         files = files.where(f"export_kind IN ({', '.join(map(literal, kinds))})")
-    given = files.columns
+    files, given = spread(files), files.columns
     branches = {"body IS NULL": _refused("download failed")}
     if kinds is None or "csv" in kinds:
         files = _parse_csv(files)
