@@ -10,13 +10,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcheck.operators.cleaning import DEFAULT_MAX_PASSES
+from fieldcheck.operators.exports import EXPORT_KINDS, latest_run
 from fieldcheck.operators.layouts import HeaderOptions
 from fieldcheck.plans import clean, dashboard, delivery, ingest, publish, validate
 from fieldcheck.plans.full_run import Run, RunOptions
 from fieldcheck.runtime.control import collect_control
 from fieldcheck.runtime.session import build_session
 from fieldcheck.runtime.stamps import stamp_now
-from fieldcheck.sources.exports import EXPORT_KINDS, latest_run
 from fieldcheck.sources.folders import discover_csv_datasets, read_export_folder
 from fieldcheck.sources.project import Project, read_project
 from fieldcheck.sources.project_files import read_project_file
@@ -48,14 +48,13 @@ class _Commands:
         if options.dry_run:
             self._show(ingest.preview_ingest(self._forms, self._files, options.forms))
             return True
-        headers = HeaderOptions(options.flatten_groups, options.repair_headers, options.drop_sparse)
         outcomes = ingest.ingest_forms(
             self._forms,
             self._files,
             self._warehouse,
             self._export_run,
             options.forms,
-            headers,
+            self._headers,
             options.kinds,
         )
         return all(row["status"] != "error" for row in self._show(outcomes))
@@ -135,7 +134,12 @@ class _Commands:
         """ingest, validate, clean and publish; the same stamp resumes a run"""
         given = self._options
         options = RunOptions(
-            given.force, given.skip_validation, given.skip_cleaning, given.hold, given.max_passes
+            force=given.force,
+            skip_validation=given.skip_validation,
+            skip_cleaning=given.skip_cleaning,
+            hold=given.hold,
+            max_passes=given.max_passes,
+            headers=self._headers,
         )
         run = Run(self._project, self._warehouse, self._export_run, options)
         report = run.from_exports(self._files, None if given.csv_as_exported else self._forms)
@@ -149,6 +153,13 @@ class _Commands:
         is_file = path.endswith((".yml", ".yaml"))
         return read_project_file(path) if is_file else read_project(self._spark, path)
 
+    @property
+    def _headers(self) -> HeaderOptions:
+        given = self._options
+        return HeaderOptions(
+            given.flatten_groups, given.lower_case, given.repair_headers, given.drop_sparse
+        )
+
     @cached_property
     def _files(self) -> DataFrame:
         if self._exports_hold("export_files"):
@@ -241,9 +252,10 @@ def _parser() -> argparse.ArgumentParser:
         choices=EXPORT_KINDS,
         default=EXPORT_KINDS,
     )
-    switch("ingest", "--flatten-groups", "drop group prefixes from headers", default=True)
-    switch("ingest", "--repair-headers", "make JSON headers safe column names", default=True)
-    switch("ingest", "--drop-sparse", "drop nearly empty JSON columns", default=True)
+    switch("ingest run", "--flatten-groups", "drop group prefixes from headers", default=True)
+    switch("ingest run", "--lower-case", "lower-case the column names", default=True)
+    switch("ingest run", "--repair-headers", "make JSON headers safe column names", default=True)
+    switch("ingest run", "--drop-sparse", "drop nearly empty JSON columns", default=True)
     switch("ingest clean publish", "--dry-run", "show what would happen and write nothing")
     option("validate clean", "--csv-folder", "take the datasets from here and not from staging")
     option("validate", "--dataset", "only this dataset")

@@ -1 +1,10 @@
-"""Transformations from DataFrames to DataFrames. They write nothing but checkpoints."""
+"""Transformations from DataFrames to DataFrames. They write nothing but checkpoints.
+
+* Ingest: ``exports``, ``manifest``, ``columns``, ``records``, ``layouts``, ``normalize``
+* Validation: ``routing``, ``checks``, ``validation``, ``scoring``
+* Cleaning: ``rules``, ``cleaning``, ``passes``, ``audit``, ``corrections``
+* Successive copies of a dataset: ``snapshots``
+* Monitoring: ``monitoring``, ``profile``, ``roster``, ``linkage``
+* Learning from earlier fieldwork: ``ranges``, ``imputation``, ``coding``
+* Building blocks that withstand skew: ``lookup``, ``ranking``
+"""

@@ -3,25 +3,66 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcheck.functions.quoting import identifier, literal
+from fieldcheck.operators.checks import BETWEEN
 from fieldcheck.operators.lookup import Lookup
 from fieldcheck.operators.monitoring import submitted_at
 from fieldcheck.operators.ranking import with_running_total
 from fieldcheck.runtime.checkpoints import checkpoint
+from fieldcheck.runtime.control import collect_control, labelled
 
 FENCE_WIDTH = 3
 REQUIRED_PERCENT = 95
 
+REPORT_SCHEMA = """
+    dataset string, column_name string, baseline_values bigint, later_values bigint,
+    min_value double, max_value double, later_in_range bigint, success boolean"""
+
 _COLUMN = ("dataset", "column_name")
 
 
-def timed_values(rows: DataFrame, columns: Sequence[str], cutoff: datetime) -> DataFrame:
+def learn_ranges(
+    datasets: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]], cutoff: datetime
+) -> list[dict[str, Any]]:
+    """One entry of ``REPORT_SCHEMA`` per named column; without early values it has no range."""
+    values = {name: _timed_values(datasets[name], own, cutoff) for name, own in columns.items()}
+    without_values = {"baseline_values": 0, "later_values": 0}
+    report = {
+        (name, column): {"dataset": name, "column_name": column, **without_values}
+        for name, own in columns.items()
+        for column in own
+    }
+    for row in collect_control(_fences(labelled(values)), "columns"):
+        report[row.dataset, row.column_name] = row.asDict()
+    return list(report.values())
+
+
+def as_checks(report: Sequence[Mapping[str, Any]]) -> list[dict[str, Any]]:
+    """The learned ranges as rows of an expectations table, with one suite per dataset."""
+    return [
+        {
+            "expectation_id": number,
+            "suite": f"learned_{entry['dataset']}",
+            "expectation_type": BETWEEN,
+            "column_name": entry["column_name"],
+            "min_value": entry["min_value"],
+            "max_value": entry["max_value"],
+            "mostly": REQUIRED_PERCENT / 100,
+            "severity": "warning",
+        }
+        for number, entry in enumerate(report, 1)
+        if entry["baseline_values"]
+    ]
+
+
+def _timed_values(rows: DataFrame, columns: Sequence[str], cutoff: datetime) -> DataFrame:
     """The finite values of rows with a readable time; ``early`` if submitted before the cutoff."""
     cells = ", ".join(f"{literal(name)}, double({identifier(name)})" for name in columns)
     return (
@@ -31,8 +72,8 @@ def timed_values(rows: DataFrame, columns: Sequence[str], cutoff: datetime) -> D
     )
 
 
-def learn_ranges(values: DataFrame) -> DataFrame:
-    """Fence each column of ``timed_values`` by its early values, and test the later ones.
+def _fences(values: DataFrame) -> DataFrame:
+    """Fence each column of ``_timed_values`` by its early values, and test the later ones.
 
     The values need a ``dataset`` column. They are counted by value in a single scan, and the
     quartiles are found by a distributed running total over these counts.

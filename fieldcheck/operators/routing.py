@@ -31,6 +31,7 @@ class DatasetConfig:
     primary_key: Sequence[str] = ()
 
     def fits(self, dataset: str) -> bool:
+        """Whether the pattern covers the whole name. Case matters."""
         return fnmatchcase(dataset + _EXTENSION, self.file_pattern or "")
 
     def fits_column(self, dataset: str) -> str:

@@ -114,6 +114,7 @@ class Gate:
 
     @property
     def gate_open(self) -> bool:
+        """No critical failure, no dataset left unvalidated, and a high enough pass rate."""
         blocked = self.critical_datasets or any(score.error for score in self.scores)
         return not blocked and self.overall_pass_rate >= self.minimum_pass_rate
 

@@ -29,13 +29,19 @@ RESULT_SCHEMA = """
     severity string, mostly double, outcome string, success boolean, observed_rate double,
     flagged_rows bigint, total_rows bigint, judged bigint, conforming bigint"""
 
+# A check's rate is conforming / judged. It flags the violating rows if it fails, and breaks if it
+# meets an unreadable one.
 _TALLIES = ("total_rows", "judged", "conforming", "violating", "unreadable")
 
 Key = tuple[str, ...]
 
 
 class Suite:
-    """Checks bound to the columns of a dataset. Checks are known by their place, from 0."""
+    """Checks bound to the columns of a dataset, and known by their place, from 0.
+
+    ``measured`` are those that must look at rows, and ``keys`` the column lists that some of them
+    require to be unique.
+    """
 
     def __init__(self, checks: Iterable[Check], rows: DataFrame):
         self.checks = list(checks)
@@ -49,25 +55,13 @@ class Suite:
             dict.fromkeys(check.columns for check in self.measured.values() if check.is_uniqueness)
         )
 
-    def row_tallies(self, count: str, assume_distinct: bool = True) -> str:
-        """An array of every check's tallies; ``count`` is the template that counts a condition.
-
-        With ``assume_distinct`` every key is credited and repeats must be taken off afterwards;
-        without it none is, and the distinct keys must be added.
-        """
-
-        def tallies(no: int, check: Check) -> str:
-            counts = {"total_rows": count.format("TRUE")}
-            if no in self.measured:
-                counts["judged"] = count.format(check.judges())
-                counts["unreadable"] = count.format(check.cannot_read(self.types))
-                if assume_distinct or not check.is_uniqueness:
-                    counts["conforming"] = count.format(check.conforms(self.types))
-                if not check.is_uniqueness:
-                    counts["violating"] = f"{counts['total_rows']} - {counts['conforming']}"
-            return _tallies(no, **counts)
+    def scan_tallies(self) -> str:
+        """An aggregate with every check's tallies, taking all keys to be distinct."""
+        return self._all_tallies("count_if", credit_keys=True)
 
-        return array(tallies(no, check) for no, check in enumerate(self.checks))
+    def row_tallies(self) -> str:
+        """An array of what one row adds to every check, giving its keys no credit."""
+        return self._all_tallies("bigint", credit_keys=False)
 
     def key_tallies(self, key: Key, conforming: str, violating: str = "0L") -> str:
         """An array of what one value of a key adds to the uniqueness checks on that key."""
@@ -126,7 +120,7 @@ class Suite:
         if not self.checks:
             groups = "".join(f"{name} {dict(rows.dtypes)[name]}," for name in by)
             return control_frame(rows.sparkSession, [], groups + RESULT_SCHEMA)
-        scanned = rows.groupBy(*by).agg(F.expr(f"{self.row_tallies('count_if({})')} AS tallies"))
+        scanned = rows.groupBy(*by).agg(F.expr(f"{self.scan_tallies()} AS tallies"))
         parts = [scanned.selectExpr(*by, "inline(tallies)")]
         for key in self.keys:
             repeated = repeats[key].table if repeats else self._repeated(rows, key, by)
@@ -177,6 +171,22 @@ class Suite:
             f"{' + '.join(['0', *(f'int({hit})' for _, hit in flags)])} AS failure_count",
         )
 
+    def _all_tallies(self, count: str, credit_keys: bool) -> str:
+        """``count`` names the function that turns a condition into a number."""
+
+        def of_check(no: int, check: Check) -> str:
+            counts = {"total_rows": f"{count}(TRUE)"}
+            if no in self.measured:
+                counts["judged"] = f"{count}({check.judges()})"
+                counts["unreadable"] = f"{count}({check.cannot_read(self.types)})"
+                if credit_keys or not check.is_uniqueness:
+                    counts["conforming"] = f"{count}({check.conforms(self.types)})"
+                if not check.is_uniqueness:
+                    counts["violating"] = f"{counts['total_rows']} - {counts['conforming']}"
+            return _tallies(no, **counts)
+
+        return array(of_check(no, check) for no, check in enumerate(self.checks))
+
     def _copies(self, key: Key) -> str:
         return f"_copies_{self.keys.index(key)}"
 

@@ -17,6 +17,7 @@ from fieldcheck.runtime.control import collect_control, control_frame, labelled
 from fieldcheck.sources.project import Project
 from fieldcheck.storage.warehouse import Warehouse
 
+_POSITION_TYPES = dict.fromkeys([*monitoring.POSITION_COLUMNS, "gps_accuracy"], "double")
 _PASS_RATE_SCHEMA = """
     dataset string, suite string, total_checks bigint, passed_checks bigint,
     critical_failures bigint, pass_rate double, meets_target boolean, success boolean"""
@@ -75,6 +76,7 @@ def read_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def _data_tables(datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The tables that come straight from the rows. Some need a dataset with certain columns."""
+    datasets = {name: rows.toDF(*map(str.lower, rows.columns)) for name, rows in datasets.items()}
 
     def of_each(report: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return labelled({name: report(rows) for name, rows in datasets.items()})
@@ -89,9 +91,7 @@ def _data_tables(datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         "completeness": of_each(profile.completeness),
     }
     if (located := first_with(monitoring.POSITION_COLUMNS)) is not None:
-        located = read_as(
-            located, dict.fromkeys([*monitoring.POSITION_COLUMNS, "gps_accuracy"], "double")
-        )
+        located = read_as(located, _POSITION_TYPES)
         tables["positions"] = monitoring.valid_positions(located)
         tables["position_coverage"] = monitoring.position_coverage(located)
     if (signed := first_with(["enumerator"])) is not None:

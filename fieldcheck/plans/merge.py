@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from fieldcheck.operators.exports import all_runs, of_run, readable_files
 from fieldcheck.operators.snapshots import SUBMISSION_SCHEMA, merge_submissions, run_submissions
 from fieldcheck.runtime.checkpoints import checkpoint
 from fieldcheck.runtime.control import collect_control, control_frame
-from fieldcheck.sources.exports import all_runs, of_run, readable_files
 from fieldcheck.storage.warehouse import Warehouse
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcheck.operators import columns, manifest, records, routing
+from fieldcheck.operators.exports import latest_run, of_latest_run, of_run, readable_files
 from fieldcheck.operators.normalize import normalize_nulls
 from fieldcheck.plans import ingest, merge
 from fieldcheck.queries import DEFAULT_RUN_TS
 from fieldcheck.runtime.control import control_frame
 from fieldcheck.sources import schemas
-from fieldcheck.sources.exports import latest_run, of_latest_run, of_run, readable_files
 from fieldcheck.sources.project import read_inputs
 from fieldcheck.sources.tables import DATASETS, read_table, read_tables
 from fieldcheck.storage.warehouse import Warehouse

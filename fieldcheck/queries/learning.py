@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldcheck.functions.quoting import literal, typed
 from fieldcheck.functions.text import fold, is_filled
 from fieldcheck.operators import ranges
-from fieldcheck.operators.checks import BETWEEN
 from fieldcheck.operators.coding import suggest_codes
 from fieldcheck.operators.imputation import fit_additive
 from fieldcheck.operators.monitoring import submitted_at
-from fieldcheck.runtime.control import collect_control, control_frame, labelled
+from fieldcheck.runtime.control import control_frame
 from fieldcheck.sources import schemas
 from fieldcheck.sources.tables import read_table, read_tables
 from fieldcheck.storage.warehouse import Warehouse
@@ -34,43 +33,16 @@ INCOME_PREDICTORS = (
     "water_source",
 )
 
-_RANGES_SCHEMA = """
-    dataset string, column_name string, baseline_values bigint, later_values bigint,
-    min_value double, max_value double, later_in_range bigint, success boolean"""
-
 
 def learn_range_checks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn ranges from the first half-year, test later answers, and store the ranges as suites."""
-    values = {
-        name: ranges.timed_values(rows, FENCED_COLUMNS[name], BASELINE_END)
-        for name, rows in read_tables(spark, data_dir, *FENCED_COLUMNS).items()
-    }
-    report = {
-        (name, column): {
-            "dataset": name, "column_name": column, "baseline_values": 0, "later_values": 0
-        }
-        for name, columns in FENCED_COLUMNS.items()
-        for column in columns
-    }
-    for row in collect_control(ranges.learn_ranges(labelled(values)), "columns"):
-        report[row.dataset, row.column_name] = row.asDict()
-    checks = (
-        {
-            **row,
-            "expectation_id": number,
-            "suite": f"learned_{row['dataset']}",
-            "expectation_type": BETWEEN,
-            "mostly": ranges.REQUIRED_PERCENT / 100,
-            "severity": "warning",
-        }
-        for number, row in enumerate(report.values(), 1)
-        if row["baseline_values"]
-    )
-    suites = control_frame(spark, checks, schemas.ddl(schemas.EXPECTATIONS))
+    datasets = read_tables(spark, data_dir, *FENCED_COLUMNS)
+    report = ranges.learn_ranges(datasets, FENCED_COLUMNS, BASELINE_END)
+    suites = control_frame(spark, ranges.as_checks(report), schemas.ddl(schemas.EXPECTATIONS))
     Warehouse(spark, output_dir).write(suites, "learned_expectations")
-    return control_frame(spark, report.values(), _RANGES_SCHEMA)
+    return control_frame(spark, report, ranges.REPORT_SCHEMA)
 
 
 def impute_household_income(spark: SparkSession, data_dir: str) -> DataFrame:

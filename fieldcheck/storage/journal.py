@@ -31,6 +31,7 @@ class Journal:
         return self._read(self._length) if self._length else None
 
     def append(self, entry: dict[str, Any]) -> None:
+        """Store an entry for good."""
         self._folder.create_text(self._file(self._length + 1), json.dumps(entry) + "\n")
         self._length += 1
 

@@ -18,13 +18,13 @@ from fieldcheck.functions.text import fold
 from fieldcheck.operators import monitoring
 from fieldcheck.operators.checks import Check
 from fieldcheck.operators.cleaning import Cleaning
+from fieldcheck.operators.exports import FILE_COLUMNS, parse_files, rejected_files
 from fieldcheck.operators.normalize import read_as, unsigned_zeros
 from fieldcheck.operators.rules import Rule
 from fieldcheck.operators.validation import Suite
 from fieldcheck.runtime.concurrency import together
 from fieldcheck.runtime.control import control_frame, labelled, union_all
 from fieldcheck.runtime.partitions import spread
-from fieldcheck.sources.exports import FILE_COLUMNS, parse_files, rejected_files
 from fieldcheck.sources.schemas import ddl
 from fieldcheck.storage.warehouse import Warehouse
 from fieldcheck.streaming.sinks import AppendTable, UpsertTable
@@ -263,8 +263,7 @@ class RunningVerdicts(StreamJob):
 
     def transform(self, **streams: DataFrame) -> DataFrame:
         (rows,) = streams.values()
-        of_row = self._suite.row_tallies("bigint({})", assume_distinct=False)
-        tallies = [rows.selectExpr(f"inline({of_row})")]
+        tallies = [rows.selectExpr(f"inline({self._suite.row_tallies()})")]
         for key in self._suite.keys:
             of_new_key = self._suite.key_tallies(key, conforming="1L")
             new_keys = first_arrivals(unsigned_zeros(rows.select(*map(identifier, key))), key)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -28,6 +29,7 @@ ROCKSDB_STATE = {
 # Every state store commits files after every batch, which less input than this is not worth.
 _INPUT_BYTES_PER_STATE_STORE = 1 << 20
 _INPUT_BYTES_PER_HEAP_STORE = 16 << 20
+_CHANGING_SETTINGS = threading.Lock()
 _FILE_SYSTEM_CHECKPOINTS = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
@@ -64,12 +66,12 @@ def replay(
         if not folder.exists(f"{inbox}/{name}/{no}")
     }
     for_each(spark, due, lambda part: due[part].write.parquet(folder.path(f"{pending}/{part}")))
-    settings = _stream_settings(spark, folder, sum(map(estimated_bytes, tables.values())))
+    input_bytes = sum(map(estimated_bytes, tables.values()))
     for no in range(deliveries):
         for part in due.keys() & {f"{name}/{no}" for name in tables}:
             folder.move(f"{pending}/{part}", f"{inbox}/{part}")
         streams = {n: read_inbox(spark, folder.path(f"{inbox}/{n}"), schemas[n]) for n in tables}
-        with _settings(spark, settings):
+        with _CHANGING_SETTINGS, _settings(spark, _stream_settings(spark, folder, input_bytes)):
             query = job.start(streams)
         query.awaitTermination()
     return job.result()

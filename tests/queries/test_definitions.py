@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import duckdb
-import pyarrow.parquet as pq
 import pytest
 
 from fieldcheck.queries import (
@@ -25,8 +24,7 @@ STATEMENTS = definitions.load_all()
 def database(data_dir):
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            # Parquet's statistics leave NaN out, and DuckDB would decide comparisons by them.
-            connection.from_arrow(pq.read_table(path)).create(path.stem)
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         yield connection
 
 

@@ -4,9 +4,9 @@ import json
 import random
 
 from fieldcheck.operators import columns
+from fieldcheck.operators.exports import parse_files, readable_files
 from fieldcheck.operators.layouts import HeaderOptions
 from fieldcheck.plans import ingest
-from fieldcheck.sources.exports import parse_files, readable_files
 from fieldcheck.sources.folders import read_export_folder
 from tests.helpers import assert_rows, export_files, frame
 from tests.plain.exports import read_csv
@@ -107,11 +107,11 @@ def test_a_form_with_a_damaged_csv_file_is_staged_from_its_pages(spark, warehous
     assert_rows(warehouse.read("archive", run_ts="r1"), files.collect())
 
     untouched = HeaderOptions(
-        flatten_groups=False, repair_headers=False, remove_sparse_columns=False
+        flatten_groups=False, lower_case=False, repair_headers=False, remove_sparse_columns=False
     )
     ingest.ingest_forms(forms, files, warehouse, "r1", " wells ,other", untouched)
     (wells,) = ingest.read_staging(warehouse).values()
-    assert wells.columns == ["g/age (y)", "h/age  y", "var_1", "never", "late"]
+    assert wells.columns == ["g/Age (y)", "h/age  y", "var_1", "never", "late"]
 
 
 def test_staging_is_replaced_wholly_and_a_repeated_run_adds_nothing(spark, warehouse):

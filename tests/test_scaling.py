@@ -9,12 +9,12 @@ from fieldcheck.operators import linkage, lookup
 from fieldcheck.operators.audit import audit_entries
 from fieldcheck.operators.cleaning import Cleaning
 from fieldcheck.operators.corrections import Corrections
+from fieldcheck.operators.exports import of_run, parse_files, readable_files
 from fieldcheck.operators.lookup import Lookup
 from fieldcheck.operators.profile import frequent_values
 from fieldcheck.operators.ranking import with_running_total
 from fieldcheck.operators.validation import Validation, measure
 from fieldcheck.runtime.control import collect_control
-from fieldcheck.sources.exports import of_run, parse_files, readable_files
 from fieldcheck.sources.project import read_project
 from fieldcheck.sources.tables import read_table
 from tests.helpers import assert_rows, frame, physical_plan
