@@ -25,7 +25,8 @@ ANY_TYPE = sum(_TYPE_BITS.values())
 
 _NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _PLAIN_NUMBER = r"\A-?\d{1,18}+(?:\.\d*+)?\z"
-_ZERO = r"[+-]?(?:0+(?:\.0*)?|\.0+)(?:[eE][+-]?[0-9]+)?"
+_PLAIN_INTEGER = r"\A-?\d+\z"
+_ZERO = r"\A[+-]?[0.]+(?:[eE]|\z)"
 _DIGITS = r"[+-]?[0-9]+"
 _TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?Z?\z"
 
@@ -109,19 +110,21 @@ def number(text: str) -> str:
         WHEN {_is_number(text)} THEN try_cast({_trimmed(text)} AS DOUBLE) END"""
 
 
-def _decimal(text: str) -> str:
+def integer(text: str, dtype: str, cut: bool = False) -> str:
+    """Read text as an integer type: ``3.0`` fits, and ``3.5`` only if ``cut`` toward zero."""
     # Ids above 2**53 would lose digits on the way through a double.
-    return f"try_cast({_trimmed(text)} AS DECIMAL(38, 18))"
-
-
-def whole_number(text: str, dtype: str) -> str:
-    """Read text as an integer type that holds its value exactly: ``3.0`` fits, ``3.5`` not."""
-    plain = matches(text, rf"\A{_DIGITS}\z")
+    exact = "try_cast(_text AS DECIMAL(38, 18))"
+    is_zero, is_whole = ("TRUE", "TRUE") if cut else (matches("_text", _ZERO), f"{exact} % 1 = 0")
+    in_general = f"""CASE
+        WHEN abs(double(_text)) < 1 THEN IF({is_zero}, {typed(0, dtype)}, NULL)
+        WHEN abs(double(_text)) <= 1e19 THEN IF({is_whole}, try_cast({exact} AS {dtype}), NULL)
+        END"""
+    # Inside a lambda the rare case stays out of the generated code, which for a few columns would
+    # grow past the size that the JVM compiles.
     return f"""CASE
-        WHEN {plain} THEN try_cast({text} AS {dtype})
-        WHEN abs({number(text)}) BETWEEN 1 AND 1e19
-            THEN IF({_decimal(text)} % 1 = 0, try_cast({_decimal(text)} AS {dtype}), NULL)
-        WHEN {_is_once_stripped(text, _ZERO)} THEN {typed(0, dtype)} END"""
+        WHEN {matches(text, _PLAIN_INTEGER)} THEN try_cast({text} AS {dtype})
+        WHEN {_is_once_stripped(text, _NUMBER)}
+            THEN transform(array({_trimmed(text)}), _text -> {in_general})[0] END"""
 
 
 def time(text: str) -> str:
@@ -182,7 +185,7 @@ def spelled(text: str, dtype: str) -> str:
     if dtype == "string":
         return text
     if dtype in INTEGER_RANGES:
-        return whole_number(text, dtype)
+        return integer(text, dtype)
     if is_numeric(dtype):
         return f"try_cast({number(text)} AS {dtype})"
     if dtype == "date":
@@ -196,11 +199,7 @@ def spelled(text: str, dtype: str) -> str:
 
 def stored_as(text: str, dtype: str) -> str:
     """The value that the text gives a cell: like ``spelled``, but integers are cut toward zero."""
-    if dtype not in INTEGER_RANGES:
-        return spelled(text, dtype)
-    return f"""CASE
-        WHEN abs({number(text)}) < 1 THEN {typed(0, dtype)}
-        WHEN abs({number(text)}) <= 1e19 THEN try_cast({_decimal(text)} AS {dtype}) END"""
+    return integer(text, dtype, cut=True) if dtype in INTEGER_RANGES else spelled(text, dtype)
 
 
 def constant(setting: str | None, dtype: str, cut: bool = False) -> str:

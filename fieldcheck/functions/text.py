@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from fieldcheck.functions.quoting import literal
+from fieldcheck.functions.quoting import literal, text_array
 
 # The characters with the Unicode property White_Space. Spark's own trim knows only U+0020.
 WHITE_SPACE = (
@@ -49,7 +49,7 @@ def matches(text: str, pattern: str) -> str:
 
 def null_if_token(text: str, tokens: Iterable[str]) -> str:
     """Turn the given spellings of a missing answer into null."""
-    return f"IF({text} IN ({', '.join(map(literal, tokens))}), NULL, {text})"
+    return f"IF(array_contains({text_array(tokens)}, {text}), NULL, {text})"
 
 
 def title_case(text: str) -> str:

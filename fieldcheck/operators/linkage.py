@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcheck.operators.lookup import Lookup
+from fieldcheck.operators.normalize import with_costly_column
 from fieldcheck.runtime.checkpoints import checkpoint
 
 MIN_PHONE_DIGITS = 7
@@ -24,13 +25,10 @@ def link_respondents(individuals: DataFrame) -> DataFrame:
     The holders of a number are linked to its least holder rather than to one another, so a
     number that a million people share gives a million links and not a million squared.
     """
-    usable = f"length(digits) >= {MIN_PHONE_DIGITS} AND replace(digits, left(digits, 1)) != ''"
+    usable = f"length(number) >= {MIN_PHONE_DIGITS} AND replace(number, left(number, 1)) != ''"
     known = individuals.where("respondent_id IS NOT NULL")
-    holders = checkpoint(
-        known.selectExpr("respondent_id", "regexp_replace(phone, '[^0-9]+', '') AS digits")
-        .selectExpr("respondent_id", f"IF({usable}, digits, NULL) AS number")
-    )
-    numbered = holders.where("number IS NOT NULL")
+    digits = "regexp_replace(phone, '[^0-9]+', '')"
+    numbered = with_costly_column(known, "number", digits).where(usable)
     shared = (
         numbered.groupBy("number")
         .agg(F.expr("min(respondent_id) AS hub"), F.expr("max(respondent_id) AS other"))
@@ -46,7 +44,7 @@ def link_respondents(individuals: DataFrame) -> DataFrame:
         "node", "respondent_id"
     )
     return (
-        holders.select("respondent_id")
+        known.select("respondent_id")
         .distinct()
         .join(linked, "respondent_id", "left")
         .selectExpr(

@@ -97,6 +97,17 @@ def test_frequent_values_are_found_among_more_values_than_the_sketch_holds(spark
     assert found.count_estimate == pytest.approx(2_000, abs=1_000)
 
 
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, small_dir):
+    linked = linkage.link_respondents(read_table(spark, small_dir, "individuals"))
+    expected = linked.collect()
+    context = spark.sparkContext._jsc
+    for cached in list(context.getPersistentRDDs().values()):
+        cached.unpersist(True)
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(linked, expected)
+
+
 def test_control_data_is_refused_rather_than_cut(spark):
     assert len(collect_control(spark.range(3), "rules", limit=3)) == 3
     with pytest.raises(ValueError, match="more than 3 rules"):
