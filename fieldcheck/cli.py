@@ -25,6 +25,46 @@ from fieldcheck.storage.folder import Folder
 from fieldcheck.storage.publications import Event, PublicationStore
 from fieldcheck.storage.warehouse import Warehouse
 
+_OFF = {"action": "store_true"}
+_ON = {"action": argparse.BooleanOptionalAction, "default": True}
+_KINDS = {"nargs": "+", "choices": EXPORT_KINDS, "default": EXPORT_KINDS}
+_OPTIONS = {
+    "exports": ("a folder of downloaded files, or one with export_files.parquet", {}),
+    "target": ("the folder to write to", {}),
+    "--forms": ("only these forms, separated by commas", {}),
+    "--kinds": ("the export kinds to try, in order", _KINDS),
+    "--flatten-groups": ("drop group prefixes from headers", _ON),
+    "--lower-case": ("lower-case the column names", _ON),
+    "--repair-headers": ("make JSON headers safe column names", _ON),
+    "--drop-sparse": ("drop nearly empty JSON columns", _ON),
+    "--csv-as-exported": ("read only CSV files, and do not repair their headers", _OFF),
+    "--csv-folder": ("take the datasets from here and not from staging", {}),
+    "--dataset": ("only this dataset", {}),
+    "--suite": ("with --dataset: this suite and not the routed one", {}),
+    "--default-rules": ("the rule set for datasets that no config gives one", {}),
+    "--max-passes": ("the limit of cleaning passes", {"type": int, "default": DEFAULT_MAX_PASSES}),
+    "--skip-validation": ("publish without checking", _OFF),
+    "--skip-cleaning": ("publish the staged data as it is", _OFF),
+    "--force": ("go on past a closed gate or without records", _OFF),
+    "--hold": ("write the version but do not make it live yet", _OFF),
+    "--dry-run": ("show what would happen and write nothing", _OFF),
+    "--to": ("the stamp of the backup", {}),
+}
+_HEADER_OPTIONS = ["--flatten-groups", "--lower-case", "--repair-headers", "--drop-sparse"]
+_STEP_OPTIONS = ["--skip-validation", "--skip-cleaning", "--max-passes", "--force", "--hold"]
+_COMMAND_OPTIONS = {
+    "run": ["exports", "--csv-as-exported", *_HEADER_OPTIONS, *_STEP_OPTIONS],
+    "ingest": ["exports", "--forms", "--kinds", *_HEADER_OPTIONS, "--dry-run"],
+    "validate": ["--csv-folder", "--dataset", "--suite"],
+    "clean": ["--csv-folder", "--default-rules", "--max-passes", "--dry-run"],
+    "publish": ["--force", "--dry-run"],
+    "rollback": ["--to"],
+    "status": [],
+    "history": [],
+    "dashboard": [],
+    "deliver": ["target"],
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
@@ -43,7 +83,7 @@ class _Commands:
         self._stamp = options.stamp or stamp_now()
 
     def ingest(self) -> bool:
-        """stage every form from its best export"""
+        """Stage every form from its best export."""
         options = self._options
         if options.dry_run:
             self._show(ingest.preview_ingest(self._forms, self._files, options.forms))
@@ -60,7 +100,7 @@ class _Commands:
         return all(row["status"] != "error" for row in self._show(outcomes))
 
     def validate(self) -> bool:
-        """check the staged datasets and test the quality gate"""
+        """Check the staged datasets and test the quality gate."""
         project, warehouse, name = self._project, self._warehouse, self._options.dataset
         if not name:
             gate = validate.validate_datasets(self._datasets, project, warehouse, self._stamp)
@@ -76,7 +116,7 @@ class _Commands:
         return validated.score.success
 
     def clean(self) -> bool:
-        """apply the rule sheets to the staged datasets"""
+        """Apply the rule sheets to the staged datasets."""
         report = clean.clean_command(
             self._datasets,
             self._project,
@@ -89,7 +129,7 @@ class _Commands:
         return not any(row.get("error") for row in self._show(report))
 
     def publish(self) -> bool:
-        """make the newest cleaned copy of every dataset live"""
+        """Make the newest cleaned copy of every dataset live."""
         options, store = self._options, PublicationStore(self._warehouse)
         staged = publish.StagedCopies.from_warehouse(self._warehouse)
         self._show(publish.readiness(self._spark, store.history.waiting(staged.copies)))
@@ -100,7 +140,7 @@ class _Commands:
         )
 
     def rollback(self) -> bool:
-        """restore a backup, or without --to list the backups"""
+        """Restore a backup, or without --to list the backups."""
         store = PublicationStore(self._warehouse)
         if self._options.to:
             return _report(publish.rollback(store, self._options.to, self._stamp))
@@ -109,29 +149,29 @@ class _Commands:
         return True
 
     def status(self) -> bool:
-        """show what is live and what is waiting"""
+        """Show what is live and what is waiting."""
         copies = publish.StagedCopies.from_warehouse(self._warehouse).copies
         self._show(publish.status(self._spark, PublicationStore(self._warehouse).history, copies))
         return True
 
     def history(self) -> bool:
-        """list every publish and rollback"""
+        """List every publish and rollback."""
         self._show(PublicationStore(self._warehouse).history.table(self._spark))
         return True
 
     def dashboard(self) -> bool:
-        """rebuild the monitoring tables from the live version"""
+        """Rebuild the monitoring tables from the live version."""
         self._show(dashboard.refresh_dashboard(self._live, self._project, self._warehouse))
         return True
 
     def deliver(self) -> bool:
-        """write the live version as CSV and check how it reads back"""
+        """Write the live version as CSV and check how it reads back."""
         delivery.write_csv(self._live, self._options.target)
         self._show(delivery.check_csv(self._live, self._options.target).sort("dataset", "position"))
         return True
 
     def run(self) -> bool:
-        """ingest, validate, clean and publish; the same stamp resumes a run"""
+        """Ingest, validate, clean and publish; the same stamp resumes a run."""
         given = self._options
         options = RunOptions(
             force=given.force,
@@ -194,18 +234,17 @@ class _Commands:
     def _show(self, report: DataFrame) -> list[dict]:
         """Print a report and return its rows."""
         rows = [row.asDict() for row in collect_control(report, "lines of a report")]
-        if self._options.json:
-            print(json.dumps(rows, default=str))
-        else:
-            lines = [
-                report.columns, *(["" if v is None else str(v) for v in r.values()] for r in rows)
-            ]
-            widths = [max(map(len, column)) for column in zip(*lines)]
-            for line in lines:
-                print("  ".join(map(str.ljust, line, widths)).rstrip())
+        print(json.dumps(rows, default=str) if self._options.json else _table(report.columns, rows))
         return rows
 
 
+def _table(columns: Sequence[str], rows: Sequence[dict]) -> str:
+    cells = (["" if row[name] is None else str(row[name]) for name in columns] for row in rows)
+    lines = [columns, *cells]
+    widths = [max(map(len, column)) for column in zip(*lines)]
+    return "\n".join("  ".join(map(str.ljust, line, widths)).rstrip() for line in lines)
+
+
 def _some(datasets: dict[str, DataFrame], where: str) -> dict[str, DataFrame]:
     if not datasets:
         raise SystemExit(f"no dataset is {where}")
@@ -220,53 +259,13 @@ def _report(event: Event) -> bool:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fieldcheck", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="the folder that holds all results")
-    parser.add_argument(
-        "--project", default="project.yml", help="a YAML file or a folder of tables"
-    )
+    parser.add_argument("--project", default="project.yml", help="a YAML file or folder of tables")
     parser.add_argument("--stamp", help="the run, as yyyy-MM-dd_HH-mm-ss; default: latest or now")
     parser.add_argument("--json", action="store_true", help="print reports as JSON")
-    subparsers = parser.add_subparsers(dest="command", required=True)
-    commands = {
-        name: subparsers.add_parser(name, help=method.__doc__)
-        for name, method in vars(_Commands).items()
-        if not name.startswith("_")
-    }
-
-    def option(names: str, flag: str, text: str, **settings) -> None:
-        for name in names.split():
-            commands[name].add_argument(flag, help=text, **settings)
-
-    def switch(names: str, flag: str, text: str, default: bool = False) -> None:
-        action = argparse.BooleanOptionalAction if default else "store_true"
-        option(names, flag, text, action=action, default=default)
-
-    option(
-        "ingest run", "exports", "a folder of downloaded files, or one with export_files.parquet"
-    )
-    option("ingest", "--forms", "only these forms, separated by commas")
-    option(
-        "ingest",
-        "--kinds",
-        "the export kinds to try",
-        nargs="+",
-        choices=EXPORT_KINDS,
-        default=EXPORT_KINDS,
-    )
-    switch("ingest run", "--flatten-groups", "drop group prefixes from headers", default=True)
-    switch("ingest run", "--lower-case", "lower-case the column names", default=True)
-    switch("ingest run", "--repair-headers", "make JSON headers safe column names", default=True)
-    switch("ingest run", "--drop-sparse", "drop nearly empty JSON columns", default=True)
-    switch("ingest clean publish", "--dry-run", "show what would happen and write nothing")
-    option("validate clean", "--csv-folder", "take the datasets from here and not from staging")
-    option("validate", "--dataset", "only this dataset")
-    option("validate", "--suite", "with --dataset: this suite and not the routed one")
-    option("clean", "--default-rules", "the rule set for datasets that no config gives one")
-    option("clean run", "--max-passes", "the pass limit", type=int, default=DEFAULT_MAX_PASSES)
-    switch("publish run", "--force", "go on past a closed gate or without records")
-    switch("run", "--skip-validation", "publish without checking")
-    switch("run", "--skip-cleaning", "publish the staged data as it is")
-    switch("run", "--hold", "write the version but do not make it live yet")
-    switch("run", "--csv-as-exported", "read only CSV files, with their headers untouched")
-    option("rollback", "--to", "the stamp of the backup")
-    option("deliver", "target", "the folder to write to")
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name, flags in _COMMAND_OPTIONS.items():
+        command = commands.add_parser(name, help=getattr(_Commands, name).__doc__)
+        for flag in flags:
+            text, settings = _OPTIONS[flag]
+            command.add_argument(flag, help=text, **settings)
     return parser

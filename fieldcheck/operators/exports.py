@@ -84,14 +84,18 @@ def of_latest_run(files: DataFrame) -> DataFrame:
 
 
 def _parse_csv(files: DataFrame) -> DataFrame:
+    """Add ``_csv``. Each form of the text is tested at once, so that the next step can drop it."""
     text = f"IF(export_kind = 'csv', {csv_text.without_byte_order_mark('body')}, NULL)"
+    unclosed = csv_text.has_unclosed_quote("try_element_at(_lines, -1)")
+    rows = f"transform(_lines, _line -> {csv_text.fields('_line')})"
     files = with_costly_column(files, "_text", text)
+    files = files.selectExpr("*", f"NOT {is_filled('_text')} AS _blank")
     files = with_costly_column(files, "_lines", csv_text.lines("_text"))
-    rows = f"transform(_lines, _line -> {csv_text.fields('_line')})"
+    files = files.selectExpr("*", f"{unclosed} AS _unclosed")
     files = with_costly_column(files, "_rows", rows)
-    problem = f"""CASE
-        WHEN NOT {is_filled("_text")} THEN 'blank file'
-        WHEN {csv_text.has_unclosed_quote("try_element_at(_lines, -1)")} THEN 'unclosed quote'
+    problem = """CASE
+        WHEN _blank THEN 'blank file'
+        WHEN _unclosed THEN 'unclosed quote'
         WHEN exists(_rows, _row -> size(_row) > size(_rows[0])) THEN 'record longer than header'
         END"""
     parsed = struct(

@@ -52,19 +52,7 @@ def fit_additive(training: DataFrame, features: Sequence[str], target: str) -> A
         .agg(F.expr("count(*) AS n"), F.expr("sum(y) AS total"), F.expr("sum(y * y) AS squares"))
     )
     slots = _assign_slots(cells, answers)
-    pairs = array(struct(i=i, j=j) for i, j in combinations_with_replacement(answers, 2))
-    sums = (
-        cells.withColumns({a: F.expr(_by_answer(a, own)) for a, own in zip(answers, slots)})
-        .selectExpr("n", "total", "squares", f"inline({pairs})")
-        .groupBy("i", "j")
-        .sum("n", "total", "squares")
-    )
-    size = sum(map(len, slots))
-    gram, totals, squares = np.zeros((size, size)), np.zeros(size), np.zeros(size)
-    for i, j, n, total, square in collect_control(sums, "pairs of answers", limit=size * size):
-        gram[i, j] = gram[j, i] = n
-        if i == j:
-            totals[i], squares[i] = total, square
+    gram, totals, squares = _slot_sums(cells, answers, slots)
     if not gram.any():
         return None
     count, total, square = (own.sum() / len(features) for own in (gram.diagonal(), totals, squares))
@@ -110,6 +98,26 @@ def _assign_slots(cells: DataFrame, answers: Sequence[str]) -> list[dict[str | N
     return [{answer: next(numbers) for answer in own} for own in levels]
 
 
+def _slot_sums(
+    cells: DataFrame, answers: Sequence[str], slots: Sequence[Mapping[str | None, int]]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that each pair of slots shares, and each slot's sum and sum of squares."""
+    pairs = array(struct(i=i, j=j) for i, j in combinations_with_replacement(answers, 2))
+    sums = (
+        cells.withColumns({a: F.expr(_by_answer(a, own)) for a, own in zip(answers, slots)})
+        .selectExpr("n", "total", "squares", f"inline({pairs})")
+        .groupBy("i", "j")
+        .sum("n", "total", "squares")
+    )
+    size = sum(map(len, slots))
+    gram, totals, squares = np.zeros((size, size)), np.zeros(size), np.zeros(size)
+    for i, j, n, total, square in collect_control(sums, "pairs of answers", limit=size * size):
+        gram[i, j] = gram[j, i] = n
+        if i == j:
+            totals[i], squares[i] = total, square
+    return gram, totals, squares
+
+
 def _shrunken_fit(
     gram: np.ndarray, moments: np.ndarray, variation: float, count: float, feature_of: np.ndarray
 ) -> np.ndarray:

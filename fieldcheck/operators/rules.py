@@ -92,7 +92,7 @@ def apply_rule(rule: Rule, row: Mapping[str, Cell]) -> Cell | None:
         else:
             raise ValueError(f"unknown rule type {rule.rule_type!r}")
     except (ValueError, re.error) as problem:
-        logger.info("skipping rule %s on %s: %s", rule.rule_id, rule.variable, problem)
+        logger.warning("skipping rule %s on %s: %s", rule.rule_id, rule.variable, problem)
     return None
 
 

@@ -247,13 +247,12 @@ class Validation:
     ) -> DataFrame:
         """The field team's follow-up list: reasons first, then who sent the row, then data."""
         present = self._rows.columns
+        shown = _as_spelled_in(present, admin_columns)
         admin = (
-            identifier(name)
-            if name in present
-            else f"{literal(ADMIN_PLACEHOLDER)} AS {identifier(name)}"
-            for name in _as_spelled_in(present, admin_columns)
+            f"{identifier(name) if name in present else literal(ADMIN_PLACEHOLDER)}"
+            f" AS {identifier(name)}"
+            for name in shown
         )
-        shown = set(_as_spelled_in(present, admin_columns))
         return (
             self.flagged()
             .where("failure_count > 0")

@@ -13,7 +13,7 @@ from fieldcheck.operators.validation import Validation
 from fieldcheck.runtime.concurrency import together
 from fieldcheck.runtime.control import control_frame
 from fieldcheck.sources.project import Project
-from fieldcheck.storage.publications import DatasetCopy, PublicationStore
+from fieldcheck.storage.publications import DatasetCopy, PublicationStore, Version
 from fieldcheck.storage.warehouse import Warehouse
 
 _HELD_BACK = "coalesce(validation_severity IN ('critical', 'error'), FALSE)"
@@ -54,13 +54,12 @@ def release_usable_rows(
         "quarantined": quarantined,
         "released": distinct - quarantined,
     }
-    store = PublicationStore(warehouse)
+    report = control_frame(spark, [counts], _COUNTS_SCHEMA)
     copy = DatasetCopy(dataset, run_ts, counts["released"], len(released.columns))
-    _, event = together(
+    store = PublicationStore(warehouse)
+    event, _ = together(
         spark,
-        lambda: warehouse.write(
-            control_frame(spark, [counts], _COUNTS_SCHEMA), "release_counts", **key
-        ),
-        lambda: store.publish(store.history.next_version(run_ts, [copy]), lambda _: released),
+        lambda: store.publish(Version.of(run_ts, [copy]), lambda _: released),
+        lambda: warehouse.write(report, "release_counts", **key),
     )
     return store.read_live()[dataset] if event.success else released

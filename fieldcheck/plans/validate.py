@@ -6,6 +6,7 @@ Tables written: ``check_results`` and ``failed_rows`` by run and dataset, ``data
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from fieldcheck.runtime.stamps import stamp_time
 from fieldcheck.sources.project import Project
 from fieldcheck.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ValidatedDataset:
@@ -62,6 +65,8 @@ def validate_datasets(
     gate. What a closed gate means is the caller's decision.
     """
     spark = warehouse.spark
+    if missing := project.missing_datasets(datasets):
+        logger.warning("run %s lacks required datasets: %s", run_ts, ", ".join(missing))
     suites = {name: suite for name in datasets if (suite := project.suite_of(name))}
 
     def score(name: str) -> Score:

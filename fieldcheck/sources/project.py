@@ -6,7 +6,7 @@ People keep these by hand, so they are small and are read into Python once per j
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, fields
 from typing import Any, TypeVar
 
@@ -55,6 +55,11 @@ class Project:
         ids = [name for name in columns if name.lower().rpartition("/")[2] == "instanceid"]
         return ids or list(columns)
 
+    def missing_datasets(self, datasets: Collection[str]) -> list[str]:
+        """The names of the required configs that fit none of the datasets."""
+        required = (config for config in self.configs if config.required)
+        return [config.config_name for config in required if not any(map(config.fits, datasets))]
+
     def checks(self, suite: str | None) -> Sequence[Check]:
         """The checks of a suite; none if it is unknown."""
         return self.suites.get(suite, ())

@@ -40,6 +40,7 @@ def test_project_files_are_read_in_order():
     assert [check.severity for check in project.checks("households")] == [
         "critical", "error", "error", "warning"
     ]
+    assert project.missing_datasets(["wells"]) == ["households"]
     rules = project.rules(project.rule_set_of("household_x"))
     assert [rule.priority for rule in rules] == [1, 2, 3, 4, None]
     assert (rules[0].new_value, rules[-1].new_value) == (None, "")

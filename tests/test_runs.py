@@ -60,6 +60,15 @@ def test_validation_and_cleaning_can_be_skipped(spark, warehouse):
     report = Run(PROJECT, warehouse, "r1", options).from_datasets({"a": answers(spark, "x", None)})
     assert report.gate is None and report.version.records == 2
     assert live_answers(warehouse) == {"a": ["x", None]}
+    assert Run(PROJECT, warehouse, "r1").from_datasets({"a": answers(spark, "x", None)}) == report
+
+
+def test_held_data_goes_live_only_if_it_is_still_what_the_run_publishes(spark, warehouse):
+    datasets = {"a": answers(spark, "x")}
+    Run(PROJECT, warehouse, "r1", RunOptions(skip_cleaning=True, hold=True)).from_datasets(datasets)
+    assert live_answers(warehouse) == {}
+    Run(PROJECT, warehouse, "r1").from_datasets(datasets)
+    assert live_answers(warehouse) == {"a": ["X"]}
 
 
 def test_a_crash_during_publication_shows_nothing_and_is_resumed(spark, warehouse, tmp_path):
@@ -67,7 +76,7 @@ def test_a_crash_during_publication_shows_nothing_and_is_resumed(spark, warehous
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
         fail_writing(patch, "published", "b")
         Run(PROJECT, warehouse, "r1").from_datasets(datasets)
-    assert warehouse.has("published", version="r1", dataset="a")
+    assert list(tmp_path.glob("*/published/version=r1.*/dataset=a/*/_schema.json"))
     assert live_answers(warehouse) == {}
 
     Run(PROJECT, warehouse, "r1").from_datasets(datasets)
