@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from the stored tables with a restart after every batch."""
+"""The streaming jobs, backfilled from the stored tables in several batches."""
 
 from __future__ import annotations
 

@@ -30,6 +30,10 @@ class Folder:
     def exists(self, relative: str) -> bool:
         return self._files.exists(self._locate(relative))
 
+    def make(self, relative: str) -> None:
+        """Create a folder unless it exists."""
+        self._files.mkdirs(self._locate(relative))
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that a glob below the root matches."""
         root = re.sub(r"[*?\[\]{}]", r"\\\g<0>", self.root)

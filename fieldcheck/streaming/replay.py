@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,8 @@ from fieldcheck.sources.schemas import ddl
 from fieldcheck.storage.folder import Folder
 from fieldcheck.streaming.jobs import StreamJob
 
-DEFAULT_DELIVERIES = 3
+DEFAULT_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,48 +36,65 @@ _FILE_SYSTEM_CHECKPOINTS = (
 )
 
 
-def read_inbox(spark: SparkSession, path: str, schema: Mapping[str, str]) -> DataFrame:
-    """The Parquet files that arrive in a folder or below it, as a stream of a declared schema."""
-    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
-    return nan_as_null(reader.parquet(path))
+def read_inbox(
+    spark: SparkSession, path: str, schema: Mapping[str, str], **options: str | int | bool
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream of a declared schema."""
+    stream = spark.readStream.schema(ddl(schema)).options(**options).parquet(path)
+    return nan_as_null(stream.select(*schema))
 
 
 def replay(
     job: StreamJob,
     data_dir: str,
     schemas: Mapping[str, Mapping[str, str]],
-    deliveries: int = DEFAULT_DELIVERIES,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Feed the tables that ``schemas`` names through a job, and return its result.
+    """Feed the tables that ``schemas`` names through a job in several batches; return its result.
 
-    The rows are dealt, unchanged, into deliveries to the job's inbox. As under a daily schedule,
-    the job starts for each, resumes from its stored progress, takes what is new and stops. A
-    delivery is made only once, so a replay can itself be repeated.
+    A table of many files streams from where it lies. One of fewer files than batches is dealt,
+    unchanged, into deliveries to the job's inbox; as under a daily schedule, the job then starts
+    for each, resumes from its stored progress, takes what is new and stops. Either way a replay
+    can be repeated without counting anything twice.
     """
     spark, folder = job.warehouse.spark, job.warehouse.folder
-    inbox, pending = f"inbox/{job.name}", f"pending/{uuid.uuid4().hex}"
-    tables = {
-        name: spark.read.schema(ddl(schema)).parquet(f"{data_dir}/{name}.parquet")
-        for name, schema in schemas.items()
-    }
-    due = {
-        f"{name}/{no}": rows.where(f"pmod(_metadata.row_index, {deliveries:d}) = {no}")
-        for name, rows in tables.items()
-        for no in range(deliveries)
-        if not folder.exists(f"{inbox}/{name}/{no}")
-    }
-    for_each(spark, due, lambda part: due[part].write.parquet(folder.path(f"{pending}/{part}")))
-    input_bytes = sum(map(estimated_bytes, tables.values()))
-    for no in range(deliveries):
-        for part in due.keys() & {f"{name}/{no}" for name in tables}:
-            folder.move(f"{pending}/{part}", f"{inbox}/{part}")
-        streams = {n: read_inbox(spark, folder.path(f"{inbox}/{n}"), schemas[n]) for n in tables}
+    streams, deliveries, input_bytes = {}, [{} for _ in range(batches)], 0
+    for name, schema in schemas.items():
+        path, inbox = f"{data_dir}/{name}.parquet", f"inbox/{job.name}/{name}"
+        table = spark.read.schema(ddl(schema)).parquet(path)
+        input_bytes += estimated_bytes(table)
+        if files_per_batch := min(len(table.inputFiles()) // batches, MAX_FILES_PER_BATCH):
+            streams[name] = read_inbox(spark, path, schema, maxFilesPerTrigger=files_per_batch)
+            continue
+        folder.make(inbox)
+        streams[name] = read_inbox(spark, folder.path(inbox), schema, recursiveFileLookup=True)
+        for no, delivery in enumerate(deliveries):
+            delivery[f"{inbox}/{no}"] = table.where(f"_metadata.row_index % {batches:d} = {no}")
+    for _ in _deliver(spark, folder, [delivery for delivery in deliveries if delivery] or [{}]):
         with _CHANGING_SETTINGS, _settings(spark, _stream_settings(spark, folder, input_bytes)):
             query = job.start(streams)
         query.awaitTermination()
     return job.result()
 
 
+def _deliver(
+    spark: SparkSession, folder: Folder, deliveries: Sequence[Mapping[str, DataFrame]]
+) -> Iterator[None]:
+    """Let each delivery's frames appear at their places, whole and once, and pause after each."""
+    pending = f"pending/{uuid.uuid4().hex}"
+    due = {
+        place: rows
+        for delivery in deliveries
+        for place, rows in delivery.items()
+        if not folder.exists(place)
+    }
+    for_each(spark, due, lambda place: due[place].write.parquet(folder.path(f"{pending}/{place}")))
+    for delivery in deliveries:
+        for place in delivery.keys() & due.keys():
+            folder.move(f"{pending}/{place}", place)
+        yield
+
+
 def _stream_settings(spark: SparkSession, folder: Folder, input_bytes: int) -> dict[str, str]:
     """Fit the state stores to the input: few for a small one, off the heap for a large one."""
     worthwhile = max(1, math.ceil(input_bytes / _INPUT_BYTES_PER_STATE_STORE))

@@ -124,6 +124,14 @@ def test_staging_is_replaced_wholly_and_a_repeated_run_adds_nothing(spark, wareh
     assert [entry["run_ts"] for entry in warehouse.journal("ingest_runs").entries] == ["r1", "r2"]
 
 
+def test_the_raw_archive_gains_each_run_once(spark, warehouse):
+    files = export_files(spark, [("r1", "old", "csv", "a"), ("r2", "new", "csv", "é")])
+    for known in (files.where("run_ts = 'r1'"), files, files):
+        ingest.mirror_raw_files(known, warehouse)
+    assert_rows(warehouse.read_across("raw_archive", ["through"]).drop("through"), files.collect())
+    assert_rows(ingest.raw_catalog(warehouse), [("old", 1, "r1", 0, 0), ("new", 1, "r2", 1, 2)])
+
+
 def test_csv_taken_as_exported_quarantines_other_headers(spark, warehouse):
     bodies = ['"cut off', "A,b.c,a\n1,2,3", "a,d\n4,5", "A,b.c,a\n6"]
     files = export_files(spark, [("r1", "form", "csv", body) for body in bodies])

@@ -74,3 +74,12 @@ def test_large_state_moves_off_the_heap(spark, small_dir, tmp_path, monkeypatch)
     ids = {(row["instanceid"],) for row in load(small_dir, "households").rows}
     assert_rows(kept.select("instanceid"), ids)
     assert list(tmp_path.rglob("*.changelog"))
+
+
+def test_a_table_of_many_files_streams_from_where_it_lies(spark, warehouse, tmp_path):
+    rows = frame(spark, ddl(SCHEMA), [NEW, LATE, (2, None, "other", None, 3)])
+    rows.write.partitionBy("instanceid").parquet(str(tmp_path / "households.parquet"))
+    latest = replay.replay(LatestHousehold(warehouse), str(tmp_path), {"households": SCHEMA})
+    assert_rows(latest.select("instanceid", "submissions"), [("new", 2), ("other", 1)])
+    assert len(warehouse.values(LatestHousehold.name, "batch")) == 3
+    assert not warehouse.folder.exists("inbox")
