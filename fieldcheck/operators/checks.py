@@ -15,6 +15,17 @@ UNIQUE = "expect_column_values_to_be_unique"
 COMPOUND_UNIQUE = "expect_compound_columns_to_be_unique"
 COLUMNS_MATCH = "expect_table_columns_to_match_ordered_list"
 
+# What the field team reads beside a failed row if the check has no description.
+_DEFAULT_MESSAGES = {
+    NOT_NULL: "Missing required value in '{column}'",
+    BETWEEN: "Value in '{column}' must be between {low} and {high}",
+    IN_SET: "Value in '{column}' must be one of: {values}",
+    UNIQUE: "Duplicate value found in '{column}' (must be unique)",
+    COMPOUND_UNIQUE: "Duplicate combination found in columns: {columns}",
+    COLUMNS_MATCH: "Column structure does not match expected format",
+}
+_LONG_SET_MESSAGE = "Value in '{column}' is not from allowed list ({count} options)"
+_OTHER_MESSAGE = "Failed validation rule: {type}"
 _LONGEST_QUOTED_SET = 5
 
 
@@ -51,25 +62,20 @@ class Check:
     @property
     def message(self) -> str:
         """The reason written beside a row that the check flags."""
-        column = self.column_name
         if self.description:
             return self.description
-        if self.expectation_type == NOT_NULL:
-            return f"Missing required value in '{column}'"
-        if self.expectation_type == BETWEEN:
-            low, high = (str(end).removesuffix(".0") for end in (self.min_value, self.max_value))
-            return f"Value in '{column}' must be between {low} and {high}"
+        template = _DEFAULT_MESSAGES.get(self.expectation_type, _OTHER_MESSAGE)
         if self.expectation_type == IN_SET and len(self.value_set) > _LONGEST_QUOTED_SET:
-            return f"Value in '{column}' is not from allowed list ({len(self.value_set)} options)"
-        if self.expectation_type == IN_SET:
-            return f"Value in '{column}' must be one of: {', '.join(map(str, self.value_set))}"
-        if self.expectation_type == UNIQUE:
-            return f"Duplicate value found in '{column}' (must be unique)"
-        if self.expectation_type == COMPOUND_UNIQUE:
-            return f"Duplicate combination found in columns: {', '.join(self.column_list)}"
-        if self.expectation_type == COLUMNS_MATCH:
-            return "Column structure does not match expected format"
-        return f"Failed validation rule: {self.expectation_type}"
+            template = _LONG_SET_MESSAGE
+        return template.format(
+            type=self.expectation_type,
+            column=self.column_name,
+            columns=", ".join(map(str, self.column_list)),
+            low=str(self.min_value).removesuffix(".0"),
+            high=str(self.max_value).removesuffix(".0"),
+            values=", ".join(map(str, self.value_set)),
+            count=len(self.value_set),
+        )
 
     def outcome_by_schema(self, types: Mapping[str, str]) -> str | None:
         """The outcome if the dataset's columns alone decide it, else None."""

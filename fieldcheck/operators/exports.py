@@ -24,6 +24,9 @@ from fieldcheck.runtime.partitions import spread
 EXPORT_KINDS = ("csv", "table", "list")
 FILE_COLUMNS = ("file_id", "run_ts", "form_id", "export_kind")
 
+# A scan cannot split a Parquet row group, and one that holds whole files is about this large.
+_ROW_GROUP_BYTES = 32 << 20
+
 
 def parse_files(
     files: DataFrame, kinds: Sequence[str] | None = None, count_only: bool = False
@@ -36,7 +39,7 @@ def parse_files(
     """
     if kinds is not None:
         files = files.where(f"export_kind IN ({', '.join(map(literal, kinds))})")
-    files, given = spread(files), files.columns
+    files, given = spread(files, _ROW_GROUP_BYTES), files.columns
     branches = {"body IS NULL": _refused("download failed")}
     if kinds is None or "csv" in kinds:
         files = _parse_csv(files)

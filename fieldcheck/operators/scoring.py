@@ -9,11 +9,21 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from fieldcheck.functions.quoting import literal
 from fieldcheck.functions.text import title_case
 
+# In percent: the mean pass rate that opens the gate, and the dashboard's target for a dataset.
 MINIMUM_PASS_RATE = 85.0
 TARGET_PASS_RATE = 90.0
 
+# How the issue list words a failing check, by the first of these words that its type contains.
+_ISSUE_PHRASES = {
+    "null": "Missing values in",
+    "between": "Values out of range in",
+    "unique": "Duplicate values in",
+}
+_OTHER_ISSUE = "Data quality issue in"
+
 SCORE_SCHEMA = """
     dataset string, suite string, total_checks bigint, passed_checks bigint, failed_checks bigint,
     critical_failures bigint, warning_failures bigint, pass_rate double, meets_target boolean,
@@ -126,11 +136,11 @@ def dataset_title(dataset: str) -> str:
 
 def issues(results: DataFrame) -> DataFrame:
     """The failing checks of a frame of results with a ``dataset`` column, in plain words."""
-    phrase = """CASE
-        WHEN contains(expectation_type, 'null') THEN 'Missing values in'
-        WHEN contains(expectation_type, 'between') THEN 'Values out of range in'
-        WHEN contains(expectation_type, 'unique') THEN 'Duplicate values in'
-        ELSE 'Data quality issue in' END"""
+    tests = " ".join(
+        f"WHEN contains(expectation_type, {literal(word)}) THEN {literal(text)}"
+        for word, text in _ISSUE_PHRASES.items()
+    )
+    phrase = f"CASE {tests} ELSE {literal(_OTHER_ISSUE)} END"
     label = "coalesce(column_name, 'Unknown')"
     return results.where("NOT success").selectExpr(
         f"{dataset_title('dataset')} AS dataset_title",

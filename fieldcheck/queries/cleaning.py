@@ -30,27 +30,27 @@ _VALUES = ("old_text", "new_text", "old_number", "new_number")
 
 
 def clean_households(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS
 ) -> DataFrame:
     """The households after their rule sheet, stored with an audit trail and a summary."""
-    return _cleaned(spark, data_dir, output_dir, "households")
+    return _cleaned(spark, data_dir, output_dir, run_ts, "households")
 
 
 def clean_individuals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS
 ) -> DataFrame:
     """The individuals after their rule sheet, which also gives hours and dates their types."""
-    cleaned = _cleaned(spark, data_dir, output_dir, "individuals")
+    cleaned = _cleaned(spark, data_dir, output_dir, run_ts, "individuals")
     return read_as(cleaned, schemas.CLEANED_INDIVIDUALS)
 
 
 def clean_all_datasets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS
 ) -> DataFrame:
     """Clean and store every dataset with its routed rules, and summarize the run."""
     project, datasets = read_inputs(spark, data_dir, _ROUTED_RULES)
     warehouse = Warehouse(spark, output_dir)
-    return clean.clean_command(datasets, project, warehouse, DEFAULT_RUN_TS).drop("error")
+    return clean.clean_command(datasets, project, warehouse, run_ts).drop("error")
 
 
 def clean_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,23 +72,23 @@ def clean_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_audit_cells(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS
 ) -> DataFrame:
     """Every change that cleaning makes to the households, with its rule, pass and both values."""
     rows, rules = _with_rules(spark, data_dir, "households")
     changes = Cleaning(rows, rules).changes(["instanceid"])
     warehouse = Warehouse(spark, output_dir)
-    trail = warehouse.write(changes, "audit_trail", run_ts=DEFAULT_RUN_TS, dataset="households")
+    trail = warehouse.write(changes, "audit_trail", run_ts=run_ts, dataset="households")
     return trail.select("row_key.instanceid", "pass_no", "rule_id", "variable", *_VALUES)
 
 
 def clean_audit_sample(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS
 ) -> DataFrame:
     """For each rule and pass over the individuals, its total and five examples to look over."""
     rows, rules = _with_rules(spark, data_dir, "individuals")
     warehouse = Warehouse(spark, output_dir)
-    key = {"run_ts": DEFAULT_RUN_TS, "dataset": "individuals"}
+    key = {"run_ts": run_ts, "dataset": "individuals"}
     trail = warehouse.write(Cleaning(rows, rules).changes(["respondent_id"]), "audit_trail", **key)
     entries = warehouse.write(audit_entries(trail, rules), "audit_entries", **key)
     return entries.selectExpr("*", "inline(samples)").select(
@@ -111,13 +111,13 @@ def clean_unsettled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_manual_corrections(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS
 ) -> DataFrame:
     """The households with the field offices' corrections merged in."""
     rows, sheet = read_tables(spark, data_dir, "households", "manual_corrections").values()
     warehouse = Warehouse(spark, output_dir)
     return clean.correct_dataset(
-        rows, "households", sheet, ["instanceid"], warehouse, DEFAULT_RUN_TS
+        rows, "households", sheet, ["instanceid"], warehouse, run_ts
     )
 
 
@@ -134,11 +134,13 @@ def _with_rules(
     return spread(tables[dataset]), project.rules(RULE_SETS[dataset])
 
 
-def _cleaned(spark: SparkSession, data_dir: str, output_dir: str | None, dataset: str) -> DataFrame:
+def _cleaned(
+    spark: SparkSession, data_dir: str, output_dir: str | None, run_ts: str, dataset: str
+) -> DataFrame:
     project, tables = read_inputs(spark, data_dir, ["rule_sets"], [dataset])
     warehouse, rule_set = Warehouse(spark, output_dir), RULE_SETS[dataset]
     summary = clean.clean_dataset(
-        tables[dataset], dataset, rule_set, project, warehouse, DEFAULT_RUN_TS, row_key=IDS[dataset]
+        tables[dataset], dataset, rule_set, project, warehouse, run_ts, row_key=IDS[dataset]
     )
-    clean.store_summaries([summary], warehouse, DEFAULT_RUN_TS)
-    return warehouse.read("cleaned", run_ts=DEFAULT_RUN_TS, dataset=dataset)
+    clean.store_summaries([summary], warehouse, run_ts)
+    return warehouse.read("cleaned", run_ts=run_ts, dataset=dataset)

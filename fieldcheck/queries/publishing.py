@@ -64,7 +64,7 @@ def publish_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_and_release(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS
 ) -> DataFrame:
     """Publish the cleaned households that have warnings at worst, and hold back the others."""
     project, tables = read_inputs(spark, data_dir, ["suites", "rule_sets"], ["households"])
@@ -75,7 +75,7 @@ def quarantine_and_release(
         suite="household_suite",
         project=project,
         warehouse=Warehouse(spark, output_dir),
-        run_ts=DEFAULT_RUN_TS,
+        run_ts=run_ts,
     )
 
 

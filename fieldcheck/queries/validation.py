@@ -35,11 +35,12 @@ def validate_dataset(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    run_ts: str = DEFAULT_RUN_TS,
     dataset: str = "households",
     suite: str = "review_suite",
 ) -> DataFrame:
     """One dataset under a named suite: a result for every check, unknown and broken ones too."""
-    return _validated(spark, data_dir, output_dir, dataset, suite).check_results.select(
+    return _validated(spark, data_dir, output_dir, run_ts, dataset, suite).check_results.select(
         "expectation_id",
         "expectation_type",
         "severity",
@@ -51,33 +52,35 @@ def validate_dataset(
 
 
 def household_failed_rows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS
 ) -> DataFrame:
     """The household submissions that the field team must follow up, with the reasons."""
-    return _validated(spark, data_dir, output_dir, "households", "household_suite").failed_rows
+    validated = _validated(spark, data_dir, output_dir, run_ts, "households", "household_suite")
+    return validated.failed_rows
 
 
 def individual_failed_rows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS
 ) -> DataFrame:
     """The individual records that the field team must follow up, with the reasons."""
-    return _validated(spark, data_dir, output_dir, "individuals", "individual_suite").failed_rows
+    validated = _validated(spark, data_dir, output_dir, run_ts, "individuals", "individual_suite")
+    return validated.failed_rows
 
 
 def validate_all_datasets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS
 ) -> DataFrame:
     """Validate every dataset with its routed suite, store the evidence and return the scores."""
-    warehouse = _validation_run(spark, data_dir, output_dir)
-    return warehouse.read("dataset_results", run_ts=DEFAULT_RUN_TS).drop("error")
+    warehouse = _validation_run(spark, data_dir, output_dir, run_ts)
+    return warehouse.read("dataset_results", run_ts=run_ts).drop("error")
 
 
 def validation_gate_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS
 ) -> DataFrame:
     """Validate every dataset, and say in one row whether the data may go on."""
-    warehouse = _validation_run(spark, data_dir, output_dir)
-    return warehouse.read("validation_runs", run_ts=DEFAULT_RUN_TS)
+    warehouse = _validation_run(spark, data_dir, output_dir, run_ts)
+    return warehouse.read("validation_runs", run_ts=run_ts)
 
 
 def issue_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,17 +176,22 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validated(
-    spark: SparkSession, data_dir: str, output_dir: str | None, dataset: str, suite: str
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    run_ts: str,
+    dataset: str,
+    suite: str,
 ) -> validate.ValidatedDataset:
     project, tables = read_inputs(spark, data_dir, ["suites"], [dataset])
     warehouse = Warehouse(spark, output_dir)
-    return validate.validate_dataset(
-        tables[dataset], dataset, suite, project, warehouse, DEFAULT_RUN_TS
-    )
+    return validate.validate_dataset(tables[dataset], dataset, suite, project, warehouse, run_ts)
 
 
-def _validation_run(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
+def _validation_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None, run_ts: str
+) -> Warehouse:
     project, datasets = read_inputs(spark, data_dir, _ROUTED_SUITES)
     warehouse = Warehouse(spark, output_dir)
-    validate.validate_datasets(datasets, project, warehouse, DEFAULT_RUN_TS)
+    validate.validate_datasets(datasets, project, warehouse, run_ts)
     return warehouse

@@ -14,11 +14,13 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a small input out over idle cores before heavy per-row work; leave a large one be."""
-    if frame.isStreaming:
-        return frame
+def spread(frame: DataFrame, split_bytes: int = _SMALLEST_SCAN_SPLIT) -> DataFrame:
+    """Deal an input out over idle cores before heavy per-row work.
+
+    An input with a file or ``split_bytes`` for every core is left as it is.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(frame)
+    if frame.isStreaming or (size := estimated_bytes(frame)) >= cores * split_bytes:
+        return frame
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return frame.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SCAN_SPLIT else frame
+    return frame.repartition(tasks) if tasks > max(1, len(frame.inputFiles())) else frame

@@ -15,6 +15,7 @@ from fieldcheck.operators.profile import frequent_values
 from fieldcheck.operators.ranking import with_running_total
 from fieldcheck.operators.validation import Validation, measure
 from fieldcheck.runtime.control import collect_control
+from fieldcheck.runtime.partitions import spread
 from fieldcheck.sources.project import read_project
 from fieldcheck.sources.tables import read_table
 from tests.helpers import assert_rows, frame, physical_plan
@@ -108,6 +109,13 @@ def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, small_dir)
     assert_rows(linked, expected)
 
 
+def test_only_inputs_that_would_leave_cores_idle_are_spread(spark):
+    tiny, small, large = (spark.range(rows) for rows in (10, 200_000, 10**12))
+    assert spread(tiny) is tiny and spread(large) is large
+    several_cores = spark.sparkContext.defaultParallelism > 1
+    assert ("Exchange" in physical_plan(spread(small))) == several_cores
+
+
 def test_control_data_is_refused_rather_than_cut(spark):
     assert len(collect_control(spark.range(3), "rules", limit=3)) == 3
     with pytest.raises(ValueError, match="more than 3 rules"):
