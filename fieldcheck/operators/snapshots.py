@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldcheck.functions.quoting import literal, text_array
+from fieldcheck.functions.quoting import text_array
 from fieldcheck.functions.text import is_filled
 from fieldcheck.operators.lookup import Lookup
 from fieldcheck.operators.records import named_fields
@@ -97,48 +97,42 @@ def _states(files: DataFrame, records: DataFrame) -> DataFrame:
     return Lookup(copies, ["staged_file_id"]).attach(states).where("copy_no IS NOT NULL")
 
 
-def run_submissions(files: DataFrame) -> DataFrame:
-    """The last record of each submission in one run's readable CSV files.
-
-    Files without records and records without an id end up under a null ``instanceid``, so that
-    every form that was exported shows.
-    """
-    records = named_fields(
-        files, "csv", ["instanceid", "household_id"], keep=["form_id", "header"], whole=True
-    )
-    return (
-        records.selectExpr(
-            "form_id",
-            f"IF({is_filled('instanceid')}, instanceid, NULL) AS instanceid",
-            """struct(file_id, record_no, nullif(household_id, '') AS household_ref, header, fields)
-                AS found""",
-        )
-        .groupBy("form_id", "instanceid")
-        .agg(F.expr("max(found) AS found"))
-    )
-
-
 def merge_submissions(
-    current: DataFrame, arrived: DataFrame, run_ts: str, exported_forms: Sequence[str]
+    current: DataFrame, files: DataFrame, exported_forms: Sequence[str]
 ) -> DataFrame:
-    """Upsert ``run_submissions`` into a table of ``SUBMISSION_SCHEMA`` from earlier runs.
+    """Upsert one later run's readable CSV files into a table of ``SUBMISSION_SCHEMA``.
 
-    A submission that its form's export no longer holds stays, marked as vanished.
+    A submission that its form's export no longer holds stays, marked as vanished. Known and new
+    records meet in a single aggregation, which also settles repeats within the run.
     """
-    run = literal(run_ts)
-
-    def newest(column: str) -> str:
-        return f"IF(found IS NULL, {column}, found.{column}) AS {column}"
-
-    exported = f"array_contains({text_array(exported_forms)}, form_id)"
-    both = current.join(arrived.where("instanceid IS NOT NULL"), ["form_id", "instanceid"], "full")
-    return both.selectExpr(
+    content = "file_id, record_no, household_ref, header, fields"
+    known = current.selectExpr(
         "form_id",
         "instanceid",
-        *map(newest, ("household_ref", "file_id", "record_no")),
-        f"coalesce(first_run_ts, {run}) AS first_run_ts",
-        f"IF(found IS NULL, last_run_ts, {run}) AS last_run_ts",
-        "coalesce(runs_seen, 0) + IF(found IS NULL, 0, 1) AS runs_seen",
-        f"found IS NULL AND (vanished OR {exported}) AS vanished",
-        *map(newest, ("header", "fields")),
+        f"struct(last_run_ts AS run_ts, {content}) AS record",
+        "first_run_ts",
+        "runs_seen",
+        "vanished",
+        "FALSE AS is_new",
+    )
+    arrived = (
+        named_fields(files, "csv", ["instanceid", "household_id"], ["run_ts", "form_id", "header"])
+        .where(is_filled("instanceid"))
+        .selectExpr("*", "nullif(household_id, '') AS household_ref", "_record AS fields")
+        .selectExpr(
+            "form_id", "instanceid", f"struct(run_ts, {content}) AS record", "TRUE AS is_new"
+        )
+    )
+    exported = f"array_contains({text_array(exported_forms)}, form_id)"
+    return (
+        known.unionByName(arrived, allowMissingColumns=True)
+        .groupBy("form_id", "instanceid")
+        .agg(
+            F.expr("max(record) AS record"),
+            F.expr("min(coalesce(first_run_ts, record.run_ts)) AS first_run_ts"),
+            F.expr("coalesce(max(runs_seen), 0) + int(bool_or(is_new)) AS runs_seen"),
+            F.expr(f"NOT bool_or(is_new) AND (bool_or(vanished) OR {exported}) AS vanished"),
+        )
+        .selectExpr("* EXCEPT (record)", "record.*", "record.run_ts AS last_run_ts")
+        .select(*current.columns)
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
 
-from fieldcheck.operators.exports import all_runs, of_run, readable_files
-from fieldcheck.operators.snapshots import SUBMISSION_SCHEMA, merge_submissions, run_submissions
-from fieldcheck.runtime.checkpoints import checkpoint
+from fieldcheck.operators.exports import of_run, readable_files
+from fieldcheck.operators.snapshots import SUBMISSION_SCHEMA, merge_submissions
 from fieldcheck.runtime.control import collect_control, control_frame
 from fieldcheck.storage.warehouse import Warehouse
 
@@ -14,13 +16,13 @@ from fieldcheck.storage.warehouse import Warehouse
 def merge_new_runs(files: DataFrame, warehouse: Warehouse) -> None:
     """Merge the CSV exports of the runs after the last merged one, oldest first."""
     merged = warehouse.values("submissions", "as_of")
+    if merged:
+        files = files.where(files.run_ts > merged[-1])
+    exported = readable_files(files, ["csv"]).select("run_ts", "form_id").distinct()
     current = read_submissions(warehouse)
-    for run_ts in all_runs(files):
-        if merged and run_ts <= merged[-1]:
-            continue
-        arrived = checkpoint(run_submissions(readable_files(of_run(files, run_ts), ["csv"])))
-        forms = collect_control(arrived.select("form_id").distinct(), "forms")
-        updated = merge_submissions(current, arrived, run_ts, [form.form_id for form in forms])
+    for run_ts, forms in groupby(sorted(collect_control(exported, "exports")), itemgetter(0)):
+        own = readable_files(of_run(files, run_ts), ["csv"])
+        updated = merge_submissions(current, own, [form_id for _, form_id in forms])
         current = warehouse.write(updated, "submissions", as_of=run_ts)
 
 
