@@ -5,10 +5,11 @@ instead of compiled. Columns are known by their place in the dataset, and:
 
 * a correction's *target* is the column that it sets, and its *shape* the columns it constrains;
 * a *key* is a shape with a value for each of its columns. A correction has one key, and a row
-  has one for every shape that the sheet uses;
-* a row's *signature* is its cells in all constrained columns, which decide its corrections.
+  has one for every shape that the sheet uses. A correction hits the rows that have its key.
 
-Corrections with the same key are reduced to their winners first, so no join multiplies rows.
+Corrections with the same key are reduced to one winner per target first, so no join multiplies
+rows. Rows ask for their keys by hash alone, which keeps that shuffle to two numbers per key, and
+the few answers are then checked against the keys themselves.
 """
 
 from __future__ import annotations
@@ -46,50 +47,47 @@ class Corrections:
         uses = collect_control(self._effective.select("shape", "target").distinct(), "kinds of fix")
         self._shapes = sorted({tuple(shape) for shape, _ in uses})
         self._targets = sorted({target for _, target in uses})
-        self._signature = [rows.columns[no] for no in sorted(set().union(*self._shapes))]
 
     def corrected(self) -> DataFrame:
         """Every row after correction, with ``corrections``: an entry for each cell that differs."""
-        rows, values, changes = self._rows, list(self._cells), []
-        if self._targets:
-            winners = self._winners(self._hits(rows.select(*map(identifier, self._signature))))
-            rows = Lookup(winners, self._signature).attach(rows)
+        new_values, values, changes = [], list(self._cells), []
         for no in self._targets:
-            new = parsing.stored_as(f"_fix_{no}.new_value", self._types[no])
-            rows = rows.selectExpr("*", f"coalesce({new}, {self._cells[no]}) AS _new_{no}")
-            values[no] = f"_new_{no} AS {self._cells[no]}"
+            old, new = self._cells[no], f"_new_{no}"
+            given = parsing.stored_as(f"_fix_{no}.new_value", self._types[no])
+            new_values.append(f"coalesce({given}, {old}) AS {new}")
+            values[no] = f"{new} AS {old}"
             change = struct(
                 variable=literal(self._rows.columns[no]),
                 correction_id=f"_fix_{no}.correction_id",
-                old_value=f"string({self._cells[no]})",
-                new_value=f"string(_new_{no})",
+                old_value=f"string({old})",
+                new_value=f"string({new})",
             )
-            changes.append(f"IF(_new_{no} <=> {self._cells[no]}, array(), array({change}))")
+            changes.append(f"IF({new} <=> {old}, array(), array({change}))")
         log = f"CAST(concat({', '.join(changes or ['array()'])}) AS {_CHANGES_TYPE})"
-        return rows.selectExpr(*values, f"{log} AS corrections")
+        fixed = self._with_hits().selectExpr("*", *new_values)
+        return fixed.selectExpr(*values, f"{log} AS corrections")
 
     def outcomes(self) -> DataFrame:
         """One row per correction: its ``status``, the rows it hits and the rows where it wins."""
-        sheet = self._sheet.selectExpr("*", "0L AS hit", "0L AS won")
-        if self._targets:
-            groups = self._rows.groupBy(*map(identifier, self._signature))
-            hits = checkpoint(self._hits(groups.agg(F.expr("count(*) AS _rows"))))
-            winning_ids = array(f"_fix_{no}.correction_id" for no in self._targets)
-            won = (
-                self._winners(hits, "_rows")
-                .selectExpr("_rows", f"explode({winning_ids}) AS correction_id")
-                .groupBy("correction_id")
-                .agg(F.expr("sum(_rows) AS won"))
+        winning_ids = array(["bigint(NULL)", *(f"_fix_{no}.correction_id" for no in self._targets)])
+        by_contest = (
+            self._with_hits()
+            .selectExpr(f"{winning_ids} AS winning_ids", "inline(_hits)")
+            .groupBy("_key", "target")
+            .agg(
+                F.expr("max(fix.correction_id) AS winner"),
+                F.expr("count(*) AS hit"),
+                F.expr("count_if(array_contains(winning_ids, fix.correction_id)) AS won"),
             )
-            hit = Lookup(hits.groupBy("_key").agg(F.expr("sum(_rows) AS hit")), ["_key"])
-            sheet = hit.attach(self._sheet).join(won, "correction_id", "left")
-        return sheet.selectExpr(
+        )
+        counted = Lookup(by_contest, ["_key", "target"]).attach(self._sheet)
+        return counted.selectExpr(
             "correction_id",
-            """CASE WHEN refusal IS NOT NULL THEN refusal WHEN won > 0 THEN 'applied'
-                WHEN hit > 0 THEN 'overruled' ELSE 'unmatched' END AS status""",
             "IF(refusal IS NULL, coalesce(hit, 0), 0) AS rows_hit",
-            "coalesce(won, 0) AS rows_won",
-        )
+            "IF(correction_id = winner, won, 0) AS rows_won",
+            """CASE WHEN refusal IS NOT NULL THEN refusal WHEN rows_won > 0 THEN 'applied'
+                WHEN rows_hit > 0 THEN 'overruled' ELSE 'unmatched' END AS status""",
+        ).select("correction_id", "status", "rows_hit", "rows_won")
 
     def _parse(self, sheet: DataFrame) -> DataFrame:
         """Give each correction its ``target``, ``shape`` and ``_key``, and any ``refusal``."""
@@ -116,27 +114,48 @@ class Corrections:
             branches.append(f"WHEN {place} IN ({places}) THEN {expression(dtype)}")
         return f"CASE {' '.join(branches)} END"
 
-    def _hits(self, rows: DataFrame) -> DataFrame:
-        """One row per given row and key of it that the sheet holds, with the key's winners."""
-        rank = "struct(priority IS NULL AS unranked, priority, correction_id, new_value)"
-        fixes = (
-            F.expr(f"max(IF(target = {no}, {rank}, NULL)) AS _fix_{no}") for no in self._targets
+    def _with_hits(self) -> DataFrame:
+        """The rows with ``_hits``, the winners of their keys, and each target's best of these."""
+        keys = f"CAST({array(map(self._row_key, self._shapes))} AS ARRAY<STRING>)"
+        constrained = (self._cells[no] for no in sorted(set().union(*self._shapes)))
+        rows = self._rows.selectExpr("*", f"xxhash64({', '.join(['0', *constrained])}) AS _asker")
+        questions = (
+            rows.selectExpr("_asker", f"explode({keys}) AS _key")
+            .where("_key IS NOT NULL")
+            .selectExpr("_asker", "xxhash64(_key) AS _key_hash")
+        )
+        # An asker gets at most one answer per shape and target, hash collisions aside.
+        answers = (
+            self._winners_by_hash()
+            .attach(questions)
+            .selectExpr("_asker", "explode(winners) AS winner")
+            .groupBy("_asker")
+            .agg(F.expr("collect_set(winner) AS _answers"))
+        )
+        best = (
+            f"array_max(filter(_hits, _hit -> _hit.target = {no}).fix) AS _fix_{no}"
+            for no in self._targets
+        )
+        return (
+            Lookup(answers, ["_asker"])
+            .attach(rows)
+            .selectExpr("*", f"filter(_answers, _a -> array_contains({keys}, _a._key)) AS _hits")
+            .selectExpr("*", *best)
+        )
+
+    def _winners_by_hash(self) -> Lookup:
+        """For each hash of a key, the last correction of every target that has that key."""
+        order = "struct(priority IS NULL AS unranked, priority, correction_id, new_value)"
+        winners = self._effective.groupBy("_key", "target").agg(F.expr(f"max({order}) AS fix"))
+        by_hash = winners.groupBy(F.expr("xxhash64(_key) AS _key_hash")).agg(
+            F.expr("collect_list(struct(_key, target, fix)) AS winners")
         )
-        by_key = Lookup(self._effective.groupBy("_key").agg(*fixes), ["_key"])
-        keys = array(map(self._row_key, self._shapes))
-        offered = rows.selectExpr("*", f"explode({keys}) AS _key").where("_key IS NOT NULL")
-        found = " OR ".join(f"_fix_{no} IS NOT NULL" for no in self._targets)
-        return by_key.attach(offered).where(found)
+        return Lookup(by_hash, ["_key_hash"])
 
     def _row_key(self, shape: Sequence[int]) -> str:
         parts = (_key_part(str(no), self._cells[no], self._types[no]) for no in shape)
         return f"concat({', '.join(parts)})"
 
-    def _winners(self, hits: DataFrame, *also_by: str) -> DataFrame:
-        """The winning correction of each variable, for each signature: the constrained cells."""
-        fixes = (F.expr(f"max(_fix_{no}) AS _fix_{no}") for no in self._targets)
-        return hits.groupBy(*map(identifier, self._signature), *also_by).agg(*fixes)
-
 
 def _with_constraints(sheet: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``target`` and ``constraints``: by ``place``, each column's last wanted ``text``.

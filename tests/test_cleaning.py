@@ -7,6 +7,7 @@ import pytest
 
 from fieldcheck.operators.audit import ChangeCounts
 from fieldcheck.operators.cleaning import Cleaning
+from fieldcheck.operators.corrections import Corrections
 from fieldcheck.operators.rules import Rule
 from fieldcheck.plans.clean import clean_command
 from fieldcheck.sources.project import Project, load_rule_sets
@@ -99,6 +100,16 @@ def test_a_long_sheet_of_manual_rules_on_one_column(spark):
     assert cleaning.changes().count() == 700
 
 
+def test_rows_with_equal_hashes_get_only_their_own_corrections(spark):
+    # Spark's hash skips nulls, so these two rows collide.
+    rows = frame(spark, "a string, b string, n int", [("x", None, 0), (None, "x", 0)])
+    columns = "correction_id bigint, variable string, parameters string, new_value string"
+    sheet = frame(spark, columns, [(1, "n", "a=x", "1"), (2, "n", "b=x", "2")])
+    corrections = Corrections(rows, sheet.selectExpr("*", "'TRUE' AS active", "1 AS priority"))
+    assert_rows(corrections.corrected().drop("corrections"), [("x", None, 1), (None, "x", 2)])
+    assert_rows(corrections.outcomes(), [(1, "applied", 1, 1), (2, "applied", 1, 1)])
+
+
 def test_a_rule_table_without_its_required_columns_is_refused(spark):
     with pytest.raises(ValueError, match="rule_type, active"):
         load_rule_sets(frame(spark, "rule_set string, variable string", []))
