@@ -1,3 +1,10 @@
 """Ingest, validate, clean, publish and monitor fieldwork data on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Code that runs in tasks travels with the job, so that executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -17,6 +18,11 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``").replace("${", "$${_}{") + "`"
 
 
+def working_name(purpose: str) -> str:
+    """A name for a temporary column that no column of the data has."""
+    return f"_{purpose}_{uuid.uuid4().int >> 64}"
+
+
 def literal(value: str | float | bool | datetime | None) -> str:
     """Write a Python value as a constant. Integers become BIGINT and floats DOUBLE."""
     if value is None:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcheck.functions.parsing import is_numeric
-from fieldcheck.functions.quoting import all_of, identifier, literal
+from fieldcheck.functions.quoting import all_of, identifier, literal, working_name
 from fieldcheck.runtime.checkpoints import checkpoint
 
 BROADCAST_BYTES = 64 << 20
@@ -21,13 +21,17 @@ class Lookup:
     """A table with distinct keys, computed once and measured before anything is joined to it.
 
     Up to ``BROADCAST_BYTES`` it is broadcast and the other side is not shuffled at all. Beyond
-    that, the rows of the most frequent keys still meet their few entries by broadcast, and only
-    the rest is shuffled. The choice affects the plan, never the result.
+    that there is one salted join: the rows of a frequent key are dealt over several tasks, and
+    only the entries of such keys are replicated. The choice affects the plan, never the result.
+
+    ``row_count`` names a column of the table that says how many rows have the key. Without it,
+    the frequent keys of a large join are found by a sketch, which costs a scan of the key columns.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], row_count: str | None = None):
         self.keys = list(keys)
         self.table = checkpoint(table)
+        self._row_count = row_count
 
     @cached_property
     def size_bytes(self) -> int:
@@ -40,39 +44,56 @@ class Lookup:
         ``on`` names the rows' key columns if they are called otherwise than the table's.
         """
         row_keys = [identifier(name) for name in on or self.keys]
-        table_keys = [f"_lookup_key_{place}" for place in range(len(self.keys))]
+        table_keys = [working_name("key") for _ in self.keys]
         renamed = dict(zip(self.keys, table_keys))
         table = self.table.toDF(*(renamed.get(name, name) for name in self.table.columns))
-        same_key = F.expr(all_of(f"{a} <=> {b}" for a, b in zip(row_keys, table_keys)))
-
-        def join(left: DataFrame, right: DataFrame, strategy: str) -> DataFrame:
-            return left.join(right.hint(strategy), same_key, "left").drop(*table_keys)
-
-        if self.size_bytes <= BROADCAST_BYTES:
-            return join(rows, table, "broadcast")
-        hot = ", ".join(map(literal, _hot_hashes(rows, row_keys)))
-        if not hot:
-            return join(rows, table, "merge")
-        hot_row, hot_entry = (f"{_hash(keys)} IN ({hot})" for keys in (row_keys, table_keys))
-        frequent = join(rows.where(hot_row), table.where(hot_entry), "broadcast")
-        return frequent.union(join(rows.where(f"NOT {hot_row}"), table, "merge"))
-
-
-def _hash(keys: Sequence[str]) -> str:
+        same_key = [f"{a} <=> {b}" for a, b in zip(row_keys, table_keys)]
+        row_salt, table_salt = working_name("salt"), working_name("salt")
+        is_small = self.size_bytes <= BROADCAST_BYTES
+        if not is_small and (salts := self._salts(rows, row_keys)):
+            # The salt follows the row's partition, so that a task that is run again deals alike.
+            dealt = f"spark_partition_id() % {_salt_count(salts, row_keys)}"
+            every = f"explode(sequence(0, {_salt_count(salts, table_keys)} - 1))"
+            rows = rows.withColumn(row_salt, F.expr(dealt))
+            table = table.withColumn(table_salt, F.expr(every))
+            same_key.append(f"{row_salt} = {table_salt}")
+        table = table.hint("broadcast" if is_small else "merge")
+        joined = rows.join(table, F.expr(all_of(same_key)), "left")
+        return joined.drop(*table_keys, row_salt, table_salt)
+
+    def _salts(self, rows: DataFrame, row_keys: Sequence[str]) -> dict[int, int]:
+        """For the hash of each key that would overload a task, the tasks to deal it over."""
+        if self._row_count:
+            own_hash = _hash(map(identifier, self.keys))
+            counts = self.table.selectExpr(own_hash, f"{identifier(self._row_count)} AS n")
+            top = counts.orderBy(F.desc("n")).limit(MAX_HOT_KEYS).collect()
+        else:
+            sketch = f"approx_top_k({_hash(row_keys)}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
+            top = rows.selectExpr(sketch).first()[0]
+        return {key: count // HOT_KEY_ROWS + 1 for key, count in top if count >= HOT_KEY_ROWS}
+
+
+def _hash(keys: Iterable[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that would overload a task, from a sketch of the key columns."""
-    top = f"approx_top_k({_hash(keys)}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
-    return [key for key, count in rows.selectExpr(top).first()[0] if count >= HOT_KEY_ROWS]
+def _salt_count(salts: Mapping[int, int], keys: Sequence[str]) -> str:
+    """How many salts a key has: one, unless it is frequent."""
+    is_frequent = f"{_hash(keys)} IN ({', '.join(map(literal, salts))})"
+    counts = ", ".join(f"{literal(key)}, {count}" for key, count in salts.items())
+    return f"if({is_frequent}, map({counts})[{_hash(keys)}], 1)"
 
 
 def _row_bytes(table: DataFrame) -> str:
     """About the memory that a row takes in a hash table."""
     lengths = [
-        f"coalesce(octet_length(string({identifier(name)})), 0)"
+        f"coalesce({_value_bytes(identifier(name), dtype)}, 0)"
         for name, dtype in table.dtypes
         if not is_numeric(dtype)
     ]
     return " + ".join([literal(32 + 16 * len(table.columns)), *lengths])
+
+
+def _value_bytes(column: str, dtype: str) -> str:
+    slots = f"8 * array_size({column}) + " if dtype.startswith("array") else ""
+    return f"{slots}octet_length(string({column}))"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 
@@ -14,16 +13,13 @@ _CHOOSING_FOLDER = threading.Lock()
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. A cluster must name a shared
-    one, since its executors cannot see this machine's disk.
+    Without that setting it lies under ``spark.sql.warehouse.dir``, which executors share too.
     """
     context = spark.sparkContext
     with _CHOOSING_FOLDER:
         if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not context.master.startswith("local"):
-                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fieldcheck-"))
+            fallback = f"{spark.conf.get('spark.sql.warehouse.dir')}/fieldcheck-checkpoints"
+            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or fallback)
     return context.getCheckpointDir()
 
 
@@ -36,3 +32,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame now, save it to the shared storage and cut its lineage."""
     checkpoint_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as compressed Parquet, of which a reader scans only what it needs."""
+    spark = frame.sparkSession
+    path = scratch_folder(spark)
+    frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)

@@ -5,7 +5,7 @@ from itertools import accumulate
 
 import pytest
 
-from fieldcheck.operators import linkage, lookup
+from fieldcheck.operators import components, linkage, lookup
 from fieldcheck.operators.audit import audit_entries
 from fieldcheck.operators.cleaning import Cleaning
 from fieldcheck.operators.corrections import Corrections
@@ -39,13 +39,16 @@ def project(spark, small_dir):
     return read_project(spark, small_dir)
 
 
-def test_hot_keys_bypass_the_shuffle_of_a_large_lookup(spark, nothing_is_small):
+def test_hot_keys_are_dealt_over_the_tasks_of_a_large_lookup(spark, nothing_is_small):
     keys = [None] * 100 + [7] * 100 + [-1] * 100 + list(range(60))
     entries = {None: "null", **{key: str(key) for key in range(50)}}
     table = Lookup(frame(spark, "key bigint, label string", entries.items()), ["key"])
-    joined = table.attach(frame(spark, "key bigint", [(key,) for key in keys]))
-    assert "BroadcastHashJoin" in physical_plan(joined) and "SortMergeJoin" in physical_plan(joined)
+    joined = table.attach(frame(spark, "key bigint", [(key,) for key in keys]).repartition(6))
+    assert physical_plan(joined).count("Join") == 1 and "Broadcast" not in physical_plan(joined)
     assert_rows(joined, [(key, entries.get(key)) for key in keys])
+    placed = joined.selectExpr("key", "label", "spark_partition_id() AS task").collect()
+    for hot in (None, 7, -1):
+        assert len({row.task for row in placed if row.key == hot}) > 1
 
 
 def test_duplicates_are_flagged_alike_without_a_broadcast(
@@ -71,7 +74,7 @@ def test_corrections_apply_alike_without_a_broadcast(spark, small_dir, nothing_i
 
 def test_long_chains_and_shared_numbers_are_linked_across_tasks(spark, monkeypatch):
     # The numbers are made up.
-    monkeypatch.setattr(linkage, "EDGES_PER_CHUNK", 1)
+    monkeypatch.setattr(components, "EDGES_PER_CHUNK", 1)
     ids = random.Random(5).sample(range(10**6), 45_000)
     chain, crowd, alone = ids[:30_000], ids[30_000:-1], ids[-1]
     rows = [(own, f"555-{no + step:06d}9") for no, own in enumerate(chain) for step in (0, 1)]
