@@ -21,6 +21,7 @@ DEFAULT_DATE_FORMAT = "%Y-%m-%d"
 
 # The types that a column of texts can be found to have, narrowest first.
 _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
+INFERRED_TYPES = tuple(_TYPE_BITS)
 ANY_TYPE = sum(_TYPE_BITS.values())
 
 _NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -95,6 +96,16 @@ def fitting_types(text: str) -> str:
         ELSE 0 END"""
 
 
+def fits(fitting: str, dtype: str) -> str:
+    """Whether one of ``INFERRED_TYPES`` is among a result of ``fitting_types``."""
+    return f"({fitting} & {_TYPE_BITS[dtype]} > 0)"
+
+
+def strictly(text: str, dtype: str) -> str:
+    """Read text as one of ``INFERRED_TYPES`` if inference would allow it: ``3.0`` is no bigint."""
+    return f"IF({fits(fitting_types(text), dtype)}, try_cast({_trimmed(text)} AS {dtype}), NULL)"
+
+
 def narrowest_type(fitting: str) -> str:
     """The name of a column's type, from what fits all its values; string if it has none."""
     choices = " ".join(
@@ -197,6 +208,14 @@ def spelled(text: str, dtype: str) -> str:
     return typed(None, dtype)
 
 
+def as_text(value: str, dtype: str) -> str:
+    """Write a value as text. A time always gets six decimals, so that equal ones read alike."""
+    text = f"string({value})"
+    if dtype.startswith("timestamp"):
+        return f"concat(left({text}, 19), '.', rpad(substr({text}, 21), 6, '0'))"
+    return text
+
+
 def stored_as(text: str, dtype: str) -> str:
     """The value that the text gives a cell: like ``spelled``, but integers are cut toward zero."""
     return integer(text, dtype, cut=True) if dtype in INTEGER_RANGES else spelled(text, dtype)

@@ -62,6 +62,12 @@ def struct(**fields: str) -> str:
     return f"named_struct({pairs})"
 
 
+def row_hash(names: Iterable[str]) -> str:
+    """A 64-bit hash of some columns. Spark's own skips nulls, so their places are added."""
+    cells = (f"{identifier(name)}, {identifier(name)} IS NULL" for name in names)
+    return f"xxhash64({', '.join(cells)})"
+
+
 def any_of(conditions: Iterable[str]) -> str:
     """True if one of the conditions is; false without conditions."""
     return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "FALSE") + ")"

@@ -14,6 +14,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def worthwhile_tasks(frame: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if the frame could not keep them busy."""
+    most = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, estimated_bytes(frame) // _BYTES_WORTH_A_TASK + 1)
+
+
 def spread(frame: DataFrame, split_bytes: int = _SMALLEST_SCAN_SPLIT) -> DataFrame:
     """Deal an input out over idle cores before heavy per-row work.
 

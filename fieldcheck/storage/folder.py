@@ -1,4 +1,8 @@
-"""A folder on whatever storage Spark is configured for: local disk, HDFS or an object store."""
+"""A folder on whatever storage Spark is configured for.
+
+New names are claimed by a check and a rename. That is atomic on local disks and HDFS but not on
+object stores, where something else must keep two writers apart.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +18,11 @@ def path_name(name: str) -> str:
     return "".join(quote(c, safe="") if c.isascii() else c for c in name)
 
 
+def without_wildcards(path: str) -> str:
+    """A path as a glob that matches nothing else."""
+    return re.sub(r"[*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """File operations below one root, through the session's Hadoop file system."""
 
@@ -36,10 +45,15 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that a glob below the root matches."""
-        root = re.sub(r"[*?\[\]{}]", r"\\\g<0>", self.root)
+        root = without_wildcards(self.root)
         found = self._files.globStatus(self._hadoop_path(f"{root}/{pattern}")) or []
         return sorted(status.getPath().toString()[len(self.root) + 1 :] for status in found)
 
+    def next_numbered(self, prefix: str) -> str:
+        """The relative path with the number after the highest that follows a prefix so far."""
+        taken = [int(path.removeprefix(prefix)) for path in self.glob(f"{prefix}*")]
+        return f"{prefix}{max(taken, default=0) + 1:05d}"
+
     def read_text(self, relative: str) -> str:
         stream = self._files.open(self._locate(relative))
         try:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from fieldcheck.functions.quoting import identifier
 from fieldcheck.runtime.checkpoints import scratch_folder
 from fieldcheck.storage.folder import Folder, path_name
 from fieldcheck.storage.journal import Journal
@@ -30,16 +34,41 @@ class Warehouse:
         self.folder = Folder(spark, root or scratch_folder(spark))
 
     def write(
-        self, frame: DataFrame, table: str, *, partition_by: Sequence[str] = (), **key: str
+        self,
+        frame: DataFrame,
+        table: str,
+        *,
+        partition_by: Sequence[str] = (),
+        only: tuple[str, Collection[str]] | None = None,
+        **key: str,
     ) -> DataFrame:
-        """Store the part of a table that the key names, and return it as stored."""
-        part = _location(table, key)
-        taken = [int(path.rpartition("=")[2]) for path in self.folder.glob(f"{part}/attempt=*")]
-        attempt = f"{part}/attempt={max(taken, default=0) + 1:05d}"
+        """Store the part of a table that the key names, and return the frame as stored.
+
+        ``only`` names a column and some values. The write then replaces just the part's rows with
+        these values, and all others stay as earlier attempts left them.
+        """
+        attempt = self._next_attempt(table, key)
         frame.write.partitionBy(*partition_by).parquet(self.folder.path(attempt))
         description = {"schema": frame.schema.jsonValue(), "partition_by": list(partition_by)}
+        if only:
+            description["only"] = [only[0], list(only[1])]
         self.folder.create_text(f"{attempt}/{_SCHEMA_FILE}", json.dumps(description))
-        return self._scan([attempt], attempt, frame.schema, partition_by)
+        return self._scan([attempt], attempt, description)
+
+    def link(self, source: str, table: str, **key: str) -> None:
+        """Let a part be the data at a ``location``, as it is now, without copying any of it."""
+        description = {"data": source, **self._description(source)}
+        file = f"{self._next_attempt(table, key)}/{_SCHEMA_FILE}"
+        self.folder.create_text(file, json.dumps(description))
+
+    def append(self, frame: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+        """Add rows to a table that only grows, all of them or none."""
+        load = f"{len(self.values(table, 'load')) + 1:08d}"
+        self.write(frame, table, partition_by=partition_by, load=load)
+
+    def read_appended(self, table: str) -> DataFrame | None:
+        """All rows that were appended to a table, or None if there is no such table yet."""
+        return self.read_across(table, ["load"]).drop("load") if self.values(table, "load") else None
 
     def read(self, table: str, **key: str) -> DataFrame:
         """Read one part. Raises ``FileNotFoundError`` if it was never written to the end."""
@@ -47,17 +76,32 @@ class Warehouse:
 
     def read_across(self, table: str, levels: Sequence[str], **key: str) -> DataFrame:
         """Read all parts below a key as one frame, with the remaining key levels as columns."""
-        attempts = list(self._attempts(table, levels, key).values())
-        if not attempts:
-            raise FileNotFoundError(self.folder.path(_location(table, key)))
-        description = json.loads(self.folder.read_text(f"{attempts[-1]}/{_SCHEMA_FILE}"))
-        schema = StructType.fromJson(description["schema"])
-        for level in levels:
-            if level not in schema.names:
-                schema.add(level, StringType())
-        base = _location(table, key) if levels else attempts[0]
-        frame = self._scan(attempts, base, schema, description["partition_by"])
-        return frame.drop("attempt") if levels else frame
+        base, parts = _location(table, key), list(self._attempts(table, levels, key).values())
+        if not parts:
+            raise FileNotFoundError(self.folder.path(base))
+
+        def scan(attempts: list[str]) -> DataFrame:
+            description = self._description(attempts[-1])
+            if levels:
+                return self._scan(attempts, base, description, levels).drop("attempt")
+            data = description.get("data", attempts[0])
+            return self._scan([data], data, description)
+
+        frame = scan([attempts[-1] for attempts in parts])
+        for attempts in parts:
+            replaced: set[str] = set()
+            for later, earlier in zip(attempts[::-1], attempts[-2::-1]):
+                if not (only := self._description(later).get("only")):
+                    break
+                replaced.update(only[1])
+                kept = scan([earlier]).where(~F.col(only[0]).isin(sorted(replaced)))
+                frame = frame.unionByName(kept, allowMissingColumns=True)
+        return frame
+
+    def location(self, table: str, **key: str) -> str:
+        """The folder, below the root, of a part's newest attempt. Its content never changes."""
+        (attempts,) = self._attempts(table, (), key).values()
+        return attempts[-1]
 
     def has(self, table: str, **key: str) -> bool:
         """Whether the part was written to the end."""
@@ -72,23 +116,35 @@ class Warehouse:
         """Open a log."""
         return Journal(self.folder, _location(name, key))
 
+    def _next_attempt(self, table: str, key: Mapping[str, str]) -> str:
+        return self.folder.next_numbered(f"{_location(table, key)}/attempt=")
+
     def _attempts(
         self, table: str, levels: Sequence[str], key: Mapping[str, str]
-    ) -> dict[str, str]:
-        """The newest finished attempt of every part."""
+    ) -> dict[str, list[str]]:
+        """The finished attempts of every part, oldest first."""
         parts = "/".join([_location(table, key), *(f"{level}=*" for level in levels)])
-        schema_files = self.folder.glob(f"{parts}/attempt=*/{_SCHEMA_FILE}")
-        attempts = (path.rpartition("/")[0] for path in schema_files)
-        return {attempt.rpartition("/")[0]: attempt for attempt in attempts}
+        by_part = defaultdict(list)
+        for schema_file in self.folder.glob(f"{parts}/attempt=*/{_SCHEMA_FILE}"):
+            attempt = schema_file.rpartition("/")[0]
+            by_part[attempt.rpartition("/")[0]].append(attempt)
+        return by_part
+
+    def _description(self, attempt: str) -> dict[str, Any]:
+        return json.loads(self.folder.read_text(f"{attempt}/{_SCHEMA_FILE}"))
 
     def _scan(
-        self, attempts: list[str], base: str, schema: StructType, partition_by: Sequence[str]
+        self, attempts: list[str], base: str, description: Mapping, levels: Sequence[str] = ()
     ) -> DataFrame:
+        schema = StructType.fromJson(description["schema"])
+        for level in levels:
+            if level not in schema.names:
+                schema.add(level, StringType())
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path(base))
         frame = reader.parquet(*map(self.folder.path, attempts))
-        if partition_by:
+        if partition_by := description["partition_by"]:
             # Spark moves partition columns to the end and reads empty text in them as null.
-            frame = frame.fillna("", list(partition_by)).select(*schema.names)
+            frame = frame.fillna("", partition_by).selectExpr(*map(identifier, schema.names))
         return frame
 
 
