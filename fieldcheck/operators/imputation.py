@@ -1,43 +1,49 @@
 """A missing number predicted from a row's other answers, instead of filled with one constant.
 
-The model is additive: a mean plus one effect per answer. Spark reduces the training rows to
-sums per pair of answers, whose number is bounded by the model and not by the data, and the
-effects are fitted from these.
+The model is additive: a mean plus one effect per answer. The effects stay in a table, so a question
+may have any number of answers. They are backfitted greedily: each step finds the question that
+explains most of what is left, and adds its answers' mean residuals, shrunk by their counts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fieldcheck.functions.quoting import array, identifier, literal, struct, typed
+from fieldcheck.functions.quoting import array, identifier, literal, typed, working_name
 from fieldcheck.functions.text import strip
+from fieldcheck.operators.lookup import Lookup
 from fieldcheck.runtime.checkpoints import checkpoint
-from fieldcheck.runtime.control import collect_control
 
-# A question's rarer answers, like its nulls, share one pooled effect.
-ANSWERS_WITH_OWN_EFFECT = 100
+MAX_STEPS = 25
 
-_SWEEPS = 200
+# A question is fitted only if its answers differ by this many standard errors more than by chance,
+_SIGNIFICANCE = 2.0
+# and fitting ends with the step that would explain less than this share of the residual variation.
+_LEAST_GAIN = 1e-4
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A mean and, per feature, an effect for each answer; the key None covers all others."""
+    """A mean and, for each feature that matters, a table of ``answer`` and ``effect``."""
 
     mean: float
-    effects: Mapping[str, Mapping[str | None, float]]
+    effects: Mapping[str, DataFrame]
 
-    def prediction(self, low: float, high: float) -> str:
-        """An expression for the predicted value, kept within the bounds."""
-        terms = [_by_answer(_answer(name), own) for name, own in self.effects.items()]
-        total = " + ".join([literal(self.mean), *terms])
-        return f"least(greatest({total}, {typed(low, 'double')}), {typed(high, 'double')})"
+    def predict(self, rows: DataFrame, name: str, low: float, high: float) -> DataFrame:
+        """Add the predicted value, kept within the bounds. An unseen answer has no effect."""
+        columns, terms = [*map(identifier, rows.columns)], [literal(self.mean)]
+        for feature, table in self.effects.items():
+            answer, effect = working_name("answer"), working_name("effect")
+            rows = rows.withColumn(answer, F.expr(_answer(feature)))
+            rows = Lookup(table.toDF(answer, effect), [answer]).attach(rows)
+            terms.append(f"nvl({effect}, 0)")
+        raised = f"greatest({' + '.join(terms)}, {typed(low, 'double')})"
+        return rows.selectExpr(*columns, f"least({raised}, {typed(high, 'double')}) AS {name}")
 
 
 def fit_additive(training: DataFrame, features: Sequence[str], target: str) -> AdditiveModel | None:
@@ -49,94 +55,70 @@ def fit_additive(training: DataFrame, features: Sequence[str], target: str) -> A
             f"double({identifier(target)}) AS y",
         )
         .groupBy(*answers)
-        .agg(F.expr("count(*) AS n"), F.expr("sum(y) AS total"), F.expr("sum(y * y) AS squares"))
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("avg(y) AS residual"),
+            F.expr("var_pop(y) * count(*) AS scatter"),
+        )
     )
-    slots = _assign_slots(cells, answers)
-    gram, totals, squares = _slot_sums(cells, answers, slots)
-    if not gram.any():
+    (mean,) = cells.selectExpr("sum(n * residual) / sum(n)").first()
+    if mean is None:
         return None
-    count, total, square = (own.sum() / len(features) for own in (gram.diagonal(), totals, squares))
-    mean = total / count
-    feature_of = np.repeat(np.arange(len(features)), [len(own) for own in slots])
-    weights = _shrunken_fit(
-        gram, totals - mean * gram.diagonal(), square - mean * total, count, feature_of
-    )
+    cells = cells.withColumn("residual", F.col("residual") - mean)
+    fitted: dict[str, DataFrame] = {}
+    for _ in range(MAX_STEPS):
+        by_answer = checkpoint(_by_answer(cells, answers))
+        gain, penalty, no = max(map(_step, _by_feature(by_answer).collect()))
+        if gain < _LEAST_GAIN:
+            break
+        own = by_answer.where(f"feature = {no}")
+        step = Lookup(own.selectExpr("answer", f"total / (n + {literal(penalty)}) effect"), ["answer"])
+        cells = step.attach(cells, on=[answers[no]])
+        cells = checkpoint(cells.withColumn("residual", F.expr("residual - effect")).drop("effect"))
+        earlier = fitted.get(features[no], step.table.limit(0))
+        fitted[features[no]] = earlier.union(step.table)
     effects = {
-        name: {answer: float(weights[slot]) for answer, slot in own.items()}
-        for name, own in zip(features, slots)
+        name: steps.groupBy("answer").agg(F.sum("effect").alias("effect"))
+        for name, steps in fitted.items()
     }
-    return AdditiveModel(float(mean), effects)
+    return AdditiveModel(mean, effects)
 
 
 def _answer(feature: str) -> str:
     return f"lower({strip(f'string({identifier(feature)})')})"
 
 
-def _by_answer(answer: str, values: Mapping[str | None, float]) -> str:
-    entries = [
-        f"{literal(key)}, {literal(value)}" for key, value in values.items() if key is not None
-    ]
-    found = f"try_element_at(map({', '.join(entries)}), {answer})" if entries else "NULL"
-    return f"coalesce({found}, {literal(values[None])})"
-
-
-def _assign_slots(cells: DataFrame, answers: Sequence[str]) -> list[dict[str | None, int]]:
-    """Number the effects: per feature, the pooled one and those of its commonest answers."""
-    place = "row_number() OVER (PARTITION BY feature ORDER BY n DESC, answer)"
-    commonest = (
-        cells.selectExpr("n", f"posexplode({array(answers)}) AS (feature, answer)")
-        .where("answer IS NOT NULL")
+def _by_answer(cells: DataFrame, answers: Sequence[str]) -> DataFrame:
+    return (
+        cells.selectExpr("*", f"posexplode({array(answers)}) AS (feature, answer)")
         .groupBy("feature", "answer")
-        .agg(F.expr("sum(n) AS n"))
-        .selectExpr("feature", f"{place} AS place", "answer")
-        .where(f"place <= {ANSWERS_WITH_OWN_EFFECT}")
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("sum(n * residual) AS total"),
+            F.expr("sum(scatter + n * residual * residual) AS squares"),
+        )
     )
-    levels: list[list[str | None]] = [[None] for _ in answers]
-    for feature, _, answer in sorted(collect_control(commonest, "answers")):
-        levels[feature].append(answer)
-    numbers = iter(range(sum(map(len, levels))))
-    return [{answer: next(numbers) for answer in own} for own in levels]
-
-
-def _slot_sums(
-    cells: DataFrame, answers: Sequence[str], slots: Sequence[Mapping[str | None, int]]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows that each pair of slots shares, and each slot's sum and sum of squares."""
-    pairs = array(struct(i=i, j=j) for i, j in combinations_with_replacement(answers, 2))
-    sums = (
-        cells.withColumns({a: F.expr(_by_answer(a, own)) for a, own in zip(answers, slots)})
-        .selectExpr("n", "total", "squares", f"inline({pairs})")
-        .groupBy("i", "j")
-        .sum("n", "total", "squares")
+
+
+def _by_feature(by_answer: DataFrame) -> DataFrame:
+    """One row per feature with the sums of an analysis of variance of the residuals."""
+    return by_answer.groupBy("feature").agg(
+        F.expr("count(*) AS answers"),
+        F.expr("sum(n) AS rows"),
+        F.expr("sum(total * total / n) AS between"),
+        F.expr("sum(squares) AS squares"),
     )
-    size = sum(map(len, slots))
-    gram, totals, squares = np.zeros((size, size)), np.zeros(size), np.zeros(size)
-    for i, j, n, total, square in collect_control(sums, "pairs of answers", limit=size * size):
-        gram[i, j] = gram[j, i] = n
-        if i == j:
-            totals[i], squares[i] = total, square
-    return gram, totals, squares
-
-
-def _shrunken_fit(
-    gram: np.ndarray, moments: np.ndarray, variation: float, count: float, feature_of: np.ndarray
-) -> np.ndarray:
-    """Backfit the effects, with one ridge penalty per feature chosen as in MacKay (1992).
-
-    A feature that explains nothing gets a huge penalty, so it adds no noise to predictions. Only
-    elementwise arithmetic is used: a threaded solver can hang in a process that has forked a JVM.
+
+
+def _step(sums: Row) -> tuple[float, float, int]:
+    """The share of the variation that a feature would explain, its ridge penalty, and its number.
+
+    The penalty is the variance of the noise over that of the effects, both by their moments.
     """
-    weights, rows = np.zeros(len(moments)), gram.diagonal()
-    penalties, noise = np.ones(feature_of.max() + 1), max(variation, 0.0) / count
-    for _ in range(_SWEEPS):
-        for feature, penalty in enumerate(penalties):
-            own = feature_of == feature
-            weights[own] = 0
-            unexplained = moments[own] - (gram[own] * weights).sum(axis=1)
-            weights[own] = unexplained / (rows[own] + penalty)
-            determined = (rows[own] / (rows[own] + penalty)).sum()
-            strength = (weights[own] ** 2).sum() + 1e-12
-            penalties[feature] = max(noise * determined / strength, 1e-6)
-        explained = (weights * (2 * moments - (gram * weights).sum(axis=1))).sum()
-        noise = max(variation - explained, 0.0) / count
-    return weights
+    if sums.rows == sums.answers or sums.squares < 1e-12 * sums.rows:
+        return 0.0, 0.0, sums.feature
+    noise = max(sums.squares - sums.between, 0) / (sums.rows - sums.answers)
+    explained = sums.between - sums.answers * noise
+    if explained <= _SIGNIFICANCE * math.sqrt(2 * sums.answers) * noise:
+        return 0.0, 0.0, sums.feature
+    return explained / sums.squares, noise * sums.rows / explained, sums.feature

@@ -56,11 +56,15 @@ def impute_household_income(spark: SparkSession, data_dir: str) -> DataFrame:
         f"reported_income IS NOT NULL AND {_in_training_period(households)} AS is_training",
     )
     model = fit_additive(rows.where("is_training"), INCOME_PREDICTORS, "reported_income")
+    if model:
+        rows = model.predict(rows, "predicted_income", low, high)
+    else:
+        rows = rows.selectExpr("*", f"{typed(None, 'double')} AS predicted_income")
     return rows.selectExpr(
         "instanceid",
         "reported_income",
         "is_training",
-        f"{model.prediction(low, high) if model else typed(None, 'double')} AS predicted_income",
+        "predicted_income",
         "coalesce(reported_income, predicted_income) AS income_filled",
     )
 

@@ -1,12 +1,14 @@
 """The two models on made-up rows whose truth is known."""
 
 import random
+from statistics import fmean
 
 import pytest
 
 from fieldcheck.operators.coding import suggest_codes
 from fieldcheck.operators.imputation import fit_additive
 from tests.helpers import assert_rows, frame
+from tests.plain.tables import grouped
 
 SCHEMA = "school string, noise int, income double"
 
@@ -19,16 +21,31 @@ def test_real_effects_are_found_and_noise_is_shrunk_away(spark):
     ]
     model = fit_additive(frame(spark, SCHEMA, rows), ["school", "noise"], "income")
     cases = frame(spark, SCHEMA, [(school, 3, None) for school in ("none", "PRIMARY", None)])
-    predicted = [row[0] for row in cases.selectExpr(model.prediction(0, 800)).collect()]
+    predicted = [row.guess for row in model.predict(cases, "guess", 0, 800).collect()]
     assert predicted == pytest.approx([400, 600, 800], abs=15)
-    assert max(map(abs, model.effects["noise"].values())) < 15
+    by_noise = frame(spark, SCHEMA, [("none", noise, None) for noise in range(150)])
+    guesses = [row.guess for row in model.predict(by_noise, "guess", 0, 800).collect()]
+    assert max(guesses) - min(guesses) < 15
+
+
+def test_every_one_of_many_answers_gets_its_own_effect(spark):
+    chance = random.Random(3)
+    means = [chance.uniform(500, 4000) for _ in range(300)]
+    levels = chance.choices(range(300), k=20_000)
+    rows = [(f"level {no}", no // 2, chance.gauss(means[no], 100)) for no in levels]
+    training, held_out = rows[:15_000], frame(spark, SCHEMA, rows[15_000:])
+    model = fit_additive(frame(spark, SCHEMA, training), ["noise", "school"], "income")
+    by_level = {k: fmean(row[2] for row in own) for k, own in grouped(training, lambda r: r[0]).items()}
+    predicted = model.predict(held_out, "guess", 0, 4500).collect()
+    error = fmean((row.guess - row.income) ** 2 for row in predicted) ** 0.5
+    assert error <= 1.02 * fmean((by_level[r.school] - r.income) ** 2 for r in predicted) ** 0.5
 
 
 def test_a_model_needs_one_row_and_no_more(spark):
     assert fit_additive(frame(spark, SCHEMA, []), ["school"], "income") is None
     rows = frame(spark, SCHEMA, [(None, None, 70.0)])
     model = fit_additive(rows, ["school", "noise"], "income")
-    assert_rows(rows.selectExpr(model.prediction(0, 100)), [(70.0,)])
+    assert_rows(model.predict(rows, "guess", 0, 100).select("guess"), [(70.0,)])
 
 
 def test_unseen_texts_are_coded_by_their_most_telling_word(spark):
