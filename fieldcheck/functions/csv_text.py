@@ -9,29 +9,36 @@ from __future__ import annotations
 from fieldcheck.functions.quoting import literal
 from fieldcheck.functions.text import matches
 
-_BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\ufeff"
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _AT_FIELD_START = r"(?<![^,\n])"
 
 # An unclosed quote takes the rest of the text, so only the last line can hold one.
-_LINE = rf'(?:[^"\r\n]+|{_AT_FIELD_START}"{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
+LINE = rf'(?:[^"\r\n]+|{_AT_FIELD_START}"{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?>[^,]*)'
+CLOSED_LINE = rf"{_FIELD}(?:,{_FIELD})*+"
 _QUOTED_PART = rf'\A"({_INSIDE_QUOTES})"'
 
 
 def without_byte_order_mark(text: str) -> str:
     """Drop a leading byte order mark."""
-    return f"IF(startswith({text}, {literal(_BYTE_ORDER_MARK)}), substr({text}, 2), {text})"
+    return f"IF(startswith({text}, {literal(BYTE_ORDER_MARK)}), substr({text}, 2), {text})"
+
+
+def blocks(text: str, size: int) -> str:
+    """The text cut into runs of ``size`` logical lines; only the last may have fewer."""
+    block = rf"{LINE}(?:(?:\r?\n)++{LINE}){{0,{size - 1:d}}}+"
+    return f"regexp_extract_all({text}, {literal(block)}, 0)"
 
 
 def lines(text: str) -> str:
     """The non-empty logical lines; a line break inside quotes does not end one."""
-    return f"regexp_extract_all({text}, {literal(_LINE)}, 0)"
+    return f"regexp_extract_all({text}, {literal(LINE)}, 0)"
 
 
 def has_unclosed_quote(line: str) -> str:
     """True if a field of the line opens a quote and never closes it."""
-    return "(NOT " + matches(line, rf"\A{_FIELD}(?:,{_FIELD})*+\z") + ")"
+    return "(NOT " + matches(line, rf"\A{CLOSED_LINE}\z") + ")"
 
 
 def fields(line: str) -> str:

@@ -1,46 +1,46 @@
 """JSON export pages of unknown shape, flattened to a header and records like a CSV file.
 
 ``from_json`` needs the depth in advance and rewrites numbers (``1.50`` becomes ``1.5``), so this
-one step runs in Python, on Arrow batches. The module imports nothing from the package and
-travels to the executors by value.
+one step runs in Python, on Arrow batches, a page at a time.
 """
 
 import json
 import re
-import sys
 from collections.abc import Callable
 from json.decoder import JSONArray
 from json.scanner import py_make_scanner
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+RESULT = """problem string, header array<string>, last_keys array<string>,
+    records array<array<string>>"""
 
-_RESULT = "problem string, header array<string>, records array<array<string>>"
 _TEXTS = pa.list_(pa.string())
-_ARROW_RESULT = pa.struct({"problem": pa.string(), "header": _TEXTS, "records": pa.list_(_TEXTS)})
+_ARROW_RESULT = pa.struct(
+    {"problem": pa.string(), "header": _TEXTS, "last_keys": _TEXTS, "records": pa.list_(_TEXTS)}
+)
 _CONSTANTS = {None: "", True: "true", False: "false"}
 _ESCAPED_SURROGATE = re.compile(r"\\u[dD][89a-fA-F]")
 
 
 def flatten_page(export_kind: Column, body: Column, count_only: bool = False) -> Column:
-    """Parse a ``table`` or ``list`` page into ``struct<problem, header, records>``.
+    """Parse a ``table`` or ``list`` page into a struct of ``RESULT``.
+
+    The header holds the paths of the page's leaves, joined by ``/``, in order of appearance. A key
+    may hold a slash itself, so each leaf's last key is given beside it.
 
-    The header holds the paths of the page's leaves, joined by ``/``, in order of appearance.
     As in a CSV file, a leaf without a value is empty text and an absent leaf is null. Numbers
     and arrays keep the text they were written in. A null body gives null. ``count_only`` saves
     most of the work by leaving the header and every record empty.
     """
 
     def flatten_pages(kinds: pa.Array, bodies: pa.Array) -> pa.Array:
-        pages = zip(kinds.to_pylist(), bodies.to_pylist())
-        flat = (_flatten_or_refuse(kind, text, count_only) for kind, text in pages)
-        return pa.array(flat, _ARROW_RESULT, size=len(bodies))
+        flat = (_flatten_or_refuse(k.as_py(), b.as_py(), count_only) for k, b in zip(kinds, bodies))
+        return pa.concat_arrays([pa.array([page], _ARROW_RESULT) for page in flat])
 
-    return F.arrow_udf(flatten_pages, _RESULT)(export_kind, body)
+    return F.arrow_udf(flatten_pages, RESULT)(export_kind, body)
 
 
 class _Unreadable(Exception):
@@ -61,18 +61,19 @@ def _flatten_or_refuse(kind: str, body: str | None, count_only: bool) -> tuple |
     try:
         objects = _records(kind, body, keep_array_text=False)
         if count_only:
-            return None, [], [[]] * len(objects)
+            return None, [], [], [[]] * len(objects)
         try:
-            header, records = _tabulate(objects)
+            leaves, records = _tabulate(objects)
         except _NeedsArrayText:
-            header, records = _tabulate(_records(kind, body, keep_array_text=True))
+            leaves, records = _tabulate(_records(kind, body, keep_array_text=True))
     except _Unreadable as problem:
-        return str(problem), None, None
+        return str(problem), None, None, None
     except (ValueError, RecursionError):
-        return "not valid JSON", None, None
+        return "not valid JSON", None, None, None
+    header, last_keys = [prefix + key for prefix, key in leaves], [key for _, key in leaves]
     if _ESCAPED_SURROGATE.search(body):
-        header, records = _encodable(header), [_encodable(record) for record in records]
-    return None, header, records
+        header, last_keys, *records = map(_encodable, [header, last_keys, *records])
+    return None, header, last_keys, records
 
 
 def _records(kind: str, body: str, keep_array_text: bool) -> list[dict]:
@@ -102,24 +103,25 @@ def _array_with_text(place: tuple[str, int], scan_once: Callable) -> tuple[list,
     return array, end
 
 
-def _tabulate(records: list[dict]) -> tuple[list[str], list[list[str | None]]]:
+def _tabulate(records: list[dict]) -> tuple[list[tuple[str, str]], list[list[str | None]]]:
+    """The distinct leaves, each as the prefix of its path and its key, and the records' texts."""
     flat = [_leaves(record, "", {}) for record in records]
-    header = list(dict.fromkeys(path for record in flat for path in record))
-    return header, [list(map(record.get, header)) for record in flat]
+    leaves = list(dict.fromkeys(leaf for record in flat for leaf in record))
+    return leaves, [list(map(record.get, leaves)) for record in flat]
 
 
-def _leaves(node: dict, prefix: str, found: dict[str, str]) -> dict[str, str]:
+def _leaves(node: dict, prefix: str, found: dict) -> dict[tuple[str, str], str]:
     for key, value in node.items():
         if isinstance(value, str):
-            found[prefix + key] = value
+            found[prefix, key] = value
         elif isinstance(value, dict):
             _leaves(value, f"{prefix}{key}/", found)
         elif isinstance(value, _ArrayWithText):
-            found[prefix + key] = value.text
+            found[prefix, key] = value.text
         elif isinstance(value, list):
             raise _NeedsArrayText
         else:
-            found[prefix + key] = _CONSTANTS[value]
+            found[prefix, key] = _CONSTANTS[value]
     return found
 
 

@@ -1,8 +1,13 @@
-"""Export files, one per row, parsed into a header and records.
+"""Export files parsed into a header and bounded blocks of records.
 
 The collection server exports a form as ``csv``, as nested JSON pages (``table``) or as a JSON
 list of submissions (``list``). All three are parsed into the same shape, so that the rest of
-ingest need not care. A file is the unit of work: no shuffle, and no task sees a whole form.
+ingest need not care.
+
+A CSV file may hold a whole form. It is cut into blocks of lines, which are dealt over the cluster
+before any field is split, and an aggregate over its blocks decides whether it is readable. A file
+may also come as several rows, cut between records, each with the number of its ``first_line``. A
+JSON page is one block.
 """
 
 from __future__ import annotations
@@ -12,58 +17,74 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldcheck.functions import csv_text
-from fieldcheck.functions.json_pages import flatten_page
-from fieldcheck.functions.quoting import literal, struct
+from fieldcheck.functions import csv_text, json_pages
+from fieldcheck.functions.quoting import literal, typed
 from fieldcheck.functions.text import is_filled
+from fieldcheck.operators.lookup import Lookup
 from fieldcheck.operators.normalize import with_costly_column
+from fieldcheck.runtime.checkpoints import scratch_table
 from fieldcheck.runtime.control import collect_control
-from fieldcheck.runtime.partitions import spread
+from fieldcheck.runtime.partitions import worthwhile_tasks
 
 # In order of preference: each kind holds less of a submission, or holds it less exactly.
 EXPORT_KINDS = ("csv", "table", "list")
 FILE_COLUMNS = ("file_id", "run_ts", "form_id", "export_kind")
 
-# A scan cannot split a Parquet row group, and one that holds whole files is about this large.
-_ROW_GROUP_BYTES = 32 << 20
+LINES_PER_BLOCK = 250
 
+_IS_CSV = "export_kind = 'csv'"
+_IS_JSON = "export_kind IN ('table', 'list')"
 
-def parse_files(
-    files: DataFrame, kinds: Sequence[str] | None = None, count_only: bool = False
-) -> DataFrame:
-    """Add ``problem``, ``header`` and ``records`` to the files of the given kinds, or to all.
 
-    ``problem`` is null for a readable file and otherwise says why it is not. A record is an
-    array of texts in header order; it may end early, and an absent field is null. With
-    ``count_only``, nothing but the problem and the number of records can be relied on.
+class ParsedFiles:
+    """The files of the given kinds, or all, parsed once and kept on the shared storage.
+
+    With ``check_json_only``, JSON pages are tested and counted but their records stay empty.
     """
-    if kinds is not None:
-        files = files.where(f"export_kind IN ({', '.join(map(literal, kinds))})")
-    files, given = spread(files, _ROW_GROUP_BYTES), files.columns
-    branches = {"body IS NULL": _refused("download failed")}
-    if kinds is None or "csv" in kinds:
-        files = _parse_csv(files)
-        branches["export_kind = 'csv'"] = "_csv"
-    if kinds is None or {"table", "list"} & set(kinds):
-        is_json = "export_kind IN ('table', 'list')"
-        page = flatten_page(F.col("export_kind"), F.expr(f"IF({is_json}, body, NULL)"), count_only)
-        files = with_costly_column(files.withColumn("_page", page), "_json", "_page")
-        branches[is_json] = "_json"
-    cases = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches.items())
-    parsed = f"CASE {cases} ELSE {_refused('unknown export kind')} END AS _parsed"
-    return files.selectExpr(*given, parsed).selectExpr(*given, "_parsed.*")
+
+    def __init__(
+        self, files: DataFrame, kinds: Sequence[str] | None = None, check_json_only: bool = False
+    ):
+        self._files = files
+        self._blocks = scratch_table(_parsed_blocks(files, kinds, check_json_only))
+        self._by_file = Lookup(_by_file(self._blocks), FILE_COLUMNS, "record_count")
+
+    def manifest(self) -> DataFrame:
+        """What ``file_manifest`` returns, without parsing again."""
+        return self._by_file.table
+
+    def readable(self) -> DataFrame:
+        """One row per block of a readable file, and at least one per file.
+
+        Beside ``FILE_COLUMNS`` it has the file's ``header``, some ``records``, and the number of
+        ``records_before`` them. A record is an array of texts in header order; it may end early,
+        and an absent field is null. For JSON, ``last_keys`` has the last key of each path.
+        """
+        own = (*FILE_COLUMNS, "last_keys", "records_before", "records")
+        judged = self._by_file.attach(self._blocks.select(*own))
+        return judged.where("problem IS NULL").select(*own, "header")
+
+    def rejected(self, reason: str = "problem") -> DataFrame:
+        """The quarantine rows: each file, whole, whose row of the manifest gives a ``reason``."""
+        reasons = self.manifest().selectExpr("file_id", f"{reason} AS reason")
+        reasons = Lookup(reasons.where("reason IS NOT NULL"), ["file_id"])
+        files = self._files if reasons.size_bytes else self._files.limit(0)
+        content = (name for name in files.columns if name not in FILE_COLUMNS)
+        rejected = reasons.attach(files).where("reason IS NOT NULL")
+        return rejected.select(*FILE_COLUMNS, "reason", *content)
 
 
 def readable_files(files: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
-    """The parsed files that fit their kind."""
-    return parse_files(files, kinds).where("problem IS NULL")
+    """The blocks of the files that fit their kind, for a job that needs nothing else of them."""
+    return ParsedFiles(files, kinds).readable()
 
 
-def rejected_files(parsed: DataFrame) -> DataFrame:
-    """The quarantine rows of parsed files: each unreadable one, whole, with the reason."""
-    return parsed.where("problem IS NOT NULL").selectExpr(
-        *FILE_COLUMNS, "problem AS reason", "body"
-    )
+def file_manifest(files: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
+    """One row per file: its ``problem``, CSV ``header``, ``record_count`` and ``size_bytes``.
+
+    ``problem`` is null for a readable file and otherwise says why it is not.
+    """
+    return _by_file(_parsed_blocks(files, kinds, check_json_only=True))
 
 
 def all_runs(files: DataFrame) -> list[str]:
@@ -86,30 +107,78 @@ def of_latest_run(files: DataFrame) -> DataFrame:
     return of_run(files, latest_run(files))
 
 
-def _parse_csv(files: DataFrame) -> DataFrame:
-    """Add ``_csv``. Each form of the text is tested at once, so that the next step can drop it."""
-    text = f"IF(export_kind = 'csv', {csv_text.without_byte_order_mark('body')}, NULL)"
-    unclosed = csv_text.has_unclosed_quote("try_element_at(_lines, -1)")
-    rows = f"transform(_lines, _line -> {csv_text.fields('_line')})"
-    files = with_costly_column(files, "_text", text)
-    files = files.selectExpr("*", f"NOT {is_filled('_text')} AS _blank")
-    files = with_costly_column(files, "_lines", csv_text.lines("_text"))
-    files = files.selectExpr("*", f"{unclosed} AS _unclosed")
-    files = with_costly_column(files, "_rows", rows)
-    problem = """CASE
-        WHEN _blank THEN 'blank file'
-        WHEN _unclosed THEN 'unclosed quote'
-        WHEN exists(_rows, _row -> size(_row) > size(_rows[0])) THEN 'record longer than header'
-        END"""
-    parsed = struct(
-        problem=problem, header="get(_rows, 0)", records="slice(_rows, 2, array_size(_rows))"
+def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """The files whose ``file_id`` another table does not hold."""
+    known = Lookup(seen.groupBy("file_id").agg(F.count("*").alias("_seen")), ["file_id"], "_seen")
+    return known.attach(files).where("_seen IS NULL").drop("_seen")
+
+
+def _text_blocks(files: DataFrame) -> DataFrame:
+    """One row per block, with its ``text`` and ``line_no``. A file without a line gets a null one."""
+    first_line = "first_line" if "first_line" in files.columns else "0"
+    text = f"IF({first_line} = 0, {csv_text.without_byte_order_mark('body')}, body)"
+    blocks = f"IF({_IS_CSV}, {csv_text.blocks(text, LINES_PER_BLOCK)}, array(body))"
+    return (
+        files.selectExpr("*", "bigint(octet_length(body)) AS bytes")
+        .selectExpr("*", f"posexplode_outer({blocks}) AS (block_no, text)")
+        .selectExpr(
+            *FILE_COLUMNS,
+            f"int({first_line} + nvl(block_no, 0) * {LINES_PER_BLOCK}) AS line_no",
+            "IF(block_no > 0, 0, bytes) AS size_bytes",
+            "text",
+        )
+        .repartition(worthwhile_tasks(files), "file_id", "line_no")
+        .sortWithinPartitions("run_ts", "form_id")
     )
-    return files.selectExpr("*", f"{parsed} AS _csv")
 
 
-def _refused(problem: str) -> str:
-    return struct(
-        problem=literal(problem),
-        header="CAST(NULL AS ARRAY<STRING>)",
-        records="CAST(NULL AS ARRAY<ARRAY<STRING>>)",
+def _parsed_blocks(
+    files: DataFrame, kinds: Sequence[str] | None, check_json_only: bool
+) -> DataFrame:
+    """Each block's records, and what it has to say about its file."""
+    if kinds is not None:
+        files = files.where(F.col("export_kind").isin(*kinds))
+    page = F.expr(typed(None, f"STRUCT<{json_pages.RESULT}>"))
+    if kinds is None or {"table", "list"} & set(kinds):
+        body = F.expr(f"IF({_IS_JSON}, text, NULL)")
+        page = json_pages.flatten_page(F.col("export_kind"), body, check_json_only)
+    blocks = _text_blocks(files).withColumn("page", page)
+    blocks = with_costly_column(blocks, "lines", csv_text.lines(f"IF({_IS_CSV}, text, NULL)"))
+    blocks = with_costly_column(blocks, "rows", f"transform(lines, l -> {csv_text.fields('l')})")
+    return blocks.selectExpr(
+        *FILE_COLUMNS,
+        "size_bytes",
+        "page.problem AS json_problem",
+        f"{is_filled('text')} AS is_filled",
+        f"{csv_text.has_unclosed_quote('try_element_at(lines, -1)')} AS is_unclosed",
+        "array_max(transform(rows, row -> size(row))) AS width",
+        "IF(line_no = 0, coalesce(page.header, get(rows, 0)), NULL) AS header",
+        "page.last_keys",
+        "greatest(line_no - 1, 0) AS records_before",
+        "coalesce(page.records, IF(line_no = 0, slice(rows, 2, array_size(rows)), rows)) AS records",
+    ).withColumn("record_count", F.array_size("records"))
+
+
+def _by_file(blocks: DataFrame) -> DataFrame:
+    problem = f"""CASE
+        WHEN size_bytes IS NULL THEN 'download failed'
+        WHEN {_IS_JSON} THEN json_problem
+        WHEN NOT {_IS_CSV} THEN 'unknown export kind'
+        WHEN NOT is_filled THEN 'blank file'
+        WHEN is_unclosed THEN 'unclosed quote'
+        WHEN width > size(header) THEN 'record longer than header' END"""
+    facts = ("json_problem", "is_filled", "is_unclosed", "width", "header")
+    return (
+        blocks.groupBy(*FILE_COLUMNS)
+        .agg(
+            *(F.max(name).alias(name) for name in facts),
+            *(F.sum(name).alias(name) for name in ("size_bytes", "record_count")),
+        )
+        .selectExpr(
+            *FILE_COLUMNS,
+            f"{problem} AS problem",
+            "header",
+            "IF(problem IS NULL, record_count, 0) AS record_count",
+            "size_bytes",
+        )
     )

@@ -65,8 +65,9 @@ def read_as(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return replace_columns(rows, {name: spelled(identifier(name), types[name]) for name in texts})
 
 
-def infer_types(rows: DataFrame) -> dict[str, str]:
-    """The narrowest type that fits all values of each text column, found in one scan."""
-    texts = [name for name, dtype in rows.dtypes if dtype == "string"]
+def infer_types(rows: DataFrame, texts: Sequence[str] | None = None) -> dict[str, str]:
+    """The narrowest type that fits all values of each named text column, or of all, in one scan."""
+    if texts is None:
+        texts = [name for name, dtype in rows.dtypes if dtype == "string"]
     types = [narrowest_type(f"bit_and({fitting_types(identifier(name))})") for name in texts]
     return dict(zip(texts, rows.selectExpr(*types).first())) if texts else {}

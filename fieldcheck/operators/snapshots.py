@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldcheck.functions.quoting import text_array
 from fieldcheck.functions.text import is_filled
+from fieldcheck.operators.exports import EXPORT_KINDS, ParsedFiles
 from fieldcheck.operators.lookup import Lookup
-from fieldcheck.operators.records import named_fields
+from fieldcheck.operators.records import named_fields, normalized
 
 SUBMISSION_SCHEMA = """
     form_id string, instanceid string, household_ref string, file_id bigint, record_no int,
     first_run_ts string, last_run_ts string, runs_seen bigint, vanished boolean,
-    header array<string>, fields array<string>"""
+    fields array<string>"""
 
 _BY_DATASET = "OVER (PARTITION BY dataset ORDER BY run_ts, staged_file_id)"
 _BY_RECORD = "OVER (PARTITION BY dataset, instanceid ORDER BY copy_no)"
@@ -97,33 +95,29 @@ def _states(files: DataFrame, records: DataFrame) -> DataFrame:
     return Lookup(copies, ["staged_file_id"]).attach(states).where("copy_no IS NOT NULL")
 
 
-def merge_submissions(
-    current: DataFrame, files: DataFrame, exported_forms: Sequence[str]
-) -> DataFrame:
-    """Upsert one later run's readable CSV files into a table of ``SUBMISSION_SCHEMA``.
+def merge_submissions(current: DataFrame, files: DataFrame) -> DataFrame:
+    """Upsert one later run's readable CSV files into its forms' rows of ``SUBMISSION_SCHEMA``.
 
-    A submission that its form's export no longer holds stays, marked as vanished. Known and new
-    records meet in a single aggregation, which also settles repeats within the run.
+    A submission that the export no longer holds stays, marked as vanished. Known and new records
+    meet in a single aggregation, which also settles repeats within the run.
     """
-    content = "file_id, record_no, household_ref, header, fields"
+    content = "file_id, record_no, household_ref, fields"
     known = current.selectExpr(
         "form_id",
         "instanceid",
         f"struct(last_run_ts AS run_ts, {content}) AS record",
         "first_run_ts",
         "runs_seen",
-        "vanished",
         "FALSE AS is_new",
     )
     arrived = (
-        named_fields(files, "csv", ["instanceid", "household_id"], ["run_ts", "form_id", "header"])
+        named_fields(files, "csv", ["instanceid", "household_id"], ["run_ts", "form_id"])
         .where(is_filled("instanceid"))
         .selectExpr("*", "nullif(household_id, '') AS household_ref", "_record AS fields")
         .selectExpr(
             "form_id", "instanceid", f"struct(run_ts, {content}) AS record", "TRUE AS is_new"
         )
     )
-    exported = f"array_contains({text_array(exported_forms)}, form_id)"
     return (
         known.unionByName(arrived, allowMissingColumns=True)
         .groupBy("form_id", "instanceid")
@@ -131,8 +125,43 @@ def merge_submissions(
             F.expr("max(record) AS record"),
             F.expr("min(coalesce(first_run_ts, record.run_ts)) AS first_run_ts"),
             F.expr("coalesce(max(runs_seen), 0) + int(bool_or(is_new)) AS runs_seen"),
-            F.expr(f"NOT bool_or(is_new) AND (bool_or(vanished) OR {exported}) AS vanished"),
+            F.expr("NOT bool_or(is_new) AS vanished"),
         )
         .selectExpr("* EXCEPT (record)", "record.*", "record.run_ts AS last_run_ts")
         .select(*current.columns)
     )
+
+
+def reconcile_exports(parsed: ParsedFiles) -> DataFrame:
+    """Per run, form and submission: how many records each export kind has of it, and what follows.
+
+    A count is null if the form has no readable file of that kind in the run. ``status`` is
+    ``no_answers`` if only the list knows the submission, ``partial`` if some export lacks it, and
+    else ``complete``. ``answers_run_ts`` is the last run so far from which its answers can be had.
+    """
+    export = ["run_ts", "form_id"]
+
+    def ids(kinds: str, read_as: str) -> DataFrame:
+        own = parsed.readable().where(f"export_kind IN ({kinds})")
+        return named_fields(own, read_as, ["instanceid"], [*export, "export_kind"]).drop("_record")
+
+    sightings = ids("'csv'", "csv").union(ids("'table', 'list'", "table"))
+    counts = (
+        normalized(sightings, ["instanceid"], "table")
+        .groupBy(*export, "instanceid")
+        .agg(*(F.expr(f"count_if(export_kind = '{kind}') AS in_{kind}") for kind in EXPORT_KINDS))
+        .where("instanceid IS NOT NULL")
+    )
+    kinds = parsed.manifest().where("problem IS NULL").groupBy(*export).agg(
+        F.expr("collect_set(export_kind) AS kinds"), F.expr("sum(record_count) AS records")
+    )
+    so_far = "OVER (PARTITION BY form_id, instanceid ORDER BY run_ts)"
+    return Lookup(kinds, export, "records").attach(counts).selectExpr(
+        *export,
+        "instanceid",
+        *(f"IF(array_contains(kinds, '{k}'), in_{k}, NULL) AS {k}_records" for k in EXPORT_KINDS),
+        """CASE WHEN in_csv + in_table = 0 THEN 'no_answers'
+            WHEN least(csv_records, table_records, list_records) = 0 THEN 'partial'
+            ELSE 'complete' END AS status""",
+        f"max(IF(in_csv + in_table > 0, run_ts, NULL)) {so_far} AS answers_run_ts",
+    )

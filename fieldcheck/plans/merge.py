@@ -1,34 +1,76 @@
-"""The current table of submissions, kept up to date from successive full exports."""
+"""The current table of submissions, kept up to date from successive full exports.
+
+Tables written: ``submissions`` by run, each part with only the forms that its run exported, and
+``merged_files``, which lists every file that was read, with its header.
+"""
 
 from __future__ import annotations
 
-from itertools import groupby
-from operator import itemgetter
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fieldcheck.operators.exports import of_run, readable_files
+from fieldcheck.operators.exports import ParsedFiles, all_runs, of_run, unseen_files
+from fieldcheck.operators.lookup import Lookup
 from fieldcheck.operators.snapshots import SUBMISSION_SCHEMA, merge_submissions
-from fieldcheck.runtime.control import collect_control, control_frame
+from fieldcheck.runtime.control import collect_control, control_frame, union_all
 from fieldcheck.storage.warehouse import Warehouse
 
+_MERGED_SCHEMA = "file_id bigint, run_ts string, form_id string, problem string, header array<string>"
+
+
+def merge_new_files(files: DataFrame, warehouse: Warehouse) -> None:
+    """Merge the CSV files that are new, run by run.
 
-def merge_new_runs(files: DataFrame, warehouse: Warehouse) -> None:
-    """Merge the CSV exports of the runs after the last merged one, oldest first."""
-    merged = warehouse.values("submissions", "as_of")
-    if merged:
-        files = files.where(files.run_ts > merged[-1])
-    exported = readable_files(files, ["csv"]).select("run_ts", "form_id").distinct()
-    current = read_submissions(warehouse)
-    for run_ts, forms in groupby(sorted(collect_control(exported, "exports")), itemgetter(0)):
-        own = readable_files(of_run(files, run_ts), ["csv"])
-        updated = merge_submissions(current, own, [form_id for _, form_id in forms])
-        current = warehouse.write(updated, "submissions", as_of=run_ts)
+    A late file makes its run and all later ones merge again, so their files must still be among
+    ``files``. Files count as merged only when all is done, so a merge that stops is just repeated.
+    """
+    files, merged = files.where("export_kind = 'csv'"), _merged_files(warehouse)
+    (earliest,) = unseen_files(files, merged).selectExpr("min(run_ts)").first()
+    if earliest is None:
+        return
+    is_due = F.col("run_ts") >= earliest
+    if not merged.isEmpty() and not unseen_files(merged.where(is_due), files).isEmpty():
+        raise ValueError(f"the runs from {earliest} on must merge again, but lack some files")
+    parsed = ParsedFiles(files.where(is_due), ["csv"])
+    exported = parsed.manifest().where("problem IS NULL")
+    last_runs = _last_runs(merged.where(~is_due))
+    for run_ts in all_runs(exported):
+        forms = _last_runs(of_run(exported, run_ts))
+        known = _stored(warehouse, {form: last_runs[form] for form in forms if form in last_runs})
+        updated = merge_submissions(known, of_run(parsed.readable(), run_ts))
+        warehouse.write(updated.sortWithinPartitions("form_id"), "submissions", as_of=run_ts)
+        last_runs |= forms
+    warehouse.append(unseen_files(parsed.manifest(), merged), "merged_files")
 
 
 def read_submissions(warehouse: Warehouse) -> DataFrame:
-    """One row per submission ever exported, as of the last merged run."""
-    merged = warehouse.values("submissions", "as_of")
-    if not merged:
-        return control_frame(warehouse.spark, [], SUBMISSION_SCHEMA)
-    return warehouse.read("submissions", as_of=merged[-1])
+    """One row per submission ever exported, with the ``header`` that names its ``fields``."""
+    merged = _merged_files(warehouse)
+    headers = Lookup(merged.select("file_id", "header"), ["file_id"])
+    return headers.attach(_stored(warehouse, _last_runs(merged)))
+
+
+def _merged_files(warehouse: Warehouse) -> DataFrame:
+    merged = warehouse.read_appended("merged_files")
+    return control_frame(warehouse.spark, [], _MERGED_SCHEMA) if merged is None else merged
+
+
+def _last_runs(manifest: DataFrame) -> dict[str, str]:
+    """For each form, the last run in which it has a readable file."""
+    last = manifest.where("problem IS NULL").groupBy("form_id").agg(F.max("run_ts"))
+    return dict(collect_control(last, "forms"))
+
+
+def _stored(warehouse: Warehouse, last_runs: Mapping[str, str]) -> DataFrame:
+    """The submissions of some forms, each as its given run left them."""
+    forms_by_run = defaultdict(list)
+    for form_id, run_ts in last_runs.items():
+        forms_by_run[run_ts].append(form_id)
+    parts = [
+        warehouse.read("submissions", as_of=run_ts).where(F.col("form_id").isin(forms))
+        for run_ts, forms in forms_by_run.items()
+    ]
+    return union_all(parts or [control_frame(warehouse.spark, [], SUBMISSION_SCHEMA)])

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldcheck.operators import columns, manifest, records, routing
-from fieldcheck.operators.exports import latest_run, of_latest_run, of_run, readable_files
+from fieldcheck.operators import columns, manifest, records, routing, snapshots
+from fieldcheck.operators.exports import (
+    ParsedFiles,
+    file_manifest,
+    latest_run,
+    of_latest_run,
+    of_run,
+    readable_files,
+)
 from fieldcheck.operators.normalize import normalize_nulls
-from fieldcheck.plans import ingest, merge
+from fieldcheck.plans import freeze, ingest, merge
 from fieldcheck.queries import DEFAULT_RUN_TS
 from fieldcheck.runtime.control import control_frame
 from fieldcheck.sources import schemas
@@ -72,13 +79,13 @@ def ingest_run_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Log each run's forms by outcome, with the submissions and bytes that it landed."""
-    outcomes = manifest.form_outcomes(manifest.file_manifest(_files(spark, data_dir)))
+    outcomes = manifest.form_outcomes(file_manifest(_files(spark, data_dir)))
     return ingest.log_runs(manifest.run_summaries(outcomes), Warehouse(spark, output_dir))
 
 
 def form_submission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many submissions each form had in each run, which shows a form that stopped growing."""
-    return manifest.submission_counts(manifest.file_manifest(_files(spark, data_dir)))
+    return manifest.submission_counts(file_manifest(_files(spark, data_dir)))
 
 
 def staging_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,10 +100,15 @@ def merge_export_runs(
 ) -> DataFrame:
     """Upsert each run's CSV export into the table of submissions, marking the vanished ones."""
     warehouse = Warehouse(spark, output_dir)
-    merge.merge_new_runs(_files(spark, data_dir), warehouse)
+    merge.merge_new_files(_files(spark, data_dir), warehouse)
     return merge.read_submissions(warehouse).drop("header", "fields")
 
 
+def reconcile_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match submissions across the export kinds, to find the answers that a download lost."""
+    return snapshots.reconcile_exports(ParsedFiles(_files(spark, data_dir)))
+
+
 def dataset_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suite and rule set of every catalog form and staged dataset."""
     project, tables = read_inputs(spark, data_dir, ["configs"], ["forms"])
@@ -108,14 +120,14 @@ def dataset_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def required_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the latest run brought records for every dataset that the project requires."""
     project, tables = read_inputs(spark, data_dir, ["configs"], ["export_files"])
-    received = manifest.file_manifest(of_latest_run(tables["export_files"]))
+    received = file_manifest(of_latest_run(tables["export_files"]))
     arrived = received.where("record_count > 0").selectExpr("form_id AS dataset").distinct()
     return routing.required_arrivals(arrived, project.configs)
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A safe and distinct column name for every CSV header, and which headers are unnamed."""
-    return columns.column_names(_csv_files(spark, data_dir))
+    return columns.column_names(file_manifest(_files(spark, data_dir), ["csv"]))
 
 
 def repair_unnamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,9 +151,16 @@ def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.column_types(_csv_files(spark, data_dir))
 
 
+def freeze_export_schemas(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stage every run in the types of its form's first export, and report how columns drift."""
+    return freeze.stage_frozen(_files(spark, data_dir), Warehouse(spark, output_dir))
+
+
 def expect_columns_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the header of every household export with the questionnaire's columns."""
-    files = readable_files(_files(spark, data_dir).where(HOUSEHOLD_FORMS), ["csv"])
+    files = file_manifest(_files(spark, data_dir).where(HOUSEHOLD_FORMS), ["csv"])
     return columns.compare_headers(files, list(schemas.HOUSEHOLDS))
 
 

@@ -11,7 +11,7 @@ from fieldcheck.sources import schemas
 from fieldcheck.sources.project import read_project
 from fieldcheck.storage.warehouse import Warehouse
 from fieldcheck.streaming import jobs
-from fieldcheck.streaming.replay import replay
+from fieldcheck.streaming.backfill import backfill
 
 INDIVIDUAL_ROW_CHECKS = (
     Check(NOT_NULL, "respondent_id", severity="error"),
@@ -29,14 +29,14 @@ def stream_ingest_exports(
 ) -> DataFrame:
     """Land every export file exactly once, and count what was landed and what set aside."""
     job = jobs.LandExports(Warehouse(spark, output_dir))
-    return replay(job, data_dir, {"export_files": schemas.EXPORT_FILES})
+    return backfill(job, data_dir, {"export_files": schemas.EXPORT_FILES})
 
 
 def stream_dedup_submissions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """One household submission per instance id: whichever arrived first."""
-    return replay(jobs.DropResubmissions(Warehouse(spark, output_dir)), data_dir, _HOUSEHOLDS)
+    return backfill(jobs.DropResubmissions(Warehouse(spark, output_dir)), data_dir, _HOUSEHOLDS)
 
 
 def stream_daily_submissions(
@@ -44,14 +44,14 @@ def stream_daily_submissions(
 ) -> DataFrame:
     """The daily submission trend, with late rows counted toward their own day."""
     job = jobs.DailySubmissions(Warehouse(spark, output_dir))
-    return replay(job, data_dir, _HOUSEHOLDS | _INDIVIDUALS)
+    return backfill(job, data_dir, _HOUSEHOLDS | _INDIVIDUALS)
 
 
 def stream_latest_household(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The current row of every household, and how many submissions it has had."""
-    return replay(jobs.LatestHousehold(Warehouse(spark, output_dir)), data_dir, _HOUSEHOLDS)
+    return backfill(jobs.LatestHousehold(Warehouse(spark, output_dir)), data_dir, _HOUSEHOLDS)
 
 
 def stream_enumerator_daily(
@@ -59,7 +59,7 @@ def stream_enumerator_daily(
 ) -> DataFrame:
     """Each enumerator's visits and position coverage per day, without resent visits."""
     job = jobs.EnumeratorDays(Warehouse(spark, output_dir))
-    return replay(job, data_dir, {"visits": schemas.VISITS})
+    return backfill(job, data_dir, {"visits": schemas.VISITS})
 
 
 def stream_clean_validate(
@@ -70,7 +70,7 @@ def stream_clean_validate(
     job = jobs.CheckAndClean(
         Warehouse(spark, output_dir), INDIVIDUAL_ROW_CHECKS, rules, schemas.CLEANED_INDIVIDUALS
     )
-    cleaned = replay(job, data_dir, _INDIVIDUALS)
+    cleaned = backfill(job, data_dir, _INDIVIDUALS)
     return cleaned.select(*schemas.INDIVIDUALS, "failure_count", "validation_severity")
 
 
@@ -81,7 +81,7 @@ def stream_suite_verdicts(
     checks = read_project(spark, data_dir, "suites").checks("individual_suite")
     if checks:
         job = jobs.RunningVerdicts(Warehouse(spark, output_dir), checks, schemas.INDIVIDUALS)
-        verdicts = replay(job, data_dir, _INDIVIDUALS)
+        verdicts = backfill(job, data_dir, _INDIVIDUALS)
     else:
         verdicts = control_frame(spark, [], RESULT_SCHEMA)
     return verdicts.selectExpr(

@@ -1,4 +1,4 @@
-"""Plain files as they lie on storage: downloaded exports, and datasets kept as CSV."""
+"""Datasets that are kept as CSV files."""
 
 from __future__ import annotations
 
@@ -6,10 +6,8 @@ from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldcheck.functions.text import CSV_NULL_TOKENS
-from fieldcheck.operators.exports import EXPORT_KINDS
 from fieldcheck.operators.normalize import infer_types, read_as, tokens_as_null
 from fieldcheck.runtime.concurrency import for_each
 from fieldcheck.storage.folder import Folder
@@ -19,34 +17,12 @@ CSV_OPTIONS = {
     "header": True,
     "multiLine": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
-def read_export_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files at ``root/<run_ts>/<form_id>/<export_kind>/*``, as a table of export files.
-
-    Where ingest asks for a form's first file, it means the one with the lowest number in its
-    name. The rest of ``file_id`` is a hash of the path, so ids stay put when other files arrive.
-    """
-
-    def level(from_end: int) -> str:
-        # Spark applies filters on the path while listing, so other runs' files are never opened.
-        return f"url_decode(replace(split_part(_metadata.file_path, '/', -{from_end}), '+', '%2B'))"
-
-    number = f"bigint('0' || regexp_extract({level(1)}, '([0-9]{{1,6}})[^0-9]*$'))"
-    path_hash = "xxhash64(substring_index(_metadata.file_path, '/', -4))"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.selectExpr(
-        f"shiftleft({number}, 43) + shiftrightunsigned({path_hash}, 21) AS file_id",
-        f"{level(4)} AS run_ts",
-        f"{level(3)} AS form_id",
-        f"{level(2)} AS export_kind",
-        "make_valid_utf8(string(content)) AS body",
-    ).where(F.col("export_kind").isin(*EXPORT_KINDS))
-
-
 def read_csv_dataset(
     spark: SparkSession, path: str, types: Mapping[str, str] | None = None
 ) -> DataFrame:

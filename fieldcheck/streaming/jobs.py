@@ -1,7 +1,7 @@
 """The streaming jobs. Each keeps its progress in the warehouse and resumes from there.
 
 None of them sets a watermark: tablets come online weeks late, and their rows must still count.
-Jobs that remember ids therefore keep one state entry per id, and want the RocksDB state store.
+Jobs that remember ids therefore keep one state entry per id, by default in RocksDB.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from fieldcheck.functions.text import fold
 from fieldcheck.operators import monitoring
 from fieldcheck.operators.checks import Check
 from fieldcheck.operators.cleaning import Cleaning
-from fieldcheck.operators.exports import FILE_COLUMNS, parse_files, rejected_files
+from fieldcheck.operators.exports import FILE_COLUMNS, ParsedFiles
 from fieldcheck.operators.normalize import read_as, unsigned_zeros
 from fieldcheck.operators.rules import Rule
 from fieldcheck.operators.validation import Suite
@@ -27,6 +27,7 @@ from fieldcheck.runtime.control import control_frame, labelled, union_all
 from fieldcheck.runtime.partitions import spread
 from fieldcheck.sources.schemas import ddl
 from fieldcheck.storage.warehouse import Warehouse
+from fieldcheck.streaming.settings import ROCKSDB, changed_settings, stream_settings
 from fieldcheck.streaming.sinks import AppendTable, UpsertTable
 
 _SALTS = 256
@@ -52,19 +53,32 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
-    def start(self, streams: Mapping[str, DataFrame], every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or go on at an interval like ``5 minutes``."""
+    def start(
+        self,
+        streams: Mapping[str, DataFrame],
+        every: str | None = None,
+        *,
+        state_store: str = ROCKSDB,
+        state_partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Process what has arrived and stop, or go on at an interval like ``5 minutes``.
+
+        Spark keeps the state store and the number of its partitions from a job's first start for
+        good, so choose them for the size that the data will reach. The number defaults to the
+        session's shuffle partitions.
+        """
+        progress = self.warehouse.folder.path(f"stream_progress/{self.name}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(**streams)
             .writeStream.outputMode(self.output_mode)
-            .option(
-                "checkpointLocation", self.warehouse.folder.path(f"stream_progress/{self.name}")
-            )
+            .option("checkpointLocation", progress)
             .trigger(**trigger)
             .foreachBatch(self.store)
-            .start()
         )
+        settings = stream_settings(progress, state_store, state_partitions)
+        with changed_settings(self.warehouse.spark, settings):
+            return writer.start()
 
     @abstractmethod
     def transform(self, **streams: DataFrame) -> DataFrame:
@@ -107,21 +121,18 @@ class LandExports(StreamJob):
         return export_files
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_files(batch).withColumn("body", F.expr("IF(problem IS NULL, NULL, body)"))
-        readable = parsed.persist().where("problem IS NULL")
-        records = readable.selectExpr(
-            *FILE_COLUMNS, "header", "posexplode(records) AS (place, fields)"
-        ).selectExpr(*FILE_COLUMNS, "place + 1 AS record_no", "header", "fields")
-        files = readable.selectExpr(*FILE_COLUMNS, "size(records) AS record_count")
-        try:
-            together(
-                batch.sparkSession,
-                lambda: self.records.write(records, batch_id),
-                lambda: self.files.write(files, batch_id),
-                lambda: self.quarantine.write(rejected_files(parsed), batch_id),
-            )
-        finally:
-            parsed.unpersist()
+        parsed = ParsedFiles(batch)
+        records = parsed.readable().selectExpr("*", "posexplode(records) AS (place, fields)")
+        records = records.selectExpr(
+            *FILE_COLUMNS, "records_before + place + 1 AS record_no", "header", "fields"
+        )
+        files = parsed.manifest().where("problem IS NULL").select(*FILE_COLUMNS, "record_count")
+        together(
+            batch.sparkSession,
+            lambda: self.records.write(records, batch_id),
+            lambda: self.files.write(files, batch_id),
+            lambda: self.quarantine.write(parsed.rejected(), batch_id),
+        )
 
     def result(self) -> DataFrame:
         """The rows of the three tables, counted by run, form and export kind."""

@@ -1,5 +1,6 @@
 """The ingest queries against files read in plain Python."""
 
+from collections import Counter, defaultdict
 from itertools import zip_longest
 
 from fieldcheck.queries import ingest
@@ -264,3 +265,46 @@ def test_pages_of_any_form_are_flattened_into_cells(spark, data_dir):
                 for source, record in records
             ]
     assert_rows(ingest.flatten_export_pages(spark, data_dir), expected)
+
+
+def test_submissions_are_matched_across_export_kinds(spark, data_dir):
+    kinds = ("csv", "table", "list")
+    files = [file for file in exports.files(data_dir) if file["records"] is not None]
+    present = {(file["run_ts"], file["form_id"], file["export_kind"]) for file in files}
+    seen = defaultdict(Counter)
+    for file, record in numbered_records(files):
+        fields = zip(file["header"], record) if file["header"] else sorted(record.items())
+        if instanceid := exports.json_text(field_named("instanceid", fields)):
+            seen[file["run_ts"], file["form_id"], instanceid][file["export_kind"]] += 1
+    expected, answered = [], {}
+    for (run_ts, *submission), own in sorted(seen.items()):
+        counts = [own[k] if (run_ts, submission[0], k) in present else None for k in kinds]
+        status = "no_answers" if set(own) == {"list"} else "partial" if 0 in counts else "complete"
+        if status != "no_answers":
+            answered[tuple(submission)] = run_ts
+        expected.append((run_ts, *submission, *counts, status, answered.get(tuple(submission))))
+    assert_rows(ingest.reconcile_submissions(spark, data_dir), expected)
+
+
+def test_columns_drift_from_the_schema_of_the_first_export(spark, data_dir):
+    def fits(text, dtype):
+        own = values.inferred_type([text])
+        return dtype in (None, "string", own) or (own, dtype) == ("bigint", "double")
+
+    by_run = defaultdict(lambda: defaultdict(list))
+    for column in exports.csv_columns(data_dir):
+        name = column["original_name"]
+        if column["header"].index(name) + 1 == column["position"]:
+            texts = filter(exports.csv_text, column["cells"])
+            by_run[column["form_id"], column["run_ts"]][name] += texts
+    expected, schemas = [], {}
+    for (form_id, run_ts), own in sorted(by_run.items()):
+        types = {name: values.inferred_type(texts) for name, texts in own.items()}
+        frozen = schemas.setdefault(form_id, types)
+        for name in frozen | types:
+            texts, dtype = own.get(name, []), frozen.get(name)
+            observed, staged = types[name] if texts else None, sum(fits(t, dtype) for t in texts)
+            drift = "same" if observed in (None, dtype) else "retyped"
+            drift = "added" if dtype is None else drift if name in types else "dropped"
+            expected.append((form_id, run_ts, name, dtype, observed, drift, staged, len(texts) - staged))
+    assert_rows(ingest.freeze_export_schemas(spark, data_dir), expected)

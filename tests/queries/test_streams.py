@@ -1,4 +1,4 @@
-"""Streams, restarted after every batch, against the same work done at once in plain Python."""
+"""Streams in several batches, against the same work done at once in plain Python."""
 
 from fieldcheck.queries import streams
 from fieldcheck.storage.warehouse import Warehouse

@@ -2,19 +2,46 @@
 
 import json
 import random
+from collections import namedtuple
 
-from fieldcheck.operators import columns
-from fieldcheck.operators.exports import parse_files, readable_files
+import pytest
+
+from fieldcheck.operators import columns, exports
+from fieldcheck.operators.exports import ParsedFiles, file_manifest, readable_files
 from fieldcheck.operators.layouts import HeaderOptions
-from fieldcheck.plans import ingest
-from fieldcheck.sources.folders import read_export_folder
+from fieldcheck.operators.records import flatten_cells, typed_records
+from fieldcheck.plans import freeze, ingest, merge
+from fieldcheck.sources import downloads
+from fieldcheck.sources.downloads import list_export_folder, read_export_folder
 from tests.helpers import assert_rows, export_files, frame
 from tests.plain.exports import read_csv
+from tests.plain.tables import grouped
+
+File = namedtuple("File", "problem header records")
 
 
 def parsed(spark, kind, bodies):
-    files = export_files(spark, [("r1", "form", kind, body) for body in bodies])
-    return parse_files(files).select("problem", "header", "records").collect()
+    return whole_files(export_files(spark, [("r1", "form", kind, body) for body in bodies]))
+
+
+def whole_files(files):
+    """Each file's problem, header and records, by id, put together from its blocks."""
+    found = ParsedFiles(files)
+    whole = {file.file_id: (file.problem, file.header, []) for file in found.manifest().collect()}
+    for block in found.readable().sort("records_before", "records").collect():
+        assert block.records_before == len(whole[block.file_id][2]) or not block.records
+        whole[block.file_id][2].extend(block.records or [])
+    return [File(*whole[file_id]) for file_id in sorted(whole)]
+
+
+def random_csv_texts(seed, count, longest):
+    chance = random.Random(seed)
+    pieces = ['"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é🙂", " ", "\ufeff"]
+    return [
+        chance.choice(["", "h,h,h,h\n"])
+        + "".join(chance.choices(pieces, k=chance.randint(0, longest)))
+        for _ in range(count)
+    ]
 
 
 def catalog(spark, *form_ids):
@@ -22,12 +49,7 @@ def catalog(spark, *form_ids):
 
 
 def test_random_csv_texts_parse_as_they_do_character_by_character(spark):
-    chance = random.Random(3)
-    pieces = ['"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é🙂", " ", "\ufeff"]
-    bodies = [
-        chance.choice(["", "h,h,h,h\n"]) + "".join(chance.choices(pieces, k=chance.randint(0, 12)))
-        for _ in range(5000)
-    ]
+    bodies = random_csv_texts(3, 5000, 12)
     found = [
         None if problem else [header, *rest]
         for problem, header, rest in parsed(spark, "csv", bodies)
@@ -35,6 +57,35 @@ def test_random_csv_texts_parse_as_they_do_character_by_character(spark):
     assert found == list(map(read_csv, bodies))
 
 
+def test_csv_texts_parse_alike_wherever_blocks_end(spark, monkeypatch):
+    monkeypatch.setattr(exports, "LINES_PER_BLOCK", 2)
+    bodies = random_csv_texts(4, 3000, 40)
+    found = [None if f.problem else [f.header, *f.records] for f in parsed(spark, "csv", bodies)]
+    assert found == list(map(read_csv, bodies))
+
+
+def test_streamed_files_arrive_in_parts_that_keep_every_byte_and_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(downloads, "PART_BYTES", 6)
+    monkeypatch.setattr(exports, "LINES_PER_BLOCK", 2)
+    long = "\ufeffa,b\r\n" + "".join(f'{no},"x\n\n""{no}\n"\n\n' for no in range(300)) + "last"
+    bodies = [long, *filter(None, random_csv_texts(5, 120, 40))]
+    (folder := tmp_path / "r1" / "form" / "csv").mkdir(parents=True)
+    for number, body in enumerate(bodies):
+        (folder / f"{number}.csv").write_bytes(body.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1500)
+    spark.conf.set("spark.sql.files.openCostInBytes", 1)
+    try:
+        files = read_export_folder(spark, str(tmp_path)).checkpoint()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    parts = grouped(files.sort("file_id", "first_line").collect(), lambda part: part.file_id)
+    assert ["".join(part.body for part in own) for own in parts.values()] == bodies
+    assert max(len(part.body) for own in parts.values() for part in own) < 100
+    found = [None if f.problem else [f.header, *f.records] for f in whole_files(files)]
+    assert found == list(map(read_csv, bodies))
+
+
 def test_huge_csv_fields_and_files_are_read_whole(spark):
     field = 'a"\n,' * 300_000
     quoted = '"' + field.replace('"', '""') + '"'
@@ -57,7 +108,7 @@ def test_unreadable_files_say_why(spark):
         ("xml", "<a/>"): "unknown export kind",
     }
     files = export_files(spark, [("r1", "form", *case) for case in cases])
-    assert [row.problem for row in parse_files(files).collect()] == list(cases.values())
+    assert [row.problem for row in file_manifest(files).sort("file_id").collect()] == list(cases.values())
 
 
 def test_json_leaves_keep_the_text_they_were_written_in(spark):
@@ -70,6 +121,14 @@ def test_json_leaves_keep_the_text_they_were_written_in(spark):
     ]
 
 
+def test_a_slash_inside_a_json_key_is_no_group_prefix(spark):
+    records = [{"a/household_id": 5, "household_id": 7}, {"a": {"household_id": 8}}]
+    pages = readable_files(export_files(spark, [("r1", "f", "table", json.dumps({"value": records}))]))
+    assert_rows(typed_records(pages, "table", {"household_id": "int"}), [(1, 1, 7), (1, 2, 8)])
+    cells = flatten_cells(pages).where("path = 'a/household_id'")
+    assert_rows(cells.select("record_no", "cell_value"), [(1, "5"), (2, "8")])
+
+
 def test_columns_exactly_at_their_threshold_stay(spark):
     filled = (1, 2, 4, 5)
     lines = [",".join("x" if no < count else " " for count in filled) for no in range(100)]
@@ -128,19 +187,21 @@ def test_the_raw_archive_gains_each_run_once(spark, warehouse):
     files = export_files(spark, [("r1", "old", "csv", "a"), ("r2", "new", "csv", "é")])
     for known in (files.where("run_ts = 'r1'"), files, files):
         ingest.mirror_raw_files(known, warehouse)
-    assert_rows(warehouse.read_across("raw_archive", ["through"]).drop("through"), files.collect())
+    assert_rows(warehouse.read_appended("raw_archive"), files.collect())
     assert_rows(ingest.raw_catalog(warehouse), [("old", 1, "r1", 0, 0), ("new", 1, "r2", 1, 2)])
 
 
 def test_csv_taken_as_exported_quarantines_other_headers(spark, warehouse):
     bodies = ['"cut off', "A,b.c,a\n1,2,3", "a,d\n4,5", "A,b.c,a\n6"]
-    files = export_files(spark, [("r1", "form", "csv", body) for body in bodies])
+    others = [("r1", "form", "list", "[]"), ("r1", "form", "table", "<html>")]
+    files = export_files(spark, [*(("r1", "form", "csv", body) for body in bodies), *others])
     ingest.ingest_csv_as_exported(files, warehouse, "r1")
     staged = ingest.read_staging(warehouse)["form"]
     assert staged.columns == ["a", "b.c"]
     assert_rows(staged, [("1", "2"), ("6", None)])
     reasons = warehouse.read("quarantine", run_ts="r1").select("file_id", "reason")
-    assert_rows(reasons, [(1, "unclosed quote"), (3, "header differs from the first file")])
+    other_header = (3, "header differs from the first file")
+    assert_rows(reasons, [(1, "unclosed quote"), other_header, (6, "not valid JSON")])
 
 
 def test_a_download_folder_reads_as_export_files_in_page_order(spark, tmp_path):
@@ -150,4 +211,70 @@ def test_a_download_folder_reads_as_export_files_in_page_order(spark, tmp_path):
         (folder / name).write_bytes(content)
     files = read_export_folder(spark, str(tmp_path)).sort("file_id").drop("file_id")
     source = ("2025-01-01_00-00-00", "wells + 100% é", "csv")
-    assert list(map(tuple, files.collect())) == [(*source, "a\n2"), (*source, "a\n\ufffd")]
+    assert list(map(tuple, files.collect())) == [(*source, "a\n2", 0), (*source, "a\n\ufffd", 0)]
+
+
+def test_pages_are_ordered_by_their_whole_number(spark, tmp_path):
+    numbers = ["", "1", "999999", "1000000", "20250101235959", "20250102000000"]
+    (folder := tmp_path / "r1" / "wells" / "list").mkdir(parents=True)
+    for number in numbers:
+        (folder / f"page-{number}.json").write_text(f"[{number}]")
+    files = read_export_folder(spark, str(tmp_path), "r1").sort("file_id")
+    assert [file.body for file in files.collect()] == [f"[{number}]" for number in numbers]
+    assert_rows(list_export_folder(spark, str(tmp_path)), [file[:4] for file in files.collect()])
+    assert read_export_folder(spark, str(tmp_path), "r2").isEmpty()
+
+
+def test_a_filtered_repeat_keeps_what_is_on_record_of_the_other_forms(spark, warehouse):
+    first = [("r1", "a", "csv", "x\n1"), ("r1", "a", "list", None), ("r1", "b", "csv", '"cut off')]
+    mended, forms = [*first[:2], ("r1", "b", "csv", "x\n1\n2")], catalog(spark, "a", "b")
+    ingest.ingest_forms(forms, export_files(spark, first), warehouse, "r1")
+    ingest.ingest_forms(forms, export_files(spark, mended), warehouse, "r1", "b")
+    assert_rows(warehouse.read_across("archive", ["run_ts"]).drop("file_id"), mended)
+    assert_rows(warehouse.read("quarantine", run_ts="r1").select("file_id"), [(2,)])
+    assert_rows(warehouse.read("file_manifest", run_ts="r1").select("record_count"), [(1,), (0,), (2,)])
+    summary = warehouse.journal("ingest_runs").last
+    assert (summary["forms_successful"], summary["total_submissions"]) == (2, 3)
+
+
+def test_late_files_reach_the_archive_and_the_merge(spark, warehouse):
+    early = [("r1", "a", "csv", "instanceid\nu1"), ("r2", "a", "csv", "instanceid\nu2")]
+    late = [("r1", "a", "csv", "n,instanceid\n7,u2\n8,u3"), ("r1", "b", "csv", "instanceid\nu4")]
+    everything = export_files(spark, [*early, *late, ("r3", "c", "csv", "instanceid\nu5")])
+    for files in (export_files(spark, early), everything, everything):
+        ingest.mirror_raw_files(files, warehouse)
+        merge.merge_new_files(files, warehouse)
+    assert_rows(warehouse.read_appended("raw_archive"), everything.collect())
+    shown = ("instanceid", "first_run_ts", "last_run_ts", "runs_seen", "vanished", "header")
+    expected = [
+        ("u1", "r1", "r1", 1, True, ["instanceid"]),
+        ("u2", "r1", "r2", 2, False, ["instanceid"]),
+        ("u3", "r1", "r1", 1, True, ["n", "instanceid"]),
+        ("u4", "r1", "r1", 1, False, ["instanceid"]),
+        ("u5", "r3", "r3", 1, False, ["instanceid"]),
+    ]
+    assert_rows(merge.read_submissions(warehouse).select(*shown), expected)
+    assert_rows(warehouse.read("submissions", as_of="r3").select("form_id"), [("c",)])
+    lone_late_file = everything.where("file_id = 1").withColumn("file_id", everything.file_id + 9)
+    with pytest.raises(ValueError, match="must merge again"):
+        merge.merge_new_files(lone_late_file, warehouse)
+
+
+def test_later_runs_are_staged_in_the_types_of_the_first(spark, warehouse):
+    bodies = {"r1": "n,ok,gone\n1,true,x", "r2": "ok,n,N\nFALSE, +2 ,a\n true,3.0,b", "r3": '"cut'}
+    files = export_files(spark, [(run_ts, "f", "csv", body) for run_ts, body in bodies.items()])
+    for run_ts in ("r1", "r2", "r2", "r3"):
+        report = freeze.stage_frozen(exports.of_run(files, run_ts), warehouse)
+    expected = [
+        ("n", "bigint", "double", "retyped", 1, 1),
+        ("ok", "boolean", "string", "retyped", 1, 1),
+        ("gone", "string", None, "dropped", 0, 0),
+        ("N", None, "string", "added", 2, 0),
+    ]
+    assert_rows(report.where("run_ts != 'r1'").drop("form_id", "run_ts"), expected)
+    assert report.count() == 7 and warehouse.read_appended("frozen_schemas").count() == 3
+    records = [("r1", 1, True, "x", None), ("r2", 2, False, None, "a"), ("r2", None, None, None, "b")]
+    assert_rows(warehouse.read("typed_records", form="f"), records)
+    rejected = warehouse.read("rejected_values").select("file_id", "record_no", "column_name", "value")
+    assert_rows(rejected, [(2, 2, "n", "3.0"), (2, 2, "ok", " true")])
+    assert_rows(warehouse.read("typed_quarantine").select("file_id", "reason"), [(3, "unclosed quote")])

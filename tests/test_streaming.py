@@ -1,15 +1,16 @@
 """Exactly-once behaviour of the streaming jobs, on made-up rows."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fieldcheck.queries import streams
 from fieldcheck.sources.schemas import ddl
-from fieldcheck.streaming import replay
+from fieldcheck.streaming.backfill import backfill, read_inbox
 from fieldcheck.streaming.jobs import DropResubmissions, LatestHousehold
+from fieldcheck.streaming.settings import ON_HEAP, changed_settings
 from fieldcheck.streaming.sinks import UpsertTable
 from tests.helpers import assert_rows, frame
-from tests.plain.tables import load
 
 SCHEMA = {
     "household_id": "bigint",
@@ -40,7 +41,7 @@ def test_a_batch_stored_but_not_acknowledged_counts_once(
     def deliver(job, rows):
         inbox = str(tmp_path / "inbox")
         frame(spark, ddl(SCHEMA), rows).write.mode("append").parquet(inbox)
-        job.start({"households": replay.read_inbox(spark, inbox, SCHEMA)}).awaitTermination()
+        job.start({"households": read_inbox(spark, inbox, SCHEMA)}).awaitTermination()
 
     deliver(kind(warehouse), [NEW])
     with pytest.raises(StreamingQueryException, match="power cut"):
@@ -58,7 +59,7 @@ def test_upserts_read_the_same_before_and_after_a_snapshot(spark, warehouse):
     assert len(warehouse.values("current_snapshots", "batch")) == 2
 
 
-def test_a_repeated_replay_adds_nothing_and_leaves_the_session_as_it_was(
+def test_a_repeated_backfill_adds_nothing_and_leaves_the_session_as_it_was(
     spark, small_dir, tmp_path
 ):
     settings = spark.conf.getAll
@@ -68,18 +69,55 @@ def test_a_repeated_replay_adds_nothing_and_leaves_the_session_as_it_was(
     assert spark.conf.getAll == settings
 
 
-def test_large_state_moves_off_the_heap(spark, small_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(replay, "_INPUT_BYTES_PER_HEAP_STORE", 1)
-    kept = streams.stream_dedup_submissions(spark, small_dir, str(tmp_path))
-    ids = {(row["instanceid"],) for row in load(small_dir, "households").rows}
-    assert_rows(kept.select("instanceid"), ids)
-    assert list(tmp_path.rglob("*.changelog"))
+@pytest.mark.parametrize(
+    ("settings", "suffix", "partitions"),
+    [({}, "changelog", 8), ({"state_store": ON_HEAP, "state_partitions": 2}, "delta", 2)],
+)
+def test_state_follows_the_parameters_however_small_the_input(
+    spark, warehouse, tmp_path, settings, suffix, partitions
+):
+    frame(spark, ddl(SCHEMA), [NEW]).write.parquet(inbox := str(tmp_path / "inbox"))
+    stream = read_inbox(spark, inbox, SCHEMA)
+    LatestHousehold(warehouse).start({"households": stream}, **settings).awaitTermination()
+    assert len(list(tmp_path.rglob(f"1.{suffix}"))) == partitions
+
+
+def test_a_partitioned_table_may_gain_partitions(spark, warehouse, tmp_path):
+    def append_and_backfill(rows):
+        writer = frame(spark, ddl(SCHEMA), rows).write.mode("append").partitionBy("instanceid")
+        writer.parquet(str(tmp_path / "a b" / "households.parquet"))
+        return backfill(LatestHousehold(warehouse), str(tmp_path / "a b"), {"households": SCHEMA})
 
+    append_and_backfill([NEW])
+    latest = append_and_backfill([LATE, (2, None, "50% [other]", None, 3)])
+    assert_rows(latest.select("instanceid", "submissions"), [("new", 2), ("50% [other]", 1)])
 
-def test_a_table_of_many_files_streams_from_where_it_lies(spark, warehouse, tmp_path):
-    rows = frame(spark, ddl(SCHEMA), [NEW, LATE, (2, None, "other", None, 3)])
-    rows.write.partitionBy("instanceid").parquet(str(tmp_path / "households.parquet"))
-    latest = replay.replay(LatestHousehold(warehouse), str(tmp_path), {"households": SCHEMA})
-    assert_rows(latest.select("instanceid", "submissions"), [("new", 2), ("other", 1)])
-    assert len(warehouse.values(LatestHousehold.name, "batch")) == 3
-    assert not warehouse.folder.exists("inbox")
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_ingest_exports,
+        streams.stream_dedup_submissions,
+        streams.stream_daily_submissions,
+        streams.stream_latest_household,
+        streams.stream_enumerator_daily,
+        streams.stream_clean_validate,
+        streams.stream_suite_verdicts,
+    ],
+)
+def test_tables_that_grow_from_one_file_to_four_lose_nothing(spark, small_dir, tmp_path, query):
+    data = tmp_path / "data"
+    data.mkdir()
+    for settings in ("expectations", "cleaning_rules"):
+        pq.write_table(pq.read_table(f"{small_dir}/{settings}.parquet"), data / f"{settings}.parquet")
+    for arrivals in ([0], [1], [2, 3]):
+        for name in ("households", "individuals", "visits", "export_files"):
+            rows = pq.read_table(f"{small_dir}/{name}.parquet")[: 40 if "files" in name else 400]
+            (folder := data / f"{name}.parquet").mkdir(exist_ok=True)
+            for no in arrivals:
+                pq.write_table(rows[no::4], folder / f"{no}.parquet")
+        with changed_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            resumed, fresh = query(spark, str(data), str(tmp_path / "kept")), query(spark, str(data))
+        compared = ["instanceid"] if query is streams.stream_dedup_submissions else fresh.columns
+        assert_rows(resumed.select(compared), fresh.select(compared).collect())
+    assert len(list(tmp_path.glob("kept/stream_progress/*/commits/[0-9]*"))) > 6
