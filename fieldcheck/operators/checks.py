@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from fieldcheck.functions import parsing
 from fieldcheck.functions.quoting import identifier, typed
@@ -87,6 +88,30 @@ class Check:
             return "missing_column"
         return None
 
+    def evidence(self, result: Mapping[str, Any], columns: Sequence[str]) -> dict[str, Any]:
+        """What the check expected and found, so that a stored result explains itself."""
+        kind, outcome, found = self.expectation_type, result["outcome"], {}
+        if kind == BETWEEN:
+            found.update(min_value=self.min_value, max_value=self.max_value)
+        elif kind == IN_SET:
+            found["expected_list"] = _listed(self.value_set)
+        elif kind in (COMPOUND_UNIQUE, COLUMNS_MATCH):
+            found["expected_list"] = _listed(self.column_list)
+        if kind == COLUMNS_MATCH:
+            found["observed_columns"] = _listed(columns)
+        elif outcome in ("passed", "failed"):
+            counts = {"conforming_count": result["conforming"], "total_count": result["judged"]}
+            found.update(counts, required_rate=self.required_rate)
+        elif outcome == "missing_column":
+            checked = self.column_list if kind == COMPOUND_UNIQUE else self.columns
+            missing = found["missing_columns"] = _listed(c for c in checked if c not in columns)
+            found["error_text"] = "No column is named" if missing is None else (
+                f"Column {missing} not found"
+            )
+        elif outcome == "error":
+            found["error_text"] = f"Column {self.column_name} holds values that are not numbers"
+        return found
+
     def judges(self) -> str:
         """Whether a row is in the divisor of the rate: range and set checks pass over nulls."""
         if self.expectation_type in (BETWEEN, IN_SET):
@@ -114,6 +139,11 @@ class Check:
         return f"{cell} IS NOT NULL AND {_as_number(cell, types[self.column_name])} IS NULL"
 
 
+def _listed(members: Iterable[str | None]) -> str | None:
+    present = [member for member in members if member is not None]
+    return ", ".join(present) if present else None
+
+
 def _as_number(cell: str, dtype: str) -> str:
     if dtype == "string":
         return parsing.number(cell)

@@ -36,15 +36,19 @@ GATE_SCHEMA = """
 
 @dataclass(frozen=True)
 class Score:
-    """How a dataset did under its suite. ``error`` is set if it could not be validated at all."""
+    """How a dataset did under its suite.
+
+    ``error`` is set if it could not be validated at all. Nothing is known then, so all counts and
+    rates are None.
+    """
 
     dataset: str
     suite: str
-    total_checks: int = 0
-    passed_checks: int = 0
-    critical_failures: int = 0
-    warning_failures: int = 0
-    broken_checks: int = 0
+    total_checks: int | None = None
+    passed_checks: int | None = None
+    critical_failures: int | None = None
+    warning_failures: int | None = None
+    broken_checks: int | None = None
     failed_rows: int | None = None
     error: str | None = None
 
@@ -71,16 +75,16 @@ class Score:
         )
 
     @property
-    def failed_checks(self) -> int:
-        return self.total_checks - self.passed_checks
+    def failed_checks(self) -> int | None:
+        return None if self.error else self.total_checks - self.passed_checks
 
     @property
-    def pass_rate(self) -> float:
-        return 100 * self.passed_checks / self.total_checks if self.total_checks else 0.0
+    def pass_rate(self) -> float | None:
+        return None if self.error else 100 * self.passed_checks / (self.total_checks or 1)
 
     @property
     def meets_target(self) -> bool:
-        return self.pass_rate >= TARGET_PASS_RATE
+        return not self.error and self.pass_rate >= TARGET_PASS_RATE
 
     @property
     def success(self) -> bool:
@@ -110,7 +114,7 @@ class Gate:
 
     @property
     def critical_datasets(self) -> int:
-        return sum(score.critical_failures > 0 for score in self.scores)
+        return sum(bool(score.critical_failures) for score in self.scores)
 
     @property
     def dataset_pass_rate(self) -> float:

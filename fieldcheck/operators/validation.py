@@ -14,8 +14,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldcheck.functions.quoting import any_of, array, identifier, literal, struct, typed
-from fieldcheck.operators.checks import Check
+from fieldcheck.functions.parsing import as_text
+from fieldcheck.functions.quoting import (
+    any_of,
+    array,
+    identifier,
+    literal,
+    struct,
+    typed,
+    working_name,
+)
+from fieldcheck.operators.checks import BETWEEN, IN_SET, UNIQUE, Check
 from fieldcheck.operators.lookup import Lookup
 from fieldcheck.runtime.concurrency import for_each
 from fieldcheck.runtime.control import collect_control, control_frame, union_all
@@ -23,11 +32,21 @@ from fieldcheck.runtime.control import collect_control, control_frame, union_all
 ADMIN_COLUMNS = ("instanceid", "submittername")
 ADMIN_PLACEHOLDER = "NOT_AVAILABLE"
 FLAG_COLUMNS = ("validation_failures", "validation_severity", "failure_count")
+TIME_COLUMN = "validation_timestamp"
 
 RESULT_SCHEMA = """
     check_no int, expectation_id bigint, expectation_type string, column_name string,
     severity string, mostly double, outcome string, success boolean, observed_rate double,
     flagged_rows bigint, total_rows bigint, judged bigint, conforming bigint"""
+EVIDENCE_SCHEMA = """
+    expected_list string, observed_columns string, min_value double, max_value double,
+    missing_columns string, conforming_count bigint, total_count bigint, required_rate double,
+    error_text string"""
+OFFENCE_SCHEMA = """
+    expectation_id bigint, column_name string, reason string, value_text string,
+    value_number double, occurrences bigint, success boolean"""
+
+_OFFENCES = {IN_SET: "not_in_set", BETWEEN: "out_of_range", UNIQUE: "repeated"}
 
 # A check's rate is conforming / judged. It flags the violating rows if it fails, and breaks if it
 # meets an unreadable one.
@@ -54,6 +73,7 @@ class Suite:
         self.keys: list[Key] = list(
             dict.fromkeys(check.columns for check in self.measured.values() if check.is_uniqueness)
         )
+        self._copies = {key: working_name("copies") for key in self.keys}
 
     def scan_tallies(self) -> str:
         """An aggregate with every check's tallies, taking all keys to be distinct."""
@@ -115,16 +135,21 @@ class Suite:
         rows: DataFrame,
         by: Sequence[str] = (),
         repeats: Mapping[Key, Lookup] | None = None,
+        scanned: DataFrame | None = None,
     ) -> DataFrame:
-        """The verdicts on the rows, or on each group of them as if it were the whole dataset."""
+        """The verdicts on the rows, or on each group of them as if it were the whole dataset.
+
+        A caller that has computed ``scan_tallies`` as ``tallies`` in a scan of its own passes that.
+        """
         if not self.checks:
             groups = "".join(f"{name} {dict(rows.dtypes)[name]}," for name in by)
             return control_frame(rows.sparkSession, [], groups + RESULT_SCHEMA)
-        scanned = rows.groupBy(*by).agg(F.expr(f"{self.scan_tallies()} AS tallies"))
+        if scanned is None:
+            scanned = rows.groupBy(*by).agg(F.expr(f"{self.scan_tallies()} AS tallies"))
         parts = [scanned.selectExpr(*by, "inline(tallies)")]
         for key in self.keys:
             repeated = repeats[key].table if repeats else self._repeated(rows, key, by)
-            copies = self._copies(key)
+            copies = self._copies[key]
             surplus = self.key_tallies(key, conforming=f"1 - {copies}", violating=copies)
             parts.append(repeated.selectExpr(*by, f"inline({surplus})"))
         return self.verdicts(union_all(parts), by)
@@ -134,7 +159,7 @@ class Suite:
         return for_each(
             rows.sparkSession,
             self.keys,
-            lambda key: Lookup(self._repeated(rows, key, by), [*by, *key]),
+            lambda key: Lookup(self._repeated(rows, key, by), [*by, *key], self._copies[key]),
         )
 
     def violations(
@@ -147,15 +172,18 @@ class Suite:
             if not check.is_uniqueness:
                 conditions[no] = f"NOT {check.conforms(self.types)}"
                 continue
-            if self._copies(check.columns) not in rows.columns:
+            if self._copies[check.columns] not in rows.columns:
                 rows = repeats[check.columns].attach(rows)
-            conditions[no] = f"{self._copies(check.columns)} IS NOT NULL"
+            conditions[no] = f"{self._copies[check.columns]} IS NOT NULL"
         return rows, conditions
 
     def flag(
         self, rows: DataFrame, check_nos: Iterable[int], repeats: Mapping[Key, Lookup]
     ) -> DataFrame:
-        """Add ``FLAG_COLUMNS``: the reasons, highest severity and number of a row's violations."""
+        """Add ``FLAG_COLUMNS``: the reasons, highest severity and number of a row's violations.
+
+        A column of the data that has one of their names gets ``_data`` appended to its own.
+        """
         marked, conditions = self.violations(rows, check_nos, repeats)
         flags = [(self.checks[no], condition) for no, condition in conditions.items()]
         reasons = [f"IF({hit}, {literal(check.message)}, NULL)" for check, hit in flags]
@@ -164,7 +192,7 @@ class Suite:
             for severity in ("critical", "error")
         )
         return marked.selectExpr(
-            *map(identifier, rows.columns),
+            *(f"{identifier(old)} AS {identifier(new)}" for old, new in _beside_flags(rows).items()),
             f"concat_ws({', '.join([literal(' | '), *reasons])}) AS validation_failures",
             f"""CASE WHEN {critical} THEN 'critical' WHEN {error} THEN 'error'
                 WHEN {any_of(conditions.values())} THEN 'warning' END AS validation_severity""",
@@ -187,15 +215,23 @@ class Suite:
 
         return array(of_check(no, check) for no, check in enumerate(self.checks))
 
-    def _copies(self, key: Key) -> str:
-        return f"_copies_{self.keys.index(key)}"
-
     def _repeated(self, rows: DataFrame, key: Key, by: Sequence[str]) -> DataFrame:
-        copies = self._copies(key)
+        copies = self._copies[key]
         counted = rows.groupBy(*by, *map(identifier, key)).agg(F.expr(f"count(*) AS {copies}"))
         return counted.where(f"{copies} > 1")
 
 
+def _beside_flags(rows: DataFrame) -> dict[str, str]:
+    """For each column, a name that it can have beside those which validation adds."""
+    added = {*FLAG_COLUMNS, TIME_COLUMN}
+    taken, names = added | set(map(str.lower, rows.columns)), {}
+    for name in rows.columns:
+        names[name] = name
+        while name.lower() in added and names[name].lower() in taken:
+            names[name] += "_data"
+    return names
+
+
 def _tallies(check_no: int, **counts: str) -> str:
     return struct(check_no=str(check_no), **{name: counts.get(name, "0L") for name in _TALLIES})
 
@@ -216,7 +252,10 @@ class Validation:
         self._suite = Suite(checks, rows)
         self._repeats = self._suite.find_repeats(rows)
         results = collect_control(self._suite.measure(rows, repeats=self._repeats), "checks")
-        self.results = sorted((row.asDict() for row in results), key=lambda row: row["check_no"])
+        self.results = [
+            row.asDict() | check.evidence(row, rows.columns)
+            for check, row in zip(self._suite.checks, sorted(results))
+        ]
         self._flagging = [row["check_no"] for row in self.results if row["flagged_rows"]]
 
     @property
@@ -246,7 +285,7 @@ class Validation:
         self, validated_at: datetime | None, admin_columns: Sequence[str] = ADMIN_COLUMNS
     ) -> DataFrame:
         """The field team's follow-up list: reasons first, then who sent the row, then data."""
-        present = self._rows.columns
+        present = list(_beside_flags(self._rows).values())
         shown = _as_spelled_in(present, admin_columns)
         admin = (
             f"{identifier(name) if name in present else literal(ADMIN_PLACEHOLDER)}"
@@ -258,12 +297,44 @@ class Validation:
             .where("failure_count > 0")
             .selectExpr(
                 *FLAG_COLUMNS,
-                f"{typed(validated_at, 'timestamp_ntz')} AS validation_timestamp",
+                f"{typed(validated_at, 'timestamp_ntz')} AS {TIME_COLUMN}",
                 *admin,
                 *(identifier(name) for name in present if name not in shown),
             )
         )
 
+    def offending_values(self) -> DataFrame:
+        """Every unlisted, out-of-range or repeated value with its frequency: ``OFFENCE_SCHEMA``.
+
+        Checks that pass report theirs too. The repeats are known from the verdicts, and all other
+        checks share one scan.
+        """
+        suite, slots, parts = self._suite, [], []
+        for check, result in zip(suite.checks, self.results):
+            reason = _OFFENCES.get(check.expectation_type)
+            if not reason or result["outcome"] not in ("passed", "failed"):
+                continue
+            cell, dtype = identifier(check.column_name), suite.types[check.column_name]
+            entry = struct(
+                expectation_id=literal(check.expectation_id),
+                column_name=literal(check.column_name),
+                reason=literal(reason),
+                value_text=typed(None, "string") if dtype == "double" else as_text(cell, dtype),
+                value_number=cell if dtype == "double" else typed(None, "double"),
+                success=literal(result["success"]),
+            )
+            if check.is_uniqueness:
+                repeated = self._repeats[check.columns].table.where(f"{cell} IS NOT NULL")
+                parts.append(repeated.selectExpr(f"{entry} AS own", f"{repeated.columns[-1]} count"))
+            else:
+                offends = f"{cell} IS NOT NULL AND NOT {check.conforms(suite.types)}"
+                slots.append(f"IF({offends}, {entry}, NULL)")
+        if slots:
+            found = self._rows.selectExpr(f"explode({array(slots)}) AS own").where("own IS NOT NULL")
+            parts.append(found.groupBy("own").count())
+        nothing = control_frame(self._rows.sparkSession, [], OFFENCE_SCHEMA)
+        return union_all([nothing, *(p.selectExpr("own.*", "count AS occurrences") for p in parts)])
+
 
 def _as_spelled_in(columns: Sequence[str], names: Sequence[str]) -> list[str]:
     """Spark cannot hold ``instanceid`` beside ``instanceID``, so the dataset's spelling wins."""
@@ -316,14 +387,15 @@ def primary_key_report(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         return control_frame(rows.sparkSession, [{"success": False}], schema)
     columns = [identifier(name) for name in dict.fromkeys(key)]
     has_null = any_of(f"{column} IS NULL" for column in columns)
-    repeated = f"NOT {has_null} AND _copies > 1"
+    copies = working_name("copies")
+    repeated = f"NOT {has_null} AND {copies} > 1"
     return (
         rows.groupBy(*columns)
-        .agg(F.expr("count(*) AS _copies"))
+        .agg(F.expr(f"count(*) AS {copies}"))
         .selectExpr(
-            f"coalesce(sum(_copies) FILTER (WHERE {has_null}), 0) AS null_key_rows",
+            f"coalesce(sum({copies}) FILTER (WHERE {has_null}), 0) AS null_key_rows",
             f"count_if({repeated}) AS repeated_keys",
-            f"coalesce(sum(_copies) FILTER (WHERE {repeated}), 0) AS repeated_rows",
+            f"coalesce(sum({copies}) FILTER (WHERE {repeated}), 0) AS repeated_rows",
         )
         .selectExpr("*", "null_key_rows = 0 AND repeated_keys = 0 AS success")
     )

@@ -1,20 +1,32 @@
-"""Delivery as CSV, for the clients and tools that cannot read Parquet."""
+"""Delivery as CSV, for the clients and field teams who cannot read Parquet."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fieldcheck.functions.quoting import array, identifier, literal, struct
+from fieldcheck.operators.validation import ADMIN_COLUMNS
 from fieldcheck.runtime.concurrency import for_each
-from fieldcheck.runtime.control import labelled
+from fieldcheck.runtime.control import collect_control, control_frame, labelled, union_all
 from fieldcheck.sources.folders import CSV_OPTIONS, discover_csv_datasets
-from fieldcheck.storage.folder import path_name
+from fieldcheck.storage.folder import Folder, path_name
+from fieldcheck.storage.warehouse import Warehouse
 
 # A CSV file with quoted line breaks cannot be split, so its size bounds a reading task.
 RECORDS_PER_FILE = 500_000
 
+# With every field quoted and one kind of line end, no reader has reason to touch a typed answer.
+_EXTRACT_OPTIONS = {**CSV_OPTIONS, "quoteAll": True, "lineSep": "\n"}
+_EXTRACT_PREFIX = "failed_rows_"
+_COMPLETE_FILE = "_COMPLETE"
+_RECEIPT_SCHEMA = """
+    extract_name string, validation_failures string, validation_severity string, failure_count int,
+    instanceid string, submittername string, household_id bigint, filled_fields int,
+    text_length bigint"""
+
 
 def write_csv(datasets: Mapping[str, DataFrame], target: str) -> None:
     """Write each of one or more datasets to a new folder ``target/<name>.csv``."""
@@ -39,6 +51,64 @@ def check_csv(datasets: Mapping[str, DataFrame], target: str) -> DataFrame:
     return both.selectExpr("*", "written_values - read_values AS lost_values")
 
 
+def deliver_failed_rows(warehouse: Warehouse, run_ts: str, target: str) -> str:
+    """Write a validation run's failed rows to ``target/<run>/delivery-<n>/failed_rows_<dataset>``.
+
+    A dataset without failed rows gets no extract. The newest complete delivery of a run replaces
+    the earlier ones. A run in which a dataset could not be validated is refused, since a missing
+    extract would read as all clear. Returns the delivery's folder.
+    """
+    spark = warehouse.spark
+    scores = collect_control(warehouse.read("dataset_results", run_ts=run_ts), "datasets")
+    if crashed := [score.dataset for score in scores if score.error]:
+        raise ValueError(f"run {run_ts} could not validate {', '.join(crashed)}")
+    folder = Folder(spark, target)
+    delivery = folder.next_numbered(f"{path_name(run_ts)}/delivery-")
+
+    def write(name: str) -> None:
+        rows = warehouse.read("failed_rows", run_ts=run_ts, dataset=name)
+        writer = rows.write.options(**_EXTRACT_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE)
+        writer.csv(folder.path(f"{delivery}/{_EXTRACT_PREFIX}{path_name(name)}"))
+
+    for_each(spark, (score.dataset for score in scores if score.failed_rows), write)
+    folder.create_text(f"{delivery}/{_COMPLETE_FILE}", "")
+    return folder.path(delivery)
+
+
+def read_failed_rows(spark: SparkSession, run_ts: str, target: str) -> dict[str, DataFrame]:
+    """The extracts of a run's newest delivery by dataset, as text with empty fields as null."""
+    folder = Folder(spark, target)
+    complete = folder.glob(f"{path_name(run_ts)}/delivery-*/{_COMPLETE_FILE}")
+    if not complete:
+        raise FileNotFoundError(f"nothing was delivered for run {run_ts} in {target}")
+    prefix = complete[-1].removesuffix(_COMPLETE_FILE) + _EXTRACT_PREFIX
+    reader = spark.read.options(**_EXTRACT_OPTIONS)
+    extracts = folder.glob(f"{prefix}*")
+    return {unquote(path.removeprefix(prefix)): reader.csv(folder.path(path)) for path in extracts}
+
+
+def receipts(extracts: Mapping[str, DataFrame], datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per delivered record: its reasons, who sent it, and how much of it arrived."""
+
+    def of_extract(name: str) -> DataFrame:
+        types = dict(datasets[name].dtypes)
+        filled = (f"int({identifier(column)} IS NOT NULL)" for column in types)
+        lengths = (f"nvl(length({identifier(c)}), 0)" for c in types if types[c] == "string")
+        return extracts[name].selectExpr(
+            f"{literal(_EXTRACT_PREFIX + name)} AS extract_name",
+            "validation_failures",
+            "validation_severity",
+            "int(failure_count) AS failure_count",
+            *ADMIN_COLUMNS,
+            f"bigint({'household_id' if 'household_id' in types else 'NULL'}) AS household_id",
+            f"{' + '.join(filled)} AS filled_fields",
+            f"{' + '.join(['0L', *lengths])} AS text_length",
+        )
+
+    nothing = control_frame(next(iter(datasets.values())).sparkSession, [], _RECEIPT_SCHEMA)
+    return union_all([nothing, *map(of_extract, extracts)])
+
+
 def _columns(rows: DataFrame, side: str) -> DataFrame:
     entries = array(
         struct(

@@ -1,7 +1,7 @@
 """Validate: judge datasets by their suites, keep the evidence and test the quality gate.
 
-Tables written: ``check_results`` and ``failed_rows`` by run and dataset, ``dataset_results`` and
-``validation_runs`` by run.
+Tables written: ``check_results``, ``failed_rows`` and ``offending_values`` by run and dataset,
+``dataset_results`` and ``validation_runs`` by run.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from fieldcheck.operators.scoring import GATE_SCHEMA, SCORE_SCHEMA, Gate, Score
-from fieldcheck.operators.validation import RESULT_SCHEMA, Validation, measure
+from fieldcheck.operators.validation import EVIDENCE_SCHEMA, RESULT_SCHEMA, Validation, measure
 from fieldcheck.runtime.concurrency import for_each_isolated, together
 from fieldcheck.runtime.control import control_frame, labelled
 from fieldcheck.runtime.stamps import stamp_time
@@ -47,15 +47,25 @@ def validate_dataset(
         stored = warehouse.write(failed, "failed_rows", **key)
         return stored, stored.count()
 
-    def store_results() -> DataFrame:
-        results = control_frame(spark, validation.results, RESULT_SCHEMA)
-        return warehouse.write(results, "check_results", **key)
-
-    (failed_rows, count), results = together(spark, store_failed_rows, store_results)
+    (failed_rows, count), results = together(
+        spark, store_failed_rows, lambda: store_results(validation, warehouse, **key)
+    )
     score = Score.of(dataset, suite, validation.results, count)
     return ValidatedDataset(score, results, failed_rows)
 
 
+def store_results(validation: Validation, warehouse: Warehouse, **key: str) -> DataFrame:
+    """Store each check's verdict with what it expected and observed."""
+    schema = f"{RESULT_SCHEMA}, {EVIDENCE_SCHEMA}"
+    results = control_frame(warehouse.spark, validation.results, schema)
+    return warehouse.write(results, "check_results", **key)
+
+
+def store_offending_values(validation: Validation, warehouse: Warehouse, **key: str) -> DataFrame:
+    """Store the work list for rules and call-backs: every value that a check objects to."""
+    return warehouse.write(validation.offending_values(), "offending_values", **key)
+
+
 def validate_datasets(
     datasets: Mapping[str, DataFrame], project: Project, warehouse: Warehouse, run_ts: str
 ) -> Gate:

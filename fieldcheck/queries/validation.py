@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldcheck.functions.quoting import literal
 from fieldcheck.operators import monitoring
@@ -13,17 +14,24 @@ from fieldcheck.operators.cleaning import Cleaning
 from fieldcheck.operators.normalize import with_costly_column
 from fieldcheck.operators.routing import first_fitting
 from fieldcheck.operators.scoring import TARGET_PASS_RATE, issues
-from fieldcheck.operators.validation import Validation, primary_key_report, validate_groups
-from fieldcheck.plans import validate
+from fieldcheck.operators.validation import (
+    EVIDENCE_SCHEMA,
+    Validation,
+    primary_key_report,
+    validate_groups,
+)
+from fieldcheck.plans import delivery, validate
 from fieldcheck.queries import DEFAULT_RUN_TS
 from fieldcheck.runtime.checkpoints import checkpoint
 from fieldcheck.runtime.concurrency import for_each
 from fieldcheck.runtime.control import control_frame, labelled, union_all
 from fieldcheck.runtime.stamps import stamp_time
 from fieldcheck.sources.project import read_inputs
+from fieldcheck.sources.tables import DATASETS, read_tables
 from fieldcheck.storage.warehouse import Warehouse
 
 HISTORY_STAMPS = ("2025-05-01_00-00-00", "2025-09-01_00-00-00", "2026-01-01_00-00-00")
+EXTRA_SUITES = {"households": "review_suite"}
 
 _ROUTED_SUITES = ("configs", "suites")
 _KEY_REPORT_SCHEMA = """
@@ -83,6 +91,34 @@ def validation_gate_run(
     return warehouse.read("validation_runs", run_ts=run_ts)
 
 
+def check_evidence(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS
+) -> DataFrame:
+    """Store and show why each check passed or failed: what it expected, and what it observed."""
+    stored = _of_all_checks(spark, data_dir, output_dir, run_ts, validate.store_results)
+    evidence = StructType.fromDDL(EVIDENCE_SCHEMA).names
+    return stored.select("dataset", "expectation_id", "outcome", *evidence)
+
+
+def check_offending_values(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS
+) -> DataFrame:
+    """Store and list every unlisted answer, out-of-range value and repeated id, with its count."""
+    return _of_all_checks(spark, data_dir, output_dir, run_ts, validate.store_offending_values)
+
+
+def deliver_failed_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS
+) -> DataFrame:
+    """Hand each dataset's failed rows to the field team as CSV, and show what they receive."""
+    warehouse = _validation_run(spark, data_dir, output_dir, run_ts)
+    target = warehouse.folder.path("for_field_team")
+    delivery.deliver_failed_rows(warehouse, run_ts, target)
+    return delivery.receipts(
+        delivery.read_failed_rows(spark, run_ts, target), read_tables(spark, data_dir, *DATASETS)
+    )
+
+
 def issue_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dataset's failing checks in plain words."""
     project, datasets = read_inputs(spark, data_dir, _ROUTED_SUITES)
@@ -188,6 +224,25 @@ def _validated(
     return validate.validate_dataset(tables[dataset], dataset, suite, project, warehouse, run_ts)
 
 
+def _of_all_checks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    run_ts: str,
+    store: Callable[..., DataFrame],
+) -> DataFrame:
+    """Validate each dataset with its routed and its extra suite at once, and store one table."""
+    project, datasets = read_inputs(spark, data_dir, _ROUTED_SUITES)
+    warehouse = Warehouse(spark, output_dir)
+
+    def stored(name: str) -> DataFrame:
+        suites = dict.fromkeys([project.suite_of(name), EXTRA_SUITES.get(name)])
+        checks = [check for suite in suites for check in project.checks(suite)]
+        return store(Validation(datasets[name], checks), warehouse, run_ts=run_ts, dataset=name)
+
+    return labelled(for_each(spark, datasets, stored))
+
+
 def _validation_run(
     spark: SparkSession, data_dir: str, output_dir: str | None, run_ts: str
 ) -> Warehouse:

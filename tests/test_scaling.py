@@ -7,9 +7,10 @@ import pytest
 
 from fieldcheck.operators import components, linkage, lookup
 from fieldcheck.operators.audit import audit_entries
+from fieldcheck.operators.checks import UNIQUE, Check
 from fieldcheck.operators.cleaning import Cleaning
 from fieldcheck.operators.corrections import Corrections
-from fieldcheck.operators.exports import of_run, parse_files, readable_files
+from fieldcheck.operators.exports import ParsedFiles, file_manifest
 from fieldcheck.operators.lookup import Lookup
 from fieldcheck.operators.profile import frequent_values
 from fieldcheck.operators.ranking import with_running_total
@@ -144,8 +145,22 @@ def test_row_checks_share_one_scan_of_their_columns(spark, small_dir, project):
     assert plan.count("FileScan") == 1 and "full_name" not in plan
 
 
+def test_three_hot_uniqueness_keys_cost_one_scan_to_flag(spark, tmp_path, nothing_is_small):
+    keys = [f"IF(id % 3 = {no}, -1, id) AS key_{no}" for no in range(3)]
+    spark.range(300).selectExpr(*keys).write.parquet(path := str(tmp_path / "rows"))
+    checks = [Check(UNIQUE, f"key_{no}") for no in range(3)]
+    flagged = Validation(spark.read.parquet(path), checks).flagged()
+    plan = physical_plan(flagged)
+    assert (plan.count("FileScan"), plan.count("SortMergeJoin")) == (1, 3)
+    assert_rows(flagged.groupBy("failure_count").count(), [(1, 300)])
+
+
 def test_each_export_file_is_parsed_once_and_csv_without_python(spark, small_dir):
-    files = of_run(read_table(spark, small_dir, "export_files"), "2025-04-01_02-00-07")
-    csv_plan = physical_plan(readable_files(files, ["csv"]))
-    assert csv_plan.count("split(") == 1 and "Python" not in csv_plan and "Exchange" not in csv_plan
-    assert physical_plan(parse_files(files).where("problem IS NULL")).count("ArrowEvalPython") == 1
+    files = read_table(spark, small_dir, "export_files")
+    csv_plan = physical_plan(file_manifest(files, ["csv"]))
+    assert csv_plan.count("split(") == 1 and "Python" not in csv_plan
+    assert "Exchange" in csv_plan.partition("split(")[2]
+    assert physical_plan(file_manifest(files).where("problem IS NULL")).count("ArrowEvalPython") == 1
+    parsed = ParsedFiles(files)
+    for result in (parsed.readable(), parsed.manifest(), parsed.rejected()):
+        assert "split(" not in physical_plan(result) and "Python" not in physical_plan(result)

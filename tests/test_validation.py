@@ -1,11 +1,14 @@
 """The finer points of verdicts, flags and the gate, on made-up rows."""
 
+import random
+
 import pytest
 
 from fieldcheck.operators.checks import BETWEEN, COMPOUND_UNIQUE, IN_SET, NOT_NULL, UNIQUE, Check
 from fieldcheck.operators.routing import DatasetConfig
 from fieldcheck.operators.scoring import Gate, Score
 from fieldcheck.operators.validation import Validation, primary_key_report, validate_groups
+from fieldcheck.plans.delivery import deliver_failed_rows, read_failed_rows
 from fieldcheck.plans.validate import validate_datasets
 from fieldcheck.sources.project import Project
 from tests.helpers import assert_rows, frame
@@ -93,3 +96,22 @@ def test_a_dataset_that_raises_closes_the_gate_but_stops_no_other(spark, warehou
     assert not gate.gate_open
     stored = warehouse.read("dataset_results", run_ts="r1").selectExpr("dataset", "error IS NULL")
     assert_rows(stored, [("a_bad", False), ("a_good", True)])
+
+
+def test_any_typed_text_reaches_the_field_team_and_a_new_delivery_replaces_the_last(
+    spark, warehouse, tmp_path
+):
+    chance = random.Random(1)
+    pieces = ['"', ",", "\\", "\n", "\r\n", "\r", " ", "\t", "#", "'", "é🙂", "\ufeff", "\0", "N/A"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(3000)]
+    project = Project([DatasetConfig(1, "all", "*", "suite")], {"suite": [Check(NOT_NULL, "n")]})
+
+    def deliver(n):
+        rows = frame(spark, "before string, n int, after string", [(t, n, t) for t in texts])
+        validate_datasets({"a/b": rows}, project, warehouse, "r1")
+        deliver_failed_rows(warehouse, "r1", str(tmp_path / "team"))
+        return read_failed_rows(spark, "r1", str(tmp_path / "team"))
+
+    received = deliver(None)["a/b"].select("before", "after")
+    assert_rows(received, [(text or None,) * 2 for text in texts])
+    assert deliver(1) == {}
