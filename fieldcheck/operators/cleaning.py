@@ -7,33 +7,44 @@ other rows. Cleaning is therefore one scan without a shuffle, and works the same
 * Cells that it changed are tested once more, also in compiled code.
 * The few that still move run their later passes in a loop inside the row (see ``passes``).
 
-A projection per rule does not suit a column with hundreds of rules, as a list of manual fixes
-gives. Such a column goes straight to the test and runs its first pass in the loop too.
+A projection per rule does not suit a list of hundreds of fixes. Beyond the first few, consecutive
+fixes are bundled: a row is looked up among their keys by hash, and only one that is found takes the
+loop for them. All other rules stay compiled however long the sheet is.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from fieldcheck.functions import parsing
-from fieldcheck.functions.quoting import any_of, array, identifier, literal
+from fieldcheck.functions.quoting import (
+    all_of,
+    any_of,
+    array,
+    identifier,
+    literal,
+    row_hash,
+    struct,
+    working_name,
+)
 from fieldcheck.operators.passes import NO_CHANGES, change_entry, differs, pass_loop
 from fieldcheck.operators.rules import Cell, Rule, apply_rule
 
 DEFAULT_MAX_PASSES = 5
-MAX_PROJECTED_RULES = 16
+MAX_PROJECTED_FIXES = 16
 
 
 class _Group(NamedTuple):
-    """Columns that affect one another, and their rules by step: projected ones come first."""
+    """Columns that affect one another, their rules by step, and the steps that go into bundles."""
 
     columns: list[str]
-    projected: dict[int, Rule]
-    looped: dict[int, Rule]
+    rules: dict[int, Rule]
+    bundled: set[int]
 
 
 class _Step(NamedTuple):
@@ -54,10 +65,14 @@ class Cleaning:
             raise ValueError("cleaning needs at least one pass")
         self._max_passes = max_passes
         self._frame = rows
+        self._prefix = working_name("rule")
         self._row = {name: Cell(identifier(name), dtype) for name, dtype in rows.dtypes}
         groups = _groups(rules, self._row)
-        self._steps = self._add_projections(groups)
-        self._loops = self._add_loops(groups)
+        self._steps: dict[int, _Step] = {}
+        self._loops: list[str] = []
+        self._add_first_pass(groups)
+        if max_passes > 1:
+            self._add_later_passes(groups)
 
     def cleaned(self) -> DataFrame:
         """One cleaned row per input row."""
@@ -79,6 +94,15 @@ class Cleaning:
         slots = self._frame.selectExpr(*_row_key(key), f"inline({self._log})")
         return slots.where("pass_no IS NOT NULL")
 
+    def cleaned_with_changes(self, key: Sequence[str], name: str) -> DataFrame:
+        """Both results in one evaluation: the cleaned rows, with what ``trail_of`` needs in ``name``.
+
+        Without a key, a row is known in the trail by a hash of its input.
+        """
+        row_key = map(identifier, key) if key else [f"{row_hash(self._row)} AS row_hash"]
+        log = struct(row_key=f"struct({', '.join(row_key)})", changes=self._log)
+        return self._frame.selectExpr(*self._columns, f"{log} AS {name}")
+
     def cells_changed_after(self, pass_no: int, key: Sequence[str]) -> DataFrame:
         """One row per cell that a later pass than ``pass_no`` changes, with its whole record."""
         runs_late = any_of(f"{loop}.due > {pass_no + 1:d}" for loop in self._loops)
@@ -109,28 +133,27 @@ class Cleaning:
         looped = (f"coalesce({loop}.changes, {NO_CHANGES})" for loop in self._loops)
         return f"concat({', '.join([array(entries) if entries else NO_CHANGES, *looped])})"
 
-    def _add_projections(self, groups: Sequence[_Group]) -> dict[int, _Step]:
-        """Give each rule's result a column. Independent rules share a projection."""
+    def _add_first_pass(self, groups: Sequence[_Group]) -> None:
+        """Give each rule's or bundle's result a column. Independent ones share a projection."""
         layers: dict[int, list[str]] = defaultdict(list)
         depth: dict[str, int] = defaultdict(int)
 
-        def put(rule: Rule, name: str, cell: Cell) -> Cell:
-            depth[rule.variable] = 1 + max(depth[column] for column in rule.columns)
-            layers[depth[rule.variable]].append(f"{cell.sql} AS {name}")
-            self._row[rule.variable] = Cell(name, cell.dtype)
-            return self._row[rule.variable]
+        def put(name: str, expression: str, *rules: Rule) -> str:
+            level = 1 + max(depth[column] for rule in rules for column in rule.columns)
+            depth.update((rule.variable, level) for rule in rules)
+            layers[level].append(f"{expression} AS {self._prefix}_{name}")
+            return f"{self._prefix}_{name}"
 
-        def project(step_no: int, rule: Rule) -> _Step:
+        def project(step_no: int, rule: Rule) -> None:
             old, result = self._row[rule.variable], apply_rule(rule, self._row)
             # Text that becomes the number it spells is unchanged; text that becomes a date is not.
             spelled = "NULL"
             if (old.dtype, result.dtype) == ("string", "double"):
-                number = Cell(parsing.number(old.sql), "double")
-                spelled = put(rule, f"_number_{step_no}", number).sql
-                result = apply_rule(rule, self._row)
-            new = put(rule, f"_step_{step_no}", result)
+                spelled = put(f"number_{step_no}", parsing.number(old.sql), rule)
+                result = apply_rule(rule, {**self._row, rule.variable: Cell(spelled, "double")})
+            new = self._row[rule.variable] = Cell(put(str(step_no), result.sql, rule), result.dtype)
             converted = f"{old.sql} IS NOT NULL AND NOT coalesce({new.sql} = {spelled}, FALSE)"
-            return _Step(
+            self._steps[step_no] = _Step(
                 changed=differs(old, new) if old.dtype == new.dtype else converted,
                 entry=change_entry(
                     "1", str(step_no), literal(rule.rule_id), rule.variable, old, new
@@ -138,37 +161,52 @@ class Cleaning:
                 left_behind={name: self._row[name] for name in sorted(rule.columns)},
             )
 
-        steps = {no: project(no, rule) for group in groups for no, rule in group.projected.items()}
+        def bundle(rules: dict[int, Rule]) -> None:
+            columns = sorted({rule.variable for rule in rules.values()})
+            loop = pass_loop(columns, rules, self._row, range(1, 2))
+            guarded = f"IF({_may_change(rules.values(), self._row)}, {loop}, NULL)"
+            self._take_results(put(f"bundle_{min(rules)}", guarded, *rules.values()), columns)
+
+        for group in groups:
+            for is_bundled, run in groupby(group.rules.items(), lambda s: s[0] in group.bundled):
+                if is_bundled:
+                    bundle(dict(run))
+                    continue
+                for step_no, rule in run:
+                    project(step_no, rule)
         for level in sorted(layers):
             self._frame = self._frame.selectExpr("*", *layers[level])
-        return steps
 
-    def _add_loops(self, groups: Sequence[_Group]) -> list[str]:
+    def _add_later_passes(self, groups: Sequence[_Group]) -> None:
         """Give each group a column with the end of its loop, null where its cells had settled."""
-        row, loops = dict(self._row), {}
-        for columns, projected, looped in groups:
-            rules = projected | looped if self._max_passes > 1 else looped
+        row, loops = dict(self._row), []
+        for columns, rules, bundled in groups:
             results = {no: new for no, rule in rules.items() if (new := apply_rule(rule, row))}
             if not results:
                 continue
-            unsettled = any_of(
+            reasons = [
                 f"{self._may_act(no, rules[no], row)} AND {differs(row[rules[no].variable], new)}"
                 for no, new in results.items()
-            )
+                if no not in bundled
+            ]
+            reasons.append(_may_change((rules[no] for no in results if no in bundled), row))
             live_rules = {no: rules[no] for no in results}
-            loop = pass_loop(columns, live_rules, row, min(looped, default=None), self._max_passes)
-            name = f"_loop_{len(loops)}"
-            loops[name] = f"IF({unsettled}, {loop}, NULL) AS {name}"
-            for slot, column in enumerate(columns):
-                final = f"IF({name} IS NULL, {row[column].sql}, {name}.cell_{slot})"
-                self._row[column] = Cell(final, row[column].dtype)
-        self._frame = self._frame.selectExpr("*", *loops.values())
-        return list(loops)
+            loop = pass_loop(columns, live_rules, row, range(2, self._max_passes + 1))
+            name = f"{self._prefix}_loop_{len(loops)}"
+            loops.append(f"IF({any_of(reasons)}, {loop}, NULL) AS {name}")
+            self._take_results(name, columns)
+        self._frame = self._frame.selectExpr("*", *loops)
+
+    def _take_results(self, loop: str, columns: Sequence[str]) -> None:
+        """Go on from the cells at the end of a loop, in the rows that ran it."""
+        self._loops.append(loop)
+        for slot, column in enumerate(columns):
+            before = self._row[column]
+            after = f"IF({loop} IS NULL, {before.sql}, {loop}.cell_{slot})"
+            self._row[column] = before._replace(sql=after)
 
     def _may_act(self, step_no: int, rule: Rule, row: Mapping[str, Cell]) -> str:
         """A cheap test that fails if the first pass has shown the rule to leave this row alone."""
-        if step_no not in self._steps:
-            return "TRUE"
         step = self._steps[step_no]
         reasons = [
             differs(cell, row[name]) if cell.dtype == row[name].dtype else "TRUE"
@@ -178,6 +216,12 @@ class Cleaning:
         return any_of(reasons if rule.is_idempotent else [*reasons, step.changed])
 
 
+def trail_of(logged: DataFrame, name: str) -> DataFrame:
+    """The audit trail that a result of ``cleaned_with_changes`` holds."""
+    slots = logged.selectExpr(f"{name}.row_key", f"inline({name}.changes)")
+    return slots.where("pass_no IS NOT NULL")
+
+
 def apply_once(rows: DataFrame, rules: Sequence[Rule]) -> Cleaning:
     """A single pass, in which each rule sees the result of the one before."""
     return Cleaning(rows, rules, max_passes=1)
@@ -187,24 +231,39 @@ def _row_key(key: Sequence[str]) -> list[str]:
     return [f"struct({', '.join(map(identifier, key))}) AS row_key"] if key else []
 
 
+def _may_change(rules: Iterable[Rule], row: Mapping[str, Cell]) -> str:
+    """A test that fails only if the rules, in any order, leave the row alone.
+
+    Keyed fixes cost one hash lookup per column that they constrain, however many there are.
+    """
+    tests, keys = [], defaultdict(list)
+    for rule in rules:
+        if rule.is_keyed_fix:
+            keys[frozenset(rule.settings)].append(rule.settings)
+        else:
+            tests.append(differs(row[rule.variable], apply_rule(rule, row)))
+
+    def is_listed(column: str, own: Sequence[Mapping[str, str]]) -> str:
+        values = (parsing.constant(key[column], row[column].dtype) for key in own)
+        return f"{row[column].sql} IN ({', '.join(values)})"
+
+    for columns, own in keys.items():
+        tests.append(all_of(is_listed(column, own) for column in sorted(columns)))
+    return any_of(tests)
+
+
 def _groups(rules: Sequence[Rule], row: Mapping[str, Cell]) -> list[_Group]:
     """Drop the rules that do nothing to such a row, and sort the others into groups."""
-    row, effective, retyping = dict(row), {}, set()
+    row, effective = dict(row), {}
     for step_no, rule in enumerate(rules, 1):
         if new := apply_rule(rule, row):
             effective[step_no] = rule
-            if new.dtype != row[rule.variable].dtype:
-                retyping.add(step_no)
-                row[rule.variable] = row[rule.variable]._replace(dtype=new.dtype)
+            row[rule.variable] = row[rule.variable]._replace(dtype=new.dtype)
     groups = []
     for columns in _tied_columns(effective.values()):
         own = {no: rule for no, rule in effective.items() if rule.variable in columns}
-        # A loop cannot change a type, so the rules up to the last that does are always projected.
-        is_short = len(own) <= MAX_PROJECTED_RULES
-        last = max(own if is_short else retyping & own.keys(), default=0)
-        projected = {no: rule for no, rule in own.items() if no <= last}
-        looped = {no: rule for no, rule in own.items() if no > last}
-        groups.append(_Group(sorted(columns), projected, looped))
+        fixes = [no for no, rule in own.items() if rule.is_selective]
+        groups.append(_Group(sorted(columns), own, set(fixes[MAX_PROJECTED_FIXES:])))
     return groups
 
 

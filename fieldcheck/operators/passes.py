@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from fieldcheck.functions.parsing import is_numeric
+from fieldcheck.functions.parsing import as_text, is_numeric
 from fieldcheck.functions.quoting import array, literal, struct, typed
 from fieldcheck.operators.rules import Cell, Rule, apply_rule
 
@@ -27,10 +27,10 @@ def change_entry(
 ) -> str:
     """An entry of the audit trail. A number goes into its own field, anything else into text."""
 
-    def as_text(cell: Cell) -> str:
-        return typed(None, "string") if is_numeric(cell.dtype) else f"string({cell.sql})"
+    def text_of(cell: Cell) -> str:
+        return typed(None, "string") if is_numeric(cell.dtype) else as_text(*cell)
 
-    def as_number(cell: Cell) -> str:
+    def number_of(cell: Cell) -> str:
         return f"double({cell.sql})" if is_numeric(cell.dtype) else typed(None, "double")
 
     return struct(
@@ -38,29 +38,23 @@ def change_entry(
         step_no=step_no,
         rule_id=rule_id,
         variable=literal(variable),
-        old_text=as_text(old),
-        new_text=as_text(new),
-        old_number=as_number(old),
-        new_number=as_number(new),
+        old_text=text_of(old),
+        new_text=text_of(new),
+        old_number=number_of(old),
+        new_number=number_of(new),
     )
 
 
 def pass_loop(
-    columns: Sequence[str],
-    rules: Mapping[int, Rule],
-    row: Mapping[str, Cell],
-    first_step: int | None,
-    max_passes: int,
+    columns: Sequence[str], rules: Mapping[int, Rule], row: Mapping[str, Cell], passes: range
 ) -> str:
     """Apply rules, given by step, to the columns of a row until a pass changes nothing.
 
-    The loop takes over in pass 1 at ``first_step``, or at the start of pass 2 without one. No
-    rule may change a type. The result has a field ``cell_<place>`` for each column, the
+    No rule may change a type. The result has a field ``cell_<place>`` for each column, the
     ``changes``, and ``due``: the pass after the last that made a change, and 2 at least.
     """
     slots = {column: f"cell_{place}" for place, column in enumerate(columns)}
     state = {**row, **{c: Cell(f"_state.{slot}", row[c].dtype) for c, slot in slots.items()}}
-    first_pass, first_turn = (1, list(rules).index(first_step)) if first_step else (2, 0)
     start = {slot: row[column].sql for column, slot in slots.items()}
     start.update(changes=NO_CHANGES, due="2")
     step_no = f"{array(map(str, rules))}[_turn]"
@@ -83,10 +77,10 @@ def pass_loop(
     targets = [columns.index(rule.variable) for rule in rules.values()]
     branches = " ".join(f"WHEN {no} THEN {rewrite(columns[no])}" for no in sorted(set(targets)))
     one_pass = f"""aggregate(
-        sequence(IF(_pass = 1, {first_turn}, 0), {len(rules) - 1}), _before,
+        sequence(0, {len(rules) - 1}), _before,
         (_state, _turn) -> CASE {array(map(str, targets))}[_turn] {branches} END)"""
     return f"""aggregate(
-        sequence({first_pass}, {max_passes:d}), {struct(**start)},
+        sequence({passes[0]}, {passes[-1]}), {struct(**start)},
         (_before, _pass) -> IF(_pass <= _before.due, {one_pass}, _before))"""
 
 

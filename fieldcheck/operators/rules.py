@@ -64,6 +64,21 @@ class Rule:
         """Whether the rule is known to leave its own result alone."""
         return self.rule_type not in ("proper", "recode", "regex_replace")
 
+    @property
+    def is_keyed_fix(self) -> bool:
+        """Whether the rule sets a value in the rows that meet its constraints."""
+        return self.rule_type == "manual" and bool(self.settings)
+
+    @property
+    def is_selective(self) -> bool:
+        """Whether the rule picks certain values or rows, so that sheets hold long lists of such."""
+        return self.is_keyed_fix or self.rule_type in ("recode", "regex_replace")
+
+    @property
+    def needs_text(self) -> bool:
+        """Whether the rule is about how its column is spelt, which a typed column no longer is."""
+        return self.rule_type in _TEXT_RULES and self.rule_type != "recode"
+
 
 class Cell(NamedTuple):
     """A column's value at some point of a pass: its expression and its type."""

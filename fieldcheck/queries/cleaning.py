@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldcheck.operators.audit import ChangeCounts, audit_entries
 from fieldcheck.operators.cleaning import DEFAULT_MAX_PASSES, Cleaning
@@ -17,8 +18,8 @@ from fieldcheck.runtime.concurrency import for_each
 from fieldcheck.runtime.control import labelled
 from fieldcheck.runtime.partitions import spread
 from fieldcheck.sources import schemas
-from fieldcheck.sources.project import read_inputs
-from fieldcheck.sources.tables import read_tables
+from fieldcheck.sources.project import load_rule_sets, read_inputs
+from fieldcheck.sources.tables import read_table, read_tables
 from fieldcheck.storage.warehouse import Warehouse
 
 RULE_SETS = {"households": "household_rules", "individuals": "individual_rules"}
@@ -59,6 +60,26 @@ def clean_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.cleaning_plan(datasets, project)
 
 
+def preview_rule_edit(
+    spark: SparkSession, data_dir: str, draft: DataFrame | None = None
+) -> DataFrame:
+    """Which cleaned values a draft of the rule table would alter; by default, all rules active."""
+    project, datasets = read_inputs(spark, data_dir, _ROUTED_RULES)
+    if draft is None:
+        draft = read_table(spark, data_dir, "cleaning_rules").withColumn("active", F.lit("TRUE"))
+    return clean.preview_edit(datasets, project, load_rule_sets(draft))
+
+
+def clean_audit_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS
+) -> DataFrame:
+    """Clean every dataset, and show from the stored audit what each rule turned into what."""
+    project, datasets = read_inputs(spark, data_dir, _ROUTED_RULES)
+    warehouse = Warehouse(spark, output_dir)
+    clean.clean_command(datasets, project, warehouse, run_ts)
+    return clean.audit_report(warehouse, run_ts)
+
+
 def clean_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells each rule changes in each pass, which shows how cleaning settles."""
     project, datasets = read_inputs(spark, data_dir, _ROUTED_RULES)

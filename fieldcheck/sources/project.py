@@ -26,6 +26,10 @@ _REQUIRED_RULE_COLUMNS = ("variable", "rule_type", "active")
 T = TypeVar("T")
 
 
+class SettingsError(ValueError):
+    """The project's settings cannot be used as they are."""
+
+
 @dataclass(frozen=True)
 class Project:
     """What a project asks of its datasets. Checks and rules are in their order."""
@@ -48,12 +52,15 @@ class Project:
         return config.rule_set if config else self.default_rule_set
 
     def row_key_of(self, dataset: str, columns: Sequence[str]) -> list[str]:
-        """What names a row in an audit trail: its primary key, its submission id, or all of it."""
+        """What names a row in an audit trail: its primary key, its submission id, or nothing."""
         config = first_fitting(self.configs, dataset, "primary_key")
         if config and set(config.primary_key) <= set(columns):
             return list(dict.fromkeys(config.primary_key))
-        ids = [name for name in columns if name.lower().rpartition("/")[2] == "instanceid"]
-        return ids or list(columns)
+        return [name for name in columns if name.lower().rpartition("/")[2] == "instanceid"]
+
+    def text_columns_of(self, dataset: str) -> set[str]:
+        """The columns that must stay text for the dataset's rules to see how they are spelt."""
+        return {rule.variable for rule in self.rules(self.rule_set_of(dataset)) if rule.needs_text}
 
     def missing_datasets(self, datasets: Collection[str]) -> list[str]:
         """The names of the required configs that fit none of the datasets."""
@@ -120,9 +127,9 @@ def load_rule_sets(table: DataFrame) -> dict[str, list[Rule]]:
 
 
 def require_rule_columns(columns: Sequence[str]) -> None:
-    """Raise ``ValueError`` if a sheet lacks a column without which no rule can be understood."""
+    """Refuse a sheet that lacks a column without which no rule can be understood."""
     if absent := [name for name in _REQUIRED_RULE_COLUMNS if name not in columns]:
-        raise ValueError(f"the rule sheet lacks the columns {', '.join(absent)}")
+        raise SettingsError(f"the rule sheet lacks the columns {', '.join(absent)}")
 
 
 def active_rules(sheet: Iterable[Mapping[str, Any]]) -> list[Rule]:

@@ -19,14 +19,24 @@ import yaml
 from fieldcheck.operators.checks import Check
 from fieldcheck.operators.routing import DatasetConfig
 from fieldcheck.operators.rules import Rule
-from fieldcheck.sources.project import Project, active_rules, from_cells, require_rule_columns
+from fieldcheck.sources.project import (
+    Project,
+    SettingsError,
+    active_rules,
+    from_cells,
+    require_rule_columns,
+)
 
 
 def read_project_file(path: str | Path) -> Project:
-    """Read a project's config and the suites and rule sheets that lie beside it."""
+    """Read a project's config and the suites and rule sheets that lie beside it.
+
+    A config that names a suite or sheet which is not there is refused with ``SettingsError``.
+    Otherwise a misspelt name would let data pass as checked or cleaned.
+    """
     folder, settings = Path(path).parent, _read_yaml(Path(path))
     datasets = (settings.get("datasets") or {}).items()
-    return from_cells(
+    project = from_cells(
         Project,
         {
             "configs": [_config(no, name, own) for no, (name, own) in enumerate(datasets, 1)],
@@ -38,6 +48,12 @@ def read_project_file(path: str | Path) -> Project:
             "admin_columns": settings.get("admin_columns"),
         },
     )
+    for config in project.configs:
+        if config.validation_suite and config.validation_suite not in project.suites:
+            raise SettingsError(f"{folder}/expectations/{config.validation_suite}.yml is missing")
+        if config.rule_set and config.rule_set not in project.rule_sets:
+            raise SettingsError(f"{folder}/rules has no CSV sheet {config.rule_set}")
+    return project
 
 
 def read_suite_file(path: str | Path) -> list[Check]:
@@ -75,7 +91,8 @@ def read_rule_sheet(path: str | Path) -> list[Rule]:
 
 def _config(number: int, name: str, settings: Mapping[str, Any]) -> DatasetConfig:
     sheet = settings.get("cleaning_rules")
-    identity = {"config_id": number, "config_name": name, "rule_set": sheet and Path(sheet).stem}
+    rule_set = sheet and Path(sheet).name.removesuffix(".csv")
+    identity = {"config_id": number, "config_name": name, "rule_set": rule_set}
     return from_cells(DatasetConfig, {**settings, **identity})
 
 

@@ -4,15 +4,16 @@ import random
 from dataclasses import asdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldcheck.operators.audit import ChangeCounts
 from fieldcheck.operators.cleaning import Cleaning
 from fieldcheck.operators.corrections import Corrections
 from fieldcheck.operators.rules import Rule
-from fieldcheck.plans.clean import clean_command
+from fieldcheck.plans.clean import audit_report, clean_command, preview_edit
 from fieldcheck.sources.project import Project, load_rule_sets
 from fieldcheck.sources.schemas import ddl
-from tests.helpers import assert_rows, file_listing, frame
+from tests.helpers import assert_rows, file_listing, frame, physical_plan
 from tests.plain.cleaning import clean
 from tests.plain.tables import Table
 
@@ -38,7 +39,7 @@ RULE_CHOICES = [
 @pytest.mark.parametrize("seed", range(16))
 def test_random_sheets_clean_as_whole_passes_over_the_table_would(spark, monkeypatch, seed):
     if seed % 2:
-        monkeypatch.setattr("fieldcheck.operators.cleaning.MAX_PROJECTED_RULES", 1)
+        monkeypatch.setattr("fieldcheck.operators.cleaning.MAX_PROJECTED_FIXES", 0)
     chance = random.Random(seed)
     rows = [
         (no, *chance.choices(TEXTS, k=2), chance.choice([None, -7, 1, 200])) for no in range(300)
@@ -126,3 +127,52 @@ def test_a_dry_run_writes_nothing_and_a_failing_dataset_stops_no_other(spark, wa
     outcomes = summary.selectExpr("dataset", "cells_changed", "error IS NULL")
     assert_rows(outcomes, [("bad", 0, False), ("good", 1, True)])
     assert_rows(warehouse.read("cleaned", run_ts="r1", dataset="good"), [("A",), ("B",)])
+
+
+def test_rules_around_a_long_list_of_fixes_stay_compiled(spark):
+    rows = frame(spark, "id int, answer string", [(no, "old") for no in range(60)])
+    fixes = [Rule("answer", "manual", f"id={no};answer=old", "new") for no in range(40)]
+    cleaning = Cleaning(rows, [*fixes, Rule("answer", "upper")], max_passes=1)
+    assert_rows(cleaning.cleaned(), [(no, "NEW" if no < 40 else "OLD") for no in range(60)])
+    plan = physical_plan(cleaning.cleaned())
+    assert "INSET" in plan and "upper(lambda" not in plan
+
+
+def test_storing_rows_and_trail_evaluates_each_row_once(spark, warehouse):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        calls.add(1)
+        return text
+
+    rows = frame(spark, "t string", [("a",), ("b",), ("C",)]).select(counted("t").alias("t"))
+    project = Project(rule_sets={"default_rules": [Rule("t", "upper")]})
+    clean_command({"d": rows}, project, warehouse, "r1")
+    assert calls.value == 3
+    trail = warehouse.read("audit_trail", run_ts="r1", dataset="d")
+    assert trail.select("row_key.row_hash").distinct().count() == 2
+
+
+def test_the_stored_audit_explains_itself_without_the_sheet(spark, warehouse):
+    rows = frame(spark, "t string, seen timestamp_ntz", [("a", None), ("a", None), ("B", None)])
+    fill = Rule("seen", "manual", "t=B", "2025-03-09 02:30:00", "set by phone", rule_id=9)
+    project = Project(rule_sets={"default_rules": [Rule("t", "upper", rule_id=4), fill]})
+    clean_command({"d": rows}, project, warehouse, run_ts := "2025-06-01_08-00-00")
+    said = ("seen", "manual", "t=B", "2025-03-09 02:30:00", "set by phone")
+    expected = [
+        ("d", 4, "t", "upper", None, None, None, "a", "A", None, None, 2, 1),
+        ("d", 9, *said, None, "2025-03-09 02:30:00.000000", None, None, 1, 1),
+    ]
+    assert_rows(audit_report(warehouse, run_ts), expected)
+    entries = warehouse.read("audit_entries", run_ts=run_ts, dataset="d")
+    shown = entries.selectExpr("hour(cleaned_at)", "note", "cells_changed", "size(samples)")
+    assert_rows(shown, [(8, None, 2, 2), (8, "set by phone", 1, 1)])
+
+
+def test_a_draft_is_compared_across_types(spark):
+    rows = frame(spark, "t string, u int", [("5", 1), ("70", 1), ("2025-1-2", 1), ("x", 1), (None, 1)])
+    project = Project(rule_sets={"default_rules": [Rule("t", "clamp", "max=9")]})
+    compared = preview_edit({"d": rows}, project, {"default_rules": [Rule("t", "parse_date")]})
+    assert_rows(compared, [("d", "t", 3, 4, 3), ("d", "u", 0, 0, 0)])
+    assert_rows(preview_edit({"d": rows}, project, {}), [("d", "t", 3, 3, 0), ("d", "u", 0, 0, 0)])
