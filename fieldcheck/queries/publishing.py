@@ -14,7 +14,12 @@ from fieldcheck.runtime.control import control_frame, union_all
 from fieldcheck.runtime.stamps import stamp_now
 from fieldcheck.sources.project import read_inputs
 from fieldcheck.sources.tables import DATASETS, read_tables
-from fieldcheck.storage.publications import History, PublicationStore
+from fieldcheck.storage.publications import (
+    DEFAULT_CONFIG_VERSION,
+    History,
+    Provenance,
+    PublicationStore,
+)
 from fieldcheck.storage.warehouse import Warehouse
 
 _STAGED = ("staged_files", "staged_records")
@@ -55,6 +60,21 @@ def publish_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     return history.table(spark)
 
 
+def publication_manifest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    publisher: str | None = None,
+    config_version: str = DEFAULT_CONFIG_VERSION,
+) -> DataFrame:
+    """Carry out the commands, and list every published version's datasets and their origin."""
+    warehouse = Warehouse(spark, output_dir)
+    provenance = Provenance(publisher, config_version, f"{data_dir}/staged_records.parquet")
+    commands, staged = _commands_and_copies(spark, data_dir)
+    publish.follow_commands(commands, staged, PublicationStore(warehouse), provenance)
+    return PublicationStore(warehouse).history.manifest(spark)
+
+
 def publish_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is live and what is still waiting after all commands, by dataset."""
     commands, staged = _commands_and_copies(spark, data_dir)

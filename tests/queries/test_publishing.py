@@ -80,3 +80,28 @@ def test_a_csv_delivery_loses_only_what_spells_a_null(spark, data_dir):
             sides = (dtype, len(rows), len(written), inferred_type(read), len(rows), len(read))
             expected.append((name, position, column, *sides, len(written) - len(read)))
     assert_rows(publishing.deliver_csv_datasets(spark, data_dir), expected)
+
+
+def test_every_published_version_stays_listed_with_its_origin(spark, data_dir):
+    states, _ = follow(data_dir)
+    expected = [
+        {
+            **state,
+            **file,
+            "version": state["issued_ts"],
+            "forced": bool(state["forced"]),
+            "source_run_ts": file["run_ts"],
+            "column_count": len(file["header"]),
+            "records": len(file["rows"]),
+            "total_datasets": state["live_datasets"],
+            "total_records": state["live_records"],
+            "is_live": state["live"] is states[-1]["live"],
+            "config_version": "1.0.0",
+        }
+        for state in states
+        if state["success"] and state["command"] == "publish"
+        for file in state["live"].values()
+    ]
+    origin = ("publisher", "source_location", "target_location")
+    listed = publishing.publication_manifest(spark, data_dir)
+    assert_rows(listed.where(" AND ".join(f"{name} != ''" for name in origin)).drop(*origin), expected)

@@ -10,9 +10,9 @@ from fieldcheck.plans.dashboard import read_dashboard, refresh_dashboard
 from fieldcheck.plans.full_run import Run, RunOptions
 from fieldcheck.sources.project import Project
 from fieldcheck.storage.journal import Journal
-from fieldcheck.storage.publications import DatasetCopy, PublicationStore
+from fieldcheck.storage.publications import DatasetCopy, Provenance, PublicationStore
 from fieldcheck.storage.warehouse import Warehouse
-from tests.helpers import assert_rows, file_listing, frame
+from tests.helpers import assert_rows, export_files, file_listing, frame
 
 PROJECT = Project(
     configs=[DatasetConfig(1, "all", "*", "filled", "tidy")],
@@ -31,14 +31,16 @@ def live_answers(warehouse):
 
 
 def fail_writing(patch, failing_table, failing_dataset):
-    write = Warehouse.write
+    def faulty(store):
+        def attempt(self, content, table, **key):
+            if (table, key.get("dataset")) == (failing_table, failing_dataset):
+                raise OSError("storage went away")
+            return store(self, content, table, **key)
 
-    def faulty(self, rows, table, **key):
-        if (table, key.get("dataset")) == (failing_table, failing_dataset):
-            raise OSError("storage went away")
-        return write(self, rows, table, **key)
+        return attempt
 
-    patch.setattr(Warehouse, "write", faulty)
+    patch.setattr(Warehouse, "write", faulty(Warehouse.write))
+    patch.setattr(Warehouse, "link", faulty(Warehouse.link))
 
 
 def test_a_closed_gate_keeps_the_last_version_until_the_run_is_forced(spark, warehouse):
@@ -141,3 +143,33 @@ def test_a_dashboard_refresh_replaces_all_earlier_tables(spark, warehouse):
     tables = read_dashboard(warehouse)
     assert "position_coverage" not in tables
     assert_rows(tables["dataset_summary"], [("Water Points", 1, 1, "N/A")])
+
+
+@pytest.mark.parametrize("with_catalog", [False, True])
+def test_a_form_may_use_the_names_that_validation_adds(spark, warehouse, with_catalog):
+    body = "answer,failure_count,validation_severity,validation_timestamp\n,7,low,noon\nx,8,,"
+    forms = frame(spark, "form_id string", [("a",)]) if with_catalog else None
+    run = Run(PROJECT, warehouse, "r1", RunOptions(force=True))
+    (score,) = run.from_exports(export_files(spark, [("r1", "a", "csv", body)]), forms).gate.scores
+    assert (score.failed_checks, score.critical_failures, score.failed_rows) == (1, 1, 1)
+    failed = warehouse.read("failed_rows", run_ts="r1", dataset="a")
+    shown = failed.select("failure_count", "failure_count_data", "validation_timestamp_data")
+    assert_rows(shown, [(1, "7", "noon")])
+
+
+def test_a_crashed_validation_reports_no_counts(spark, warehouse, monkeypatch):
+    fail_writing(monkeypatch, "check_results", "a")
+    report = Run(PROJECT, warehouse, "r1").from_datasets({"a": answers(spark, None)})
+    assert report.steps["validate"] == "crashed" and not report.gate.gate_open
+    stored = warehouse.read("dataset_results", run_ts="r1")
+    assert_rows(stored.select("failed_checks", "critical_failures", "pass_rate"), [(None,) * 3])
+
+
+def test_a_run_writes_its_cleaned_rows_once_and_signs_its_version(spark, warehouse, tmp_path):
+    options = RunOptions(provenance=Provenance("field office", "2.1"))
+    Run(PROJECT, warehouse, "r1", options).from_datasets({"a": answers(spark, "x")})
+    assert live_answers(warehouse) == {"a": ["X"]}
+    assert not list(tmp_path.glob("*/published/**/*.parquet"))
+    listed = PublicationStore(warehouse).history.manifest(spark)
+    shown = listed.select("version", "dataset", "records", "is_live", "publisher", "config_version")
+    assert_rows(shown, [("r1", "a", 1, True, "field office", "2.1")])
