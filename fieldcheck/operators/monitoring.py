@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcheck.functions import parsing
-from fieldcheck.functions.quoting import identifier, literal, typed
+from fieldcheck.functions.quoting import identifier, literal, struct, typed
 from fieldcheck.operators.lookup import Lookup
 from fieldcheck.operators.normalize import with_costly_column
 from fieldcheck.operators.ranking import with_running_total
@@ -37,16 +37,21 @@ def submitted_before(rows: DataFrame, time: datetime) -> DataFrame:
     return rows.where(f"coalesce({submitted_at(rows, column)} < {literal(time)}, TRUE)")
 
 
-def extent(rows: DataFrame) -> DataFrame:
-    """One row with a dataset's size and the times of its first and last submission."""
-    return rows.selectExpr(f"{submitted_at(rows)} AS submitted_at").selectExpr(
-        "count(*) AS records",
-        f"{len(rows.columns)} AS column_count",
-        "min(submitted_at) AS first_submission",
-        "max(submitted_at) AS last_submission",
+def extent_figures(rows: DataFrame) -> str:
+    """An aggregate with a dataset's size and the times of its first and last submission."""
+    return struct(
+        records="count(*)",
+        column_count=str(len(rows.columns)),
+        first_submission=f"min({submitted_at(rows)})",
+        last_submission=f"max({submitted_at(rows)})",
     )
 
 
+def extent(rows: DataFrame) -> DataFrame:
+    """One row of ``extent_figures``."""
+    return rows.selectExpr(f"{extent_figures(rows)} AS figures").select("figures.*")
+
+
 def dataset_table(extents: DataFrame) -> DataFrame:
     """Extents with a ``dataset`` column, worded for the dashboard."""
     return extents.selectExpr(
@@ -87,15 +92,25 @@ def valid_positions(visits: DataFrame) -> DataFrame:
     return visits.where(HAS_POSITION).select(*ids, *POSITION_COLUMNS)
 
 
-def position_coverage(visits: DataFrame) -> DataFrame:
-    """One row with the share of rows that have a position, and the mean accuracy of those."""
-    accuracy = _column_or_null(visits, "gps_accuracy", "double")
-    return visits.selectExpr(
-        "count(*) AS total_rows",
-        f"count_if({HAS_POSITION}) AS valid_rows",
-        f"try_divide(100 * count_if({HAS_POSITION}), count(*)) AS coverage_pct",
-        f"avg({accuracy}) FILTER (WHERE {HAS_POSITION}) AS mean_accuracy",
+def coverage_figures(visits: DataFrame) -> str:
+    """An aggregate with the share of rows that have a position, and the mean accuracy of those."""
+    types = dict(visits.dtypes)
+    latitude, longitude, accuracy = (
+        parsing.number(name) if types.get(name) == "string" else _column_or_null(visits, name, "double")
+        for name in (*POSITION_COLUMNS, "gps_accuracy")
     )
+    located = f"{latitude} IS NOT NULL AND {longitude} IS NOT NULL"
+    return struct(
+        total_rows="count(*)",
+        valid_rows=f"count_if({located})",
+        coverage_pct=f"try_divide(100 * count_if({located}), count(*))",
+        mean_accuracy=f"avg({accuracy}) FILTER (WHERE {located})",
+    )
+
+
+def position_coverage(visits: DataFrame) -> DataFrame:
+    """One row of ``coverage_figures``."""
+    return visits.selectExpr(f"{coverage_figures(visits)} AS figures").select("figures.*")
 
 
 def position_grid(visits: DataFrame, cells_per_degree: int = GRID_CELLS_PER_DEGREE) -> DataFrame:

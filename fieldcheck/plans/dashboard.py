@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,14 +10,14 @@ from fieldcheck.functions.quoting import literal
 from fieldcheck.operators import monitoring, profile
 from fieldcheck.operators.normalize import read_as
 from fieldcheck.operators.scoring import Gate, Score, issues
-from fieldcheck.operators.validation import RESULT_SCHEMA
-from fieldcheck.plans.validate import routed_results
+from fieldcheck.operators.validation import RESULT_SCHEMA, Suite
+from fieldcheck.runtime.checkpoints import checkpoint
 from fieldcheck.runtime.concurrency import for_each, together
 from fieldcheck.runtime.control import collect_control, control_frame, labelled
 from fieldcheck.sources.project import Project
 from fieldcheck.storage.warehouse import Warehouse
 
-_POSITION_TYPES = dict.fromkeys([*monitoring.POSITION_COLUMNS, "gps_accuracy"], "double")
+_POSITION_TYPES = dict.fromkeys(monitoring.POSITION_COLUMNS, "double")
 _PASS_RATE_SCHEMA = """
     dataset string, suite string, total_checks bigint, passed_checks bigint,
     critical_failures bigint, pass_rate double, meets_target boolean, success boolean"""
@@ -41,10 +41,37 @@ def refresh_dashboard(
             lambda name: warehouse.write(tables[name], "dashboard", refresh=refresh, name=name),
         )
 
-    stored, results = together(
+    lower_cased = {name: rows.toDF(*map(str.lower, rows.columns)) for name, rows in datasets.items()}
+    located = _first_with(lower_cased, monitoring.POSITION_COLUMNS)
+
+    def scan(name: str) -> tuple[DataFrame, list[dict]]:
+        """All of a dataset's totals from one scan, and its verdicts."""
+        rows, suite = lower_cased[name], Suite(project.checks(project.suite_of(name)), datasets[name])
+        figures = checkpoint(
+            rows.selectExpr(
+                f"{monitoring.extent_figures(rows)} AS extents",
+                f"{profile.completeness_figures(rows)} AS completeness",
+                f"{monitoring.coverage_figures(rows)} AS coverage",
+                f"{suite.scan_tallies()} AS tallies",
+            )
+        )
+        verdicts = collect_control(suite.measure(rows, scanned=figures), "checks")
+        return figures, [{"dataset": name, **verdict.asDict()} for verdict in verdicts]
+
+    def store_duplicates() -> dict[str, DataFrame]:
+        counts = for_each(spark, datasets, lambda name: profile.duplicate_rows(datasets[name]))
+        return store({"duplicates": labelled(counts)})
+
+    scans, stored, duplicates = together(
         spark,
-        lambda: store(_data_tables(datasets)),
-        lambda: [r.asDict() for r in collect_control(routed_results(datasets, project), "checks")],
+        lambda: for_each(spark, datasets, scan),
+        lambda: store(_grouped_tables(lower_cased)),
+        store_duplicates,
+    )
+    results = [result for _, own in scans.values() for result in own]
+    extents, completeness = (
+        labelled({name: figures.select(f"{part}.*") for name, (figures, _) in scans.items()})
+        for part in ("extents", "completeness")
     )
     scores = [
         Score.of(name, suite, [result for result in results if result["dataset"] == name])
@@ -52,15 +79,17 @@ def refresh_dashboard(
         if (suite := project.suite_of(name))
     ]
     passing = literal(Gate(scores, len(datasets)).dataset_pass_rate)
-    overview = monitoring.overview(stored["extents"])
-    stored |= store(
-        {
-            "overview": overview.selectExpr("*", f"{passing} AS dataset_pass_rate"),
-            "dataset_summary": monitoring.dataset_table(stored["extents"]),
-            "pass_rates": control_frame(spark, scores, _PASS_RATE_SCHEMA),
-            "issues": issues(control_frame(spark, results, f"dataset string, {RESULT_SCHEMA}")),
-        }
-    )
+    totals = {
+        "extents": extents,
+        "completeness": completeness,
+        "overview": monitoring.overview(extents).selectExpr("*", f"{passing} AS dataset_pass_rate"),
+        "dataset_summary": monitoring.dataset_table(extents),
+        "pass_rates": control_frame(spark, scores, _PASS_RATE_SCHEMA),
+        "issues": issues(control_frame(spark, results, f"dataset string, {RESULT_SCHEMA}")),
+    }
+    if located is not None:
+        totals["position_coverage"] = scans[located][0].select("coverage.*")
+    stored |= duplicates | store(totals)
     refreshes.append({"refresh": refresh, "tables": sorted(stored)})
     return stored["overview"]
 
@@ -74,26 +103,16 @@ def read_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def _data_tables(datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The tables that come straight from the rows. Some need a dataset with certain columns."""
-    datasets = {name: rows.toDF(*map(str.lower, rows.columns)) for name, rows in datasets.items()}
-
-    def of_each(report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return labelled({name: report(rows) for name, rows in datasets.items()})
+def _grouped_tables(datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables of many rows, each of which reads a few columns. Some need certain columns."""
+    times = {name: monitoring.submission_times(rows) for name, rows in datasets.items()}
+    tables = {"daily_submissions": monitoring.daily_submissions(labelled(times))}
+    if (located := _first_with(datasets, monitoring.POSITION_COLUMNS)) is not None:
+        tables["positions"] = monitoring.valid_positions(read_as(datasets[located], _POSITION_TYPES))
+    if (signed := _first_with(datasets, ["enumerator"])) is not None:
+        tables["enumerators"] = monitoring.enumerator_summary(datasets[signed])
+    return tables
 
-    def first_with(columns: Sequence[str]) -> DataFrame | None:
-        return next((rows for rows in datasets.values() if set(columns) <= set(rows.columns)), None)
 
-    tables = {
-        "duplicates": of_each(profile.duplicate_rows),
-        "extents": of_each(monitoring.extent),
-        "daily_submissions": monitoring.daily_submissions(of_each(monitoring.submission_times)),
-        "completeness": of_each(profile.completeness),
-    }
-    if (located := first_with(monitoring.POSITION_COLUMNS)) is not None:
-        located = read_as(located, _POSITION_TYPES)
-        tables["positions"] = monitoring.valid_positions(located)
-        tables["position_coverage"] = monitoring.position_coverage(located)
-    if (signed := first_with(["enumerator"])) is not None:
-        tables["enumerators"] = monitoring.enumerator_summary(signed)
-    return tables
+def _first_with(datasets: Mapping[str, DataFrame], columns: Sequence[str]) -> str | None:
+    return next((name for name, rows in datasets.items() if {*columns} <= {*rows.columns}), None)
