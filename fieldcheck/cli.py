@@ -4,25 +4,33 @@ from __future__ import annotations
 
 import argparse
 import json
+import sys
 from collections.abc import Sequence
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcheck.operators.cleaning import DEFAULT_MAX_PASSES
-from fieldcheck.operators.exports import EXPORT_KINDS, latest_run
+from fieldcheck.operators.exports import EXPORT_KINDS, latest_run, of_run
 from fieldcheck.operators.layouts import HeaderOptions
-from fieldcheck.plans import clean, dashboard, delivery, ingest, publish, validate
+from fieldcheck.plans import clean, dashboard, delivery, freeze, ingest, publish, validate
 from fieldcheck.plans.full_run import Run, RunOptions
 from fieldcheck.runtime.control import collect_control
 from fieldcheck.runtime.session import build_session
 from fieldcheck.runtime.stamps import stamp_now
-from fieldcheck.sources.folders import discover_csv_datasets, read_export_folder
-from fieldcheck.sources.project import Project, read_project
-from fieldcheck.sources.project_files import read_project_file
+from fieldcheck.sources.downloads import list_export_folder, read_export_folder
+from fieldcheck.sources.folders import discover_csv_datasets
+from fieldcheck.sources.project import Project, SettingsError, read_project
+from fieldcheck.sources.project_files import read_project_file, read_rule_sheet
 from fieldcheck.sources.tables import read_table
 from fieldcheck.storage.folder import Folder
-from fieldcheck.storage.publications import Event, PublicationStore
+from fieldcheck.storage.publications import (
+    DEFAULT_CONFIG_VERSION,
+    Event,
+    Provenance,
+    PublicationStore,
+)
 from fieldcheck.storage.warehouse import Warehouse
 
 _OFF = {"action": "store_true"}
@@ -31,6 +39,10 @@ _KINDS = {"nargs": "+", "choices": EXPORT_KINDS, "default": EXPORT_KINDS}
 _OPTIONS = {
     "exports": ("a folder of downloaded files, or one with export_files.parquet", {}),
     "target": ("the folder to write to", {}),
+    "draft": ("an edited CSV sheet, named like the rule set that it would replace", {}),
+    "--typed": ("stage the columns in inferred types and not as text", _OFF),
+    "--publisher": ("who publishes; default: the user who runs the job", {}),
+    "--config-version": ("the version of the settings", {"default": DEFAULT_CONFIG_VERSION}),
     "--forms": ("only these forms, separated by commas", {}),
     "--kinds": ("the export kinds to try, in order", _KINDS),
     "--flatten-groups": ("drop group prefixes from headers", _ON),
@@ -52,16 +64,21 @@ _OPTIONS = {
 }
 _HEADER_OPTIONS = ["--flatten-groups", "--lower-case", "--repair-headers", "--drop-sparse"]
 _STEP_OPTIONS = ["--skip-validation", "--skip-cleaning", "--max-passes", "--force", "--hold"]
+_SIGNATURE = ["--publisher", "--config-version"]
 _COMMAND_OPTIONS = {
-    "run": ["exports", "--csv-as-exported", *_HEADER_OPTIONS, *_STEP_OPTIONS],
-    "ingest": ["exports", "--forms", "--kinds", *_HEADER_OPTIONS, "--dry-run"],
+    "run": ["exports", "--csv-as-exported", "--typed", *_HEADER_OPTIONS, *_STEP_OPTIONS, *_SIGNATURE],
+    "ingest": ["exports", "--forms", "--kinds", "--typed", *_HEADER_OPTIONS, "--dry-run"],
+    "freeze": ["exports"],
     "validate": ["--csv-folder", "--dataset", "--suite"],
     "clean": ["--csv-folder", "--default-rules", "--max-passes", "--dry-run"],
-    "publish": ["--force", "--dry-run"],
+    "preview": ["draft", "--csv-folder", "--max-passes"],
+    "publish": ["--force", "--dry-run", *_SIGNATURE],
     "rollback": ["--to"],
     "status": [],
     "history": [],
+    "publications": [],
     "dashboard": [],
+    "followup": ["target"],
     "deliver": ["target"],
 }
 
@@ -70,7 +87,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     commands = _Commands(spark or build_session(), options)
-    return 0 if getattr(commands, options.command)() else 1
+    try:
+        return 0 if getattr(commands, options.command)() else 1
+    except SettingsError as error:
+        print(f"refused: {error}", file=sys.stderr)
+        return 1
 
 
 class _Commands:
@@ -96,9 +117,16 @@ class _Commands:
             options.forms,
             self._headers,
             options.kinds,
+            self._project.text_columns_of if options.typed else None,
         )
         return all(row["status"] != "error" for row in self._show(outcomes))
 
+    def freeze(self) -> bool:
+        """Stage a run in each form's frozen types, and show the columns that drift."""
+        report = freeze.stage_frozen(self._files, self._warehouse)
+        self._show(of_run(report, self._export_run).where("drift != 'same'").sort(*report.columns))
+        return True
+
     def validate(self) -> bool:
         """Check the staged datasets and test the quality gate."""
         project, warehouse, name = self._project, self._warehouse, self._options.dataset
@@ -128,16 +156,20 @@ class _Commands:
         )
         return not any(row.get("error") for row in self._show(report))
 
+    def preview(self) -> bool:
+        """Show which cleaned values an edited rule sheet would alter."""
+        given = self._options
+        drafts = {Path(given.draft).stem: read_rule_sheet(given.draft)}
+        self._show(clean.preview_edit(self._datasets, self._project, drafts, given.max_passes))
+        return True
+
     def publish(self) -> bool:
         """Make the newest cleaned copy of every dataset live."""
         options, store = self._options, PublicationStore(self._warehouse)
         staged = publish.StagedCopies.from_warehouse(self._warehouse)
         self._show(publish.readiness(self._spark, store.history.waiting(staged.copies)))
-        return _report(
-            publish.publish(
-                store, staged, self._stamp, force=options.force, dry_run=options.dry_run
-            )
-        )
+        flags = {"force": options.force, "dry_run": options.dry_run, "provenance": self._provenance}
+        return _report(publish.publish(store, staged, self._stamp, **flags))
 
     def rollback(self) -> bool:
         """Restore a backup, or without --to list the backups."""
@@ -159,6 +191,20 @@ class _Commands:
         self._show(PublicationStore(self._warehouse).history.table(self._spark))
         return True
 
+    def publications(self) -> bool:
+        """List every published version's datasets, and where they came from."""
+        self._show(PublicationStore(self._warehouse).history.manifest(self._spark))
+        return True
+
+    def followup(self) -> bool:
+        """Write a validation run's failed rows as CSV for the field team."""
+        runs = self._warehouse.values("dataset_results", "run_ts")
+        run_ts = self._options.stamp or max(runs, default=None)
+        if run_ts not in runs:
+            raise SystemExit("there is no such validation run")
+        print(delivery.deliver_failed_rows(self._warehouse, run_ts, self._options.target))
+        return True
+
     def dashboard(self) -> bool:
         """Rebuild the monitoring tables from the live version."""
         self._show(dashboard.refresh_dashboard(self._live, self._project, self._warehouse))
@@ -178,8 +224,10 @@ class _Commands:
             skip_validation=given.skip_validation,
             skip_cleaning=given.skip_cleaning,
             hold=given.hold,
+            typed=given.typed,
             max_passes=given.max_passes,
             headers=self._headers,
+            provenance=self._provenance,
         )
         run = Run(self._project, self._warehouse, self._export_run, options)
         report = run.from_exports(self._files, None if given.csv_as_exported else self._forms)
@@ -200,21 +248,31 @@ class _Commands:
             given.flatten_groups, given.lower_case, given.repair_headers, given.drop_sparse
         )
 
+    @property
+    def _provenance(self) -> Provenance:
+        return Provenance(self._options.publisher, self._options.config_version)
+
     @cached_property
-    def _files(self) -> DataFrame:
+    def _listing(self) -> DataFrame:
         if self._exports_hold("export_files"):
             return read_table(self._spark, self._options.exports, "export_files")
-        return read_export_folder(self._spark, self._options.exports)
+        return list_export_folder(self._spark, self._options.exports)
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        if self._exports_hold("export_files"):
+            return of_run(self._listing, self._export_run)
+        return read_export_folder(self._spark, self._options.exports, self._export_run)
 
     @cached_property
     def _forms(self) -> DataFrame:
         if self._exports_hold("forms"):
             return read_table(self._spark, self._options.exports, "forms")
-        return self._files.selectExpr("form_id", "form_id AS form_name").distinct()
+        return self._listing.selectExpr("form_id", "form_id AS form_name").distinct()
 
     @cached_property
     def _export_run(self) -> str:
-        return self._options.stamp or latest_run(self._files) or self._stamp
+        return self._options.stamp or latest_run(self._listing) or self._stamp
 
     @cached_property
     def _datasets(self) -> dict[str, DataFrame]:
