@@ -23,18 +23,17 @@ _TEXT_BYTES_PER_CALL = 4 << 20
 
 
 def fit(
-    raw: DataFrame, target: DataFrame, *, bucket_bits: int = 16, prior_weight: float = 4.0
+    raw: DataFrame, target: DataFrame, *, bucket_bits: int = 18, smoothing: float = 16.0
 ) -> np.ndarray:
     """The log ratio of the target to the raw model for each bucket, counted over all their ``text``.
 
-    The target model starts from the raw one, worth ``prior_weight`` observations per bucket, so
-    that rare buckets say little and an empty target says nothing. Null texts are empty, and
-    repeated rows each count.
+    The raw counts are scaled to the target's total, and both get ``smoothing`` more in every bucket.
+    So rare buckets say little, and an empty target says nothing. Null texts are empty, and repeated
+    rows each count.
     """
     raw_counts, target_counts = (_bucket_counts(docs, bucket_bits) for docs in (raw, target))
-    raw_model = (raw_counts + 1) / (raw_counts + 1).sum()
-    target_counts = target_counts + prior_weight * len(raw_model) * raw_model
-    return np.log(target_counts / target_counts.sum() / raw_model)
+    scaled = raw_counts * target_counts.sum() / max(raw_counts.sum(), 1)
+    return np.log((target_counts + smoothing) / (scaled + smoothing))
 
 
 def score(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:

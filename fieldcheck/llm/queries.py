@@ -84,16 +84,15 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def importance_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document against those labelled good and not toxic, and resample by the scores.
 
-    The sample is as large a share of the documents as the good ones are of those with a label.
+    The sample is as large a share of the documents as good ones are of those with a label.
     """
-    docs = read_documents(spark, data_dir)
-    labels = _read(spark, data_dir, "labels").where("quality IS NOT NULL OR toxic = 1")
-    labels = labels.groupBy("doc_id").agg(F.expr("every(quality <=> 1 AND NOT toxic <=> 1) good"))
-    labels = Lookup(labels.where("doc_id IS NOT NULL"), ["doc_id"])
-    target = labels.attach(docs.select("doc_id", "text")).where("good")
+    docs, labels = read_documents(spark, data_dir), _read(spark, data_dir, "labels")
+    is_model = F.expr("every(quality <=> 1 AND NOT toxic <=> 1) AS is_model")
+    judged = Lookup(labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(is_model), ["doc_id"])
+    target = judged.attach(docs.select("doc_id", "text")).where("is_model")
     scored = importance.score(docs, importance.fit(docs, target))
     scored = scratch_table(scored.select("doc_id", "n_words", "log_importance"))
-    (good_share,) = labels.table.selectExpr("nvl(avg(int(good)), 1)").first()
+    (good_share,) = labels.selectExpr("nvl(avg(int(quality = 1)), 1)").first()
     sample = importance.resample(scored, round(good_share * scored.count()))
     return sample.withColumnRenamed("selected", "kept")
 

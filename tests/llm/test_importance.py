@@ -24,11 +24,12 @@ def test_scores_are_log_ratios_of_word_and_pair_frequencies(spark):
     in_raw, in_target = (Counter(f for text in texts for f in features(text)) for texts in (raw, target))
 
     def log_ratio(feature):
-        raw_share = (in_raw[feature] + 1) / (in_raw.total() + 2**20)
-        return math.log((in_target[feature] + raw_share) / (in_target.total() + 1) / raw_share)
+        floor = 0.5 / in_target.total()
+        shares = [counts[feature] / counts.total() + floor for counts in (in_target, in_raw)]
+        return math.log(shares[0] / shares[1])
 
     frames = (texts_frame(spark, texts) for texts in (raw, target))
-    ratios = importance.fit(*frames, bucket_bits=20, prior_weight=2**-20)
+    ratios = importance.fit(*frames, smoothing=0.5)
     found = in_order(importance.score(texts_frame(spark, raw[:6]), ratios), "log_importance")
     expected = [sum(map(log_ratio, features(text))) if text else None for text in raw[:6]]
     assert found == pytest.approx(expected)

@@ -94,7 +94,7 @@ def test_importance_selection_keeps_the_good_documents(spark, small_dir, docs):
     found = by_id(queries.importance_selection(spark, small_dir))
     kept = {True: [], False: []}
     for label in load(small_dir, "labels"):
-        kept[label["quality"] == 1 and not label["toxic"]].append(found[label["doc_id"]].kept)
+        kept[label["quality"] == 1].append(found[label["doc_id"]].kept)
     assert len(found) == len(docs) and np.mean(kept[True]) > 0.9 > 0.6 > np.mean(kept[False])
 
 
