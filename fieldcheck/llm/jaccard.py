@@ -26,7 +26,15 @@ from pyspark.sql import functions as F
 
 from fieldcheck.functions.quoting import working_name
 from fieldcheck.llm import tiles
-from fieldcheck.llm.batches import elements_of, list_array, offsets_of, owners_of, with_computed
+from fieldcheck.llm.batches import (
+    binary_array,
+    bytes_of,
+    elements_of,
+    list_array,
+    offsets_of,
+    owners_of,
+    with_computed,
+)
 from fieldcheck.llm.words import Words
 from fieldcheck.operators.lookup import Lookup
 from fieldcheck.runtime.checkpoints import scratch_table
@@ -95,8 +103,8 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, settings: JoinSettings = JoinSettings()):
         self._docs, self._digest = docs, working_name("digest")
         texts = docs.select(F.col("doc_id").alias("id"), _digest().alias("digest"), "text")
-        embed, schema = partial(_embed, settings), "tokens array<smallint>, weight int"
-        embedded = with_computed(texts, embed, schema, "text", piece_size=1 << 19)
+        embed, schema = partial(_embed, settings), "tokens array<int>, sketch binary, weight int"
+        embedded = with_computed(texts, embed, schema, "text", piece_size=1 << 18)
         nodes = tiles.distinct_nodes(embedded.where("weight > 0").drop("text"))
         placed = _with_company(_buckets(nodes, settings), nodes)
         alike = partial(_alike_by_tokens, settings.least_shared_tokens())
@@ -204,7 +212,7 @@ def _alike_buckets(members: DataFrame, depth: int, settings: JoinSettings) -> Da
 
 
 def _with_company(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Deal the buckets of two or more into tiles, with each node's tokens and ``earlier`` buckets."""
+    """Deal the buckets of two or more into tiles, with each node's sketch and ``earlier`` buckets."""
     # The members of a large bucket have company for sure, and must not meet in one window.
     together = Window.partitionBy("bucket", F.when(F.col("parts") > 1, F.col("node")))
     shared = (
@@ -212,9 +220,9 @@ def _with_company(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
         .where("size > 1 OR parts > 1")
         .groupBy("node")
         .agg(F.expr("sort_array(collect_list(struct(bucket, parts))) AS buckets"))
-        .join(nodes.select("node", "tokens"), "node")
-        .selectExpr("node", "tokens", "buckets", "posexplode(buckets) AS (place, own)")
-        .selectExpr("node", "tokens", "own.*", "slice(buckets.bucket, 1, place) AS earlier")
+        .join(nodes.select("node", "sketch"), "node")
+        .selectExpr("node", "sketch", "buckets", "posexplode(buckets) AS (place, own)")
+        .selectExpr("node", "sketch", "own.*", "slice(buckets.bucket, 1, place) AS earlier")
     )
     return tiles.deal(shared)
 
@@ -236,18 +244,23 @@ def _with_texts(candidates: DataFrame, nodes: DataFrame, texts: DataFrame) -> Da
 
 
 def _embed(settings: JoinSettings, texts: pa.Array) -> tuple:
-    """Each text's min-hashes, cut to 16 bits, and its weight; none and 0 without a word."""
+    """Each text's min-hashes and its weight; none and 0 without a word.
+
+    Buckets split on 32 bits of a min-hash, so that strangers rarely meet. The sketch that travels
+    to the buckets has 8 bits of each, which is enough to count agreements.
+    """
     shingles, offsets = Words(texts).shingles(settings.shingle_words)
     counts = np.diff(offsets)
-    starts, odd = offsets[:-1][counts > 0], (shingles >> np.uint64(32)).astype(np.uint32) | 1
-    factors = np.random.default_rng(settings.seed).integers(1 << 32, size=TOKENS, dtype=np.uint32)
+    starts, odd = offsets[:-1][counts > 0], shingles | 1
+    factors = np.random.default_rng(settings.seed).integers(1 << 64, size=TOKENS, dtype=np.uint64)
     least = np.column_stack([np.minimum.reduceat(odd * factor, starts) for factor in factors | 1])
-    tokens = list_array((least >> 1).astype(np.int16).ravel(), offsets_of((counts > 0) * TOKENS))
-    return tokens, (counts > 0) + counts // _SHINGLES_PER_WEIGHT
+    tokens, bounds = (least >> 1).astype(np.int32).ravel(), offsets_of((counts > 0) * TOKENS)
+    weights = (counts > 0) + counts // _SHINGLES_PER_WEIGHT
+    return list_array(tokens, bounds), binary_array(tokens.astype(np.uint8), bounds), weights
 
 
 def _alike_by_tokens(least_shared: int, tile: tiles.Tile) -> Iterator[tuple]:
-    tokens = tile.rows["tokens"].flatten().to_numpy().reshape(-1, TOKENS).T.copy()
+    tokens = bytes_of(tile.rows["sketch"])[0].reshape(-1, TOKENS).T.copy()
     left, right = tokens[:, tile.left, None], tokens[:, None, tile.right]
     step = max(1, _CELLS_PER_PRODUCT // right.size)
     shared = [
