@@ -50,15 +50,15 @@ def with_computed(
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_schema(fields))
 
-    def in_pieces(*columns: pa.Array) -> pa.Array:
-        results = [pa.array([], pa.struct(arrow_fields))]
-        for rows in slices(lengths_of(columns[0]), piece_size, piece_rows):
-            values = compute(*(column[rows] for column in columns))
-            arrays = [_as_array(value, field.type) for value, field in zip(values, arrow_fields)]
-            results.append(pa.StructArray.from_arrays(arrays, fields=arrow_fields))
-        return pa.concat_arrays(results)
-
-    call = F.arrow_udf(in_pieces, fields)(*inputs)
+    def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch.flatten()
+            for rows in slices(lengths_of(columns[0]), piece_size, piece_rows):
+                values = compute(*(column[rows] for column in columns))
+                arrays = map(_as_array, values, (field.type for field in arrow_fields))
+                yield pa.StructArray.from_arrays(list(arrays), fields=arrow_fields)
+
+    call = F.arrow_udf(in_pieces, fields)(F.struct(*inputs))
     names = {working_name(name): name for name in fields.names}
     # Behind a generator, the call is not copied into the filters that later use its result.
     expanded = frame.select("*", F.inline(F.array(call)).alias(*names))
