@@ -23,11 +23,13 @@ MIN_LANGUAGE_SCORE = 0.2
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages which the ``lang`` column teaches.
 
-    Null texts and texts without a letter go. A null ``lang`` only keeps a row out of training, but
-    if no row has a ``lang``, no language is known and nothing stays. Repeated rows share a verdict.
+    Null texts and texts without a letter go. A null ``lang`` only keeps a row out of training, and
+    if no row teaches anything, all texts with a letter stay. Repeated rows share a verdict.
     """
-    rows = docs.select("text", F.struct("*").alias("row"))
-    identified = language.identify(rows, language.train(docs))
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(language.HAS_LETTER)
+    identified = language.identify(docs.select("text", F.struct("*").alias("row")), model)
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
