@@ -46,7 +46,7 @@ class ParsedFiles:
         self, files: DataFrame, kinds: Sequence[str] | None = None, check_json_only: bool = False
     ):
         self._files = files
-        self._blocks = scratch_table(_parsed_blocks(files, kinds, check_json_only))
+        self._blocks = scratch_table(_parsed_blocks(files, kinds, check_json_only), large_rows=True)
         self._by_file = Lookup(_by_file(self._blocks), FILE_COLUMNS, "record_count")
 
     def manifest(self) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _CHOOSING_FOLDER = threading.Lock()
+_FOR_LARGE_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -34,9 +35,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def scratch_table(frame: DataFrame) -> DataFrame:
+def scratch_table(frame: DataFrame, large_rows: bool = False) -> DataFrame:
     """Like ``checkpoint``, but as compressed Parquet, of which a reader scans only what it needs."""
     spark = frame.sparkSession
     path = scratch_folder(spark)
-    frame.write.parquet(path, compression="zstd")
+    parquet_writer(frame, large_rows).parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def parquet_writer(frame: DataFrame, large_rows: bool) -> DataFrameWriter:
+    """A frame's writer. Spark reads thousands of rows at once, so large ones get small row groups."""
+    return frame.write.options(**_FOR_LARGE_ROWS) if large_rows else frame.write

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from fieldcheck.functions.quoting import identifier
-from fieldcheck.runtime.checkpoints import scratch_folder
+from fieldcheck.runtime.checkpoints import parquet_writer, scratch_folder
 from fieldcheck.storage.folder import Folder, path_name
 from fieldcheck.storage.journal import Journal
 
@@ -40,6 +40,7 @@ class Warehouse:
         *,
         partition_by: Sequence[str] = (),
         only: tuple[str, Collection[str]] | None = None,
+        large_rows: bool = False,
         **key: str,
     ) -> DataFrame:
         """Store the part of a table that the key names, and return the frame as stored.
@@ -48,7 +49,8 @@ class Warehouse:
         these values, and all others stay as earlier attempts left them.
         """
         attempt = self._next_attempt(table, key)
-        frame.write.partitionBy(*partition_by).parquet(self.folder.path(attempt))
+        writer = parquet_writer(frame, large_rows).partitionBy(*partition_by)
+        writer.parquet(self.folder.path(attempt))
         description = {"schema": frame.schema.jsonValue(), "partition_by": list(partition_by)}
         if only:
             description["only"] = [only[0], list(only[1])]
@@ -61,10 +63,9 @@ class Warehouse:
         file = f"{self._next_attempt(table, key)}/{_SCHEMA_FILE}"
         self.folder.create_text(file, json.dumps(description))
 
-    def append(self, frame: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-        """Add rows to a table that only grows, all of them or none."""
-        load = f"{len(self.values(table, 'load')) + 1:08d}"
-        self.write(frame, table, partition_by=partition_by, load=load)
+    def append(self, frame: DataFrame, table: str, **layout: Any) -> None:
+        """Add rows to a table that only grows, all of them or none. ``layout`` is as in ``write``."""
+        self.write(frame, table, **layout, load=f"{len(self.values(table, 'load')) + 1:08d}")
 
     def read_appended(self, table: str) -> DataFrame | None:
         """All rows that were appended to a table, or None if there is no such table yet."""
