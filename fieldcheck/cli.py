@@ -53,6 +53,7 @@ _OPTIONS = {
     "--csv-folder": ("take the datasets from here and not from staging", {}),
     "--dataset": ("only this dataset", {}),
     "--suite": ("with --dataset: this suite and not the routed one", {}),
+    "--values": ("also store every offending value with its frequency", _OFF),
     "--default-rules": ("the rule set for datasets that no config gives one", {}),
     "--max-passes": ("the limit of cleaning passes", {"type": int, "default": DEFAULT_MAX_PASSES}),
     "--skip-validation": ("publish without checking", _OFF),
@@ -66,10 +67,12 @@ _HEADER_OPTIONS = ["--flatten-groups", "--lower-case", "--repair-headers", "--dr
 _STEP_OPTIONS = ["--skip-validation", "--skip-cleaning", "--max-passes", "--force", "--hold"]
 _SIGNATURE = ["--publisher", "--config-version"]
 _COMMAND_OPTIONS = {
-    "run": ["exports", "--csv-as-exported", "--typed", *_HEADER_OPTIONS, *_STEP_OPTIONS, *_SIGNATURE],
+    "run": [
+        "exports", "--csv-as-exported", "--typed", *_HEADER_OPTIONS, *_STEP_OPTIONS, *_SIGNATURE
+    ],
     "ingest": ["exports", "--forms", "--kinds", "--typed", *_HEADER_OPTIONS, "--dry-run"],
     "freeze": ["exports"],
-    "validate": ["--csv-folder", "--dataset", "--suite"],
+    "validate": ["--csv-folder", "--dataset", "--suite", "--values"],
     "clean": ["--csv-folder", "--default-rules", "--max-passes", "--dry-run"],
     "preview": ["draft", "--csv-folder", "--max-passes"],
     "publish": ["--force", "--dry-run", *_SIGNATURE],
@@ -130,16 +133,15 @@ class _Commands:
     def validate(self) -> bool:
         """Check the staged datasets and test the quality gate."""
         project, warehouse, name = self._project, self._warehouse, self._options.dataset
+        run = (project, warehouse, self._stamp, self._options.values)
         if not name:
-            gate = validate.validate_datasets(self._datasets, project, warehouse, self._stamp)
+            gate = validate.validate_datasets(self._datasets, *run)
             self._show(warehouse.read("dataset_results", run_ts=self._stamp))
             return gate.gate_open
         suite = self._options.suite or project.suite_of(name)
         if name not in self._datasets or suite not in project.suites:
             raise SystemExit(f"cannot validate the dataset {name} with the suite {suite}")
-        validated = validate.validate_dataset(
-            self._datasets[name], name, suite, project, warehouse, self._stamp
-        )
+        validated = validate.validate_dataset(self._datasets[name], name, suite, *run)
         self._show(validated.check_results)
         return validated.score.success
 

@@ -95,7 +95,7 @@ class Cleaning:
         return slots.where("pass_no IS NOT NULL")
 
     def cleaned_with_changes(self, key: Sequence[str], name: str) -> DataFrame:
-        """Both results in one evaluation: the cleaned rows, with what ``trail_of`` needs in ``name``.
+        """Both results in one evaluation: the cleaned rows, with a column for ``trail_of``.
 
         Without a key, a row is known in the trail by a hash of its input.
         """

@@ -46,7 +46,8 @@ def compare_sheets(
             cells_affected=differing(firsts.get(name), name),
         )
 
-    return both.selectExpr(f"{array(map(counts, rows.columns))} AS counts").selectExpr("inline(counts)")
+    totals = both.selectExpr(f"{array(map(counts, rows.columns))} AS counts")
+    return totals.selectExpr("inline(counts)")
 
 
 def _disagree(left: Cell, right: Cell) -> str:

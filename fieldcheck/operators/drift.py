@@ -38,7 +38,8 @@ def first_schemas(observed: DataFrame) -> DataFrame:
     return (
         observed.selectExpr("*", "min(run_ts) OVER (PARTITION BY form_id) AS frozen_at")
         .where("run_ts = frozen_at")
-        .selectExpr(*_COLUMN, "position", "nvl(observed_type, 'string') AS frozen_type", "frozen_at")
+        .withColumn("frozen_type", F.expr("nvl(observed_type, 'string')"))
+        .select(*_COLUMN, "position", "frozen_type", "frozen_at")
     )
 
 
@@ -78,7 +79,8 @@ def _cells(files: DataFrame) -> DataFrame:
     return (
         files.selectExpr("*", "explode(array_distinct(header)) AS column_name")
         .selectExpr("*", "int(array_position(header, column_name)) AS place")
-        .selectExpr("*", "posexplode_outer(transform(records, r -> get(r, place - 1))) AS (no, text)")
+        .selectExpr("*", "transform(records, record -> get(record, place - 1)) AS texts")
+        .selectExpr("*", "posexplode_outer(texts) AS (no, text)")
         .selectExpr(
             *_COLUMN_IN_RUN,
             "place",

@@ -114,7 +114,7 @@ def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def _text_blocks(files: DataFrame) -> DataFrame:
-    """One row per block, with its ``text`` and ``line_no``. A file without a line gets a null one."""
+    """One row per block, with ``text`` and ``line_no``. A file without a line gets a null one."""
     first_line = "first_line" if "first_line" in files.columns else "0"
     text = f"IF({first_line} = 0, {csv_text.without_byte_order_mark('body')}, body)"
     blocks = f"IF({_IS_CSV}, {csv_text.blocks(text, LINES_PER_BLOCK)}, array(body))"
@@ -155,7 +155,7 @@ def _parsed_blocks(
         "IF(line_no = 0, coalesce(page.header, get(rows, 0)), NULL) AS header",
         "page.last_keys",
         "greatest(line_no - 1, 0) AS records_before",
-        "coalesce(page.records, IF(line_no = 0, slice(rows, 2, array_size(rows)), rows)) AS records",
+        "nvl(page.records, IF(line_no = 0, slice(rows, 2, array_size(rows)), rows)) AS records",
     ).withColumn("record_count", F.array_size("records"))
 
 

@@ -72,7 +72,8 @@ def fit_additive(training: DataFrame, features: Sequence[str], target: str) -> A
         if gain < _LEAST_GAIN:
             break
         own = by_answer.where(f"feature = {no}")
-        step = Lookup(own.selectExpr("answer", f"total / (n + {literal(penalty)}) effect"), ["answer"])
+        shrunk = own.selectExpr("answer", f"total / (n + {literal(penalty)}) AS effect")
+        step = Lookup(shrunk, ["answer"])
         cells = step.attach(cells, on=[answers[no]])
         cells = checkpoint(cells.withColumn("residual", F.expr("residual - effect")).drop("effect"))
         earlier = fitted.get(features[no], step.table.limit(0))

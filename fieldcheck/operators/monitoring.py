@@ -96,7 +96,9 @@ def coverage_figures(visits: DataFrame) -> str:
     """An aggregate with the share of rows that have a position, and the mean accuracy of those."""
     types = dict(visits.dtypes)
     latitude, longitude, accuracy = (
-        parsing.number(name) if types.get(name) == "string" else _column_or_null(visits, name, "double")
+        parsing.number(name)
+        if types.get(name) == "string"
+        else _column_or_null(visits, name, "double")
         for name in (*POSITION_COLUMNS, "gps_accuracy")
     )
     located = f"{latitude} IS NOT NULL AND {longitude} IS NOT NULL"

@@ -192,7 +192,7 @@ class Suite:
             for severity in ("critical", "error")
         )
         return marked.selectExpr(
-            *(f"{identifier(old)} AS {identifier(new)}" for old, new in _beside_flags(rows).items()),
+            *(f"{identifier(a)} AS {identifier(b)}" for a, b in _beside_flags(rows).items()),
             f"concat_ws({', '.join([literal(' | '), *reasons])}) AS validation_failures",
             f"""CASE WHEN {critical} THEN 'critical' WHEN {error} THEN 'error'
                 WHEN {any_of(conditions.values())} THEN 'warning' END AS validation_severity""",
@@ -325,12 +325,13 @@ class Validation:
             )
             if check.is_uniqueness:
                 repeated = self._repeats[check.columns].table.where(f"{cell} IS NOT NULL")
-                parts.append(repeated.selectExpr(f"{entry} AS own", f"{repeated.columns[-1]} count"))
+                copies = repeated.columns[-1]
+                parts.append(repeated.selectExpr(f"{entry} AS own", f"{copies} AS count"))
             else:
                 offends = f"{cell} IS NOT NULL AND NOT {check.conforms(suite.types)}"
                 slots.append(f"IF({offends}, {entry}, NULL)")
         if slots:
-            found = self._rows.selectExpr(f"explode({array(slots)}) AS own").where("own IS NOT NULL")
+            found = self._rows.selectExpr(f"explode({array(slots)}) AS own").dropna()
             parts.append(found.groupBy("own").count())
         nothing = control_frame(self._rows.sparkSession, [], OFFENCE_SCHEMA)
         return union_all([nothing, *(p.selectExpr("own.*", "count AS occurrences") for p in parts)])

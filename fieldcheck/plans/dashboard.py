@@ -41,12 +41,13 @@ def refresh_dashboard(
             lambda name: warehouse.write(tables[name], "dashboard", refresh=refresh, name=name),
         )
 
-    lower_cased = {name: rows.toDF(*map(str.lower, rows.columns)) for name, rows in datasets.items()}
+    lower_cased = {name: own.toDF(*map(str.lower, own.columns)) for name, own in datasets.items()}
     located = _first_with(lower_cased, monitoring.POSITION_COLUMNS)
 
     def scan(name: str) -> tuple[DataFrame, list[dict]]:
         """All of a dataset's totals from one scan, and its verdicts."""
-        rows, suite = lower_cased[name], Suite(project.checks(project.suite_of(name)), datasets[name])
+        rows = lower_cased[name]
+        suite = Suite(project.checks(project.suite_of(name)), datasets[name])
         figures = checkpoint(
             rows.selectExpr(
                 f"{monitoring.extent_figures(rows)} AS extents",
@@ -108,7 +109,8 @@ def _grouped_tables(datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     times = {name: monitoring.submission_times(rows) for name, rows in datasets.items()}
     tables = {"daily_submissions": monitoring.daily_submissions(labelled(times))}
     if (located := _first_with(datasets, monitoring.POSITION_COLUMNS)) is not None:
-        tables["positions"] = monitoring.valid_positions(read_as(datasets[located], _POSITION_TYPES))
+        visits = read_as(datasets[located], _POSITION_TYPES)
+        tables["positions"] = monitoring.valid_positions(visits)
     if (signed := _first_with(datasets, ["enumerator"])) is not None:
         tables["enumerators"] = monitoring.enumerator_summary(datasets[signed])
     return tables

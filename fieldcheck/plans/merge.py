@@ -18,7 +18,8 @@ from fieldcheck.operators.snapshots import SUBMISSION_SCHEMA, merge_submissions
 from fieldcheck.runtime.control import collect_control, control_frame, union_all
 from fieldcheck.storage.warehouse import Warehouse
 
-_MERGED_SCHEMA = "file_id bigint, run_ts string, form_id string, problem string, header array<string>"
+_MERGED_SCHEMA = """
+    file_id bigint, run_ts string, form_id string, problem string, header array<string>"""
 
 
 def merge_new_files(files: DataFrame, warehouse: Warehouse) -> None:

@@ -33,9 +33,18 @@ class ValidatedDataset:
 
 
 def validate_dataset(
-    rows: DataFrame, dataset: str, suite: str, project: Project, warehouse: Warehouse, run_ts: str
+    rows: DataFrame,
+    dataset: str,
+    suite: str,
+    project: Project,
+    warehouse: Warehouse,
+    run_ts: str,
+    with_values: bool = False,
 ) -> ValidatedDataset:
-    """Apply a named suite; store a result for every check, and the failed rows if there are any."""
+    """Apply a named suite; store a result for every check, and the failed rows if there are any.
+
+    ``with_values`` stores the offending values too, which takes one more scan.
+    """
     spark, key = warehouse.spark, {"run_ts": run_ts, "dataset": dataset}
     validation = Validation(rows, project.checks(suite))
 
@@ -50,6 +59,8 @@ def validate_dataset(
     (failed_rows, count), results = together(
         spark, store_failed_rows, lambda: store_results(validation, warehouse, **key)
     )
+    if with_values:
+        store_offending_values(validation, warehouse, **key)
     score = Score.of(dataset, suite, validation.results, count)
     return ValidatedDataset(score, results, failed_rows)
 
@@ -67,7 +78,11 @@ def store_offending_values(validation: Validation, warehouse: Warehouse, **key:
 
 
 def validate_datasets(
-    datasets: Mapping[str, DataFrame], project: Project, warehouse: Warehouse, run_ts: str
+    datasets: Mapping[str, DataFrame],
+    project: Project,
+    warehouse: Warehouse,
+    run_ts: str,
+    with_values: bool = False,
 ) -> Gate:
     """Validate every dataset that has a suite, and return the gate after all is stored.
 
@@ -81,7 +96,7 @@ def validate_datasets(
 
     def score(name: str) -> Score:
         return validate_dataset(
-            datasets[name], name, suites[name], project, warehouse, run_ts
+            datasets[name], name, suites[name], project, warehouse, run_ts, with_values
         ).score
 
     scores = for_each_isolated(

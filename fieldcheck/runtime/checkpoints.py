@@ -36,7 +36,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def scratch_table(frame: DataFrame, large_rows: bool = False) -> DataFrame:
-    """Like ``checkpoint``, but as compressed Parquet, of which a reader scans only what it needs."""
+    """Like ``checkpoint``, but as compressed Parquet, which readers can scan selectively."""
     spark = frame.sparkSession
     path = scratch_folder(spark)
     parquet_writer(frame, large_rows).parquet(path, compression="zstd")
@@ -44,5 +44,5 @@ def scratch_table(frame: DataFrame, large_rows: bool = False) -> DataFrame:
 
 
 def parquet_writer(frame: DataFrame, large_rows: bool) -> DataFrameWriter:
-    """A frame's writer. Spark reads thousands of rows at once, so large ones get small row groups."""
+    """A frame's writer. Spark reads thousands of rows at once, so large ones get small groups."""
     return frame.write.options(**_FOR_LARGE_ROWS) if large_rows else frame.write

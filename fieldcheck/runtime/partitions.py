@@ -15,7 +15,7 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def worthwhile_tasks(frame: DataFrame) -> int:
-    """The session's number of shuffle partitions, or fewer if the frame could not keep them busy."""
+    """The session's number of shuffle partitions, or fewer if the frame cannot keep them busy."""
     most = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return min(most, estimated_bytes(frame) // _BYTES_WORTH_A_TASK + 1)
 

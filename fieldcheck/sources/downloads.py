@@ -86,7 +86,7 @@ def _identity(path: str) -> list[str]:
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the consecutive lines of each split into numbered chunks, so that few rows are sorted."""
+    """Join each split's consecutive lines into numbered chunks, so that few rows are sorted."""
     chunk_no = 0
     for batch in batches:
         lines = pc.binary_join_element_wise(batch["line"], b"", b"\n")
@@ -104,7 +104,8 @@ def _cut_between_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     chunks = (row for batch in batches for row in zip(batch["path"], batch["size"], batch["text"]))
     for (path, size), own in groupby(chunks, lambda chunk: chunk[:2]):
         for first_line, content in _parts((text.as_py() for _, _, text in own), size.as_py()):
-            yield pa.record_batch({"path": [path], "first_line": [first_line], "content": [content]})
+            part = {"path": [path], "first_line": [first_line], "content": [content]}
+            yield pa.record_batch(part)
 
 
 def _parts(chunks: Iterator[bytes], file_size: int) -> Iterator[tuple[int, bytes]]:

@@ -64,12 +64,14 @@ class Warehouse:
         self.folder.create_text(file, json.dumps(description))
 
     def append(self, frame: DataFrame, table: str, **layout: Any) -> None:
-        """Add rows to a table that only grows, all of them or none. ``layout`` is as in ``write``."""
+        """Add rows to a table that only grows, all or none. ``layout`` is as in ``write``."""
         self.write(frame, table, **layout, load=f"{len(self.values(table, 'load')) + 1:08d}")
 
     def read_appended(self, table: str) -> DataFrame | None:
         """All rows that were appended to a table, or None if there is no such table yet."""
-        return self.read_across(table, ["load"]).drop("load") if self.values(table, "load") else None
+        if not self.values(table, "load"):
+            return None
+        return self.read_across(table, ["load"]).drop("load")
 
     def read(self, table: str, **key: str) -> DataFrame:
         """Read one part. Raises ``FileNotFoundError`` if it was never written to the end."""

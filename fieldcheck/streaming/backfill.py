@@ -57,7 +57,12 @@ def backfill(
 
 
 def _take_new_files(
-    spark: SparkSession, table: str, schema: Mapping[str, str], folder: Folder, inbox: str, cuts: int
+    spark: SparkSession,
+    table: str,
+    schema: Mapping[str, str],
+    folder: Folder,
+    inbox: str,
+    cuts: int,
 ) -> None:
     """Copy the files that the inbox has not had. Their rows and their names arrive in one move."""
     records = folder.glob(f"{inbox}/intake-*/{_SOURCES_FILE}")

@@ -23,7 +23,9 @@ _ON_LOCAL_FILES = {
 _CHANGING = threading.RLock()
 
 
-def stream_settings(location: str, state_store: str, state_partitions: int | None) -> dict[str, str]:
+def stream_settings(
+    location: str, state_store: str, state_partitions: int | None
+) -> dict[str, str]:
     """The settings for a job that keeps its progress at a location."""
     settings = {
         "spark.sql.streaming.stateStore.providerClass": state_store,

@@ -7,7 +7,15 @@ from fieldcheck.queries import cleaning, validation
 from tests.helpers import as_dicts, assert_rows
 from tests.plain import values
 from tests.plain.cleaning import clean
-from tests.plain.tables import DATASETS, grouped, load, routed_rules, rule_set_name, suite, suite_name
+from tests.plain.tables import (
+    DATASETS,
+    grouped,
+    load,
+    routed_rules,
+    rule_set_name,
+    suite,
+    suite_name,
+)
 from tests.plain.validation import KINDS, flags, judge, routed_verdicts
 
 
@@ -23,9 +31,11 @@ def test_each_result_says_what_was_expected_and_observed(spark, data_dir):
     found = as_dicts(validation.check_evidence(spark, data_dir))
     by_check = {(row.pop("dataset"), row.pop("expectation_id")): row for row in found}
     for name, table, (check, outcome, rate, _) in all_verdicts(data_dir):
-        row, kind = by_check.pop((name, check["expectation_id"])), KINDS.get(check["expectation_type"])
+        row = by_check.pop((name, check["expectation_id"]))
+        kind = KINDS.get(check["expectation_type"])
         members = check["value_set"] if kind == "set" else check["column_list"]
-        members = [m for m in members or [] if m is not None and kind in ("set", "compound", "layout")]
+        has_list = kind in ("set", "compound", "layout")
+        members = [member for member in members or [] if member is not None and has_list]
         assert row["outcome"] == outcome
         assert row["expected_list"] == (", ".join(members) if members else None)
         assert row["observed_columns"] == (", ".join(table.types) if kind == "layout" else None)
@@ -37,7 +47,8 @@ def test_each_result_says_what_was_expected_and_observed(spark, data_dir):
             assert row["missing_columns"] == check["column_name"]
         is_counted = outcome in ("passed", "failed") and kind != "layout"
         assert (row["required_rate"] is not None) == (row["total_count"] is not None) == is_counted
-        assert rate == (row["conforming_count"] / row["total_count"] if row["total_count"] else None)
+        total = row["total_count"]
+        assert rate == (row["conforming_count"] / total if total else None)
     assert not by_check
 
 
@@ -47,9 +58,10 @@ def test_offending_values_are_listed_completely(spark, data_dir):
     for name, table, verdict in all_verdicts(data_dir):
         check, column = verdict.check, verdict.check["column_name"]
         if reason := reasons.get(KINDS.get(check["expectation_type"])):
-            offending = (table.rows[no][column] for no in judge(table, check | {"mostly": 2}).flagged)
+            flagged_if_failing = judge(table, check | {"mostly": 2}).flagged
+            offending = (table.rows[no][column] for no in flagged_if_failing)
             for value, count in Counter(cell for cell in offending if cell is not None).items():
-                text = f"{value:%Y-%m-%d %H:%M:%S.%f}" if isinstance(value, datetime) else str(value)
+                text = format(value, "%Y-%m-%d %H:%M:%S.%f" if isinstance(value, datetime) else "")
                 shown = (None, value) if isinstance(value, float) else (text, None)
                 own = (name, check["expectation_id"], column, reason)
                 expected.append((*own, *shown, count, verdict.success))
@@ -96,7 +108,7 @@ def test_a_sheet_with_all_rules_active_is_previewed(spark, data_dir):
         table, own = load(data_dir, name), rule_set_name(data_dir, name)
         sheet = [rule for rule in load(data_dir, "cleaning_rules").rows if rule["rule_set"] == own]
         sheet.sort(key=lambda rule: values.nulls_last(rule["priority"], rule["rule_id"]))
-        current, draft = (clean(table, rules).table for rules in (routed_rules(data_dir, name), sheet))
+        current, draft = clean(table, routed_rules(data_dir, name)).table, clean(table, sheet).table
         for column in table.types:
             counts = [
                 sum(differ(a[column], b[column]) for a, b in zip(left.rows, right.rows))

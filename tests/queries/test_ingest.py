@@ -306,5 +306,6 @@ def test_columns_drift_from_the_schema_of_the_first_export(spark, data_dir):
             observed, staged = types[name] if texts else None, sum(fits(t, dtype) for t in texts)
             drift = "same" if observed in (None, dtype) else "retyped"
             drift = "added" if dtype is None else drift if name in types else "dropped"
-            expected.append((form_id, run_ts, name, dtype, observed, drift, staged, len(texts) - staged))
+            counts = (staged, len(texts) - staged)
+            expected.append((form_id, run_ts, name, dtype, observed, drift, *counts))
     assert_rows(ingest.freeze_export_schemas(spark, data_dir), expected)

@@ -104,4 +104,5 @@ def test_every_published_version_stays_listed_with_its_origin(spark, data_dir):
     ]
     origin = ("publisher", "source_location", "target_location")
     listed = publishing.publication_manifest(spark, data_dir)
-    assert_rows(listed.where(" AND ".join(f"{name} != ''" for name in origin)).drop(*origin), expected)
+    signed = listed.where(" AND ".join(f"{name} != ''" for name in origin))
+    assert_rows(signed.drop(*origin), expected)

@@ -171,7 +171,8 @@ def test_the_stored_audit_explains_itself_without_the_sheet(spark, warehouse):
 
 
 def test_a_draft_is_compared_across_types(spark):
-    rows = frame(spark, "t string, u int", [("5", 1), ("70", 1), ("2025-1-2", 1), ("x", 1), (None, 1)])
+    texts = ["5", "70", "2025-1-2", "x", None]
+    rows = frame(spark, "t string, u int", [(text, 1) for text in texts])
     project = Project(rule_sets={"default_rules": [Rule("t", "clamp", "max=9")]})
     compared = preview_edit({"d": rows}, project, {"default_rules": [Rule("t", "parse_date")]})
     assert_rows(compared, [("d", "t", 3, 4, 3), ("d", "u", 0, 0, 0)])

@@ -54,7 +54,8 @@ def test_step_by_step_from_downloads_to_a_delivery(command, tmp_path):
     assert command("ingest", downloads, "--dry-run")[0]["submissions"] == 2
     assert not (tmp_path / "warehouse").exists()
     assert command("ingest", downloads)[0]["status"] == "success"
-    assert command("validate")[0]["failed_rows"] == 1
+    assert command("validate", "--values")[0]["failed_rows"] == 1
+    assert (tmp_path / "warehouse" / "offending_values").exists()
     assert "delivery-00001" in command("followup", tmp_path / "team")
     assert command("publish", status=1) == []
     (draft := tmp_path / "households.csv").write_text("variable,rule_type,active\n")

@@ -64,7 +64,7 @@ def test_csv_texts_parse_alike_wherever_blocks_end(spark, monkeypatch):
     assert found == list(map(read_csv, bodies))
 
 
-def test_streamed_files_arrive_in_parts_that_keep_every_byte_and_record(spark, tmp_path, monkeypatch):
+def test_streamed_files_keep_every_byte_and_record(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(downloads, "PART_BYTES", 6)
     monkeypatch.setattr(exports, "LINES_PER_BLOCK", 2)
     long = "\ufeffa,b\r\n" + "".join(f'{no},"x\n\n""{no}\n"\n\n' for no in range(300)) + "last"
@@ -108,7 +108,8 @@ def test_unreadable_files_say_why(spark):
         ("xml", "<a/>"): "unknown export kind",
     }
     files = export_files(spark, [("r1", "form", *case) for case in cases])
-    assert [row.problem for row in file_manifest(files).sort("file_id").collect()] == list(cases.values())
+    manifest = file_manifest(files).sort("file_id")
+    assert [row.problem for row in manifest.collect()] == list(cases.values())
 
 
 def test_json_leaves_keep_the_text_they_were_written_in(spark):
@@ -123,7 +124,8 @@ def test_json_leaves_keep_the_text_they_were_written_in(spark):
 
 def test_a_slash_inside_a_json_key_is_no_group_prefix(spark):
     records = [{"a/household_id": 5, "household_id": 7}, {"a": {"household_id": 8}}]
-    pages = readable_files(export_files(spark, [("r1", "f", "table", json.dumps({"value": records}))]))
+    body = json.dumps({"value": records})
+    pages = readable_files(export_files(spark, [("r1", "f", "table", body)]))
     assert_rows(typed_records(pages, "table", {"household_id": "int"}), [(1, 1, 7), (1, 2, 8)])
     cells = flatten_cells(pages).where("path = 'a/household_id'")
     assert_rows(cells.select("record_no", "cell_value"), [(1, "5"), (2, "8")])
@@ -232,7 +234,8 @@ def test_a_filtered_repeat_keeps_what_is_on_record_of_the_other_forms(spark, war
     ingest.ingest_forms(forms, export_files(spark, mended), warehouse, "r1", "b")
     assert_rows(warehouse.read_across("archive", ["run_ts"]).drop("file_id"), mended)
     assert_rows(warehouse.read("quarantine", run_ts="r1").select("file_id"), [(2,)])
-    assert_rows(warehouse.read("file_manifest", run_ts="r1").select("record_count"), [(1,), (0,), (2,)])
+    manifest = warehouse.read("file_manifest", run_ts="r1")
+    assert_rows(manifest.select("record_count"), [(1,), (0,), (2,)])
     summary = warehouse.journal("ingest_runs").last
     assert (summary["forms_successful"], summary["total_submissions"]) == (2, 3)
 
@@ -273,8 +276,12 @@ def test_later_runs_are_staged_in_the_types_of_the_first(spark, warehouse):
     ]
     assert_rows(report.where("run_ts != 'r1'").drop("form_id", "run_ts"), expected)
     assert report.count() == 7 and warehouse.read_appended("frozen_schemas").count() == 3
-    records = [("r1", 1, True, "x", None), ("r2", 2, False, None, "a"), ("r2", None, None, None, "b")]
+    records = [
+        ("r1", 1, True, "x", None), ("r2", 2, False, None, "a"), ("r2", None, None, None, "b")
+    ]
     assert_rows(warehouse.read("typed_records", form="f"), records)
-    rejected = warehouse.read("rejected_values").select("file_id", "record_no", "column_name", "value")
+    rejected = warehouse.read("rejected_values")
+    rejected = rejected.select("file_id", "record_no", "column_name", "value")
     assert_rows(rejected, [(2, 2, "n", "3.0"), (2, 2, "ok", " true")])
-    assert_rows(warehouse.read("typed_quarantine").select("file_id", "reason"), [(3, "unclosed quote")])
+    quarantine = warehouse.read("typed_quarantine")
+    assert_rows(quarantine.select("file_id", "reason"), [(3, "unclosed quote")])

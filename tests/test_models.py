@@ -35,7 +35,8 @@ def test_every_one_of_many_answers_gets_its_own_effect(spark):
     rows = [(f"level {no}", no // 2, chance.gauss(means[no], 100)) for no in levels]
     training, held_out = rows[:15_000], frame(spark, SCHEMA, rows[15_000:])
     model = fit_additive(frame(spark, SCHEMA, training), ["noise", "school"], "income")
-    by_level = {k: fmean(row[2] for row in own) for k, own in grouped(training, lambda r: r[0]).items()}
+    schools = grouped(training, lambda row: row[0])
+    by_level = {school: fmean(row[2] for row in own) for school, own in schools.items()}
     predicted = model.predict(held_out, "guess", 0, 4500).collect()
     error = fmean((row.guess - row.income) ** 2 for row in predicted) ** 0.5
     assert error <= 1.02 * fmean((by_level[r.school] - r.income) ** 2 for r in predicted) ** 0.5

@@ -160,7 +160,8 @@ def test_each_export_file_is_parsed_once_and_csv_without_python(spark, small_dir
     csv_plan = physical_plan(file_manifest(files, ["csv"]))
     assert csv_plan.count("split(") == 1 and "Python" not in csv_plan
     assert "Exchange" in csv_plan.partition("split(")[2]
-    assert physical_plan(file_manifest(files).where("problem IS NULL")).count("ArrowEvalPython") == 1
+    readable = file_manifest(files).where("problem IS NULL")
+    assert physical_plan(readable).count("ArrowEvalPython") == 1
     parsed = ParsedFiles(files)
     for result in (parsed.readable(), parsed.manifest(), parsed.rejected()):
         assert "split(" not in physical_plan(result) and "Python" not in physical_plan(result)

@@ -109,7 +109,8 @@ def test_tables_that_grow_from_one_file_to_four_lose_nothing(spark, small_dir, t
     data = tmp_path / "data"
     data.mkdir()
     for settings in ("expectations", "cleaning_rules"):
-        pq.write_table(pq.read_table(f"{small_dir}/{settings}.parquet"), data / f"{settings}.parquet")
+        file = f"{settings}.parquet"
+        pq.write_table(pq.read_table(f"{small_dir}/{file}"), data / file)
     for arrivals in ([0], [1], [2, 3]):
         for name in ("households", "individuals", "visits", "export_files"):
             rows = pq.read_table(f"{small_dir}/{name}.parquet")[: 40 if "files" in name else 400]
@@ -117,7 +118,8 @@ def test_tables_that_grow_from_one_file_to_four_lose_nothing(spark, small_dir, t
             for no in arrivals:
                 pq.write_table(rows[no::4], folder / f"{no}.parquet")
         with changed_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-            resumed, fresh = query(spark, str(data), str(tmp_path / "kept")), query(spark, str(data))
+            resumed = query(spark, str(data), str(tmp_path / "kept"))
+            fresh = query(spark, str(data))
         compared = ["instanceid"] if query is streams.stream_dedup_submissions else fresh.columns
         assert_rows(resumed.select(compared), fresh.select(compared).collect())
     assert len(list(tmp_path.glob("kept/stream_progress/*/commits/[0-9]*"))) > 6
