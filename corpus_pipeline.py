@@ -55,7 +55,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents until each source has its share of the words.
 
-    A repetition keeps its ``doc_id``. Null is a source like any other, and null texts have no words.
+    A repetition keeps its ``doc_id``. Null is a source like any other; a null text has no words.
     """
     return Mix(docs, **MIX_RECIPE).documents()
 
