@@ -278,8 +278,9 @@ def _alike_by_shingles(settings: JoinSettings, tile: tiles.Tile) -> Iterator[tup
 
 def _unmet(tile: tiles.Tile, is_alike: np.ndarray) -> Iterator[tuple]:
     """The pairs of a tile that are alike and share no earlier bucket."""
-    with_themselves = len(is_alike) if tile.left == tile.right else 0
-    if np.count_nonzero(is_alike) > with_themselves:
+    if tile.left == tile.right:
+        np.fill_diagonal(is_alike, False)
+    if is_alike.any():
         met_before, _ = _overlaps(tile, *elements_of(tile.rows["earlier"]))
         yield tile.pairs(is_alike & (met_before == 0))
 

@@ -48,6 +48,15 @@ def test_pairs_right_at_the_threshold_link_and_those_just_below_do_not(spark):
     assert [n_links for _, n_links in joined(spark, texts)] == [1, 1, 0, 0] * 200
 
 
+def test_a_link_is_found_among_candidates_that_turn_out_not_to_link(spark):
+    texts = []
+    for family in range(60):
+        words = [f"{family}-{n}" for n in range(104)]
+        texts += map(" ".join, (words, words[:-1]))
+        texts += (" ".join(words[:90] + [own + word for word in words[90:]]) for own in "abc")
+    assert joined(spark, texts) == plain.jaccard_classes(texts)
+
+
 def test_other_shingles_and_thresholds(spark, crowded):
     found = joined(spark, crowded, shingle_words=2, threshold=0.5)
     assert found == plain.jaccard_classes(crowded, 2, Fraction(1, 2))
