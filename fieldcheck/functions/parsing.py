@@ -26,7 +26,7 @@ ANY_TYPE = sum(_TYPE_BITS.values())
 
 _NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _PLAIN_NUMBER = r"\A-?\d{1,18}+(?:\.\d*+)?\z"
-_PLAIN_INTEGER = r"\A-?\d+\z"
+_PLAIN_INTEGER = r"\A-?\d++(?:\.0*+)?\z"
 _ZERO = r"\A[+-]?[0.]+(?:[eE]|\z)"
 _DIGITS = r"[+-]?[0-9]+"
 _TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?Z?\z"
@@ -133,7 +133,8 @@ def integer(text: str, dtype: str, cut: bool = False) -> str:
     # Inside a lambda the rare case stays out of the generated code, which for a few columns would
     # grow past the size that the JVM compiles.
     return f"""CASE
-        WHEN {matches(text, _PLAIN_INTEGER)} THEN try_cast({text} AS {dtype})
+        WHEN {matches(text, _PLAIN_INTEGER)}
+            THEN try_cast(substring_index({text}, '.', 1) AS {dtype})
         WHEN {_is_once_stripped(text, _NUMBER)}
             THEN transform(array({_trimmed(text)}), _text -> {in_general})[0] END"""
 

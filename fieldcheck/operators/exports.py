@@ -61,7 +61,7 @@ class ParsedFiles:
         and an absent field is null. For JSON, ``last_keys`` has the last key of each path.
         """
         own = (*FILE_COLUMNS, "last_keys", "records_before", "records")
-        judged = self._by_file.attach(self._blocks.select(*own))
+        judged = self._by_file.attach(self._blocks.where("record_count IS NOT NULL").select(*own))
         return judged.where("problem IS NULL").select(*own, "header")
 
     def rejected(self, reason: str = "problem") -> DataFrame:
@@ -115,21 +115,26 @@ def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
 
 def _text_blocks(files: DataFrame) -> DataFrame:
     """One row per block, with ``text`` and ``line_no``. A file without a line gets a null one."""
-    first_line = "first_line" if "first_line" in files.columns else "0"
-    text = f"IF({first_line} = 0, {csv_text.without_byte_order_mark('body')}, body)"
-    blocks = f"IF({_IS_CSV}, {csv_text.blocks(text, LINES_PER_BLOCK)}, array(body))"
-    return (
+    tasks, comes_in_parts = worthwhile_tasks(files), "first_line" in files.columns
+    # Parts are bounded already, so they are dealt out first and cut into blocks side by side.
+    if comes_in_parts:
+        files = files.repartition(tasks, "file_id", "first_line")
+    else:
+        files = files.withColumn("first_line", F.lit(0))
+    text = f"IF(first_line = 0, {csv_text.without_byte_order_mark('body')}, body)"
+    texts = f"IF({_IS_CSV}, {csv_text.blocks(text, LINES_PER_BLOCK)}, array(body))"
+    blocks = (
         files.selectExpr("*", "bigint(octet_length(body)) AS bytes")
-        .selectExpr("*", f"posexplode_outer({blocks}) AS (block_no, text)")
+        .selectExpr("*", f"posexplode_outer({texts}) AS (block_no, text)")
         .selectExpr(
             *FILE_COLUMNS,
-            f"int({first_line} + nvl(block_no, 0) * {LINES_PER_BLOCK}) AS line_no",
+            f"int(first_line + nvl(block_no, 0) * {LINES_PER_BLOCK}) AS line_no",
             "IF(block_no > 0, 0, bytes) AS size_bytes",
             "text",
         )
-        .repartition(worthwhile_tasks(files), "file_id", "line_no")
-        .sortWithinPartitions("run_ts", "form_id")
     )
+    dealt = blocks if comes_in_parts else blocks.repartition(tasks, "file_id", "line_no")
+    return dealt.sortWithinPartitions("run_ts", "form_id")
 
 
 def _parsed_blocks(

@@ -8,7 +8,11 @@ import uuid
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _CHOOSING_FOLDER = threading.Lock()
-_FOR_LARGE_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+_FOR_LARGE_ROWS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.block.row.count.limit": 64,
+    "parquet.page.size.row.check.min": 1,
+}
 
 
 def checkpoint_folder(spark: SparkSession) -> str:

@@ -58,7 +58,10 @@ class Warehouse:
         return self._scan([attempt], attempt, description)
 
     def link(self, source: str, table: str, **key: str) -> None:
-        """Let a part be the data at a ``location``, as it is now, without copying any of it."""
+        """Let a part be the data at a ``location``, as it is now, without copying any of it.
+
+        Such a part lies elsewhere, so it is read with ``read`` and not with ``read_across``.
+        """
         description = {"data": source, **self._description(source)}
         file = f"{self._next_attempt(table, key)}/{_SCHEMA_FILE}"
         self.folder.create_text(file, json.dumps(description))

@@ -29,8 +29,8 @@ def whole_files(files):
     found = ParsedFiles(files)
     whole = {file.file_id: (file.problem, file.header, []) for file in found.manifest().collect()}
     for block in found.readable().sort("records_before", "records").collect():
-        assert block.records_before == len(whole[block.file_id][2]) or not block.records
-        whole[block.file_id][2].extend(block.records or [])
+        assert block.records_before == len(whole[block.file_id][2])
+        whole[block.file_id][2].extend(block.records)
     return [File(*whole[file_id]) for file_id in sorted(whole)]
 
 
