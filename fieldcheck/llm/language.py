@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldcheck.functions.text import matches
 from fieldcheck.llm.batches import (
     bytes_of,
     elements_of,
@@ -34,9 +35,11 @@ from fieldcheck.llm.batches import (
 from fieldcheck.llm.sampling import distinct_sample
 from fieldcheck.runtime.checkpoints import scratch_table
 
+_LETTER = r"\p{L}"
+
 UNDETERMINED = "und"
+HAS_LETTER = matches("text", _LETTER)
 
-_LETTER = r"\p{L}"
 # An n-gram is hashed to this many bits; the rest of a 32-bit key numbers the texts of a batch.
 _GRAM_BITS = 22
 _HASH_FACTOR = np.uint32(0x9E3779B1)
@@ -67,14 +70,14 @@ def train(
     The languages share examples and landmarks equally. Rows without a ``lang`` or a letter teach
     nothing, and without any others the model calls everything undetermined.
     """
-    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    known = known.select(F.col("lang").alias("stratum"), "text")
-    language_count = known.select("stratum").distinct().count()
-    if not language_count:
-        return LanguageModel((), longest, np.zeros(0, np.int32), np.zeros((0, 0), np.float32))
+    known = labelled.where("lang IS NOT NULL").select(F.col("lang").alias("stratum"), "text")
+    language_count = max(1, known.select("stratum").distinct().count())
     if language_count > min(landmarks, max_examples):
         raise ValueError(f"{language_count} languages need at least as many landmarks and examples")
-    examples = scratch_table(distinct_sample(known, max_examples // language_count, seed))
+    quota = max_examples // language_count
+    examples = scratch_table(distinct_sample(known, quota, seed, usable=HAS_LETTER))
+    if examples.isEmpty():
+        return LanguageModel((), longest, np.zeros(0, np.int32), np.zeros((0, 0), np.float32))
 
     chosen = examples.where(F.col("place") <= landmarks // language_count)
     _, spectra = _per_example(chosen, lambda texts: list_array(*spectrum(texts, longest)), "int")

@@ -35,7 +35,7 @@ def train(docs: DataFrame, *, max_texts: int = 2000, steps: int = 500, seed: int
     """
     is_labelled = dict(docs.dtypes).get("spans", "").startswith("array<struct<")
     labels = ["spans"] if is_labelled else []
-    rows = docs.where(F.col("text") != "").select("text", *labels, F.lit(0).alias("stratum"))
+    rows = docs.select("text", *labels, F.lit(0).alias("stratum"))
 
     def cut(texts: pa.Array, places: pa.Array, given: pa.Array | None = None) -> tuple:
         texts = texts.to_pylist()
@@ -46,7 +46,7 @@ def train(docs: DataFrame, *, max_texts: int = 2000, steps: int = 500, seed: int
         seeds = (seed + place for place in places.to_pylist())
         return ([found.tobytes() for found in map(examples.passages, texts, spans, seeds)],)
 
-    sample = distinct_sample(rows, max_texts, seed)
+    sample = distinct_sample(rows, max_texts, seed, usable="text != ''")
     sample = with_computed(sample, cut, "passages binary", "text", "place", *labels)
     fetched = sample.select("place", "passages").toArrow().sort_by("place")
     real = bytes_of(fetched["passages"].combine_chunks())[0].reshape(-1, 2, examples.PASSAGE_CHARS)

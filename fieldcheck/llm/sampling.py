@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from fieldcheck.operators.lookup import Lookup
 
-# Rows are first thinned to this many times the quota, which leaves room for copies among them.
+# Rows are first thinned to this many times the quota, to leave room for copies and unusable ones.
 _OVERDRAW = 2
 
 
-def distinct_sample(rows: DataFrame, quota: int, seed: int) -> DataFrame:
-    """At most ``quota`` distinct rows of each ``stratum``, with a random ``place`` from 1 on.
+def distinct_sample(rows: DataFrame, quota: int, seed: int, usable: str = "TRUE") -> DataFrame:
+    """At most ``quota`` distinct usable rows per ``stratum``, with a random ``place`` from 1 on.
 
-    Rows are thinned by their hash before any is shuffled, so a huge stratum costs only its scan.
+    Rows are thinned by their hash before any is shuffled, so a huge stratum costs only one scan.
     """
     sizes = Lookup(rows.groupBy("stratum").agg(F.count("*").alias("rows")), ["stratum"], "rows")
     uniform = F.xxhash64(F.lit(seed), *rows.columns) / 2.0**64 + 0.5
@@ -22,6 +22,7 @@ def distinct_sample(rows: DataFrame, quota: int, seed: int) -> DataFrame:
         sizes.attach(rows)
         .withColumn("draw", uniform)
         .where(F.col("draw") * F.col("rows") <= _OVERDRAW * quota)
+        .where(usable)
         .dropDuplicates(["stratum", "draw"])
         .withColumn("place", F.row_number().over(Window.partitionBy("stratum").orderBy("draw")))
         .where(F.col("place") <= quota)
