@@ -48,7 +48,9 @@ _SHINGLES_PER_WEIGHT = 2048
 _EXPECTED_DEPTH = 4
 # At this depth a bucket is brute-forced whatever it holds.
 _LAST_DEPTH = 32
-# A bucket is no longer split if its mean similarity reaches this share of the threshold.
+# A bucket is no longer split if it fits this many parts, since that costs less than another level,
+_FEW_PARTS = 3
+# or if its mean similarity reaches this share of the threshold.
 _ALIKE = 0.85
 _TOKENS_FOR_MEAN = 32
 _CELLS_PER_PRODUCT = 1 << 21
@@ -206,7 +208,7 @@ def _alike_buckets(members: DataFrame, depth: int, settings: JoinSettings) -> Da
             F.expr(f"least(count(*), ceil(sum(weight) / {settings.bucket_limit})) AS parts"),
             F.expr(f"({squares}) / {_TOKENS_FOR_MEAN} AS mean_similarity"),
         )
-        .where(F.col("mean_similarity") >= least_mean)
+        .where((F.col("parts") <= _FEW_PARTS) | (F.col("mean_similarity") >= least_mean))
         .drop("mean_similarity")
     )
 
