@@ -148,7 +148,7 @@ class Encoder:
         return ids[ranges(offsets[codes], lengths)], word_starts
 
     def _merge(self, ids: np.ndarray, offsets: np.ndarray) -> Encoded:
-        """Apply the merges: in each step, every fragment merges its best pair wherever it occurs."""
+        """Apply the merges: in each step, every fragment merges its best pair throughout."""
         fragments, is_alive = owners_of(offsets), ids >= 0
         active = np.flatnonzero(is_alive)
         while len(active) > 1:
@@ -182,7 +182,10 @@ class Decoder:
         self._is_byte_level = parsed["decoder"] is not None
         if self._is_byte_level:
             latin_1 = _byte_table().tolist()
-            spelt = {n: t.translate(latin_1).encode("latin-1", "replace") for n, t in tokens.items()}
+            spelt = {
+                number: token.translate(latin_1).encode("latin-1", "replace")
+                for number, token in tokens.items()
+            }
         else:
             spelt = {number: token.encode() for number, token in tokens.items()}
         spelt |= {token["id"]: token["content"].encode() for token in parsed["added_tokens"]}

@@ -36,7 +36,9 @@ _IS_USABLE = """exists(embedding, x -> x != 0)
 _DIGEST = "concat_ws(' ', hex(xxhash64(0, embedding)), hex(xxhash64(1, embedding)))"
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.9, block_rows: int = 8192) -> DataFrame:
+def near_duplicates(
+    vectors: DataFrame, threshold: float = 0.9, block_rows: int = 8192
+) -> DataFrame:
     """Link all rows whose ``embedding`` has a cosine of at least ``threshold``.
 
     Adds ``n_links``, the other rows linked directly; ``component_id``, the least ``vec_id`` that

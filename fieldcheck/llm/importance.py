@@ -25,11 +25,11 @@ _TEXT_BYTES_PER_CALL = 4 << 20
 def fit(
     raw: DataFrame, target: DataFrame, *, bucket_bits: int = 18, smoothing: float = 16.0
 ) -> np.ndarray:
-    """The log ratio of the target to the raw model for each bucket, counted over all their ``text``.
+    """Each bucket's log ratio of the target to the raw model, counted over all their ``text``.
 
-    The raw counts are scaled to the target's total, and both get ``smoothing`` more in every bucket.
-    So rare buckets say little, and an empty target says nothing. Null texts are empty, and repeated
-    rows each count.
+    The raw counts are scaled to the target's total, and both get ``smoothing`` more in every
+    bucket. So rare buckets say little, and an empty target says nothing. Null texts are empty, and
+    repeated rows each count.
     """
     raw_counts, target_counts = (_bucket_counts(docs, bucket_bits) for docs in (raw, target))
     scaled = raw_counts * target_counts.sum() / max(raw_counts.sum(), 1)

@@ -7,7 +7,7 @@ to a few landmark texts: ``(K'K + ridge * L) alpha = K'Y``, with ``K`` the kerne
 and landmarks, and ``L`` those among the landmarks.
 
 With presence matrices ``P`` for a batch and ``Q`` for the landmarks, the batch's scores are
-``(P Q') alpha``. They are computed as ``P (Q' alpha)``, whose cost does not grow with the landmarks.
+``(P Q') alpha``. They are computed as ``P (Q' alpha)``, which more landmarks do not make dearer.
 """
 
 from __future__ import annotations
@@ -96,9 +96,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the winning regression's output held to 0..1.
 
     Only the whole ``text`` is looked at. Null texts, texts without a letter and all texts under a
-    model without languages are ``und`` with score 0. A tie goes to the first language by code point.
-    Every row stays, repeated ones too, so an empty table gives an empty one. Other columns pass
-    through, except that a new column replaces one of its name.
+    model without languages are ``und`` with score 0. A tie goes to the first language by code
+    point. Every row stays, repeated ones too, so an empty table gives an empty one. Other columns
+    pass through, except that a new column replaces one of its name.
     """
     presence = per_worker(docs.sparkSession, partial(_Presence, model.grams, model.longest))
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)

@@ -50,7 +50,8 @@ class Mix:
         self._docs = docs
         self._draw = F.xxhash64(F.lit(seed), "doc_id")
         words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN))
-        self._sized = scratch_table(docs.select("doc_id", "source", words.cast("long").alias("size")))
+        size = words.cast("long").alias("size")
+        self._sized = scratch_table(docs.select("doc_id", "source", size))
         sizes = self._sized.groupBy("source").agg(
             F.sum("size").alias("source_size"), F.count("*").alias("documents")
         )
@@ -62,7 +63,7 @@ class Mix:
         return self._plan.table.select("source", "documents", "source_size", "weight", "target")
 
     def allocation(self) -> DataFrame:
-        """One row per document: its ``size``, its source's figures, and its ``copies`` in the mix."""
+        """Per document: its ``size``, its source's figures, and its ``copies`` in the mix."""
         copies = self._copies(F.col("whole_epochs"), F.col("last_draw"))
         return self._plan.attach(self._sized).select(
             "doc_id", "source", "size", "source_size", "target", copies.alias("copies")
@@ -125,7 +126,8 @@ def _water_fill(sources: DataFrame, budget_share: float, max_epochs: float) -> D
     level = 0.0
     while True:
         is_clamped = cap <= F.col("weight") * level
-        unclaimed = F.sum("source_size") * budget_share - F.sum(F.when(is_clamped, cap).otherwise(0))
+        clamped = F.sum(F.when(is_clamped, cap).otherwise(0))
+        unclaimed = F.sum("source_size") * budget_share - clamped
         free_weight = F.sum(F.when(~is_clamped, F.col("weight")))
         (raised,) = sources.agg(F.try_divide(unclaimed, free_weight)).first()
         if raised is None or raised <= level:

@@ -65,7 +65,7 @@ def passages(text: str, spans: Iterable[Span], seed: int) -> np.ndarray:
 
 
 def augmented(real: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """``count`` random picks of the passages, most of the unlabelled ones with values written in."""
+    """``count`` random picks of the passages, most unlabelled ones with values written in."""
     dice = random.Random(seed)
     picks = real[dice.choices(range(len(real)), k=count)]
     for passage in picks:

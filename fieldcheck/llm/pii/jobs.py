@@ -28,10 +28,10 @@ _PASSAGES_PER_STEP = 24
 def train(docs: DataFrame, *, max_texts: int = 2000, steps: int = 500, seed: int = 0) -> Network:
     """Train the tagger on passages from at most ``max_texts`` distinct rows.
 
-    The labels are the rows' ``spans``, a list of ``kind``, ``start`` and ``end`` as ``find`` returns
-    it; null means none, and spans of other kinds or outside the text are ignored. A table without
-    such a column is labelled by the patterns, here without the Luhn check, which a mistyped card
-    fails. Null and empty texts are skipped. With no rows at all, the surrogates alone teach.
+    The labels are the rows' ``spans``, a list of ``kind``, ``start`` and ``end`` as ``find``
+    returns it; null means none, and spans of other kinds or outside the text are ignored. A table
+    without such a column is labelled by the patterns, here without the Luhn check, which a mistyped
+    card fails. Null and empty texts are skipped. With no rows at all, the surrogates alone teach.
     """
     is_labelled = dict(docs.dtypes).get("spans", "").startswith("array<struct<")
     labels = ["spans"] if is_labelled else []
@@ -58,10 +58,11 @@ def train(docs: DataFrame, *, max_texts: int = 2000, steps: int = 500, seed: int
 def find(docs: DataFrame, tagger: Network) -> DataFrame:
     """Add the ``spans`` of personal data in each whole ``text``, by start and then kind.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Those of the patterns
-    always stay, may overlap across kinds, and are marked ``by_pattern``. The tagger adds what it
-    finds outside them. Null and empty texts have no spans. Every row stays, repeated ones too, so
-    an empty table gives an empty one. Other columns pass through; one called ``spans`` is replaced.
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Those of the
+    patterns always stay, may overlap across kinds, and are marked ``by_pattern``. The tagger adds
+    what it finds outside them. Null and empty texts have no spans. Every row stays, repeated ones
+    too, so an empty table gives an empty one. Other columns pass through; one called ``spans`` is
+    replaced.
     """
 
     def compute(texts: pa.Array) -> tuple:

@@ -31,7 +31,10 @@ _CLASSES = (
     "]}>",
 )
 _CLASS_OF = np.array(
-    [next((n for n, c in enumerate(_CLASSES) if chr(code) in c), len(_CLASSES)) for code in range(128)]
+    [
+        next((no for no, members in enumerate(_CLASSES) if chr(code) in members), len(_CLASSES))
+        for code in range(128)
+    ]
     + [len(_CLASSES) + 1],
     np.uint8,
 )
@@ -140,7 +143,8 @@ class Network:
         gold_moves = (gold[:-1] @ gold[1:].mT).sum(axis=0)
         loss = np.log(totals).sum() - (gold * scores).sum() - (gold_moves * self.transitions).sum()
         d_transitions = moves * (ahead[:-1] @ odds[1:].mT).sum(axis=0) - gold_moves
-        return loss, (ahead * behind - gold).astype(scores.dtype), d_transitions.astype(scores.dtype)
+        d_scores = ahead * behind - gold
+        return loss, d_scores.astype(scores.dtype), d_transitions.astype(scores.dtype)
 
 
 def untrained(random: np.random.Generator, dtype: type = np.float32) -> Network:
@@ -158,7 +162,12 @@ def untrained(random: np.random.Generator, dtype: type = np.float32) -> Network:
 
 
 def fit(
-    classes: np.ndarray, tags: np.ndarray, steps: int, seed: int, batch: int = 48, rate: float = 0.03
+    classes: np.ndarray,
+    tags: np.ndarray,
+    steps: int,
+    seed: int,
+    batch: int = 48,
+    rate: float = 0.03,
 ) -> Network:
     """Train with Adam on passages of one length, given as passage by time.
 

@@ -102,7 +102,7 @@ def _may_be_tagged(network: Network, windows: np.ndarray) -> np.ndarray:
 
 
 def _best_sums(parts: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """For each element of a sequence given in parts, the highest sum of an interval ending there."""
+    """For each element of a sequence given in parts, the best sum of an interval ending there."""
     carried = 0.0
     for part in parts:
         sums = np.cumsum(part, dtype=np.float64)

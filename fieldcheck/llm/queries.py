@@ -115,14 +115,18 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every document's measurements and failed rules, and judge them by the standard policy."""
-    recorded = ledger.record(read_documents(spark, data_dir))
-    stored = scratch_table(recorded.select("doc_id", *ledger.MEASUREMENTS, "failures"))
+    """Store every document's measurements and failed rules, and apply the standard policy."""
+    stored = _stored_ledger(spark, data_dir)
     judged = ledger.apply(stored).withColumn("base_failed", ~ledger.BASE.keeps(F.col("failures")))
     first = ["doc_id", *list(ledger.MEASUREMENTS)[:5], "base_failed", "kept"]
     return judged.select(*first, "failures", "policy_version")
 
 
+def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each quality rule, what fails it and what the standard policy would regain without it."""
+    return ledger.ablations(_stored_ledger(spark, data_dir))
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link all embeddings at a cosine of 0.9, and keep one of each component."""
     linked = embeddings.near_duplicates(_read(spark, data_dir, "embeddings"))
@@ -143,6 +147,11 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    recorded = ledger.record(read_documents(spark, data_dir))
+    return scratch_table(recorded.select("doc_id", *ledger.MEASUREMENTS, "failures"))
+
+
 def _listed(spans: Column) -> Column:
     parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
     return F.array_join(parts, ",")

@@ -94,7 +94,7 @@ class Codec:
         return np.concatenate(segments)[start % size :][: max(stop - start, 0)]
 
     def _push(self, states: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Encode ids into the states, last first. Returns the words shed, in the order of reading."""
+        """Encode ids into the states, last first. Returns the words shed, in reading order."""
         frequencies, first_slots = self._frequency.take(ids), self._first_slot.take(ids)
         if not frequencies.all():
             raise ValueError("an id has no frequency in the table")

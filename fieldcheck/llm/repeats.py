@@ -47,13 +47,14 @@ def remove_repeats(
 ) -> DataFrame:
     """Remove each byte of ``text`` that lies in ``min_bytes`` bytes which also start elsewhere.
 
-    Adds ``removed``, the maximal removed runs as UTF-8 offsets with the end exclusive, and ``kept``,
-    the remaining bytes. A run may end inside a character. All occurrences go, overlapping ones and
-    those within one text too; strings are judged on the input and never cross texts.
-
-    A null text is empty, and texts shorter than ``min_bytes`` stay whole. Every row stays, with null
-    or repeated ``doc_id`` too, and repeated rows are repeats of one another. An empty table gives an
-    empty one. Other columns pass through, except that a new column replaces one of its name.
+    Adds ``removed``, the maximal removed runs as UTF-8 offsets with the end exclusive, and
+    ``kept``, the remaining bytes. A run may end inside a character. All occurrences go, overlapping
+    ones and those within one text too; strings are judged on the input and never cross texts.
+
+    A null text is empty, and texts shorter than ``min_bytes`` stay whole. Every row stays, with
+    null or repeated ``doc_id`` too, and repeated rows are repeats of one another. An empty table
+    gives an empty one. Other columns pass through, except that a new column replaces one of its
+    name.
     """
     if min_bytes < HEAD_BYTES:
         raise ValueError(f"min_bytes must be at least {HEAD_BYTES}")
@@ -62,7 +63,8 @@ def remove_repeats(
 
     lone = Lookup(_joined(_runs_of_lone_anchors(texts, min_bytes)), _TEXT_KEY)
     stretches = _stretches(lone.attach(texts), min_bytes)
-    unmatched = _index(_uncrowded(stretches, min_bytes, shard_windows // 4), min_bytes, shard_windows)
+    stretches = _uncrowded(stretches, min_bytes, limit=shard_windows // 4)
+    unmatched = _index(stretches, min_bytes, shard_windows)
     runs = lone.table.selectExpr(*_TEXT_KEY, "inline(arrays_zip(starts, stops))")
 
     version, starts, stops = map(working_name, ("version", "starts", "stops"))
@@ -80,7 +82,8 @@ def _runs_of_lone_anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
                 anchors, one, copies = np.unique(runs.anchor, return_index=True, return_counts=True)
                 rows = np.searchsorted(offsets, runs.start[one], side="right") - 1
                 start, stop = runs.start[one] - offsets[rows], runs.stop[one] - offsets[rows]
-                yield _placed(batch, rows, start, stop=np.int32(stop), anchor=anchors, copies=copies)
+                own = {"stop": np.int32(stop), "anchor": anchors, "copies": copies}
+                yield _placed(batch, rows, start, **own)
 
     found = texts.mapInArrow(find, f"{_UNIQUE_RUNS}, anchor bigint, copies bigint")
     return _counted(found, "anchor").where("copies = 1")
@@ -139,7 +142,7 @@ def _uncrowded(stretches: DataFrame, min_bytes: int, limit: int) -> DataFrame:
 
 
 def _rerouted(stretches: DataFrame, min_bytes: int, width: int) -> DataFrame:
-    """Cut stretches into bands of ``width`` windows, routed by the bytes that a band's windows share.
+    """Cut stretches into bands of ``width`` windows, routed by the bytes that these all share.
 
     A window's band follows from the anchor's offset in it, so equal windows still agree.
     """

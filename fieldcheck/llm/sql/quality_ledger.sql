@@ -2,7 +2,8 @@ WITH texts AS (
     SELECT doc_id,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
            list_filter(
-               string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')
+               string_split(coalesce(text, ''), chr(10)),
+               lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')
            ) AS lines
     FROM documents
 ),
@@ -32,16 +33,19 @@ measured AS (
     SELECT doc_id,
            len(words) AS n_words,
            coalesce(length(array_to_string(words, '')), 0) AS word_chars,
-           coalesce(len(regexp_extract_all(array_to_string(words, ''), '[#*$%&|<>]')), 0) AS n_symbols,
+           coalesce(len(regexp_extract_all(array_to_string(words, ''), '[#*$%&|<>]')), 0)
+               AS n_symbols,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
            coalesce(n_repeat_words, 0) AS n_repeat_words,
            len(lines) AS n_lines,
-           len(list_filter(lines, lambda l: regexp_matches(l, '[.!?。！？।؟]["''”»)]*\s*$'))) AS n_ended,
+           len(list_filter(lines, lambda l: regexp_matches(l, '[.!?。！？।؟]["''”»)]*\s*$')))
+               AS n_ended,
            len(list_filter(lines, lambda l: regexp_matches(l, '(\.\.\.|…)\s*$'))) AS n_cut,
            len(list_filter(lines, lambda l: regexp_matches(l, '^\s*[-*•‣◦▪]\s'))) AS n_bullets,
            len(list_filter(words, lambda w: regexp_matches(w, '\p{L}'))) AS n_letter_words,
            len(list_filter(
-               words, lambda w: regexp_matches(w, '\p{Lu}') AND NOT regexp_matches(w, '[\p{Ll}\p{Lt}]')
+               words,
+               lambda w: regexp_matches(w, '\p{Lu}') AND NOT regexp_matches(w, '[\p{Ll}\p{Lt}]')
            )) AS n_upper_words,
            coalesce(n_top_word, 0) AS n_top_word
     FROM texts LEFT JOIN repeats USING (doc_id) LEFT JOIN tops USING (doc_id)

@@ -95,7 +95,7 @@ class SuffixIndex:
         return SuffixArray(starts, heads)
 
     def _compare(self, ours: np.ndarray, theirs: np.ndarray, step: int = 1 << 12) -> np.ndarray:
-        """-1, 0 or 1 for each pair of suffixes, copied out few enough at a time to stay in cache."""
+        """-1, 0 or 1 for each pair of suffixes, copied out a few at a time to stay in cache."""
         order = np.empty(len(ours), np.int8)
         for first in range(0, len(ours), step):
             some = slice(first, first + step)

@@ -6,7 +6,7 @@ A store is a folder of three Parquet tables, so it lives on any storage that Spa
                  :mod:`fieldcheck.llm.rans`, their ``doc_ids`` and ``lengths``, and the block's
                  ``shard`` and ``offset`` in it. A shard is one file.
 ``frequencies``  the table that all blocks share, counted over the whole corpus.
-``shards``       where each shard starts in the stream. It is written last and marks the store whole.
+``shards``       where each shard lies in the stream. Written last, it marks the store whole.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from fieldcheck.llm.batches import (
     with_computed,
 )
 from fieldcheck.llm.pieces import TEXT_BYTES_PER_CALL, Encoded, PieceEncoder, read_tokenizer
-from fieldcheck.runtime.checkpoints import scratch_table
+from fieldcheck.runtime.checkpoints import parquet_writer, scratch_table
 from fieldcheck.runtime.control import collect_control, control_frame
 
 BLOCK_TOKENS = 1 << 20
@@ -42,14 +42,7 @@ MAX_SHARDS = 2_000_000
 
 _BLOCKS = "shard int, offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>"
 _FREQUENCIES = "id bigint, frequency bigint"
-_SHARDS = "shard int, shard_start bigint"
-# Blocks are large values, so row groups are closed by checking their size after every row.
-_BLOCK_FILE_OPTIONS = {
-    "compression": "none",
-    "parquet.enable.dictionary": False,
-    "parquet.block.size": 8 << 20,
-    "parquet.page.size.row.check.min": 1,
-}
+_SHARDS = "shard int, shard_start bigint, shard_end bigint"
 
 
 def write_texts(
@@ -99,8 +92,8 @@ def read(
     """One row per stored document: ``doc_id``, its ``start`` in the stream, ``n_tokens``, ``ids``.
 
     ``ids`` is a list, or with ``as_bytes`` the bytes of little-endian unsigned 32-bit integers.
-    ``between`` picks the documents that start in a half-open range of the stream, and decodes only
-    the segments that hold them. Damage fails the job with ``CorruptBlock``.
+    ``between`` picks the documents that start in a half-open range of the stream, reading only
+    the shards and decoding only the segments that hold them. Damage raises ``CorruptBlock``.
     """
     table = spark.read.schema(_FREQUENCIES).parquet(f"{path}/frequencies")
     codec = per_worker(spark, partial(rans.Codec, _by_id(table)))
@@ -127,9 +120,13 @@ def read(
                 )
 
     ids_type = "binary" if as_bytes else "array<int>"
+    shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards")
+    shards = shards.where((F.col("shard_start") < high) & (F.col("shard_end") >= low))
     return (
         _read_blocks(spark, path)
-        .join(F.broadcast(spark.read.schema(_SHARDS).parquet(f"{path}/shards")), "shard")
+        .where(F.col("shard").between(*shards.agg(F.min("shard"), F.max("shard")).first()))
+        # A store has at most MAX_SHARDS shards.
+        .join(F.broadcast(shards), "shard")
         .withColumn("start", F.col("shard_start") + F.col("offset"))
         .where((F.col("start") < high) & (F.col("start") + F.col("n_tokens") >= low))
         .select("start", "doc_ids", "lengths", "block")
@@ -139,7 +136,7 @@ def read(
 
 def _write(packed: DataFrame, path: str, id_type: np.dtype, block_tokens: int) -> None:
     spark = packed.sparkSession
-    rows = scratch_table(packed.selectExpr("bigint(doc_id) AS doc_id", "packed"))
+    rows = scratch_table(packed.selectExpr("bigint(doc_id) AS doc_id", "packed"), large_rows=True)
     frequencies = rans.quantised(_by_id(_count_ids(rows, id_type)))
     used = np.flatnonzero(frequencies)
     table = spark.createDataFrame(pa.table({"id": used, "frequency": frequencies[used]}))
@@ -163,19 +160,20 @@ def _write(packed: DataFrame, path: str, id_type: np.dtype, block_tokens: int) -
             )
             offset += len(ids)
 
-    (
+    blocks = (
         rows.withColumn("tie", F.xxhash64("packed"))
         .repartitionByRange("doc_id", "tie")
         .sortWithinPartitions("doc_id", "tie")
         .select(F.spark_partition_id().alias("shard"), "doc_id", "packed")
         .mapInArrow(encode_shard, f"{_BLOCKS}, block binary")
-        .write.options(**_BLOCK_FILE_OPTIONS)
-        .parquet(f"{path}/blocks")
     )
+    parquet_writer(blocks, large_rows=True).parquet(f"{path}/blocks", compression="none")
     sizes = _read_blocks(spark, path).groupBy("shard").sum("n_tokens")
     sizes = dict(sorted(collect_control(sizes, "shards", MAX_SHARDS)))
-    starts = zip(sizes, accumulate(sizes.values(), initial=0))
-    shards = ({"shard": shard, "shard_start": start} for shard, start in starts)
+    shards = (
+        {"shard": shard, "shard_start": end - sizes[shard], "shard_end": end}
+        for shard, end in zip(sizes, accumulate(sizes.values()))
+    )
     control_frame(spark, shards, _SHARDS).write.parquet(f"{path}/shards")
 
 

@@ -20,9 +20,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "x",
     "12345 !!!",
-    "  \u0085　",
+    "\xa0\u2003\u0085\u3000",
     "nul\0inside and\ra return\n\nlast line\n",
-    "Café ΟΔΟΣ İstanbul STRAẞE 中文 😀👩‍👩‍👧",
+    "Cafe\u0301 ΟΔΟΣ İstanbul STRAẞE 中文 😀👩\u200d👩\u200d👧",
 ]
 
 

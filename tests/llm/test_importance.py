@@ -21,7 +21,8 @@ def test_scores_are_log_ratios_of_word_and_pair_frequencies(spark):
     def features(text):
         return [*plain.words(text), *pairwise(plain.words(text))]
 
-    in_raw, in_target = (Counter(f for text in texts for f in features(text)) for texts in (raw, target))
+    in_raw = Counter(feature for text in raw for feature in features(text))
+    in_target = Counter(feature for text in target for feature in features(text))
 
     def log_ratio(feature):
         floor = 0.5 / in_target.total()
@@ -54,10 +55,13 @@ def test_rows_are_drawn_in_proportion_to_their_importance(spark):
     assert drawn.subtract(again).isEmpty() and not drawn.subtract(other).isEmpty()
 
 
-@pytest.mark.parametrize("k, expected", [(0, []), (1, [1, 1]), (3, [1, 1, None]), (9, [1, 1, None, 3])])
+@pytest.mark.parametrize(
+    "k, expected", [(0, []), (1, [1, 1]), (3, [1, 1, None]), (9, [1, 1, None, 3])]
+)
 def test_ties_unscored_rows_and_extreme_sizes(spark, k, expected):
     scored = frame(spark, SCORED, [(1, 500.0), (1, 500.0), (None, 0.0), (2, None), (3, -500.0)])
-    assert [row.doc_id for row in importance.resample(scored, k).collect() if row.selected] == expected
+    drawn = importance.resample(scored, k).collect()
+    assert [row.doc_id for row in drawn if row.selected] == expected
 
 
 def test_an_empty_target_prefers_nothing(spark):

@@ -17,7 +17,7 @@ def test_measurements(spark):
     cases = {
         None: (0, 0, 0, 0, 0),
         " \t\n\n\x0b\r\x0c": (0, 0, 0, 0, 0),
-        "é😀 x\x1fy <#1>": (2, 10, 3, 0, 0),
+        "é😀\xa0x\x1fy <#1>": (2, 10, 3, 0, 0),
         "a\n\na\n \na \na\r\n \na": (5, 5, 0, 2, 0),
         "a b c d e x a b c d\ne y": (12, 12, 0, 0, 10),
         "a b c d e": (5, 5, 0, 0, 0),
@@ -49,13 +49,15 @@ def test_each_kind_of_junk_sets_its_bit_and_prose_sets_none(spark):
     recorded = ledger.record(texts_frame(spark, [clean, None, *junk.values()]))
     of_clean, of_null, *of_junk = in_order(recorded, "failures")
     assert (of_clean, of_null) == (0, ledger.mask_of(["too_few_words"]))
-    assert [rule for rule, bits in zip(junk, of_junk) if bits & ledger.mask_of([rule])] == [*ledger.RULES]
+    caught = [rule for rule, bits in zip(junk, of_junk) if bits & ledger.mask_of([rule])]
+    assert caught == list(ledger.RULES)
 
 
 def test_a_value_right_on_a_limit_passes(spark):
     on_limit, over = (" ".join(f"w{n}" for n in [*range(count), *range(5)]) for count in (45, 44))
     judged = ledger.apply(ledger.record(texts_frame(spark, [on_limit, over])), ledger.BASE)
-    assert in_order(judged, "n_words", "n_repeat_words", "kept") == [(50, 10, True), (49, 10, False)]
+    found = in_order(judged, "n_words", "n_repeat_words", "kept")
+    assert found == [(50, 10, True), (49, 10, False)]
 
 
 @pytest.mark.parametrize("policy", [ledger.BASE, ledger.STANDARD, ledger.STRICT])

@@ -1,4 +1,4 @@
-"""Every operator and stage on an empty table, on odd rows, and among columns with clashing names."""
+"""Every operator and stage on an empty table, on odd rows, and among clashing column names."""
 
 from collections import Counter
 
@@ -15,7 +15,8 @@ from tests.helpers import frame
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 
 # Names that the operators use for their results or on the way, and some that need quoting.
-CLASHING = """ids decoded packed tie shard start n_tokens lang_pred SCORE stratum place draw rows row
+CLASHING = """
+    ids decoded packed tie shard start n_tokens lang_pred SCORE stratum place draw rows row
     size copies target documents weight digest id node tokens bucket class_id n_links version starts
     stops removed kept n_words log_importance selected count descending spans failures n_lines
     policy_version codes scale error component_id a.b c`d""".split()
@@ -86,3 +87,11 @@ def test_extra_columns_pass_through_or_give_way_and_change_nothing(spark, name,
     assert {value for row in rows for value in row.values()} <= {"extra"}
     if "n_chars" in usual.columns:
         assert set(rows[0]) == {c for c in CLASHING if c.lower() not in usual.columns}
+
+
+@pytest.mark.parametrize("lang, kept", [("aa", [0, 1]), (None, [0, 1, 2])])
+def test_the_language_stage_rejects_only_what_it_can_judge(spark, lang, kept):
+    texts = [prose(50, 1), "中文", "123", None]
+    rows = [(0, prose(50, 0), lang), *((no, text, None) for no, text in enumerate(texts, 1))]
+    docs = frame(spark, "doc_id bigint, text string, lang string", rows)
+    assert sorted(row.doc_id for row in JOBS["stage_language_id"](docs).collect()) == kept

@@ -18,12 +18,14 @@ from tests.helpers import frame
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, in_order, prose, texts_frame
 
-BITS = [*"ab@@...+- (()0125é", "255", "256", "a@b.c", "1.2.3.4", "4111111111111111", "+1 555 010 99"]
+BITS = [*"ab@@...+- (()0125é", "255", "256"]
+BITS += ["a@b.c", "1.2.3.4", "4111111111111111", "+1 555 010 99"]
 
 
 @pytest.fixture(scope="module")
 def tagger(spark):
-    return jobs.train(texts_frame(spark, [prose(60, n, lang) for lang in SYLLABLES for n in range(60)]))
+    texts = [prose(60, n, lang) for lang in SYLLABLES for n in range(60)]
+    return jobs.train(texts_frame(spark, texts))
 
 
 @settings(max_examples=1_000, deadline=None, database=None)
@@ -70,7 +72,8 @@ def test_viterbi_finds_the_best_of_all_paths():
 
 def test_sparing_the_search_changes_no_tag(tagger, monkeypatch):
     dice = random.Random(2)
-    texts = [f"{prose(n, n)} {''.join(dice.choices(BITS, k=9))} {prose(90, n)}" for n in range(1, 90)]
+    oddities = ("".join(dice.choices(BITS, k=9)) for _ in range(89))
+    texts = [f"{prose(n, n)} {odd} {prose(90, n)}" for n, odd in enumerate(oddities, 1)]
     monkeypatch.setattr(tagging, "_WINDOWS_PER_BATCH", 16)
     spared = tagging.tag(tagger, pa.array(texts))
     monkeypatch.setattr(tagging, "_may_be_tagged", lambda *_: True)

@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from fieldcheck.llm import queries
+from fieldcheck.llm.ledger import RULES
 from fieldcheck.storage.warehouse import Warehouse
 from tests.helpers import assert_rows, file_listing
 from tests.llm import plain
@@ -63,7 +64,8 @@ def test_source_mix(spark, small_dir, docs):
         assert row.size == len(plain.words(doc["text"])) and row.taken <= 2 * row.size
         sizes[doc["source"]] += row.size
         taken[doc["source"]] += row.taken
-    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle((3, 1, 2))))
+    sources = sorted(sizes, key=lambda source: (source is None, source))
+    weights = dict(zip(sources, cycle((3, 1, 2))))
     targets = plain.water_filled(sizes, weights, 1.5 * sizes.total(), 2)
     for source, target in targets.items():
         own = [row for row in found.values() if row.source == source]
@@ -120,11 +122,32 @@ def test_reports_agree_with_their_statements(spark, small_dir, report):
         assert_rows(result, stated.fetchall())
 
 
-def test_each_stage_takes_effect_and_a_finished_run_is_not_repeated(spark, small_dir, docs, tmp_path):
+def test_ablations_count_the_bits_of_the_ledger(spark, small_dir):
+    masks = [row.failures for row in queries.quality_ledger(spark, small_dir).collect()]
+    expected = [(rule, sum(mask >> no & 1 for mask in masks)) for no, rule in enumerate(RULES)]
+    ablations = queries.quality_rule_ablations(spark, small_dir)
+    assert_rows(ablations.select("rule", "failed_documents"), expected)
+
+
+@pytest.mark.parametrize(
+    "report", [queries.jaccard_classes, queries.repeated_strings, queries.source_mix]
+)
+def test_results_survive_the_loss_of_all_that_executors_hold(spark, small_dir, report):
+    result = report(spark, small_dir)
+    expected, context = result.collect(), spark.sparkContext._jsc
+    for cached in list(context.getPersistentRDDs().values()):
+        cached.unpersist(True)
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(result, expected)
+
+
+def test_each_stage_takes_effect_and_is_not_repeated(spark, small_dir, docs, tmp_path):
     encoded = corpus_pipeline.run(spark, small_dir, str(tmp_path)).collect()
     warehouse = Warehouse(spark, str(tmp_path))
     outputs = [warehouse.read(name) for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert all(output.dtypes == queries.read_documents(spark, small_dir).dtypes for output in outputs)
+    columns = queries.read_documents(spark, small_dir).dtypes
+    assert all(output.dtypes == columns for output in outputs)
     known, distinct, redacted, mixed = (sorted(output.collect()) for output in outputs)
 
     assert len(known) >= 0.97 * sum(bool(doc["text"]) for doc in docs)

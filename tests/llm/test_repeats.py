@@ -43,11 +43,14 @@ def test_copies_passages_and_periodic_texts(spark):
 def test_a_repeat_needs_its_full_length_within_one_text(spark):
     short, exact, split = (prose(90, seed)[:size] for seed, size in enumerate((199, 200, 300)))
     texts = [f"1{short}2", f"3{short}4", f"5{exact}6", exact, split, split[:150], split[150:]]
-    assert [runs for runs, _ in removed(spark, texts)] == [[], [], [(1, 201)], [(0, 200)], [], [], []]
+    expected = [[], [], [(1, 201)], [(0, 200)], [], [], []]
+    assert [runs for runs, _ in removed(spark, texts)] == expected
 
 
 @pytest.mark.parametrize("size", [8, 25, 200])
-def test_crowded_anchors_and_shuffled_lookups_change_nothing(spark, size, small_batches, monkeypatch):
+def test_crowded_anchors_and_shuffled_lookups_change_nothing(
+    spark, size, small_batches, monkeypatch
+):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     dice, passage = random.Random(size), prose(size, "passage")[: size * 3 // 2]
     noise = ("".join(dice.choices("abc", k=dice.randrange(size + 5))) for _ in range(240))

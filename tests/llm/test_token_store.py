@@ -61,7 +61,8 @@ def test_damage_and_a_foreign_table_are_noticed():
 
 
 def test_texts_are_stored_in_id_order_across_blocks_and_shards(spark, tmp_path, small_batches):
-    texts = [*ODD_TEXTS, "a <|endoftext|> b", prose(50_000, 0), *(prose(n, n) for n in range(1, 150))]
+    texts = [*ODD_TEXTS, "a <|endoftext|> b", prose(50_000, 0)]
+    texts += [prose(n, n) for n in range(1, 150)]
     doc_ids = (np.random.default_rng(0).permutation(len(texts)) * 10**15 - 10**16).tolist()
     docs = frame(spark, "doc_id bigint, text string", zip(doc_ids, texts)).repartition(3)
     token_store.write_texts(docs, path := str(tmp_path / "store"), TOKENIZER, 2, block_tokens=2_000)
@@ -87,6 +88,8 @@ def test_null_and_repeated_rows_and_wide_ids_are_all_stored(spark, tmp_path):
     token_store.write_ids(encoded, path := str(tmp_path / "store"), vocabulary_size=100_000)
     stored = token_store.read(spark, path).orderBy("start", "doc_id").collect()
     wide = [1, 99_999]
-    assert stored == [(None, 0, 1, [3]), (4, 1, 0, []), (5, 1, 2, wide), (5, 3, 2, wide), (6, 5, 0, [])]
+    assert stored == [
+        (None, 0, 1, [3]), (4, 1, 0, []), (5, 1, 2, wide), (5, 3, 2, wide), (6, 5, 0, [])
+    ]
     with pytest.raises(AnalysisException, match="already exists"):
         token_store.write_ids(encoded, path, vocabulary_size=100_000)
