@@ -10,6 +10,9 @@ A bucket is brute-forced once it is small, or once its texts are so alike that s
 useless. That happens in bounded tiles: on the min-hashes first, and then exactly, on the shingles
 of the texts that remain. A pair counts only in the first bucket that it shares. Runs are repeated
 until, at the depth that was reached, a pair right at the threshold is found with the target recall.
+
+Brute force on a huge group of near copies would cost the square of its size. So pairs within its
+core, which :mod:`fieldcheck.llm.cores` proves to be linked, are counted without being compared.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ from fieldcheck.llm.batches import (
     owners_of,
     with_computed,
 )
+from fieldcheck.llm.cores import find_cores
 from fieldcheck.llm.words import Words
 from fieldcheck.operators.lookup import Lookup
 from fieldcheck.runtime.checkpoints import scratch_table
@@ -108,12 +112,8 @@ class JaccardJoin:
         embed, schema = partial(_embed, settings), "tokens array<int>, sketch binary, weight int"
         embedded = with_computed(texts, embed, schema, "text", piece_size=1 << 18)
         nodes = tiles.distinct_nodes(embedded.where("weight > 0").drop("text"))
-        placed = _with_company(_buckets(nodes, settings), nodes)
-        alike = partial(_alike_by_tokens, settings.least_shared_tokens())
-        candidates = _with_texts(tiles.screen(placed, alike, "earlier"), nodes, texts)
-        links = tiles.link(candidates, partial(_alike_by_shingles, settings))
         self._verdict, self._copies = working_name("verdict"), working_name("copies")
-        verdicts = tiles.classes(nodes, links).select(
+        verdicts = tiles.classes(nodes, _links(nodes, texts, settings)).select(
             "digest",
             F.col("copies").alias(self._copies),
             F.struct("class_id", "n_links", "leads").alias(self._verdict),
@@ -148,6 +148,20 @@ def _digest() -> Column:
     return F.unhex(F.substring(F.sha2("text", 256), 1, 32))
 
 
+def _links(nodes: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The links within cores and those found in tiles, as ``tiles.classes`` takes them."""
+    buckets = _buckets(nodes, settings)
+    cores = _cores(buckets.where(F.col("parts") > _FEW_PARTS), nodes, texts, settings)
+    members = _with_company(buckets, nodes)
+    placed = tiles.deal(members) if cores is None else _deal_around(cores, members, buckets)
+    alike = partial(_alike_by_tokens, settings.least_shared_tokens())
+    places = F.collect_list(F.struct(*tiles.PLACE, "earlier")).alias("places")
+    candidates = tiles.screen(placed, alike, "earlier").groupBy("node").agg(places)
+    in_full = _with_texts(candidates, nodes, texts).selectExpr("*", "inline(places)").drop("places")
+    links = tiles.link(in_full, partial(_alike_by_shingles, settings))
+    return links if cores is None else links.unionByName(cores)
+
+
 def _buckets(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each ``node`` with every final ``bucket`` that it lies in, over as many runs as it takes."""
     finals: list[DataFrame] = []
@@ -161,7 +175,7 @@ def _buckets(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _split(members: DataFrame, settings: JoinSettings) -> list[DataFrame]:
-    """Split buckets until all are final. Returns, by depth, ``node``, ``bucket`` and its ``parts``."""
+    """Split buckets until all are final. Returns, by depth, ``node``, ``bucket`` and ``parts``."""
     levels: list[DataFrame] = []
     while True:
         members = _descend(members, settings)
@@ -214,10 +228,10 @@ def _alike_buckets(members: DataFrame, depth: int, settings: JoinSettings) -> Da
 
 
 def _with_company(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Deal the buckets of two or more into tiles, with each node's sketch and ``earlier`` buckets."""
+    """The members of buckets of two or more, each with its sketch and its ``earlier`` buckets."""
     # The members of a large bucket have company for sure, and must not meet in one window.
     together = Window.partitionBy("bucket", F.when(F.col("parts") > 1, F.col("node")))
-    shared = (
+    return (
         buckets.withColumn("size", F.count("*").over(together))
         .where("size > 1 OR parts > 1")
         .groupBy("node")
@@ -226,22 +240,64 @@ def _with_company(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
         .selectExpr("node", "sketch", "buckets", "posexplode(buckets) AS (place, own)")
         .selectExpr("node", "sketch", "own.*", "slice(buckets.bucket, 1, place) AS earlier")
     )
-    return tiles.deal(shared)
 
 
-def _with_texts(candidates: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Give each candidate row its node's ``text`` and ``copies``."""
-    wanted = (
-        candidates.groupBy("node")
-        .agg(F.collect_list(F.struct(*tiles.PLACE, "earlier")).alias("places"))
-        .join(nodes.select("node", "digest", "first_id", "copies"), "node")
+def _cores(
+    huge: DataFrame, nodes: DataFrame, texts: DataFrame, settings: JoinSettings
+) -> DataFrame | None:
+    """The cores among the members of huge buckets, if there are any such.
+
+    A group fills many buckets, and its least node is in most of them. That names the group.
+    """
+    if huge.isEmpty():
+        return None
+    leaders = huge.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+    led = Lookup(leaders, ["bucket"], "size").attach(huge)
+    crowds = led.groupBy("node").agg(F.mode("leader", deterministic=True).alias("crowd"))
+    return find_cores(_with_texts(crowds, nodes, texts), settings.shingle_words, settings.threshold)
+
+
+def _deal_around(cores: DataFrame, members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Deal into tiles so that a bucket's largest core meets only the bucket's other members.
+
+    A core also counts as an earlier bucket, so that its pairs are passed over wherever they meet.
+    """
+    core_of = cores.select("node", F.xxhash64("root").alias("core"))
+    by_core = buckets.where("parts > 1").join(core_of, "node", "left")
+    layouts = (
+        by_core.groupBy("bucket", "parts", "core")
+        .count()
+        .groupBy("bucket", "parts")
+        .agg(
+            F.expr("sum(count) AS size"),
+            F.expr("max(struct(count, core)) FILTER (WHERE core IS NOT NULL) AS largest"),
+        )
+        .selectExpr(
+            "bucket",
+            "size",
+            "largest.core AS main_core",
+            "ceil(parts * largest.count / size) AS core_parts",
+            "ceil(parts * (size - largest.count) / size) AS other_parts",
+        )
     )
+    laid_out = Lookup(layouts, ["bucket"], "size").attach(members.join(core_of, "node", "left"))
+    revised = {
+        "parts": F.coalesce("other_parts", "parts"),
+        "earlier": F.array_compact(F.array_append("earlier", F.col("core"))),
+    }
+    dealt = tiles.deal(laid_out.withColumns(revised), "nvl(core_parts, 0)", "core = main_core")
+    return dealt.select(*tiles.PLACE, "node", "sketch", "earlier")
+
+
+def _with_texts(wanted: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``copies`` and ``text`` to a table with one row per ``node``."""
+    by_digest = wanted.join(nodes.select("node", "digest", "first_id", "copies"), "node")
     return (
-        Lookup(wanted, ["digest"], "copies")
+        Lookup(by_digest, ["digest"], "copies")
         .attach(texts)
         .where("node IS NOT NULL AND id <=> first_id")
+        .select(*wanted.columns, "copies", "text")
         .dropDuplicates(["node"])
-        .selectExpr("node", "copies", "text", "inline(places)")
     )
 
 

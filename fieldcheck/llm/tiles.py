@@ -44,13 +44,20 @@ class Tile:
 PairFinder = Callable[[Tile], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
-def deal(members: DataFrame) -> DataFrame:
-    """Place each ``node`` in one of the ``parts`` of its ``bucket``, and in all tiles of that part."""
+def deal(members: DataFrame, core_parts: str = "0", is_in_core: str = "FALSE") -> DataFrame:
+    """Place each ``node`` in one of its ``bucket``'s ``parts``, and in all tiles of that part.
+
+    The members of a bucket's core need not meet one another. They get ``core_parts`` further parts,
+    which are compared only with the ordinary ones.
+    """
+    part = f"IF({is_in_core}, parts + pmod(lot, {core_parts}), pmod(lot, parts))"
+    partners = f"int(parts + IF({is_in_core}, 0, {core_parts}))"
     return (
-        members.withColumn("part", F.expr("int(pmod(xxhash64(node), parts))"))
-        .withColumn("other", F.expr("explode(sequence(0, int(parts) - 1))"))
+        members.selectExpr("*", "xxhash64(node) AS lot")
+        .selectExpr("*", f"int({part}) AS part")
+        .selectExpr("*", f"posexplode(array_repeat(0, {partners})) AS (other, filler)")
         .selectExpr("*", "least(part, other) AS left_part", "greatest(part, other) AS right_part")
-        .drop("parts", "other")
+        .drop("parts", "lot", "other", "filler")
     )
 
 
@@ -90,7 +97,7 @@ def link(placed: DataFrame, find_pairs: PairFinder) -> DataFrame:
 
 
 def distinct_nodes(rows: DataFrame) -> DataFrame:
-    """One stored ``node`` per ``digest``, with its ``copies``, least ``first_id`` and other columns."""
+    """A stored ``node`` per ``digest``: its ``copies``, least ``first_id`` and other columns."""
     others = (F.first(name).alias(name) for name in rows.columns if name not in ("id", "digest"))
     nodes = rows.groupBy("digest").agg(
         F.count("*").alias("copies"), F.min("id").alias("first_id"), *others
@@ -101,8 +108,9 @@ def distinct_nodes(rows: DataFrame) -> DataFrame:
 def classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """What the tiles' links mean for each node that has a link or a copy.
 
-    Returns ``digest``, ``copies``, ``n_links`` (other rows linked directly), ``class_id`` (the least
-    id that links lead to) and ``leads``, which holds for one node per class, one with that id.
+    Returns ``digest``, ``copies``, ``n_links`` (other rows linked directly), ``class_id`` (the
+    least id that links lead to) and ``leads``, which holds for one node per class, one with that
+    id.
     """
     links = scratch_table(links)
     edges = links.where("node != root").selectExpr("root AS a", "node AS b")

@@ -4,6 +4,7 @@ from fractions import Fraction
 
 import pytest
 
+from fieldcheck.llm import tiles
 from fieldcheck.llm.jaccard import JaccardJoin, JoinSettings
 from fieldcheck.operators import lookup
 from tests.helpers import assert_rows, frame
@@ -37,7 +38,20 @@ def test_deep_splits_tiles_and_shuffled_lookups_change_nothing(
 ):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 25)
-    assert joined(spark, crowded, bucket_limit=40) == plain.jaccard_classes(crowded)
+    assert joined(spark, crowded, bucket_limit=16) == plain.jaccard_classes(crowded)
+
+
+def test_a_huge_group_of_near_copies_is_counted_without_meeting_itself(spark, monkeypatch):
+    page, dealt, screen = prose(200, "template"), [], tiles.screen
+
+    def counting_screen(placed, *arguments):
+        dealt.append(placed.count())
+        return screen(placed, *arguments)
+
+    monkeypatch.setattr(tiles, "screen", counting_screen)
+    texts = [edited(page, 1, n) for n in range(3_000)] + [page, page, prose(200, "other")]
+    assert joined(spark, texts, bucket_limit=50) == [(0, 3_001)] * 3_002 + [(3_002, 0)]
+    assert dealt[0] < 2 * len(texts)
 
 
 def test_pairs_right_at_the_threshold_link_and_those_just_below_do_not(spark):
