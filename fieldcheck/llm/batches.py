@@ -19,6 +19,18 @@ from fieldcheck.functions.quoting import working_name
 
 T = TypeVar("T")
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches to 4 MB, unless the session has chosen a size.
+
+    Under Spark's default of 64 MB, each task holds several times that outside the JVM's heap, where
+    executors have little room. The setting must outlast the call, since frames are computed lazily.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 << 20)
+
 
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks that returns ``build()``, which each Python worker calls only once."""
@@ -47,6 +59,7 @@ def with_computed(
     whole rows whose first input has about ``piece_size`` bytes or elements in all. The frame's
     other columns never leave the JVM.
     """
+    limit_batches(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_schema(fields))
 

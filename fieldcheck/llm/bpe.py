@@ -30,13 +30,7 @@ from fieldcheck.llm.batches import (
     ranges,
     with_computed,
 )
-from fieldcheck.llm.pieces import (
-    TEXT_BYTES_PER_CALL,
-    Encoded,
-    PieceEncoder,
-    read_tokenizer,
-    steps_of,
-)
+from fieldcheck.llm.pieces import Encoded, PieceEncoder, read_tokenizer, steps_of
 
 # The bytes that byte-level vocabularies write as themselves; the others count up from U+0100.
 _PRINTED_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -59,7 +53,7 @@ def encode(docs: DataFrame, tokenizer_file: str, *, with_decoded: bool = False)
         return (ids, decoder()(ids)) if with_decoded else (ids,)
 
     schema = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
-    return with_computed(docs, compute, schema, "text", piece_size=TEXT_BYTES_PER_CALL)
+    return with_computed(docs, compute, schema, "text")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldcheck.llm.batches import lengths_of, slices, sums_of, with_computed
+from fieldcheck.llm.batches import lengths_of, limit_batches, slices, sums_of, with_computed
 from fieldcheck.llm.words import Words
 from fieldcheck.operators.ranking import with_running_total
 
-_TEXT_BYTES_PER_CALL = 4 << 20
+_TEXT_BYTES_PER_CALL = 2 << 20
 
 
 def fit(
@@ -31,6 +31,7 @@ def fit(
     bucket. So rare buckets say little, and an empty target says nothing. Null texts are empty, and
     repeated rows each count.
     """
+    limit_batches(raw.sparkSession)
     raw_counts, target_counts = (_bucket_counts(docs, bucket_bits) for docs in (raw, target))
     scaled = raw_counts * target_counts.sum() / max(raw_counts.sum(), 1)
     return np.log((target_counts + smoothing) / (scaled + smoothing))

@@ -5,22 +5,21 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
+from xxhash import xxh3_128_digest
 
 from fieldcheck.llm.batches import binary_array, bytes_of, lengths_of, offsets_of, ranges, slices
 from fieldcheck.storage.folder import Folder
 
-# Bytes of text to encode at a time. Each call indexes the cached pieces anew.
-TEXT_BYTES_PER_CALL = 6 << 20
-# A worker forgets its pieces once they or their ids take this much.
-CACHE_BYTES = 24 << 20
+# A worker's cache: a hash table of 32 MB, and 24 MB for the ids. It is emptied when either is full.
+CACHE_SLOTS = 1 << 21
+CACHE_IDS = 6 << 20
 
+_MAX_LOAD = 0.75
 _NEW_BYTES_PER_CALL = 1 << 16
-_PIECES_PER_GATHER = 1 << 16
 
 # The pre-tokenizer pattern that keeps words, single digits and punctuation, and drops white space.
 _WORDS_ONLY_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -38,6 +37,7 @@ class PieceEncoder:
     """Cuts texts where a tokenizer's own rules cut them too, and caches the ids of the pieces.
 
     ``encode_new`` takes an array of pieces and returns their ids and each piece's offset in them.
+    A piece is known by a 128-bit hash: one half picks its slot, and the other is checked there.
     """
 
     def __init__(self, definition: str, encode_new: Callable[[pa.Array], Encoded]):
@@ -53,34 +53,45 @@ class PieceEncoder:
             starts_piece[1:-1] = self._is_cut[np.ndarray(len(data) - 1, "<u2", data, strides=1)]
         starts_piece[text_offsets] = True
         cuts = np.flatnonzero(starts_piece)
-        entries = self._entries(binary_array(data, cuts))
-        lengths = self._lengths[entries]
-        offsets = offsets_of(lengths)
-        ids = np.empty(offsets[-1], np.int32)
-        for first in range(0, len(entries), _PIECES_PER_GATHER):
-            some = slice(first, first + _PIECES_PER_GATHER)
-            found = self._ids[ranges(self._offsets[entries[some]], lengths[some])]
-            ids[offsets[first] : offsets[first] + len(found)] = found
-        return ids, offsets[np.searchsorted(cuts, text_offsets)]
-
-    def _entries(self, pieces: pa.Array) -> np.ndarray:
-        """The number of each piece in the cache, after adding the new ones."""
-        if max(self._pieces.nbytes, self._ids.nbytes) > CACHE_BYTES:
-            self._forget()
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        new = coded.dictionary[known:].cast(pa.large_string())
-        encoded = [self._encode_new(new[r]) for r in slices(lengths_of(new), _NEW_BYTES_PER_CALL)]
-        joined = partial(np.concatenate, dtype=np.int32)
-        self._ids = joined([self._ids, *(ids for ids, _ in encoded)])
-        self._lengths = joined([self._lengths, *(np.diff(offsets) for _, offsets in encoded)])
-        self._pieces, self._offsets = coded.dictionary, offsets_of(self._lengths)
-        return coded.indices.to_numpy()[known:]
-
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids = self._lengths = np.zeros(0, np.int32)
-        self._offsets = offsets_of(self._lengths)
+        pieces = binary_array(data, cuts).dictionary_encode()
+        starts, lengths = self._locate(pieces.dictionary).take(pieces.indices, axis=0).T
+        ids = self._ids.take(ranges(starts, lengths))
+        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+
+    def _locate(self, pieces: pa.Array) -> np.ndarray:
+        """The start and length of each distinct piece's ids, after encoding the new ones."""
+        if self._entries + len(pieces) > _MAX_LOAD * len(self._checks) or self._used > CACHE_IDS:
+            self._forget(room=len(pieces))
+        hashes = b"".join(map(xxh3_128_digest, pieces.to_numpy(zero_copy_only=False)))
+        homes, checks = np.frombuffer(hashes, np.int64).reshape(-1, 2).T
+        slots, is_new = self._claim(homes % len(self._checks), checks | 1)
+        new, new_slots = pieces.filter(is_new).cast(pa.large_string()), slots[is_new]
+        for some in slices(lengths_of(new), _NEW_BYTES_PER_CALL):
+            ids, offsets = self._encode_new(new[some])
+            if self._used + len(ids) > len(self._ids):
+                self._ids = np.pad(self._ids, (0, self._used // 2 + len(ids)))
+            self._ids[self._used : self._used + len(ids)] = ids
+            self._spans[new_slots[some]] = np.c_[self._used + offsets[:-1], np.diff(offsets)]
+            self._used += len(ids)
+        self._entries += len(new)
+        return self._spans.take(slots, axis=0)
+
+    def _claim(self, slots: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probe linearly until each piece finds its slot or takes a free one, which it tells."""
+        is_new, searching = np.zeros(len(slots), bool), np.arange(len(slots))
+        while len(searching):
+            at_free = searching[self._checks[slots[searching]] == 0]
+            self._checks[slots[at_free]] = checks[at_free]
+            is_new[at_free] = True
+            searching = searching[self._checks[slots[searching]] != checks[searching]]
+            slots[searching] = (slots[searching] + 1) % len(self._checks)
+        return slots, is_new
+
+    def _forget(self, room: int = 0) -> None:
+        self._checks = np.zeros(max(CACHE_SLOTS, 2 * room), np.int64)
+        self._spans = np.empty((len(self._checks), 2), np.int32)
+        self._ids = np.empty(CACHE_IDS + CACHE_IDS // 4, np.int32)
+        self._entries = self._used = 0
 
 
 def _safe_cuts(definition: dict) -> np.ndarray:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fieldcheck.functions.quoting import working_name
 from fieldcheck.llm.anchors import anchored_runs
-from fieldcheck.llm.batches import bytes_of, offsets_of, ranges, with_computed
+from fieldcheck.llm.batches import bytes_of, limit_batches, offsets_of, ranges, with_computed
 from fieldcheck.llm.suffix_index import HEAD_BYTES, SuffixIndex
 from fieldcheck.operators.lookup import Lookup
 from fieldcheck.runtime.checkpoints import scratch_table
@@ -58,6 +58,7 @@ def remove_repeats(
     """
     if min_bytes < HEAD_BYTES:
         raise ValueError(f"min_bytes must be at least {HEAD_BYTES}")
+    limit_batches(docs.sparkSession)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "hash(text) AS version", "text")
     texts = texts.where(F.octet_length("text") >= min_bytes)
 

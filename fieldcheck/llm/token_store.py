@@ -33,7 +33,7 @@ from fieldcheck.llm.batches import (
     slices,
     with_computed,
 )
-from fieldcheck.llm.pieces import TEXT_BYTES_PER_CALL, Encoded, PieceEncoder, read_tokenizer
+from fieldcheck.llm.pieces import Encoded, PieceEncoder, read_tokenizer
 from fieldcheck.runtime.checkpoints import parquet_writer, scratch_table
 from fieldcheck.runtime.control import collect_control, control_frame
 
@@ -63,7 +63,7 @@ def write_texts(
         ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
         return (binary_array(ended, offsets + np.arange(len(offsets))),)
 
-    packed = with_computed(docs, pack, "packed binary", "text", piece_size=TEXT_BYTES_PER_CALL)
+    packed = with_computed(docs, pack, "packed binary", "text")
     _write(packed, path, id_type, block_tokens)
 
 
