@@ -47,7 +47,7 @@ from fieldcheck.runtime.control import union_all
 TOKENS = 128
 
 # A text weighs 1 in a bucket, and 1 more for every so many shingles.
-_SHINGLES_PER_WEIGHT = 2048
+_SHINGLES_PER_WEIGHT = 1024
 # The first runs are planned for this depth; more follow if a bucket goes deeper.
 _EXPECTED_DEPTH = 4
 # At this depth a bucket is brute-forced whatever it holds.

@@ -33,18 +33,17 @@ from fieldcheck.operators.lookup import Lookup
 from fieldcheck.runtime.checkpoints import scratch_table
 from fieldcheck.runtime.control import union_all
 
-BATCHES_PER_SHARD = 8
+# A window takes about four bytes of a shard, so a shard has some eight batches.
+_SHARD_BYTES_PER_BATCHED_WINDOW = 32
 
 # A text is known by its id and a hash, so that null and repeated ids are told apart too.
 _TEXT_KEY = ["doc_id", "version"]
-_PLACE = "doc_id bigint, version int, start int"
+_PLACE = "doc_id bigint, version bigint, start int"
 _UNIQUE_RUNS = f"{_PLACE}, stop int"
 _RESULT = "removed array<struct<start: int, end: int>>, kept binary"
 
 
-def remove_repeats(
-    docs: DataFrame, min_bytes: int = 200, shard_windows: int = 1 << 20
-) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 4 << 20) -> DataFrame:
     """Remove each byte of ``text`` that lies in ``min_bytes`` bytes which also start elsewhere.
 
     Adds ``removed``, the maximal removed runs as UTF-8 offsets with the end exclusive, and
@@ -59,18 +58,18 @@ def remove_repeats(
     if min_bytes < HEAD_BYTES:
         raise ValueError(f"min_bytes must be at least {HEAD_BYTES}")
     limit_batches(docs.sparkSession)
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "hash(text) AS version", "text")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS version", "text")
     texts = texts.where(F.octet_length("text") >= min_bytes)
 
     lone = Lookup(_joined(_runs_of_lone_anchors(texts, min_bytes)), _TEXT_KEY)
     stretches = _stretches(lone.attach(texts), min_bytes)
-    stretches = _uncrowded(stretches, min_bytes, limit=shard_windows // 4)
-    unmatched = _index(stretches, min_bytes, shard_windows)
+    stretches = _uncrowded(stretches, min_bytes, limit=shard_bytes // 4)
+    unmatched = _index(stretches, min_bytes, shard_bytes)
     runs = lone.table.selectExpr(*_TEXT_KEY, "inline(arrays_zip(starts, stops))")
 
     version, starts, stops = map(working_name, ("version", "starts", "stops"))
     unique = Lookup(_joined(unmatched.union(runs)).toDF(*_TEXT_KEY, starts, stops), _TEXT_KEY)
-    judged = unique.attach(docs.withColumn(version, F.hash("text")), on=["doc_id", version])
+    judged = unique.attach(docs.withColumn(version, F.xxhash64("text")), on=["doc_id", version])
     cut = with_computed(judged, partial(_cut, min_bytes), _RESULT, "text", starts, stops)
     return cut.drop(version, starts, stops)
 
@@ -125,12 +124,12 @@ def _stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _uncrowded(stretches: DataFrame, min_bytes: int, limit: int) -> DataFrame:
-    """The distinct stretches, recut so that no route has more than ``limit`` windows."""
+    """The distinct stretches, recut so that no route has more than ``limit`` bytes."""
     settled: list[DataFrame] = []
     stretches = scratch_table(_counted(stretches, "route", "stretch"))
     for width in (max(2, min_bytes // 12), 1):
         loads = stretches.groupBy("route").agg(
-            F.count("*").alias("crowd"), F.sum(F.length("stretch") - min_bytes + 1).alias("load")
+            F.count("*").alias("crowd"), F.sum(F.length("stretch")).alias("load")
         )
         crowded = Lookup(loads.where(F.col("load") > limit).drop("load"), ["route"], "crowd")
         if not crowded.size_bytes:
@@ -165,9 +164,9 @@ def _rerouted(stretches: DataFrame, min_bytes: int, width: int) -> DataFrame:
     )
 
 
-def _index(stretches: DataFrame, min_bytes: int, shard_windows: int) -> DataFrame:
+def _index(stretches: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
     """Index every shard, and return the runs of windows that have no equal."""
-    batch_size = max(1, shard_windows // BATCHES_PER_SHARD)
+    batch_size = max(1, shard_bytes // _SHARD_BYTES_PER_BATCHED_WINDOW)
 
     def unmatched_runs(shard: pa.Table) -> pa.Table:
         (rows,) = shard.combine_chunks().to_batches()
@@ -185,8 +184,8 @@ def _index(stretches: DataFrame, min_bytes: int, shard_windows: int) -> DataFram
         found = _placed(rows, owners, edges[::2] + shifts, stop=np.int32(edges[1::2] + shifts))
         return pa.Table.from_batches([found])
 
-    (total,) = stretches.agg(F.sum(F.length("stretch") - min_bytes + 1)).first()
-    shards = (total or 0) // shard_windows + 1
+    (total,) = stretches.agg(F.sum(F.length("stretch"))).first()
+    shards = (total or 0) // shard_bytes + 1
     dealt = stretches.select(
         *_TEXT_KEY, "start", "stretch", "copies", F.pmod("route", F.lit(shards)).alias("shard")
     )

@@ -55,7 +55,7 @@ def test_crowded_anchors_and_shuffled_lookups_change_nothing(
     dice, passage = random.Random(size), prose(size, "passage")[: size * 3 // 2]
     noise = ("".join(dice.choices("abc", k=dice.randrange(size + 5))) for _ in range(240))
     texts = [left + passage[dice.randrange(size) :] + right for left, right in zip(noise, noise)]
-    assert removed(spark, texts, size, 4 * size) == plain.without_repeats(texts, size)
+    assert removed(spark, texts, size, 16 * size) == plain.without_repeats(texts, size)
 
 
 def test_null_and_repeated_ids_are_judged_by_their_texts(spark):
