@@ -72,14 +72,14 @@ def train(
     """
     known = labelled.where("lang IS NOT NULL").select(F.col("lang").alias("stratum"), "text")
     language_count = max(1, known.select("stratum").distinct().count())
-    if language_count > min(landmarks, max_examples):
-        raise ValueError(f"{language_count} languages need at least as many landmarks and examples")
+    if language_count > max_examples:
+        raise ValueError(f"{language_count} languages need at least as many examples")
     quota = max_examples // language_count
     examples = scratch_table(distinct_sample(known, quota, seed, usable=HAS_LETTER))
     if examples.isEmpty():
         return LanguageModel((), longest, np.zeros(0, np.int32), np.zeros((0, 0), np.float32))
 
-    chosen = examples.where(F.col("place") <= landmarks // language_count)
+    chosen = examples.orderBy("place", "stratum").limit(landmarks)
     _, spectra = _per_example(chosen, lambda texts: list_array(*spectrum(texts, longest)), "int")
     kernel = _LandmarkKernel(*elements_of(spectra), longest)
     labels, kernels = _per_example(examples, kernel, "float")

@@ -84,21 +84,25 @@ class Mix:
     def _with_last_draws(self, sources: DataFrame) -> DataFrame:
         """Add ``whole_epochs``, and the ``last_draw`` that the fractional epoch still takes."""
         whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-        sources = sources.withColumn("whole_epochs", whole).withColumn(
-            "remainder", F.col("target") - F.col("whole_epochs") * F.col("source_size")
+        sources = with_running_total(sources, "source_no", "source_size")
+        sources = sources.withColumn("whole_epochs", whole).selectExpr(
+            "* EXCEPT (weight_before, weight_total)",
+            "weight_before AS words_before",
+            "target - whole_epochs * source_size AS remainder",
         )
+        # All sources form one line, which is cut into ranges however large any of them is.
         lined_up = (
             Lookup(sources, ["source"], "documents")
             .attach(self._sized)
-            .where("remainder > 0")
-            .groupBy("source_no", "remainder", self._draw.alias("draw"))
+            .withColumn("place", F.struct("source_no", self._draw.alias("draw")))
+            .groupBy("place", "words_before", "remainder")
             .agg(F.sum("size").alias("size"))
         )
         last_draws = (
-            with_running_total(lined_up, "draw", "size", by=["source_no"])
-            .where("weight_before + size / 2 <= remainder")
-            .groupBy("source_no")
-            .agg(F.max("draw").alias("last_draw"))
+            with_running_total(lined_up, "place", "size")
+            .where("weight_before - words_before + size / 2 < remainder")
+            .groupBy("place.source_no")
+            .agg(F.max("place.draw").alias("last_draw"))
         )
         return sources.join(last_draws, "source_no", "left")
 
