@@ -76,10 +76,12 @@ def rejected_values(files: DataFrame, schemas: DataFrame) -> DataFrame:
 
 def _cells(files: DataFrame) -> DataFrame:
     """One row per record and column, and one with a null ``value`` where a file has no record."""
+    places = "array_distinct(transform(header, name -> int(array_position(header, name))))"
+    columns = f"""transform({places}, at -> struct(
+        header[at - 1] AS column_name, at AS place,
+        transform(records, record -> get(record, at - 1)) AS texts))"""
     return (
-        files.selectExpr("*", "explode(array_distinct(header)) AS column_name")
-        .selectExpr("*", "int(array_position(header, column_name)) AS place")
-        .selectExpr("*", "transform(records, record -> get(record, place - 1)) AS texts")
+        files.selectExpr("*", f"inline({columns})")
         .selectExpr("*", "posexplode_outer(texts) AS (no, text)")
         .selectExpr(
             *_COLUMN_IN_RUN,

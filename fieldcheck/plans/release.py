@@ -7,9 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fieldcheck.functions.quoting import identifier
 from fieldcheck.operators.cleaning import Cleaning
-from fieldcheck.operators.validation import Validation
+from fieldcheck.operators.validation import FLAG_COLUMNS, Validation
 from fieldcheck.runtime.concurrency import together
 from fieldcheck.runtime.control import control_frame
 from fieldcheck.sources.project import Project
@@ -41,7 +40,7 @@ def release_usable_rows(
     )
     flagged = Validation(cleaned, project.checks(suite)).flagged()
     released = flagged.where(f"NOT {_HELD_BACK}").selectExpr(
-        *map(identifier, cleaned.columns), "failure_count AS warning_count"
+        f"* EXCEPT ({', '.join(FLAG_COLUMNS)})", "failure_count AS warning_count"
     )
     distinct, quarantined = together(
         spark,

@@ -5,6 +5,7 @@ People keep these by hand, so they are small and are read into Python once per j
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, fields
@@ -25,6 +26,8 @@ _REQUIRED_RULE_COLUMNS = ("variable", "rule_type", "active")
 
 T = TypeVar("T")
 
+logger = logging.getLogger(__name__)
+
 
 class SettingsError(ValueError):
     """The project's settings cannot be used as they are."""
@@ -72,7 +75,9 @@ class Project:
         return self.suites.get(suite, ())
 
     def rules(self, rule_set: str) -> Sequence[Rule]:
-        """The active rules of a rule set; none if it is unknown."""
+        """The active rules of a rule set; none, with a warning, if it is unknown."""
+        if rule_set not in self.rule_sets:
+            logger.warning("there is no rule set %s, so its datasets stay as they are", rule_set)
         return self.rule_sets.get(rule_set, ())
 
 
