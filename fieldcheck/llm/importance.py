@@ -4,22 +4,42 @@ Words and word pairs are hashed into buckets, and two multinomial models over th
 counted: one from target text, one from raw text. A document's importance is the ratio of its
 probabilities under the two. Adding Gumbel noise to the log ratios and taking the top k draws k
 documents without replacement, in proportion to their importance.
+
+That ratio judges a text as a whole, so a page of good prose outweighs a few insults in it. Given
+examples of such unwanted text, the same counts also yield *markers*: the few buckets that give it
+away and that harmless text all but lacks. Texts which these convict are kept out of the draw.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldcheck.llm.batches import lengths_of, limit_batches, slices, sums_of, with_computed
+from fieldcheck.llm.batches import (
+    lengths_of,
+    limit_batches,
+    owners_of,
+    slices,
+    sorted_distinct,
+    sums_of,
+    with_computed,
+)
 from fieldcheck.llm.words import Words
 from fieldcheck.operators.ranking import with_running_total
 
+NOT_CONVICTED = "marker_excess <= 0"
+
 _TEXT_BYTES_PER_CALL = 2 << 20
+# Each unwanted text votes for this many buckets, and a marker needs as many votes.
+_VOTES = 3
+
+# The hashes of all words, then of all word pairs, with each text's offset among them.
+_Grams = list[tuple[np.ndarray, np.ndarray]]
 
 
 def fit(
@@ -37,35 +57,62 @@ def fit(
     return np.log((target_counts + smoothing) / (scaled + smoothing))
 
 
-def score(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """Add ``n_words`` and the ``log_importance`` of each whole ``text``: null if it has no word.
+def fit_markers(
+    unwanted: DataFrame, harmless: DataFrame, *, bucket_bits: int = 20, least_ratio: float = 50.0
+) -> np.ndarray:
+    """Each marker's log ratio of the unwanted to the harmless model, and 0 for other buckets.
+
+    A candidate is ``least_ratio`` times as frequent in unwanted text, by more than chance gives any
+    bucket. Each unwanted text then votes for its strongest ones, so that a text with many copies
+    cannot turn all its words into markers. If either table has no words, there are no markers.
+    """
+    limit_batches(unwanted.sparkSession)
+    counts = np.stack([_bucket_counts(docs, bucket_bits) for docs in (unwanted, harmless)])
+    totals = counts.sum(axis=1, keepdims=True)
+    if not totals.all():
+        return np.zeros(1 << bucket_bits, np.float32)
+    shares = totals / totals.sum()
+    ratios = np.divide(*(counts / shares + 1))
+    expected = np.maximum(counts.sum(axis=0), 1) * shares
+    surprise = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
+    is_candidate = (ratios > least_ratio) & (surprise > np.log(1 << bucket_bits))
+    candidates = np.float32(np.log(ratios) * is_candidate)
+    shared = unwanted.sparkSession.sparkContext.broadcast(candidates)
+    votes = _tally(unwanted, len(candidates), lambda grams: _strongest(shared.value, grams))
+    return candidates * (votes >= _VOTES)
+
+
+def score(docs: DataFrame, log_ratios: np.ndarray, markers: np.ndarray | None = None) -> DataFrame:
+    """Add ``n_words``, and each whole ``text``'s ``log_importance`` and ``marker_excess``.
+
+    The excess is the sum of its markers' log ratios less the log of its n-grams, as a longer text
+    hits more buckets by chance. Above 0 the text is convicted. Both are null if it has no word.
 
     Every row stays, repeated ones too, so an empty table gives an empty one. Other columns pass
     through, except that a new column replaces one of its name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
-    bucket_bits = len(log_ratios).bit_length() - 1
+    tables = log_ratios, np.zeros(2) if markers is None else markers
+    shared = docs.sparkSession.sparkContext.broadcast(tables)
 
     def compute(texts: pa.Array) -> tuple:
         words = Words(texts)
-        total = sum(
-            sums_of(shared.value[buckets], offsets, np.float64)
-            for buckets, offsets in _features(words, bucket_bits)
-        )
-        return words.counts, pa.array(total, mask=words.counts == 0)
+        grams, is_empty = _grams(words), words.counts == 0
+        total, evidence = (_summed(table, grams) for table in shared.value)
+        excess = evidence - np.log(np.maximum(2 * words.counts - 1, 1))
+        return words.counts, pa.array(total, mask=is_empty), pa.array(excess, mask=is_empty)
 
-    schema = "n_words bigint, log_importance double"
+    schema = "n_words bigint, log_importance double, marker_excess double"
     return with_computed(docs, compute, schema, "text", piece_size=_TEXT_BYTES_PER_CALL)
 
 
-def resample(scored: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def resample(scored: DataFrame, k: int, seed: int = 0, eligible: str = "TRUE") -> DataFrame:
     """Add ``selected``, true for the ``k`` rows with the highest ``log_importance`` plus noise.
 
     ``scored`` is read more than once, so store it first. The noise follows from the seed and the
     ``doc_id``, so reruns agree. Repeated rows tie, and a tie at the last place selects them all.
-    Rows without a score are never selected; if fewer than ``k`` have one, they all are.
+    Only ``eligible`` rows with a score are drawn; if there are fewer than ``k``, they all are.
     """
-    key = F.col("log_importance") + _gumbel(seed)
+    key = F.when(F.expr(eligible), F.col("log_importance") + _gumbel(seed))
     counts = scored.where(key.isNotNull()).groupBy((-key).alias("descending")).count()
     ranked = with_running_total(counts, "descending", "count")
     (least_key,) = ranked.where(F.col("weight_before") < k).agg(-F.max("descending")).first()
@@ -77,24 +124,53 @@ def _gumbel(seed: int) -> Column:
     return -F.ln(-F.ln(uniform))
 
 
-def _features(words: Words, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The buckets of all words, then of all word pairs, with each text's offset among them."""
-    for n in (1, 2):
-        hashes, offsets = words.ngrams(n)
-        yield (hashes >> np.uint64(64 - bucket_bits)).view(np.int64), offsets
+def _grams(words: Words) -> _Grams:
+    return [words.ngrams(1), words.ngrams(2)]
+
+
+def _features(grams: _Grams, bucket_count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams' buckets. Words get the even ones, where the many pairs cannot drown them."""
+    shift = np.uint64(65 - bucket_count.bit_length())
+    for parity, (hashes, offsets) in enumerate(grams):
+        yield (hashes >> shift).view(np.int64) & ~1 | parity, offsets
+
+
+def _summed(table: np.ndarray, grams: _Grams) -> np.ndarray:
+    features = _features(grams, len(table))
+    return sum(sums_of(table[buckets], offsets, np.float64) for buckets, offsets in features)
+
+
+def _strongest(candidates: np.ndarray, grams: _Grams) -> np.ndarray:
+    """The buckets that the texts vote for: each text's distinct candidates of highest ratio."""
+    hits = [
+        (owners_of(offsets) * len(candidates) + buckets)[candidates[buckets] > 0]
+        for buckets, offsets in _features(grams, len(candidates))
+    ]
+    owners, buckets = np.divmod(sorted_distinct(np.concatenate(hits)), len(candidates))
+    places = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    return buckets[np.lexsort((-candidates[buckets], owners))][places < _VOTES]
+
+
+def _every_bucket(bucket_count: int, grams: _Grams) -> np.ndarray:
+    return np.concatenate([buckets for buckets, _ in _features(grams, bucket_count)])
 
 
 def _bucket_counts(docs: DataFrame, bucket_bits: int) -> np.ndarray:
+    return _tally(docs, 1 << bucket_bits, partial(_every_bucket, 1 << bucket_bits))
+
+
+def _tally(docs: DataFrame, bucket_count: int, pick: Callable[[_Grams], np.ndarray]) -> np.ndarray:
+    """How often each bucket is picked from the n-grams of all texts."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << bucket_bits, np.int64)
+        counts = np.zeros(bucket_count, np.int64)
         for batch in batches:
             for rows in slices(lengths_of(batch["text"]), _TEXT_BYTES_PER_CALL):
-                for buckets, _ in _features(Words(batch["text"][rows]), bucket_bits):
-                    counts += np.bincount(buckets, minlength=len(counts))
+                np.add.at(counts, pick(_grams(Words(batch["text"][rows]))), 1)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     per_task = docs.select("text").mapInArrow(count, "bucket bigint, n bigint")
     buckets, sums = per_task.groupBy("bucket").sum("n").toArrow().columns
-    counts = np.zeros(1 << bucket_bits)
+    counts = np.zeros(bucket_count)
     counts[buckets.to_numpy()] = sums.to_numpy()
     return counts

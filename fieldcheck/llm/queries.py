@@ -84,16 +84,25 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def importance_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document against those labelled good and not toxic, and resample by the scores.
 
-    The sample is as large a share of the documents as good ones are of those with a label.
+    Documents with the markers of those labelled toxic stay out of the draw. Of the others, the
+    sample is as large a share as good ones are of those with a label that are not toxic.
     """
-    docs, labels = read_documents(spark, data_dir), _read(spark, data_dir, "labels")
-    is_model = F.expr("every(quality <=> 1 AND NOT toxic <=> 1) AS is_model")
-    judged = Lookup(labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(is_model), ["doc_id"])
-    target = judged.attach(docs.select("doc_id", "text")).where("is_model")
-    scored = importance.score(docs, importance.fit(docs, target))
-    scored = scratch_table(scored.select("doc_id", "n_words", "log_importance"))
-    (good_share,) = labels.selectExpr("nvl(avg(int(quality = 1)), 1)").first()
-    sample = importance.resample(scored, round(good_share * scored.count()))
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    labels = _read(spark, data_dir, "labels").where("doc_id IS NOT NULL")
+    verdicts = labels.groupBy("doc_id").agg(
+        F.expr("every(quality <=> 1) AS is_good"), F.expr("any(toxic <=> 1) AS is_toxic")
+    )
+    judged = Lookup(verdicts, ["doc_id"])
+    examples = scratch_table(judged.attach(docs).where("is_good IS NOT NULL"))
+    toxic, harmless = examples.where("is_toxic"), examples.where("NOT is_toxic")
+    markers = importance.fit_markers(toxic, harmless)
+    ratios = importance.fit(docs, harmless.where("is_good"))
+    scored = scratch_table(importance.score(docs, ratios, markers).drop("text"))
+    (good_share,) = (
+        labels.where("NOT toxic <=> 1").selectExpr("nvl(avg(int(quality = 1)), 1)").first()
+    )
+    size = round(good_share * scored.where(importance.NOT_CONVICTED).count())
+    sample = importance.resample(scored, size, eligible=importance.NOT_CONVICTED)
     return sample.withColumnRenamed("selected", "kept")
 
 

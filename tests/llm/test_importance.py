@@ -1,6 +1,7 @@
 """Importance resampling: the ratios against plain counts, and the draw against its distribution."""
 
 import math
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -12,6 +13,23 @@ from tests.llm import plain
 from tests.llm.corpus import in_order, prose, texts_frame
 
 SCORED = "doc_id bigint, log_importance double"
+# Insults that are made up for the tests.
+INSULTS = ["grobb", "zlurf", "vexxo", "drekk", "fnord"]
+
+
+def rude(words, seed):
+    """Good prose with three insults in it."""
+    dice, parts = random.Random(seed), prose(words, f"rude {seed}").split(" ")
+    for insult in dice.choices(INSULTS, k=3):
+        parts.insert(dice.randrange(len(parts)), insult)
+    return " ".join(parts)
+
+
+def convicted(spark, texts, unwanted, target):
+    docs, unwanted, target = (texts_frame(spark, own) for own in (texts, unwanted, target))
+    markers = importance.fit_markers(unwanted, target)
+    scored = importance.score(docs, importance.fit(docs, target), markers)
+    return in_order(scored.selectExpr("doc_id", f"NOT {importance.NOT_CONVICTED} AS out"), "out")
 
 
 def test_scores_are_log_ratios_of_word_and_pair_frequencies(spark):
@@ -67,3 +85,31 @@ def test_ties_unscored_rows_and_extreme_sizes(spark, k, expected):
 def test_an_empty_target_prefers_nothing(spark):
     ratios = importance.fit(texts_frame(spark, ["a b"]), texts_frame(spark, []))
     assert abs(ratios).max() < 1e-9
+
+
+def test_a_few_insults_convict_unseen_texts_of_any_length(spark):
+    target, unwanted = [prose(150, n) for n in range(600)], [rude(150, n) for n in range(80)]
+    sizes = [5, 50, 500, 20_000]
+    texts = [rude(size, -size) for size in sizes] + [prose(size, -size) for size in sizes]
+    found = convicted(spark, [*texts, None, " "], unwanted, target)
+    assert found == [True] * 4 + [False] * 4 + [None] * 2
+
+
+def test_copies_of_an_unwanted_text_do_not_mark_its_harmless_words(spark):
+    harmless = prose(300, "copied")
+    unwanted = [rude(150, n) for n in range(80)] + [f"{harmless} {' '.join(INSULTS)}"] * 100
+    texts = [harmless, *(prose(150, -n) for n in range(1, 100)), rude(150, -1)]
+    found = convicted(spark, texts, unwanted, [prose(150, n) for n in range(600)])
+    assert found == [False] * 100 + [True]
+
+
+@pytest.mark.parametrize("unwanted, target", [([], ["a"]), (["grobb"] * 99, [None]), ([], [])])
+def test_markers_need_words_on_both_sides(spark, unwanted, target):
+    frames = (texts_frame(spark, texts) for texts in (unwanted, target))
+    assert not importance.fit_markers(*frames).any()
+
+
+def test_rows_that_are_not_eligible_leave_their_places_to_others(spark):
+    scored = frame(spark, SCORED, [(1, 900.0), (2, 600.0), (3, 300.0), (4, 0.0), (None, 999.0)])
+    drawn = importance.resample(scored, 2, eligible="doc_id != 1").collect()
+    assert [row.selected for row in drawn] == [False, True, True, False, False]

@@ -19,7 +19,7 @@ CLASHING = """
     ids decoded packed tie shard start n_tokens lang_pred SCORE stratum place draw rows row
     size copies target documents weight digest id node tokens bucket class_id n_links version starts
     stops removed kept n_words log_importance selected count descending spans failures n_lines
-    policy_version codes scale error component_id a.b c`d""".split()
+    marker_excess policy_version codes scale error component_id a.b c`d""".split()
 
 
 def stored_and_read(docs):

@@ -1,12 +1,15 @@
 """The ready-made reports and the pipeline on the smallest data folder."""
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import cycle
+from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -100,6 +103,20 @@ def test_importance_selection_keeps_the_good_documents(spark, small_dir, docs):
     assert len(found) == len(docs) and np.mean(kept[True]) > 0.9 > 0.6 > np.mean(kept[False])
 
 
+def test_importance_selection_drops_held_out_junk_and_toxic_documents(spark, small_dir, tmp_path):
+    large_dir = Path(small_dir).with_name("sf0.1")
+    labels = load(large_dir, "labels")
+    taught = [label for no, label in enumerate(labels) if no % 4]
+    pq.write_table(pa.Table.from_pylist(taught), tmp_path / "labels.parquet")
+    pq.write_table(pq.read_table(large_dir / "documents.parquet"), tmp_path / "documents.parquet")
+    found, kept = by_id(queries.importance_selection(spark, str(tmp_path))), defaultdict(list)
+    for label in labels[::4]:
+        kind = "junk" if not label["quality"] else "toxic" if label["toxic"] else "clean"
+        kept[kind].append(found[label["doc_id"]].kept)
+    shares = {kind: np.mean(verdicts) for kind, verdicts in kept.items()}
+    assert shares["clean"] > 0.97 and shares["toxic"] < 0.1 and shares["junk"] < 0.1
+
+
 def test_personal_data(spark, small_dir, docs):
     found = by_id(queries.personal_data(spark, small_dir))
     for doc in docs:
