@@ -6,6 +6,9 @@ columns that they were given, extra ones included, and each turns an empty table
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from fieldcheck.llm.jaccard import JaccardJoin
 from fieldcheck.llm.mixing import Mix
 from fieldcheck.llm.pii import jobs as pii
 from fieldcheck.llm.queries import MIX_RECIPE, WORD_TOKENIZER, read_documents
+from fieldcheck.runtime.session import build_session
 from fieldcheck.storage.warehouse import Warehouse
 
 # A language's regression aims at 1 for its own texts and at 0 for all others.
@@ -78,13 +82,45 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result as Parquet.
 
-    A run with the ``output_dir`` of one that broke off goes on after its last finished stage, so
-    give each new corpus a folder of its own.
+    A run with the ``output_dir`` of one that broke off goes on after its last finished stage. If
+    files of ``documents`` were added, changed or taken away since, it starts from the first stage.
     """
     warehouse = Warehouse(spark, output_dir)
-    docs = read_documents(spark, sf_dir)
+    progress, corpus = warehouse.journal("progress"), _corpus_version(spark, sf_dir)
+    last = progress.last
+    finished = last["finished"] if last and last["corpus"] == corpus else []
+    docs, names = read_documents(spark, sf_dir), []
     for name, stage in STAGES:
-        if not warehouse.has(name):
+        names.append(name)
+        if finished[: len(names)] != names:
+            # Logged before the write too, so that a stop right after it cannot mix two corpora.
+            progress.append({"corpus": corpus, "finished": names[:-1]})
             warehouse.write(stage(spark, docs, sf_dir), name)
+            progress.append({"corpus": corpus, "finished": names})
         docs = warehouse.read(name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print the rows that each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="the folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    run(spark, options.data_dir, options.output_dir)
+    warehouse = Warehouse(spark, options.output_dir)
+    for name, _ in STAGES:
+        print(f"{name}: {warehouse.read(name).count()} rows")
+
+
+def _corpus_version(spark: SparkSession, sf_dir: str) -> int | None:
+    """A hash of the paths, sizes and times of the files that hold documents. No text is read."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    file = docs.metadataColumn("_metadata")
+    version = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
+    return docs.select(version.alias("version")).distinct().agg(F.bit_xor("version")).first()[0]
+
+
+if __name__ == "__main__":
+    main()
