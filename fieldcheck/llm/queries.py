@@ -85,7 +85,9 @@ def importance_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document against those labelled good and not toxic, and resample by the scores.
 
     Documents with the markers of those labelled toxic stay out of the draw. Of the others, the
-    sample is as large a share as good ones are of those with a label that are not toxic.
+    sample is as large a share as good ones are of those with a label that are not toxic. Of labels
+    that conflict, the worse one teaches. A null ``toxic`` counts as harmless, and without any
+    labels every text with a word is kept.
     """
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     labels = _read(spark, data_dir, "labels").where("doc_id IS NOT NULL")

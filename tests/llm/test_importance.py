@@ -103,9 +103,9 @@ def test_copies_of_an_unwanted_text_do_not_mark_its_harmless_words(spark):
     assert found == [False] * 100 + [True]
 
 
-@pytest.mark.parametrize("unwanted, target", [([], ["a"]), (["grobb"] * 99, [None]), ([], [])])
-def test_markers_need_words_on_both_sides(spark, unwanted, target):
-    frames = (texts_frame(spark, texts) for texts in (unwanted, target))
+@pytest.mark.parametrize("unwanted, harmless", [([], ["a"]), (["grobb"] * 99, [None]), ([], [])])
+def test_markers_need_words_on_both_sides(spark, unwanted, harmless):
+    frames = (texts_frame(spark, texts) for texts in (unwanted, harmless))
     assert not importance.fit_markers(*frames).any()
 
 

@@ -10,6 +10,7 @@ from fieldcheck.llm import bpe, embeddings, importance, language, ledger, repeat
 from fieldcheck.llm.jaccard import JaccardJoin
 from fieldcheck.llm.mixing import Mix
 from fieldcheck.llm.pii import jobs as pii
+from fieldcheck.llm.queries import importance_selection
 from fieldcheck.runtime.checkpoints import scratch_folder
 from tests.helpers import frame
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
@@ -95,3 +96,18 @@ def test_the_language_stage_rejects_only_what_it_can_judge(spark, lang, kept):
     rows = [(0, prose(50, 0), lang), *((no, text, None) for no, text in enumerate(texts, 1))]
     docs = frame(spark, "doc_id bigint, text string, lang string", rows)
     assert sorted(row.doc_id for row in JOBS["stage_language_id"](docs).collect()) == kept
+
+
+@pytest.mark.parametrize(
+    "labels, dropped",
+    [([], []), ([(50, 1, None), (50, 0, 1), (None, 1, 1), (0, 1, 0), (8, None, None)], [50] * 3)],
+)
+def test_missing_null_and_conflicting_labels_still_give_a_selection(
+    spark, odd_rows, labels, dropped, tmp_path
+):
+    table(spark, odd_rows).write.parquet(f"{tmp_path}/documents.parquet")
+    labelled = frame(spark, "doc_id bigint, quality int, toxic int", labels)
+    labelled.write.parquet(f"{tmp_path}/labels.parquet")
+    rows = importance_selection(spark, str(tmp_path)).collect()
+    assert len(rows) == len(odd_rows) and all(row.n_words for row in rows if row.kept)
+    assert [row.doc_id for row in rows if row.n_words and not row.kept] == dropped
