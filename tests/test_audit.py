@@ -20,6 +20,7 @@ KEYS = {
 }
 QUERIES = [
     cleaning.clean_all_datasets,
+    cleaning.clean_audit_report,
 ]
 
 
