@@ -21,6 +21,7 @@ KEYS = {
 QUERIES = [
     cleaning.clean_all_datasets,
     cleaning.clean_audit_report,
+    cleaning.clean_audit_sample,
 ]
 
 
